@@ -15,6 +15,15 @@ from lakeferry.streaming.base import Trigger, first_arrivals, start
 MEASURES = ("invocations", "errors", "failing_tables")
 TOTAL_COLUMNS = "metric_namespace string, hour_start timestamp_ntz, " + ", ".join(f"{m} bigint" for m in MEASURES)
 
+# The totals of a whole table of counters in DuckDB's SQL, with which the tests compare the stream's.
+HOURLY_TOTALS_SQL = """
+    SELECT metric_namespace, date_trunc('hour', coalesce(emitted_at, received_at)) AS hour_start,
+           CAST(coalesce(sum(metric_value) FILTER (metric_name = 'Invocation count'), 0) AS BIGINT) AS invocations,
+           CAST(coalesce(sum(metric_value) FILTER (metric_name <> 'Invocation count'), 0) AS BIGINT) AS errors,
+           count(DISTINCT table_name) FILTER (metric_name <> 'Invocation count') AS failing_tables
+    FROM (SELECT DISTINCT * FROM run_counters)
+    WHERE metric_name IN ('Invocation count', 'Invocation errors', 'Error') GROUP BY ALL"""
+
 
 class HourlyTotals:
     """A stored table of invocations, errors and distinct failing tables per namespace and clock hour.
