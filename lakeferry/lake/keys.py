@@ -109,11 +109,11 @@ class KeyColumn:
             return F.lit(False)
         if not self.is_text:
             return F.expr(f"{quoted(self.name)} IN ({', '.join(map(self._literal_sql, values))})")
-        # Databases may ignore case and padding, so Spark checks the bytes of what they let through.
-        # Some read a backslash as an escape, so such a value is never sent to them.
         column = F.col(quoted(self.name))
-        exact = column.cast("binary").isin([value.encode() for value in values])
-        return exact if any("\\" in value for value in values) else column.isin(list(values)) & exact
+        if any("\\" in value for value in values):
+            # Some databases read a backslash as an escape. Spark never sends them a comparison of bytes.
+            return column.cast("binary").isin([value.encode() for value in values])
+        return column.isin(list(values))
 
     def compared(self, operator: str, value: str) -> Column:
         """The key compared with a value by ``<``, ``<=``, ``>`` or ``>=``."""

@@ -122,8 +122,7 @@ def _spelling(field: T.StructField) -> str:
     if isinstance(data_type, T.IntegralType):
         return r"-?\d+"
     if isinstance(data_type, T.DecimalType):
-        fraction = rf"(?:\.\d{{1,{data_type.scale}}})?" if data_type.scale else ""
-        return rf"-?\d{{1,{max(data_type.precision - data_type.scale, 1)}}}{fraction}"
+        return _decimal_spelling(data_type.precision, data_type.scale)
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         return r"-?(?:\d+(?:\.\d+)?(?:E-?\d+)?|Infinity)|NaN"
     if isinstance(data_type, T.BooleanType):
@@ -134,6 +133,13 @@ def _spelling(field: T.StructField) -> str:
     raise SchemaUnfit(f"CSV cannot hold the {data_type.simpleString()} column {field.name}")
 
 
+def _decimal_spelling(precision: int, scale: int) -> str:
+    """Plain digits, or for a value below a millionth the exponent with which Spark writes it."""
+    plain = rf"\d{{1,{max(precision - scale, 1)}}}" + (rf"(?:\.\d{{1,{scale}}})?" if scale else "")
+    tiny = [rf"\d(?:\.\d{{0,{scale - exponent}}})?E-{exponent}" for exponent in range(7, scale + 1)]
+    return f"-?(?:{'|'.join([plain, *tiny])})"
+
+
 def _if_matches(text: str, pattern: str, value: str) -> str:
     pattern = pattern.replace("'", r"\x27")
     return rf"IF({text} RLIKE r'^(?:{pattern})\z', {value}, NULL)"

@@ -68,15 +68,32 @@ class RunTimeModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> RunTimeModel:
-        """Learn from rows of ``describe_runs`` that have ``actual_seconds``, in three aggregations.
+        """Learn from rows of ``describe_runs`` that have ``actual_seconds``, by aggregations alone.
 
         Effects are fitted by least squares on the differences between runs of the same table, so that
-        table sizes cannot pose as effects. A level is then a median, which hung runs do not move.
+        table sizes cannot pose as effects. A level is then a median, which hung runs do not move. Effects
+        that explain no more than chance would (by the Bayesian information criterion) are dropped, which
+        leaves each table's median.
         """
         examples = examples.selectExpr("*", "ln(actual_seconds) AS target")
         effects = _shared_effects(examples)
-        level = F.expr(f"approx_percentile(target - ({_effect_sql(effects)}), 0.5) AS level")
-        return cls(effects, examples.groupBy("table_name").agg(level), examples.agg(level).collect()[0].level)
+        examples = examples.selectExpr("run_id", "table_name", "target", f"target - ({_effect_sql(effects)}) AS rest")
+        medians = [F.expr(f"{_median(value)} AS {value}_level") for value in ("target", "rest")]
+        levels = checkpointed(examples.groupBy("table_name").agg(*medians))
+        overall = (
+            look_up(examples, levels, ["table_name"], spread_by="run_id")
+            .agg(
+                F.expr("count(*) AS runs"),
+                F.expr("sum(abs(target - target_level)) AS target_error"),
+                F.expr("sum(abs(rest - rest_level)) AS rest_error"),
+                *medians,
+            )
+            .collect()[0]
+        )
+        runs = overall.runs
+        useful = runs > 0 and overall.rest_error * runs ** (len(effects) / (2 * runs)) < overall.target_error
+        level = "rest_level" if useful else "target_level"
+        return cls(effects if useful else {}, levels.selectExpr("table_name", f"{level} AS level"), overall[level])
 
     def predict(self, described: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``. A new table gets the overall level; null if nothing was learned."""
@@ -131,4 +148,9 @@ def _shared_effects(examples: DataFrame) -> dict[str, float]:
 
 
 def _effect_sql(effects: dict[str, float]) -> str:
-    return " + ".join(f"({effect!r}D) * {name}" for name, effect in effects.items())
+    return " + ".join(f"({effect!r}D) * {name}" for name, effect in effects.items()) or "0"
+
+
+def _median(value: str) -> str:
+    """Halfway between the lower and the upper middle value, from sketches that tasks can merge."""
+    return f"(approx_percentile({value}, 0.5) - approx_percentile(-{value}, 0.5)) / 2"

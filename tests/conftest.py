@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(scratch / "checkpoints"))
+        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     return session
 
 

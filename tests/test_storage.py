@@ -13,7 +13,7 @@ from lakeferry.lake.layout import TableName
 from lakeferry.storage.claims import claim
 from lakeferry.storage.files import Scratch
 from lakeferry.storage.shared import shared_folder, workspace
-from tests.support import TABLE, settings, states, stock
+from tests.support import TABLE, states, stock
 
 
 def test_claims_on_one_subject_never_overlap(lake):
@@ -61,9 +61,15 @@ def test_scratch_removes_only_what_lies_within_it(lake):
     assert lake.files.names(lake.root) == ["file", f"{scratch.name}-other"]
 
 
-def test_workspaces_lie_in_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert Path(workspace(spark).path).parent == tmp_path
+def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert Path(workspace(spark).path).parent == Path(named)
+
+
+def test_the_setting_goes_before_a_folder_that_the_application_chose():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///own")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session) == "hdfs:///shared"
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakeferry import backfill
+from lakeferry import LakeError, backfill
 from lakeferry.operators.launcher import job_totals, read_events
 from lakeferry.operators.maintenance import compact
 from lakeferry.plans.setting import load
@@ -13,9 +13,10 @@ from lakeferry.streaming.base import STATE_STORE_SETTING
 from lakeferry.streaming.counters import HOURLY_TOTALS_SQL, HourlyTotals
 from lakeferry.streaming.launcher import StreamingLauncher
 from lakeferry.streaming.unload import start_unload
-from tests.support import TABLE, UNUSUAL_SETTINGS, Crash, assert_matches_sql, bag, break_once, ids, settings, stock
+from tests.support import TABLE, UNUSUAL_SETTINGS, assert_matches_sql, bag, break_once, ids, settings, stock
 
 UNTIL_DONE = {"availableNow": True}
+PATIENCE_SECONDS = 120
 
 
 class Feed:
@@ -31,7 +32,11 @@ class Feed:
 
     def run(self, start) -> None:
         reader = self.rows.sparkSession.readStream.schema(self.rows.schema).option("maxFilesPerTrigger", 1)
-        start(reader.parquet(str(self.folder)), trigger=UNTIL_DONE).awaitTermination()
+        query = start(reader.parquet(str(self.folder)), trigger=UNTIL_DONE)
+        try:
+            assert query.awaitTermination(PATIENCE_SECONDS)
+        finally:
+            query.stop()
 
     def run_in_parts(self, start, monkeypatch, crash_at: str) -> None:
         """Deliver everything once and a part twice; the first run dies as it is about to create ``crash_at``."""
@@ -62,8 +67,8 @@ def test_each_row_is_unloaded_once_and_the_table_stays_an_ordinary_one(spark, la
     rows, table = stock(spark), lake.table(TABLE)
     feed = Feed(rows, tmp_path)
     feed.deliver(rows.where("entry_id IN (1, 3, 5)"))
-    break_once(monkeypatch, "move", lambda _, target: target.endswith(crash_at), Crash())
-    with pytest.raises(StreamingQueryException):
+    break_once(monkeypatch, "move", lambda _, target: target.endswith(crash_at), LakeError("not retried"))
+    with pytest.raises(StreamingQueryException, match="not retried"):
         feed.run(start)
     feed.deliver(rows.where("entry_id IN (2, 4, 6)"))
     feed.run(start)
