@@ -4,19 +4,25 @@ from lakeferry.errors import DestinationExists, LakeError, RequestRejected, RunF
 from lakeferry.lake.tables import Lake, LakeTable
 from lakeferry.operators.backfill import backfill, reload_changed_partitions, resume_backfill
 from lakeferry.operators.batch import run_requests, unload_schema
+from lakeferry.operators.dispatch import Dispatcher
 from lakeferry.operators.incremental import unload_increment
+from lakeferry.operators.launcher import Launcher
+from lakeferry.operators.sync import sync_partitions
 from lakeferry.operators.unload import unload, unload_partition, unload_table
 from lakeferry.session import build_session
-from lakeferry.sources import CatalogSource, DatabaseSource, FolderSource, LiveDatabaseSource
+from lakeferry.sources import CatalogSource, ConnectorSource, DatabaseSource, FolderSource, LiveDatabaseSource
 
 __all__ = [
     "CatalogSource",
+    "ConnectorSource",
     "DatabaseSource",
     "DestinationExists",
+    "Dispatcher",
     "FolderSource",
     "Lake",
     "LakeError",
     "LakeTable",
+    "Launcher",
     "LiveDatabaseSource",
     "RequestRejected",
     "RunFailed",
@@ -27,6 +33,7 @@ __all__ = [
     "reload_changed_partitions",
     "resume_backfill",
     "run_requests",
+    "sync_partitions",
     "unload",
     "unload_increment",
     "unload_partition",

@@ -7,20 +7,44 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.errors import LakeError
 from lakeferry.lake.layout import TableName
 from lakeferry.lake.tables import Lake
-from lakeferry.operators import maintenance
+from lakeferry.operators import chains, inventory, maintenance, run_history, run_times
 from lakeferry.operators.backfill import backfill, resume_backfill
+from lakeferry.operators.dispatch import Dispatcher
 from lakeferry.operators.incremental import unload_increment
-from lakeferry.operators.run_history import daily_metrics
-from lakeferry.operators.selection import DEFAULT_KEY
+from lakeferry.operators.launcher import Launcher
+from lakeferry.operators.selection import DEFAULT_KEY, session_today
+from lakeferry.operators.sync import sync_partitions
 from lakeferry.operators.unload import unload
 from lakeferry.session import build_session
 from lakeferry.sources import CatalogSource, DatabaseSource, FolderSource, LiveDatabaseSource, Source
+from lakeferry.sources.listing import list_objects
+
+
+def _missing_days(objects: DataFrame) -> DataFrame:
+    return inventory.missing_days(objects, through=session_today(objects.sparkSession) - timedelta(days=1))
+
+
+RUN_REPORTS = {
+    "daily": run_history.daily_metrics,
+    "streaks": run_history.failure_streaks,
+    "causes": run_history.failure_causes,
+    "drift": run_history.schema_drift,
+    "chains": chains.rerun_chains,
+    "times": run_times.run_time_percentiles,
+}
+FILE_REPORTS = {
+    "inventory": inventory.inventory,
+    "faults": inventory.layout_faults,
+    "gaps": _missing_days,
+    "sizes": inventory.size_anomalies,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -55,6 +79,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--staging-schema", help="read a consistent copy that the database makes in this schema")
     source.add_argument("--key", default=DEFAULT_KEY, help="the partition key (default: %(default)s)")
 
+    value_range = argparse.ArgumentParser(add_help=False, parents=[source])
+    value_range.add_argument("--first", help="the lowest value")
+    value_range.add_argument("--last", help="the highest value")
+
+    report = argparse.ArgumentParser(add_help=False, parents=[lake])
+    report.add_argument("--output", required=True, help="a new folder for the report's CSV files")
+
     parser = argparse.ArgumentParser(prog="lakeferry", description="Unload warehouse tables into a file lake.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -68,10 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("--value", help="the partition's value (default: today)")
     one.add_argument("--mode", help="append (default), overwrite, ignore or errorifexists")
 
-    many = command("backfill", _backfill, source)
-    many.add_argument("--first", help="the lowest value")
-    many.add_argument("--last", help="the highest value")
-    how = many.add_mutually_exclusive_group()
+    how = command("backfill", _backfill, value_range).add_mutually_exclusive_group()
     how.add_argument("--mode", help="append (default) or overwrite")
     how.add_argument("--resume", action="store_true", help="write only the partitions that are not finished")
 
@@ -79,11 +107,24 @@ def _parser() -> argparse.ArgumentParser:
     increment.add_argument("--arrival", default="loaded_at", help="the arrival time's column (default: %(default)s)")
     increment.add_argument("--before", help="take only the rows that arrived before this")
 
+    launch = command("launch", _launch, lake)
+    launch.add_argument("--events", required=True, help="Parquet with event_id, account_id, sent_at and payload")
+    launch.add_argument(
+        "--connection",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "URL_VARIABLE"),
+        help="a connection that events may name, and the environment variable that holds its JDBC URL",
+    )
+
+    command("sync", _sync, value_range)
     command("compact", _compact, table)
     command("dedupe", _dedupe, table).add_argument("--identity", nargs="+", help="columns (default: all)")
     command("repartition", _repartition, table).add_argument("--key", default=DEFAULT_KEY)
     command("expired", _expired, table).add_argument("--keep-days", type=int, required=True)
-    command("metrics", _metrics, lake).add_argument("--output", required=True, help="a new folder")
+    command("metrics", _metrics, report).add_argument("--report", choices=RUN_REPORTS, default="daily")
+    command("audit", _audit, report).add_argument("--report", choices=FILE_REPORTS, default="inventory")
     return parser
 
 
@@ -141,6 +182,31 @@ def _increment(lake: Lake, arguments: argparse.Namespace) -> str:
     return f"added to {len(result.partitions)} partitions of {result.table.path}"
 
 
+def _sync(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Reload the partitions whose content differs from the source's."""
+    result = sync_partitions(
+        _source(lake, arguments),
+        arguments.table,
+        lake,
+        key=arguments.key,
+        between=(arguments.first, arguments.last),
+        file_format=arguments.format,
+    )
+    return f"reloaded {len(result.reloaded)} partitions; {len(result.only_in_lake)} are only in the lake"
+
+
+def _launch(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Launch the new request events for this lake, and carry them out."""
+    spark = lake.spark
+    launcher = Launcher(spark, f"{lake.control}/launcher")
+    launcher.launch(spark.read.parquet(arguments.events))
+    sources = {name: DatabaseSource(spark, os.environ.get(variable, "")) for name, variable in arguments.connection}
+    dispatcher = Dispatcher(launcher, sources, {lake.root: lake})
+    dispatcher.run()
+    totals = dispatcher.outcomes().groupBy("outcome").count().collect()
+    return "so far: " + (", ".join(f"{count} {outcome}" for outcome, count in sorted(totals)) or "no runs")
+
+
 def _compact(lake: Lake, arguments: argparse.Namespace) -> str:
     """Merge a table's small files."""
     return f"rewrote {len(maintenance.compact(lake.table(arguments.table, arguments.format)))} directories"
@@ -166,6 +232,15 @@ def _expired(lake: Lake, arguments: argparse.Namespace) -> str:
 
 
 def _metrics(lake: Lake, arguments: argparse.Namespace) -> str:
-    """Write the invocations and errors per table and day as CSV."""
-    daily_metrics(lake.run_log.runs()).write.csv(arguments.output, header=True)
-    return f"wrote {arguments.output}"
+    """Report on the lake's runs; by default the invocations and errors per table and day."""
+    return _written(RUN_REPORTS[arguments.report](lake.run_log.runs()), arguments.output)
+
+
+def _audit(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Report on the lake's files; by default their count and size per directory."""
+    return _written(FILE_REPORTS[arguments.report](list_objects(lake.spark, [lake.root])), arguments.output)
+
+
+def _written(report: DataFrame, folder: str) -> str:
+    report.write.csv(folder, header=True)
+    return f"wrote {folder}"

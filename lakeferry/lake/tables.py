@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -77,6 +78,11 @@ class LakeTable:
     def partition_path(self, key: str, value: str) -> str:
         return f"{self.path}/{partition_directory(key, value)}"
 
+    def receipt_path(self, delivery_id: str) -> str:
+        if not re.fullmatch(r"[\w-]+", delivery_id, re.ASCII):
+            raise RequestRejected(f"{delivery_id!r} cannot name a delivery")
+        return f"{self.control}/receipts/{delivery_id}.json"
+
     def layouts(self) -> set[str | None]:
         """The keys of the partitions present, and None if there are whole-table files."""
         return {(parse_partition_directory(name) or (None,))[0] for name in self._entries()}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
 from lakeferry.errors import RequestRejected
 from lakeferry.lake import writes
@@ -67,7 +67,7 @@ def backfill(
             return writes.publish_partitions(target, key, delivery)
         with source.open(target.name) as origin:
             column = _key_of(origin, key, run)
-            selection = _selection(column, values, between)
+            selection = partition_selection(column, values, between)
             target.admit(origin.schema, key)
             rows = origin.rows(selection)
             if mode == "append":
@@ -101,7 +101,7 @@ def resume_backfill(
     def attempt(run: Run) -> None:
         with source.open(target.name) as origin:
             column = _key_of(origin, key, run)
-            wanted = partition_values(origin.rows(_selection(column, None, between)), column)
+            wanted = partition_values(origin.rows(partition_selection(column, None, between)), column)
             target.admit(origin.schema, key)
             for step in in_steps(sorted(set(wanted) - target.finished_partitions()), partitions_per_step):
                 written.extend(writes.reload_partitions(target, origin.rows(column.among(step)), column))
@@ -143,10 +143,15 @@ def reload_changed_partitions(
 def partition_values(rows: DataFrame, key: KeyColumn) -> list[str]:
     """The values of the partitions that the rows belong to. Too many for a table is an error."""
     values = rows.where(key.usable_sql()).select(key.name).distinct().selectExpr(key.spelling_sql())
-    found = values.limit(MAX_PARTITIONS + 1).collect()
+    return sorted(row[0] for row in fetch_partitions(values, key.name))
+
+
+def fetch_partitions(per_partition: DataFrame, key: str | None) -> list[Row]:
+    """Fetch a result that has one row per partition, unless there are too many for a table."""
+    found = per_partition.limit(MAX_PARTITIONS + 1).collect()
     if len(found) > MAX_PARTITIONS:
-        raise RequestRejected(f"{key.name} has more than {MAX_PARTITIONS} values; choose a coarser key")
-    return sorted(row[0] for row in found)
+        raise RequestRejected(f"{key} has more than {MAX_PARTITIONS} values; choose a coarser key")
+    return found
 
 
 def in_steps(values: Sequence[str], size: int) -> Iterator[Sequence[str]]:
@@ -158,7 +163,8 @@ def _key_of(origin: SourceTable, key: str, run: Run) -> KeyColumn:
     return KeyColumn.of(origin.schema, key)
 
 
-def _selection(key: KeyColumn, values: Sequence[str] | None, between: Bounds | None) -> Column | None:
+def partition_selection(key: KeyColumn, values: Sequence[str] | None, between: Bounds | None) -> Column | None:
+    """The condition for a list of values or a range, or None for the whole table."""
     if values is not None and between is not None:
         raise RequestRejected("give either a list of values or a range, not both")
     if values is not None:

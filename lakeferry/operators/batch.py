@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 from datetime import date
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,15 @@ from lakeferry.operators.unload import unload
 from lakeferry.sources import Source
 
 PARALLEL_TABLES = 4
+MAX_STEPS = 100_000
 REQUEST_COLUMNS = ("table_name", "snapshot_yn", "file_format", "write_mode", "day_partition_key", "day_partition_value")
 REPORT_COLUMNS = (
     "step_no bigint, table_name string, file_format string, outcome string, rows_after bigint, error_text string"
 )
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Step:
@@ -40,6 +45,13 @@ class Step:
     value: str | None = None
 
 
+@dataclass(frozen=True)
+class Outcome:
+    outcome: str
+    rows_after: int | None = None
+    error_text: str | None = None
+
+
 def run_requests(
     source: Source,
     root: str | Lake,
@@ -50,13 +62,16 @@ def run_requests(
     strict: bool = True,
     parallel_tables: int = PARALLEL_TABLES,
 ) -> DataFrame:
-    """``run_steps`` for a table of requests, such as a nightly list or the launcher's submissions.
+    """``run_steps`` for a table of requests, such as a nightly list.
 
     Each request becomes a Spark job of its own, so the list of them is fetched; their rows never are.
+    A list of more than ``MAX_STEPS`` is refused; ``Dispatcher`` works through a queue of any length.
 
     :param order_by: the whole-number column that identifies the requests and gives their order.
     """
-    steps = [Step(*row) for row in requests.select(order_by, *REQUEST_COLUMNS).collect()]
+    steps = [Step(*row) for row in requests.select(order_by, *REQUEST_COLUMNS).limit(MAX_STEPS + 1).collect()]
+    if len(steps) > MAX_STEPS:
+        raise RequestRejected(f"a batch may hold at most {MAX_STEPS} requests")
     return run_steps(source, root, steps, today=today, strict=strict, parallel_tables=parallel_tables)
 
 
@@ -95,27 +110,38 @@ def run_steps(
     spark = source.spark
     lake = Lake.at(spark, root)
     today = today or session_today(spark)
-    by_table: dict[str | None, list[Step]] = defaultdict(list)
-    for step in sorted(steps, key=lambda step: step.number):
-        by_table[step.table].append(step)
 
-    def run_table(queue: list[Step]) -> list[tuple]:
-        return [(s.number, s.table, s.file_format, *astuple(_run(source, lake, s, today, strict))) for s in queue]
+    def report(step: Step) -> tuple:
+        outcome = run_step(source, lake, step, today=today, strict=strict)
+        return step.number, step.table, step.file_format, *astuple(outcome)
 
-    with ThreadPoolExecutor(parallel_tables) as pool:
-        reports = [pool.submit(_inheriting(spark, run_table), queue) for queue in by_table.values()]
-    rows = sorted((row for report in reports for row in report.result()), key=lambda row: row[0])
-    return report_frame(spark, rows, REPORT_COLUMNS)
+    in_order = sorted(steps, key=lambda step: step.number)
+    rows = in_table_order(spark, in_order, lambda step: step.table, report, parallel_tables)
+    return report_frame(spark, sorted(rows, key=lambda row: row[0]), REPORT_COLUMNS)
 
 
-@dataclass(frozen=True)
-class _Outcome:
-    outcome: str
-    rows_after: int | None = None
-    error_text: str | None = None
+def in_table_order(
+    spark: SparkSession,
+    items: Iterable[Item],
+    table_of: Callable[[Item], str | None],
+    run: Callable[[Item], Result],
+    parallel_tables: int,
+) -> list[Result]:
+    """Run each table's items one after the other, and several tables at a time."""
+    by_table: dict[str | None, list[Item]] = defaultdict(list)
+    for item in items:
+        by_table[table_of(item)].append(item)
+
+    def run_queue(queue: list[Item]) -> list[Result]:
+        return [run(item) for item in queue]
+
+    with ThreadPoolExecutor(parallel_tables) as pool:
+        queues = [pool.submit(_inheriting(spark, run_queue), queue) for queue in by_table.values()]
+    return [result for queue in queues for result in queue.result()]
 
 
-def _run(source: Source, lake: Lake, step: Step, today: date, strict: bool) -> _Outcome:
+def run_step(source: Source, lake: Lake, step: Step, **settings: Any) -> Outcome:
+    """Carry out one request, and tell how it ended instead of raising. ``settings`` go to ``unload``."""
     try:
         result = unload(
             source,
@@ -126,17 +152,16 @@ def _run(source: Source, lake: Lake, step: Step, today: date, strict: bool) -> _
             mode=step.mode,
             key=step.key,
             value=step.value,
-            today=today,
-            strict=strict,
             request_id=step.number,
+            **settings,
         )
     except RequestRejected as error:
-        return _Outcome("rejected", None, str(error))
+        return Outcome("rejected", None, str(error))
     except DestinationExists as error:
-        return _Outcome("failed", _count(lake, step, error.destination), str(error))
+        return Outcome("failed", _count(lake, step, error.destination), str(error))
     except LakeError as error:
-        return _Outcome("failed", None, str(error))
-    return _Outcome("written" if result.written else "skipped", _count(lake, step, result.destination))
+        return Outcome("failed", None, str(error))
+    return Outcome("written" if result.written else "skipped", _count(lake, step, result.destination))
 
 
 def _count(lake: Lake, step: Step, destination: str) -> int | None:

@@ -84,7 +84,7 @@ def unload_increment(
 
 
 def _next_delivery(target: LakeTable, marks: History) -> Delivery:
-    return target.lake.delivery(receipt=f"{target.control}/receipts/increment-{marks.count() + 1}.json")
+    return target.lake.delivery(target.receipt_path(f"increment-{marks.count() + 1}"))
 
 
 def _last_arrival(origin: SourceTable, arrival: KeyColumn, start: _Mark | None) -> _Mark | None:

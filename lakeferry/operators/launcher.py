@@ -86,8 +86,7 @@ def read_events(events: DataFrame) -> DataFrame:
 class Launcher:
     """A folder with the ``submissions`` of launched events, the ``quarantine`` of the others, and ``counters``.
 
-    A submission has the columns that ``run_requests`` takes, so whatever schedules the work can hand
-    the table straight to it.
+    A submission holds a run's arguments. ``Dispatcher`` carries the submissions out.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -17,7 +17,7 @@ from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import directory_column
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import LakeTable
-from lakeferry.operators.backfill import PARTITIONS_PER_STEP, in_steps
+from lakeferry.operators.backfill import PARTITIONS_PER_STEP, fetch_partitions, in_steps
 from lakeferry.operators.runs import run_on
 from lakeferry.operators.selection import session_today
 from lakeferry.storage.files import Scratch
@@ -53,7 +53,7 @@ def compact(
         file_counts = {
             # Rows are dealt out by hash, so files are aimed at three quarters of the limit.
             found.partition: math.ceil(found.row_count / (0.75 * max_file_rows))
-            for found in file_statistics(table).collect()
+            for found in fetch_partitions(file_statistics(table), key)
             if found.largest_file_rows > max_file_rows
             or files_now[found.partition] > math.ceil(2 * found.row_count / max_file_rows)
         }
@@ -82,7 +82,8 @@ def remove_duplicates(
         partition = directory_column(key)
         columns = [partition, *(identity or table.schema().names)]
         copies = table.read().groupBy(*map(quoted, columns)).agg(F.expr("count(*) AS _copies"))
-        doubled = sorted(row[0] for row in copies.where("_copies > 1").select(partition).distinct().collect())
+        with_copies = copies.where("_copies > 1").select(partition).distinct()
+        doubled = sorted(row[0] for row in fetch_partitions(with_copies, key))
         rewrites.require_own_names(table, key, set(doubled))
         for step in in_steps(doubled, partitions_per_step):
             rewrites.rewrite_partitions(table, table.read(step).dropDuplicates(columns), key)

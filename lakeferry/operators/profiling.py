@@ -57,6 +57,23 @@ def profile_partitions(rows: DataFrame, key: str, distinct: Mapping[str, str]) -
     return rows.groupBy(quoted(key)).agg(F.expr("count(*) AS row_count"), *estimates)
 
 
+def arrival_delays(rows: DataFrame, day: str, arrival: str) -> DataFrame:
+    """How many days after their own day rows reach the source, which tells how far back to reload.
+
+    Per ``days_late``: ``row_count``, ``days_affected`` (the partitions with such rows) and ``share_arrived``,
+    the share of all rows that are no later. The closing window has one row per delay, whatever the table's size.
+    """
+    delay = F.expr(f"datediff(CAST({quoted(arrival)} AS DATE), {quoted(day)}) AS days_late")
+    delays = (
+        rows.groupBy(quoted(day), delay)
+        .count()
+        .where("days_late IS NOT NULL")
+        .groupBy("days_late")
+        .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS days_affected"))
+    )
+    return delays.selectExpr("*", "sum(row_count) OVER (ORDER BY days_late) / sum(row_count) OVER () AS share_arrived")
+
+
 def key_positions(table: LakeTable, key: str) -> DataFrame:
     """Where each value of ``key`` lies in a whole-table Parquet unload, to check that it is clustered.
 

@@ -1,9 +1,10 @@
-"""Comparing a lake copy with its source. Both checks only read."""
+"""Comparing a lake copy with its source. The checks only read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, VariantType
 
 from lakeferry.functions.frames import quoted
 
@@ -38,6 +39,24 @@ def compare_totals(source: DataFrame, copy: DataFrame, key: str, measure: str) -
     )
 
 
+def compare_checksums(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """The thorough check: per value of ``key``, the row counts and whether the two sides are ``equal``.
+
+    A side's checksum is the sum of a 64-bit hash of each row, so order does not matter and repeats do.
+    All of the source's columns are read, but only one sum per task and value is shuffled.
+    """
+    hashed = f"CAST(xxhash64({', '.join(map(_hash_input, source.schema))}) AS DECIMAL(28, 0))"
+    return (
+        _both_sides(source, copy.select(*map(quoted, source.columns)))
+        .groupBy(quoted(key))
+        .agg(
+            F.expr("count_if(NOT _in_lake) AS source_rows"),
+            F.expr("count_if(_in_lake) AS lake_rows"),
+            F.expr(f"sum({hashed} * IF(_in_lake, -1, 1)) = 0 AND 2 * count_if(_in_lake) = count(*) AS equal"),
+        )
+    )
+
+
 def compare_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
     """The exact check: each distinct row that occurs a different number of times on the two sides.
 
@@ -56,3 +75,13 @@ def compare_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
 def _both_sides(source: DataFrame, copy: DataFrame) -> DataFrame:
     """A union and one aggregation take one shuffle, and unlike a join they merge copies before it."""
     return source.selectExpr("*", "false AS _in_lake").unionByName(copy.selectExpr("*", "true AS _in_lake"))
+
+
+def _hash_input(field: StructField) -> str:
+    """Spark's hash skips nulls, so each column also tells whether it is null, and nested ones go as JSON."""
+    column = quoted(field.name)
+    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType):
+        return f"{column}, {column} IS NULL"
+    micros = "'yyyy-MM-dd HH:mm:ss.SSSSSS'"
+    options = f"map('timeZone', 'UTC', 'timestampFormat', {micros}, 'timestampNTZFormat', {micros})"
+    return f"to_json(struct({column}), {options})"

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.passwords import masked
 from lakeferry.functions.skew import with_preceding
 
 RUN_ORDER = ("started_at", "run_id")
@@ -15,6 +16,9 @@ RUN_ORDER = ("started_at", "run_id")
 # A run and its automatic retry are two failures; a third shows that retrying did not help.
 MIN_STREAK = 3
 
+# What differs between failures of one cause, and what stands in for it: stack frames, URLs and numbers.
+INCIDENTAL_TEXT = {r"\r?\n[ \t]+at [^\r\n]*": "", r"jdbc:[^ \t\r\n]*": "<url>", r"[0-9]+": "#"}
+
 
 def daily_metrics(runs: DataFrame) -> DataFrame:
     """Invocations and errors per table and UTC day on which the runs started. A retry is a run."""
@@ -51,6 +55,30 @@ def failure_streaks(runs: DataFrame, min_runs: int = MIN_STREAK) -> DataFrame:
     )
 
 
+def failure_causes(runs: DataFrame) -> DataFrame:
+    """Failed runs grouped by ``cause``: their error text without passwords and incidental details.
+
+    ``cured_by_rerun`` counts those that a later run repeated with success. Where that is most of them
+    the retry is doing its work; where it is few, someone has to look.
+    """
+    cause = masked("error_text")
+    for pattern, replacement in INCIDENTAL_TEXT.items():
+        cause = f"regexp_replace({cause}, r'{pattern}', '{replacement}')"
+    failures = runs.where("state = 'FAILED'").selectExpr("run_id", "table_name", "started_at", f"{cause} AS cause")
+    cured = runs.where("state = 'SUCCEEDED'").selectExpr("previous_run_id AS run_id", "true AS cured").distinct()
+    return (
+        failures.join(cured, "run_id", "left")
+        .groupBy("cause")
+        .agg(
+            F.expr("count(*) AS failed_runs"),
+            F.expr("count(cured) AS cured_by_rerun"),
+            F.expr("count(DISTINCT table_name) AS failing_tables"),
+            F.expr("min(started_at) AS first_seen_at"),
+            F.expr("max(started_at) AS last_seen_at"),
+        )
+    )
+
+
 def overlapping_runs(runs: DataFrame) -> DataFrame:
     """Runs that started while ``active_runs`` earlier runs of their table had not yet ended.
 

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from lakeferry.lake.tables import Lake, LakeTable
 from lakeferry.operators.runs import RETRIES, run_on
 from lakeferry.operators.selection import DEFAULT_KEY, in_key_order, session_today
 from lakeferry.sources import Source, SourceTable, as_source
+from lakeferry.storage.delivery import Delivery
 
 WHOLE_TABLE = "n"
 ONE_PARTITION = "y"
@@ -55,6 +57,7 @@ def unload(
     strict: bool = False,
     retries: int = RETRIES,
     request_id: int | None = None,
+    delivery_id: str | None = None,
     on_attempt: Callable[[Run], None] | None = None,
 ) -> Unloaded:
     """Copy ``table`` (``schema.table``) to ``<root>/<schema>/<format>/<table>/[<key>_key=<value>/]``.
@@ -71,6 +74,9 @@ def unload(
     :param sort_by: a column in whose order the files, and the rows within them, are written.
     :param options: further options of Spark's file writer, such as ``compression``.
     :param strict: accept only a text key, or a date key with a value spelled ``yyyy-MM-dd``.
+    :param request_id: stored with each attempt in the run log.
+    :param delivery_id: makes an append safe to repeat, also after a crash: a later call with the same id
+        only completes what is missing. It may hold letters, digits, ``_`` and ``-``.
     :param on_attempt: called with the record of each attempt when it has ended.
     :raises RequestRejected: for an invalid argument, or a write that would mix layouts.
     :raises DestinationExists: in mode ``error``, ``errorifexists`` or ``default``.
@@ -88,7 +94,8 @@ def unload(
             value = (today or session_today(source.spark)).isoformat() if value is None else value
         else:
             key = value = None
-    job = _Unload(source, target, mode, key, value, sort_by, options, strict)
+        receipt = None if delivery_id is None else target.receipt_path(delivery_id)
+    job = _Unload(source, target, mode, key, value, sort_by, options, strict, receipt)
     return run_on(target, job.attempt, retries=retries, request_id=request_id, on_attempt=on_attempt)
 
 
@@ -111,85 +118,76 @@ def _wants_partition(flag: str | None) -> bool:
     return chosen == ONE_PARTITION
 
 
+@dataclass
 class _Unload:
     """One request. Its attempts share a delivery, so a retry never adds the rows a second time."""
 
-    def __init__(
-        self,
-        source: Source,
-        target: LakeTable,
-        mode: str,
-        key: str | None,
-        value: str | None,
-        sort_by: str | None,
-        options: Options | None,
-        strict: bool,
-    ):
-        self._source = source
-        self._target = target
-        self._mode = mode
-        self._key = key
-        self._value = value
-        self._sort_by = sort_by
-        self._options = options
-        self._strict = strict
-        self._delivery = target.lake.delivery()
-        self._staged: Unloaded | None = None
+    source: Source
+    target: LakeTable
+    mode: str
+    key: str | None
+    value: str | None
+    sort_by: str | None
+    options: Options | None
+    strict: bool
+    receipt: str | None
+
+    @cached_property
+    def _delivery(self) -> Delivery:
+        """Made on first use, so that its receipt is read while the table is held."""
+        return self.target.lake.delivery(self.receipt)
 
     def attempt(self, run: Run) -> Unloaded:
-        if self._staged is None:
-            with self._source.open(self._target.name) as origin:
-                run.saw(origin.schema)
-                log.info("%s has the schema %s", self._target.name, origin.schema.simpleString())
-                result = self._write(origin)
-            if not self._delivery.is_staged:
-                return result
-            self._staged = result
-        self._delivery.publish_to(self._staged.destination)
-        return self._staged
+        with self.source.open(self.target.name) as origin:
+            run.saw(origin.schema)
+            log.info("%s has the schema %s", self.target.name, origin.schema.simpleString())
+            result = self._write(origin)
+        if self._delivery.is_staged:
+            self._delivery.publish_to(result.destination)
+        return result
 
     def _write(self, origin: SourceTable) -> Unloaded:
-        target, schema = self._target, origin.schema
+        target, schema = self.target, origin.schema
         key = self._key_column(schema)
-        destination = target.partition_path(key.name, key.spell(self._value)) if key else target.path
+        destination = target.partition_path(key.name, key.spell(self.value)) if key else target.path
 
-        if self._mode == "overwrite" and key is None:
+        if self.mode == "overwrite" and key is None:
             self._write_files(self._rows(origin, key), destination, "overwrite")
             target.describe(schema, None)
             return Unloaded(target, destination, True, schema)
 
-        target.require_layout(self._key)
-        if self._mode not in ("append", "overwrite") and target.files.exists(destination):
-            if self._mode == "ignore":
+        target.require_layout(self.key)
+        needs_new_destination = self.mode not in ("append", "overwrite") and not self._delivery.is_staged
+        if needs_new_destination and target.files.exists(destination):
+            if self.mode == "ignore":
                 return Unloaded(target, destination, False, schema)
             raise DestinationExists(destination)
 
-        change = target.admit(schema, self._key)
-        rows = self._rows(origin, key)
-        if self._mode == "overwrite":
-            self._overwrite_partition(rows, key, destination)
+        change = target.admit(schema, self.key)
+        if self.mode == "overwrite":
+            self._overwrite_partition(self._rows(origin, key), key, destination)
         else:
-            self._delivery.stage(lambda folder: self._write_files(rows, folder, "append"))
+            self._delivery.stage(lambda folder: self._write_files(self._rows(origin, key), folder, "append"))
         return Unloaded(target, destination, True, schema, change)
 
     def _key_column(self, schema: StructType) -> KeyColumn | None:
-        if self._key is None:
+        if self.key is None:
             return None
-        key = KeyColumn.of(schema, self._key)
-        if self._strict and not key.is_text:
-            if not isinstance(key.data_type, DateType) or key.spell(self._value) != self._value:
+        key = KeyColumn.of(schema, self.key)
+        if self.strict and not key.is_text:
+            if not isinstance(key.data_type, DateType) or key.spell(self.value) != self.value:
                 raise RequestRejected(f"{key.name} must be a text column, or a date given as yyyy-MM-dd")
         return key
 
     def _rows(self, origin: SourceTable, key: KeyColumn | None) -> DataFrame:
-        rows = origin.rows(key.among([self._value]) if key else None)
-        return in_key_order(rows, self._sort_by) if self._sort_by else rows
+        rows = origin.rows(key.among([self.value]) if key else None)
+        return in_key_order(rows, self.sort_by) if self.sort_by else rows
 
     def _overwrite_partition(self, rows: DataFrame, key: KeyColumn, destination: str) -> None:
         """Keep the old files until the new ones are complete. An empty extract still empties the partition."""
-        labelled = writes.with_directory_value(rows, key, key.spell(self._value))
-        if not writes.overwrite_partitions(self._target, labelled, key.name, options=self._options):
+        labelled = writes.with_directory_value(rows, key, key.spell(self.value))
+        if not writes.overwrite_partitions(self.target, labelled, key.name, options=self.options):
             self._write_files(rows.where("false"), destination, "overwrite")
 
     def _write_files(self, rows: DataFrame, folder: str, mode: str) -> None:
-        write_files(rows, folder, self._target.file_format, mode, options=self._options)
+        write_files(rows, folder, self.target.file_format, mode, options=self.options)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeferry.operators import inventory
+from lakeferry.operators.backfill import backfill
 from lakeferry.operators.csv_conversion import convert_lines
-from lakeferry.plans.setting import TODAY, lake_or_new, load
+from lakeferry.plans.setting import STOCK, TODAY, lake_or_new, load, warehouse
+from lakeferry.sources.listing import list_objects
 
 INVENTORY_SQL = """
     WITH parts AS (
@@ -94,6 +96,24 @@ def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.missing_days(load(spark, data_dir, "lake_objects"), through=TODAY - timedelta(days=1))
 
 
+UNLOADED_GAPS_SQL = """
+    WITH days AS (SELECT DISTINCT snapshot_day AS present FROM stock_days WHERE snapshot_day <= DATE '2025-03-31'),
+    gaps AS (
+        SELECT present + 1 AS first_day,
+               coalesce(lead(present) OVER (ORDER BY present) - 1, DATE '2025-03-31') AS last_day
+        FROM days)
+    SELECT 'supply/parquet/stock_days/' AS table_dir, 'snapshot_day' AS partition_key, first_day, last_day,
+           CAST(last_day - first_day + 1 AS INT) AS missing_days, last_day = DATE '2025-03-31' AS ongoing
+    FROM gaps WHERE first_day <= last_day"""
+
+
+def gaps_after_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Backfill the stock table, list the lake's files on the executors, and find the days that it lacks."""
+    lake = backfill(warehouse(spark, data_dir), STOCK, lake_or_new(spark, root)).table.lake
+    gaps = inventory.missing_days(list_objects(spark, [lake.root]), through=TODAY - timedelta(days=1))
+    return gaps.drop("lake_path")
+
+
 SIZE_ANOMALIES_SQL = f"""
     WITH {_DAY_SIZES_SQL},
     judged AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.ranges import range_bounds
-from lakeferry.operators.profiling import profile_keys, profile_partitions
+from lakeferry.operators.profiling import arrival_delays, profile_keys, profile_partitions
 from lakeferry.operators.selection import DEFAULT_KEY
 from lakeferry.plans.setting import FREIGHT, STOCK, load
 
@@ -37,3 +37,17 @@ def stock_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article ids that split the stock table evenly over 32 connections."""
     return range_bounds(load(spark, data_dir, STOCK), "article_id", READ_RANGES)
+
+
+ARRIVAL_DELAYS_SQL = """
+    WITH late AS (
+        SELECT snapshot_day, CAST(CAST(loaded_at AS DATE) - snapshot_day AS INT) AS days_late
+        FROM stock_days WHERE snapshot_day IS NOT NULL)
+    SELECT days_late, count(*) AS row_count, count(DISTINCT snapshot_day) AS days_affected,
+           (SELECT count(*) FILTER (other.days_late <= late.days_late) / count(*) FROM late other) AS share_arrived
+    FROM late GROUP BY days_late"""
+
+
+def stock_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the stock rows reach the warehouse."""
+    return arrival_delays(load(spark, data_dir, STOCK), DEFAULT_KEY, "loaded_at")

@@ -55,6 +55,23 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.failure_streaks(load(spark, data_dir, "job_runs"))
 
 
+FAILURE_CAUSES_SQL = r"""
+    SELECT regexp_replace(regexp_replace(regexp_replace(regexp_replace(error_text,
+               '([pP][aA][sS][sS][wW][oO][rR][dD]=)[^&; \t\r\n]*', '\1***', 'g'),
+               '\r?\n[ \t]+at [^\r\n]*', '', 'g'), 'jdbc:[^ \t\r\n]*', '<url>', 'g'), '[0-9]+', '#', 'g') AS cause,
+           count(*) AS failed_runs,
+           count(*) FILTER (run_id IN (SELECT previous_run_id FROM job_runs WHERE state = 'SUCCEEDED'))
+           AS cured_by_rerun,
+           count(DISTINCT table_name) AS failing_tables,
+           min(started_at) AS first_seen_at, max(started_at) AS last_seen_at
+    FROM job_runs WHERE state = 'FAILED' GROUP BY cause"""
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why runs fail, and how often running them again helps."""
+    return run_history.failure_causes(load(spark, data_dir, "job_runs"))
+
+
 OVERLAPPING_RUNS_SQL = """
     SELECT run.run_id, run.table_name, run.started_at, count(*) AS active_runs, max(earlier.ended_at) AS busy_until
     FROM job_runs run JOIN job_runs earlier

@@ -1,10 +1,12 @@
-"""Where tables come from: a folder of files, Spark's catalog, a DataFrame or a database."""
+"""Where tables come from: a folder of files, Spark's catalog, a DataFrame, a database or a connector."""
 
 from lakeferry.sources.base import CatalogSource, FolderSource, FrameSource, Source, SourceTable, as_source
+from lakeferry.sources.connector import ConnectorSource
 from lakeferry.sources.database import DatabaseSource, LiveDatabaseSource
 
 __all__ = [
     "CatalogSource",
+    "ConnectorSource",
     "DatabaseSource",
     "FolderSource",
     "FrameSource",

@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.errors import RequestRejected
@@ -97,3 +98,11 @@ class FolderSource(Source):
 
 def as_source(source: Source | DataFrame) -> Source:
     return FrameSource(source) if isinstance(source, DataFrame) else source
+
+
+def checked_again(selected: DataFrame, where: Column | None) -> DataFrame:
+    """Have Spark check the rows that a database selected, since databases may ignore case and padding.
+
+    The added term is never true. It keeps the optimizer from dropping a condition that it has already sent.
+    """
+    return selected if where is None else selected.where(where | (F.spark_partition_id() < 0))

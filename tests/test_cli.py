@@ -1,8 +1,10 @@
 """The command line, in the tests' own session."""
 
-from lakeferry.cli import main
+from lakeferry import backfill
+from lakeferry.cli import FILE_REPORTS, RUN_REPORTS, main
 from tests.support import TABLE, ids, stock
 from tests.test_database import database_with
+from tests.test_launcher import events, payload
 
 
 def test_a_table_from_its_first_unload_to_its_retention(spark, lake, tmp_path, capsys):
@@ -34,3 +36,23 @@ def test_the_database_url_comes_from_the_environment(spark, lake, monkeypatch):
     monkeypatch.setenv("SHOP_URL", database_with(stock(spark)))
     assert main(command) == 0
     assert ids(lake.table(TABLE).read()) == [1, 2, 2, 3, 4, 5]
+
+
+def test_events_are_launched_and_run_and_the_table_is_then_synced(spark, lake, tmp_path, monkeypatch, capsys):
+    inbox = str(tmp_path / "inbox")
+    events(spark, {1: payload(LakePath=lake.root, SnapshotYN="y"), 2: payload()}).write.parquet(inbox)
+    monkeypatch.setenv("SHOP_URL", database_with(stock(spark)))
+    for _ in range(2):
+        assert main(["launch", "--root", lake.root, "--events", inbox, "--connection", "net", "SHOP_URL"]) == 0
+        assert capsys.readouterr().out == "so far: 1 rejected, 1 written\n"
+    assert main(["sync", TABLE, "--root", lake.root, "--url-variable", "SHOP_URL", "--last", "2025-03-03"]) == 0
+    assert capsys.readouterr().out.startswith("reloaded 1 partitions")
+    assert ids(lake.table(TABLE).read()) == [1, 2, 2, 3, 4]
+
+
+def test_every_report_can_be_made_from_the_lake_itself(spark, lake, tmp_path):
+    backfill(stock(spark), TABLE, lake)
+    for command, reports in (("metrics", RUN_REPORTS), ("audit", FILE_REPORTS)):
+        for report in reports:
+            assert main([command, "--root", lake.root, "--report", report, "--output", str(tmp_path / report)]) == 0
+    assert spark.read.csv(str(tmp_path / "inventory"), header=True).count() == 3

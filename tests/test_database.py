@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lakeferry import (
+    ConnectorSource,
     DatabaseSource,
     LiveDatabaseSource,
     RequestRejected,
@@ -66,6 +67,15 @@ def test_a_text_value_is_only_ever_data_and_matches_exactly(spark, lake, value):
     assert [row.lane for row in table.read().collect()] == [value]
 
 
+def test_a_connector_gets_the_selection_and_its_answer_is_checked(spark, lake):
+    lanes = report_frame(spark, [(1, "north"), (2, "north "), (3, "south")], "entry_id int, lane string")
+    source = ConnectorSource(spark, "jdbc", {"url": database_with(lanes, "lane VARCHAR(20)")})
+    assert ids(unload_partition(source, TABLE, lake, "north", key="lane").table.read()) == [1]
+    assert ids(unload_table(source, TABLE, lake, mode="overwrite").table.read()) == [1, 2, 3]
+    with source.open(NAME) as table:
+        assert "*EqualTo(lane,north)" in physical_plan(table.rows(KeyColumn.of(table.schema, "lane").among(["north"])))
+
+
 def test_backfills_and_increments_select_inside_the_database(spark, lake):
     source = DatabaseSource(spark, database_with(stock(spark)), connections=2)
     assert ids(backfill(source, TABLE, lake, between=("2025-03-02", None), file_format="orc").table.read()) == [3, 5]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeferry.plans import backfills, basics, lakes, profiles, requests, runs, unloads
+from lakeferry.plans import backfills, basics, lakes, profiles, requests, runs, snapshots, unloads
 from tests.support import UNUSUAL_SETTINGS, assert_matches_sql, settings
 
 STATED = {
@@ -38,9 +38,13 @@ STATED = {
     backfills.registered_days: backfills.REGISTERED_DAYS_SQL,
     backfills.stock_with_retention: backfills.RETENTION_SQL,
     profiles.freight_key_profile: profiles.KEY_PROFILE_SQL,
+    profiles.stock_arrival_delays: profiles.ARRIVAL_DELAYS_SQL,
+    snapshots.stock_changes: snapshots.STOCK_CHANGES_SQL,
+    snapshots.stock_history: snapshots.STOCK_HISTORY_SQL,
     lakes.lake_inventory: lakes.INVENTORY_SQL,
     lakes.layout_faults: lakes.LAYOUT_FAULTS_SQL,
     lakes.missing_days: lakes.MISSING_DAYS_SQL,
+    lakes.gaps_after_backfill: lakes.UNLOADED_GAPS_SQL,
     lakes.size_anomalies: lakes.SIZE_ANOMALIES_SQL,
     lakes.convert_fee_postings: lakes.FEE_POSTINGS_SQL,
     requests.launch_inbox: requests.LAUNCHED_EVENTS_SQL,
@@ -54,6 +58,7 @@ STATED = {
     runs.daily_metrics: runs.DAILY_METRICS_SQL,
     runs.daily_counters: runs.DAILY_COUNTERS_SQL,
     runs.failure_streaks: runs.FAILURE_STREAKS_SQL,
+    runs.failure_causes: runs.FAILURE_CAUSES_SQL,
     runs.overlapping_runs: runs.OVERLAPPING_RUNS_SQL,
     runs.schema_drift: runs.SCHEMA_DRIFT_SQL,
     runs.rerun_chains: runs.RERUN_CHAINS_SQL,
