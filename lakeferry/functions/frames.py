@@ -32,6 +32,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns)
 
 
+def on_all_cores(rows: DataFrame, *identity: str) -> DataFrame:
+    """Spread a scan with fewer splits than there are cores, ahead of costly work. A large one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *identity)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lineage stays, so lost blocks are computed again."""

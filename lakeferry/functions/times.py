@@ -7,6 +7,9 @@ and return Spark SQL expressions, so they can be nested in larger ones.
 
 from __future__ import annotations
 
+# The shape of a day spelled yyyy-MM-dd, in the years 0001 to 9999.
+ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+
 
 def utc_wall_clock(instant: str) -> str:
     """The zoneless UTC time of an instant."""
@@ -35,4 +38,4 @@ def seconds_between(start: str, end: str) -> str:
 
 def iso_day(text: str) -> str:
     """The date that a text spells as ``yyyy-MM-dd`` in the years 0001 to 9999, else null."""
-    return rf"CASE WHEN {text} RLIKE r'^(?!0000)\d{{4}}-\d\d-\d\d\z' THEN try_cast({text} AS DATE) END"
+    return rf"CASE WHEN {text} RLIKE r'^{ISO_DAY}\z' THEN try_cast({text} AS DATE) END"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakeferry.errors import SchemaUnfit
-from lakeferry.functions.frames import cached, quoted
+from lakeferry.functions.frames import cached, on_all_cores, quoted
 from lakeferry.functions.times import iso_day
 from lakeferry.lake.formats import read_files, write_files
 from lakeferry.lake.run_log import Run
@@ -76,8 +76,8 @@ def convert_lines(
 ) -> Converted:
     """Append the good records to the table as Parquet, with the file and line that each came from.
 
-    Bad lines go to ``_quarantine/<table>.lines`` with their text. Each line is parsed once, nothing is
-    shuffled, and the two outputs are published together.
+    Bad lines go to ``_quarantine/<table>.lines`` with their text. Each line is parsed once, a large
+    input is not shuffled, and the two outputs are published together.
     """
     _, target = prepare(lines, table, root, "parquet")
     quarantine = f"{target.lake.root}/_quarantine/{target.name}.lines"
@@ -87,7 +87,7 @@ def convert_lines(
         run.saw(schema)
 
         def write(folder: str) -> None:
-            with cached(parse_lines(lines, schema, patterns)) as parsed:
+            with cached(parse_lines(on_all_cores(lines, "file_key", "line_no"), schema, patterns)) as parsed:
                 good = parsed.where("is_good").drop("is_good", "line_text")
                 target.admit(good.schema, None)
                 write_files(good, f"{folder}/good", "parquet")

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.times import iso_day
+from lakeferry.functions.times import ISO_DAY
 from lakeferry.lake.layout import FORMATS, KEY_SEPARATOR
 from lakeferry.storage.files import SUCCESS_MARKER
 
@@ -52,7 +52,7 @@ def inventory(objects: DataFrame) -> DataFrame:
     ``partition_value`` are null for whole-table files.
     """
     partition = f"(?:(?!{KEY_SEPARATOR})[^/])++{KEY_SEPARATOR}[^/]+/"
-    found = directories(objects).where(rf"file_count > 0 AND directory RLIKE r'{_TABLE_DIRECTORY}(?:{partition})?\z'")
+    found = _with_data_files(objects, rf"{_TABLE_DIRECTORY}(?:{partition})?\z")
     levels = found.selectExpr("*", "nullif(split_part(directory, '/', 4), '') AS level")
     return levels.selectExpr(
         "lake_path",
@@ -101,15 +101,15 @@ def day_partitions(objects: DataFrame) -> DataFrame:
 
     A table's series of days is bounded by the calendar, so windows over it cannot grow with the lake.
     """
-    pattern = rf"{_TABLE_DIRECTORY}([^/]+){KEY_SEPARATOR}(\d{{4}}-\d\d-\d\d)/\z"
-    found = directories(objects).where(f"file_count > 0 AND directory RLIKE r'{pattern}'")
-    return found.selectExpr(
+    pattern = rf"{_TABLE_DIRECTORY}([^/]+){KEY_SEPARATOR}{ISO_DAY}/\z"
+    days = _with_data_files(objects, pattern).selectExpr(
         "lake_path",
         _TABLE_DIR,
         f"regexp_extract(directory, r'{pattern}', 1) AS partition_key",
-        f"{iso_day('substr(directory, -11, 10)')} AS partition_day",
+        "try_cast(substr(directory, -11, 10) AS DATE) AS partition_day",
         "total_bytes",
-    ).where("partition_day IS NOT NULL")
+    )
+    return days.where("partition_day IS NOT NULL")
 
 
 def missing_days(objects: DataFrame, through: date) -> DataFrame:
@@ -148,3 +148,13 @@ def size_anomalies(objects: DataFrame, history: int = 7, factor: int = 3) -> Dat
     verdict = f"""CASE WHEN total_bytes > {factor}BD * usual_bytes THEN 'large'
                        WHEN {factor}BD * total_bytes < usual_bytes THEN 'small' END"""
     return usual.selectExpr("*", f"{verdict} AS verdict").where("verdict IS NOT NULL")
+
+
+def _with_data_files(objects: DataFrame, pattern: str) -> DataFrame:
+    """The directories that hold visible files and match ``pattern``.
+
+    The name is made to depend on the count. Otherwise Spark would move every test of it below the
+    aggregation, where it runs once per object instead of once per directory.
+    """
+    filled = directories(objects).withColumn("directory", F.expr("IF(file_count > 0, directory, '')"))
+    return filled.where(f"regexp_instr(directory, r'{pattern}') > 0")

@@ -61,7 +61,7 @@ def every_lane(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     """All partitions of a text key with awkward values: totals per directory, and for the quarantine."""
     source, lake = warehouse(spark, data_dir), lake_or_new(spark, root)
     table = backfill(source, FREIGHT, lake, key="lane", file_format="orc").table
-    placed = table.read(location="lake_dir").selectExpr("lane_key", "split_part(lake_dir, '/', 4) AS dir_name", "charge")
+    placed = table.read(location="place").selectExpr("lane_key", "split_part(place, '/', 4) AS dir_name", "charge")
     rows = placed.unionByName(table.read_quarantine().select("charge"), allowMissingColumns=True)
     return rows.groupBy("lane_key", "dir_name").agg(
         F.expr("count(*) AS row_count"), F.expr("sum(charge) AS charge_total")

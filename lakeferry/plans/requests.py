@@ -148,7 +148,8 @@ DUPLICATE_LOADS_SQL = f"""
         FROM job_runs JOIN requests USING (request_id) WHERE state = 'SUCCEEDED' GROUP BY ALL),
     replayed AS (
         SELECT *, list_reduce(
-            list_transform(modes, lambda m: CAST(CASE m WHEN 'append' THEN 1 WHEN 'overwrite' THEN 2 ELSE 3 END AS BIGINT)),
+            list_transform(modes, lambda m:
+                CAST(CASE m WHEN 'append' THEN 1 WHEN 'overwrite' THEN 2 ELSE 3 END AS BIGINT)),
             lambda held, m: CASE m WHEN 1 THEN held + 1 WHEN 2 THEN 1 ELSE greatest(held, 1) END,
             CAST(0 AS BIGINT)) AS copies
         FROM destinations)

@@ -11,7 +11,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXTS = [None, "", " ", '"', "\\", "\\N", "NULL", "a,b", "one\ntwo", "one\r\ntwo", "\r", " pad ", "#x", "港口", "😀\x00\""]
+TEXTS = [
+    None, "", " ", '"', "\\", "\\N", "NULL", "a,b", "one\ntwo", "one\r\ntwo", "\r", " pad ", "#x", "港口", "😀\x00\"",
+]
 LANES = [
     None, "", "north", "North", "north ", "7", "007", "Vale/O'Rin 10:30", "a+b%41", "{x}", "[r]*?", "..", "a_key=b",
     "__HIVE_DEFAULT_PARTITION__", "tab\there", "é", "e\u0301", "/" * 80, "x" * 81, "back\\slash",
@@ -21,7 +23,9 @@ DAYS = ["2025-02-10", "2025-02-12", "2025-02-25", "2025-02-26", "2025-02-27", "2
         "2025-03-10", "2025-03-11", "2025-03-14", "2025-04-01", "2099-12-31"]
 TIMES = ["2025-02-28 23:59:59.999999", "2025-03-01", "2025-03-01 21:00", "2025-03-03", "2025-03-03 00:00:00.000001",
          "2025-03-09 02:30", "2025-03-09 03:10", "2025-03-15", "2025-03-20", "2025-04-01", "2025-11-02 01:30"]
-URLS = [None, "", "jdbc:x://h?user=u", "jdbc:x://h?PassWord=made-up&a=1", "password=;password=password=x\ty", "password="]
+URLS = [
+    None, "", "jdbc:x://h?user=u", "jdbc:x://h?PassWord=made-up&a=1", "password=;password=password=x\ty", "password=",
+]
 
 OWN_TABLES = (
     "stock_days freight_orders consignments depots unload_requests request_inbox nightly_requests job_runs "
@@ -78,9 +82,10 @@ class _Maker:
 
     def freight_orders(self):
         return self.repeated([
-            (n // 2, self.any(None, 101, 102), self.any(*LANES), self.any(None, 1, 2, 3, 32767), self.any(None, 2**31 - 1),
-             self.any(None, 0.1), self.any(None, 1e-9, 1e300), self.any(None, Decimal("99999999999999.9999")),
-             self.any(None, True), self.any(self.day(), date(1900, 1, 1)),
+            (n // 2, self.any(None, 101, 102), self.any(*LANES), self.any(None, 1, 2, 3, 32767),
+             self.any(None, 2**31 - 1), self.any(None, 0.1), self.any(None, 1e-9, 1e300),
+             self.any(None, Decimal("99999999999999.9999")), self.any(None, True),
+             self.any(self.day(), date(1900, 1, 1)),
              self.any(None, self.time().replace(tzinfo=timezone.utc)), self.any(None, self.time()), self.any(*TEXTS))
             for n in range(300)
         ])
@@ -121,7 +126,8 @@ class _Maker:
         required = ("LakePath", "JdbcUrl", "ConnectionName", "RoleName")
         fields = {name: self.any(*["x?password=made-up"] * 12, "", None, 1, ["x"]) for name in required}
         fields |= {"PrefixedTablename": self.any(*TABLE_NAMES, None), "extra": {"WriteMode": "inner"}}
-        fields |= {name: self.any("y", 'q"\\\n😀', "", True, 1.5, {"a": "b"}) for name in ("SnapshotYN", "fileformat")}
+        optional = ("SnapshotYN", "fileformat")
+        fields |= {name: self.any("y", 'q"\\\n😀', "", True, 1.5, {"a": "b"}) for name in optional}
         text = json.dumps(fields, ensure_ascii=self.any(True, False), indent=self.any(None, 1))
         broken = (None, "", "null", '"{}"', "{}", text[:-1], f"[{text}]", text + text, text + " x", text + "]",
                   text + ',"x"]', text.replace('"', "'"), json.dumps({"body": text}))
@@ -132,14 +138,15 @@ class _Maker:
 
     def nightly_requests(self):
         partitions = (
-            (None, None), (None, "2025-03-01"), (None, "2025-03-09"), (None, "2025-3-1"), ("Snapshot_Day", "2025-03-01"),
-            ("lane", "a+b%41"), ("lane", "{x}"), ("lane", ""), ("due_day", "2025-03-14"), ("priority", "1"),
-            ("remark", "one\ntwo"), ("district", "\\N"),
+            (None, None), (None, "2025-03-01"), (None, "2025-03-09"), (None, "2025-3-1"),
+            ("Snapshot_Day", "2025-03-01"), ("lane", "a+b%41"), ("lane", "{x}"), ("lane", ""),
+            ("due_day", "2025-03-14"), ("priority", "1"), ("remark", "one\ntwo"), ("district", "\\N"),
         )
         tables = ["supply.stock_days", "supply.freight_orders", "supply.depots"] * 4
         return [
-            (10 * n, self.any(*tables, "supply.consignments", "other.depots", None), self.any(None, "y", "y", "Y", "y", "x"),
-             self.any(None, "ORC", "csv"), self.any(None, "overwrite", "Ignore", "error", "append"), *self.any(*partitions))
+            (10 * n, self.any(*tables, "supply.consignments", "other.depots", None),
+             self.any(None, "y", "y", "Y", "y", "x"), self.any(None, "ORC", "csv"),
+             self.any(None, "overwrite", "Ignore", "error", "append"), *self.any(*partitions))
             for n in self.random.sample(range(70), 70)
         ]
 
@@ -152,10 +159,12 @@ class _Maker:
         runs = []
         for n in range(900):
             started = self.time()
-            ended = self.any(None, started, started - timedelta(seconds=1), self.time(), started + timedelta(minutes=20))
+            too_early, usual = started - timedelta(seconds=1), started + timedelta(minutes=20)
+            ended = self.any(None, started, too_early, self.time(), usual)
             state = self.any("SUCCEEDED", "SUCCEEDED", "FAILED", "FAILED", "FAILED", "RUNNING", "STOPPED", "failed")
             runs.append({
-                "run_id": n, "request_id": self.any(None, 0, 5, self.random.randrange(1000), self.random.randrange(300)),
+                "run_id": n,
+                "request_id": self.any(None, 0, 5, self.random.randrange(1000), self.random.randrange(300)),
                 "previous_run_id": self.any(None, n, 0, -1, self.random.randrange(900)), "attempt": self.any(0, 1),
                 "table_name": self.any(*TABLE_NAMES), "started_at": started, "ended_at": ended, "state": state,
                 "error_text": self.any(*URLS), "source_columns": self.source_columns(),
@@ -173,12 +182,15 @@ class _Maker:
         ])
 
     def lake_objects(self):
-        tables = ("hub/parquet/live/", "a/csv/b/", "a/CSV/b/", "/orc/b/", "a/orc//", "_temporary/orc/_temporary/", "a/orc/")
+        tables = ("hub/parquet/live/", "a/csv/b/", "a/CSV/b/", "/orc/b/", "a/orc//", "_temporary/orc/_temporary/",
+                  "a/orc/")
         levels = ("", "", "_key=1/", "k_key=/", "a_key=b_key=2025-03-05/", "_key=a_key=b/", "k_key=2025-02-30/", "/",
-                  "k_key=2025-3-1/", "k_key=2025/03/01/", "_temporary/0/", "k_key=1/_temporary/", "old/", "k_key=2025-04-02/",
-                  "snapshot_day_key=2025-03-01/")
+                  "k_key=2025-3-1/", "k_key=2025/03/01/", "_temporary/0/", "k_key=1/_temporary/", "old/",
+                  "k_key=2025-04-02/", "snapshot_day_key=2025-03-01/")
         names = ("part-0", "part-1", "_SUCCESS", ".crc", "", "_temporary", "é\n")
-        keys = {(self.any(*tables) + self.any(*levels) + self.any(*names), self.any("lake://x", "")) for _ in range(500)}
+        keys = {
+            (self.any(*tables) + self.any(*levels) + self.any(*names), self.any("lake://x", "")) for _ in range(500)
+        }
         keys |= {
             (f"{table}k_key={date(2025, 2, 20) + timedelta(self.random.randrange(45))}/{self.any(*names)}", "lake://x")
             for table in tables[:2] for _ in range(90)
@@ -192,9 +204,11 @@ class _Maker:
             ("2025-03-01", "", "0001-01-01", '"2024-02-29"', "2025-02-29", "0000-01-01", "2025-3-1", '""'),
             ("1.5", "", "-0.05", "9999999999.99", "1.", ".5", "1.234", "1e3", "12345678901"),
             ("true", "", "false", '"true"', "True", "t"),
-            ("", '""', "a\\b", '"a,\\"b\\\\"', " x ", "a\nb", '"' + 'long \\" ' * 5000 + '"', 'a"b', '"open', '"a"b', '"a\\"'),
+            ("", '""', "a\\b", '"a,\\"b\\\\"', " x ", "a\nb", '"' + 'long \\" ' * 5000 + '"',
+             'a"b', '"open', '"a"b', '"a\\"'),
         )
         lines = ["", ",,,,", "1,,,,", "1,,,", "1,,,,,", "1,,,,\n", "posting_id,snapshot_day,amount,settled,memo"]
         for _ in range(400):
-            lines.append(",".join(self.any(*choices[:4]) if self.any(0, 1, 1) else self.any(*choices) for choices in fields))
+            chosen = (self.any(*choices[:4]) if self.any(0, 1, 1) else self.any(*choices) for choices in fields)
+            lines.append(",".join(chosen))
         return [(f"file-{n % 3}", n, line) for n, line in enumerate(lines, start=1)]

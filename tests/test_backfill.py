@@ -81,7 +81,9 @@ def test_a_source_column_may_not_hide_the_directory_column(spark, lake):
 
 
 def test_a_large_partition_is_written_by_several_tasks(spark, lake):
-    rows = spark.range(60_000, numPartitions=12).selectExpr("IF(id % 2 = 0, 0, id % 20) AS day", "md5(string(id)) AS text")
+    rows = spark.range(60_000, numPartitions=12).selectExpr(
+        "IF(id % 2 = 0, 0, id % 20) AS day", "md5(string(id)) AS text"
+    )
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         files = backfill(rows, TABLE, lake, key="day").table.file_counts()
     assert files["0"] >= 4 and len(files) == 11

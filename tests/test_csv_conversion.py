@@ -26,7 +26,8 @@ def test_the_lakes_own_csv_parses_back_into_every_flat_type(spark, tmp_path):
 def test_good_records_become_a_table_and_bad_lines_keep_their_text(spark, lake):
     memo = 'long \\" ' * 200_000
     texts = ["1,", '2,""', f'3,"{memo}"', ",x", "id,memo", '4,"open', "300,x"]
-    converted = convert_lines(lines_of(spark, texts), TABLE, lake, StructType.fromDDL("id tinyint not null, memo string"))
+    schema = StructType.fromDDL("id tinyint not null, memo string")
+    converted = convert_lines(lines_of(spark, texts), TABLE, lake, schema)
 
     assert converted.table.path == f"{lake.root}/shop/parquet/stock" and states(lake) == ["SUCCEEDED"]
     good = {("file", 1, 1, None), ("file", 2, 2, ""), ("file", 3, 3, memo.replace("\\", ""))}

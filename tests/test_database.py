@@ -37,9 +37,8 @@ def sizes(rows) -> list[int]:
 @pytest.mark.parametrize("connections", [1, 5])
 def test_rows_and_types_come_through_unchanged(spark, lake, sample_dir, connections):
     orders = spark.read.parquet(f"{sample_dir}/freight_orders.parquet")
-    source = DatabaseSource(
-        spark, database_with(orders), connections=connections, split_by="depot_id", column_types={"booked_at": "timestamp"}
-    )
+    url, instants = database_with(orders), {"booked_at": "timestamp"}
+    source = DatabaseSource(spark, url, connections=connections, split_by="depot_id", column_types=instants)
     copy = unload_table(source, TABLE, lake).table.read()
     assert copy.schema == orders.schema and bag(copy) == bag(orders)
 

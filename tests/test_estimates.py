@@ -47,7 +47,8 @@ def test_read_ranges_of_many_uneven_ids_beyond_the_reach_of_doubles(spark):
 @each_data_set
 def test_distinct_counts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = "SELECT snapshot_day, count(*), count(DISTINCT entry_id), count(DISTINCT article_id) FROM stock_days GROUP BY 1"
+    sql = """SELECT snapshot_day, count(*), count(DISTINCT entry_id), count(DISTINCT article_id)
+             FROM stock_days GROUP BY snapshot_day"""
     exact = {row[0]: row[1:] for row in bag(in_duckdb(sql, data_dir))}
     estimated = {row[0]: row[1:] for row in profiles.stock_day_profile(spark, data_dir).collect()}
     assert estimated.keys() == exact.keys()
@@ -131,5 +132,6 @@ def test_the_forecast_from_one_run_and_from_none(spark, empty_dir):
 
 
 def test_no_rows_give_no_estimates(spark, empty_dir):
-    for plan in (profiles.stock_read_ranges, profiles.stock_day_profile, runs.run_time_percentiles, runs.run_time_forecast):
+    plans = (profiles.stock_read_ranges, profiles.stock_day_profile, runs.run_time_percentiles, runs.run_time_forecast)
+    for plan in plans:
         assert plan(spark, empty_dir).isEmpty()

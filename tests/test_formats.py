@@ -23,8 +23,9 @@ def flat_rows(spark):
         return datetime(*fields, tzinfo=timezone.utc)
 
     rows = [
-        (True, 127, 32767, 2**31 - 1, 2**63 - 1, 3.4028234e38, 1.7976931348623157e308, Decimal("9" * 28 + ".9999999999"),
-         "x", date(9999, 12, 31), instant(2025, 11, 2, 9, 30, 0, 1), datetime(2025, 3, 9, 2, 30, 0, 999999)),
+        (True, 127, 32767, 2**31 - 1, 2**63 - 1, 3.4028234e38, 1.7976931348623157e308,
+         Decimal("9" * 28 + ".9999999999"), "x", date(9999, 12, 31), instant(2025, 11, 2, 9, 30, 0, 1),
+         datetime(2025, 3, 9, 2, 30, 0, 999999)),
         (False, -128, -32768, -(2**31), -(2**63), 1.4e-45, 5e-324, Decimal("-0.0000000001"),
          "", date(1, 1, 1), instant(1901, 1, 1), datetime(1, 1, 1)),
         (None, 0, 0, 0, 0, float("nan"), float("-inf"), Decimal(0), None, None, None, None),

@@ -38,8 +38,8 @@ def test_statuses(spark):
     expected = {
         "launched": [good, f"\n{good} ", payload(SnapshotYN=1, other=[1e300]), good.replace("Role", "\\u0052ole")],
         "incomplete": ["{}", payload(RoleName=""), payload(RoleName=7), good.lower(), json.dumps({"body": COMPLETE})],
-        "unreadable": [None, "", "null", json.dumps(good), f"[{good}]", good[:-1], good + good, good + "]", good + ',"x"]',
-                       good[:-1] + ",}", good.replace('"', "'"), payload(other=float("nan"))],
+        "unreadable": [None, "", "null", json.dumps(good), f"[{good}]", good[:-1], good + good, good + "]",
+                       good + ',"x"]', good[:-1] + ",}", good.replace('"', "'"), payload(other=float("nan"))],
     }
     listed = [(status, text) for status, texts in expected.items() for text in texts]
     decoded = read_events(events(spark, dict(enumerate(text for _, text in listed)))).orderBy("event_id").collect()
@@ -92,7 +92,8 @@ def test_requests_are_sorted_out_without_their_passwords(spark, odd_dir, tmp_pat
 def test_the_bulk_check_agrees_with_the_job(spark, lake, table, flag, file_format, mode, key, value):
     columns = (
         "received_at timestamp_ntz, lake_path string, jdbc_url string, role_name string, table_name string, "
-        "snapshot_yn string, file_format string, write_mode string, day_partition_key string, day_partition_value string"
+        "snapshot_yn string, file_format string, write_mode string, "
+        "day_partition_key string, day_partition_value string"
     )
     row = (datetime(2025, 3, 1), lake.root, "url", "role", table, flag, file_format, mode, key, value)
     try:

@@ -30,7 +30,8 @@ def largest_share(rows) -> float:
 
 @pytest.mark.parametrize("group", [["key"], []])
 def test_preceding_totals_equal_a_window_over_whole_groups(spark, group):
-    over = f"OVER ({'PARTITION BY key' if group else ''} ORDER BY at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    partitioning = "PARTITION BY key" if group else ""
+    over = f"OVER ({partitioning} ORDER BY at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = hot_rows(spark).selectExpr("*", f"coalesce(sum(amount) {over}, 0)", f"max(amount) {over}")
     with settings(spark, MANY_TASKS):
         result = with_preceding(hot_rows(spark), group, ["at", "id"], sums={"sum": "amount"}, maxima={"max": "amount"})
