@@ -7,7 +7,7 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,7 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     command("dedupe", _dedupe, table).add_argument("--identity", nargs="+", help="columns (default: all)")
     command("repartition", _repartition, table).add_argument("--key", default=DEFAULT_KEY)
     command("expired", _expired, table).add_argument("--keep-days", type=int, required=True)
-    command("metrics", _metrics, report).add_argument("--report", choices=RUN_REPORTS, default="daily")
+    metrics = command("metrics", _metrics, report)
+    metrics.add_argument("--report", choices=RUN_REPORTS, default="daily")
+    metrics.add_argument("--since", type=date.fromisoformat, help="the first UTC day whose runs count")
     command("audit", _audit, report).add_argument("--report", choices=FILE_REPORTS, default="inventory")
     return parser
 
@@ -233,7 +235,7 @@ def _expired(lake: Lake, arguments: argparse.Namespace) -> str:
 
 def _metrics(lake: Lake, arguments: argparse.Namespace) -> str:
     """Report on the lake's runs; by default the invocations and errors per table and day."""
-    return _written(RUN_REPORTS[arguments.report](lake.run_log.runs()), arguments.output)
+    return _written(RUN_REPORTS[arguments.report](lake.run_log.runs(arguments.since)), arguments.output)
 
 
 def _audit(lake: Lake, arguments: argparse.Namespace) -> str:

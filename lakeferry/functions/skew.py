@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeferry.storage.shared import checkpointed
 
+# The smallest share of the rows at which Spark's search for frequent items can tell a key apart.
+MIN_HOT_SHARE = 1e-4
+
 
 def with_preceding(
     rows: DataFrame,
@@ -33,12 +36,14 @@ def with_preceding(
     # Block bounds come from a sample, so the blocks are stored before two plans read them.
     blocks = checkpointed(rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _block"))
     blocks = blocks.selectExpr("*", f"struct({', '.join(group) or '0'}) AS _group")
+    # A sort compares a leading number much faster than the group's own columns.
+    same_group = "PARTITION BY xxhash64(_group), _group"
 
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     totals = blocks.groupBy("_group", "_block").agg(
         *[F.expr(f"{kind}({value}) AS {name}") for name, (kind, value) in measures.items()]
     )
-    earlier_blocks = f"OVER (PARTITION BY _group ORDER BY _block {before})"
+    earlier_blocks = f"OVER ({same_group} ORDER BY _block {before})"
     carried = totals.selectExpr(
         "_group",
         "_block",
@@ -48,7 +53,7 @@ def with_preceding(
 
     # Only a block's first group can have begun earlier, so at most one row per block is broadcast.
     joined = blocks.join(F.broadcast(carried), ["_group", "_block"], "left")
-    earlier_rows = f"OVER (PARTITION BY _group, _block ORDER BY {', '.join(order)} {before})"
+    earlier_rows = f"OVER ({same_group}, _block ORDER BY {', '.join(order)} {before})"
     combine = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
     return joined.selectExpr(
         *rows.columns,
@@ -59,21 +64,21 @@ def with_preceding(
     )
 
 
-def salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add ``_salt``, which deals the rows out over as many values as a shuffle has partitions."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
-
-
 def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows`` with a table that has one row per key, however many of them share a key.
 
-    Rows are joined on key and salt. A lookup row is copied only for the salts that occur with its key,
-    so a rare key costs one copy and a hot key is spread over all tasks. Adaptive execution alone would
-    not split this join where the lookup table comes straight out of an aggregation.
+    One pass over the keys, without a shuffle, finds those that could overload a task; there are at most
+    two per shuffle partition. Their rows are salted and their lookup rows copied for each salt, and all
+    other keys join as usual. Adaptive execution alone would not split this join where the lookup table
+    comes straight out of an aggregation.
 
+    :param rows: read twice, so best a scan or a checkpoint.
     :param spread_by: an expression that differs between the rows of one key, such as their id.
     """
-    spread = salted(rows, spread_by)
-    copies = spread.select(*on, "_salt").distinct().join(lookup, list(on))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = f"xxhash64({', '.join(f'CAST({name} AS {rows.schema[name].dataType.simpleString()})' for name in on)})"
+    (frequent,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], max(0.5 / salts, MIN_HOT_SHARE)).collect()[0]
+    is_hot = f"{key} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
+    spread = rows.selectExpr("*", f"IF({is_hot}, int(pmod(xxhash64({spread_by}), {salts})), 0) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -47,11 +47,14 @@ def partition_directory(key: str, value: str) -> str:
 
 
 def partition_directory_sql(key: str, value: str) -> str:
-    """``partition_directory`` as a Spark SQL expression over two text expressions."""
-    escape_each = f"""array_join(transform(
-        regexp_extract_all({value}, r'(?s).', 0),
-        c -> IF(c RLIKE r'{_ESCAPED}', concat('%', lpad(hex(ascii(c)), 2, '0')), c)), '')"""
-    return f"concat({key}, '{KEY_SEPARATOR}', IF({value} RLIKE r'{_ESCAPED}', {escape_each}, {value}))"
+    """``partition_directory`` as a Spark SQL expression over two text expressions.
+
+    The value is URL-encoded, and decoded again except for the characters that are to stay escaped.
+    """
+    codes = "|".join(f"{code:02X}" for code in range(128) if re.match(_ESCAPED, chr(code)))
+    encoded = f"replace(url_encode({value}), '*', '%2A')"
+    escaped = f"url_decode(regexp_replace({encoded}, '%({codes})', '%25$1'))"
+    return f"concat({key}, '{KEY_SEPARATOR}', IF({value} RLIKE r'{_ESCAPED}', {escaped}, {value}))"
 
 
 def parse_partition_directory(name: str) -> tuple[str, str] | None:

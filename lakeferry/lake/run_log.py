@@ -6,7 +6,7 @@ import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,18 @@ def new_id() -> int:
     return secrets.randbits(62)
 
 
-def read_records(spark: SparkSession, files: Files, folder: str, columns: str) -> DataFrame:
-    """All JSON records below a folder, which need not exist yet."""
-    if not files.exists(folder):
+def read_records(spark: SparkSession, files: Files, folder: str, columns: str, since: date | None = None) -> DataFrame:
+    """The JSON records below a folder, which need not exist yet.
+
+    :param since: read only the directories that are named after this day or a later one.
+    """
+    if since is None:
+        folders = [folder] if files.exists(folder) else []
+    else:
+        folders = [f"{folder}/{day}" for day in files.names(folder) if day >= since.isoformat()]
+    if not folders:
         return empty_frame(spark, StructType.fromDDL(columns))
-    return spark.read.json(literal_path(folder), columns, recursiveFileLookup=True)
+    return spark.read.json(list(map(literal_path, folders)), columns, recursiveFileLookup=True)
 
 
 @dataclass
@@ -107,15 +114,15 @@ class RunLog:
             self._write(run)
             raise
 
-    def runs(self) -> DataFrame:
-        """One row per run, in its latest state."""
-        records = read_records(self._spark, self._files, self._folder, RUN_COLUMNS)
+    def runs(self, since: date | None = None) -> DataFrame:
+        """One row per run, in its latest state. Runs that started before the UTC day ``since`` are not read."""
+        records = read_records(self._spark, self._files, self._folder, RUN_COLUMNS, since)
         latest = F.expr("max_by(struct(*), ended_at IS NOT NULL) AS run")
         return records.groupBy("run_id").agg(latest).select("run.*")
 
-    def counters(self) -> DataFrame:
+    def counters(self, since: date | None = None) -> DataFrame:
         """One invocation per run and one error per failed run."""
-        counted = self.runs().selectExpr(
+        counted = self.runs(since).selectExpr(
             "table_name",
             f"""inline(array(
                 struct(2 * run_id AS counter_id, '{INVOCATION_METRIC}' AS metric_name, started_at AS at),

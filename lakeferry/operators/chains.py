@@ -5,47 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeferry.functions.skew import look_up, salted
+from lakeferry.functions.skew import look_up
 from lakeferry.storage.shared import checkpointed
 
+_SUCCEEDED = "state = 'SUCCEEDED'"
+
 
 def rerun_chains(runs: DataFrame) -> DataFrame:
     """Per run: its ``root_run_id``, its ``depth`` below it, and the size and success of its whole chain.
 
     A run's parent is its ``previous_run_id`` if that run exists and started earlier, so there are no
     cycles. Each pass lets every run jump to its ancestor's ancestor, which takes about log2(n) passes
-    for a chain of n runs. Only runs with a parent take part, and all joins are salted, since many runs
+    for a chain of n runs. Only runs with a parent take part, and the joins are salted, since many runs
     may share a parent or a root.
     """
     links, unsettled = _stored(_parent_links(runs))
     while unsettled:
         links, unsettled = _stored(_jump(links))
 
-    rooted = runs.join(links, "run_id", "left").selectExpr(
-        "run_id",
-        "coalesce(ancestor, run_id) AS root_run_id",
-        "coalesce(depth, 0) AS depth",
-        "state = 'SUCCEEDED' AS succeeded",
-    )
-    members = salted(rooted, "run_id")
-    shares = members.groupBy("root_run_id", "_salt").agg(
-        F.expr("count(*) AS share"), F.expr("bool_or(succeeded) AS share_succeeded")
-    )
-    chains = shares.selectExpr(
-        "root_run_id",
-        "_salt",
-        "sum(share) OVER (PARTITION BY root_run_id) AS chain_runs",
-        "bool_or(share_succeeded) OVER (PARTITION BY root_run_id) AS chain_succeeded",
+    descendants = links.groupBy(F.col("ancestor").alias("run_id")).agg(
+        F.expr("count(*) AS descendants"), F.expr("bool_or(succeeded) AS any_succeeded")
     )
-    return members.join(chains, ["root_run_id", "_salt"]).select(
-        "run_id", "root_run_id", "depth", "chain_runs", "chain_succeeded"
+    roots = runs.join(links, "run_id", "left_anti").join(descendants, "run_id", "left")
+    chains = roots.selectExpr(
+        "run_id AS root_run_id",
+        "1 + coalesce(descendants, 0) AS chain_runs",
+        f"{_SUCCEEDED} OR coalesce(any_succeeded, false) AS chain_succeeded",
     )
+    reruns = links.selectExpr("run_id", "ancestor AS root_run_id", "depth")
+    firsts = chains.selectExpr("root_run_id AS run_id", "root_run_id", "0 AS depth", "chain_runs", "chain_succeeded")
+    return firsts.unionByName(look_up(reruns, chains.where("chain_runs > 1"), ["root_run_id"], spread_by="run_id"))
 
 
 def _parent_links(runs: DataFrame) -> DataFrame:
     """One link per run with a parent. A link is ``settled`` once its ancestor is known to be a root."""
     children = runs.where("previous_run_id IS NOT NULL").selectExpr(
-        "run_id", "started_at", "previous_run_id AS ancestor"
+        "run_id", "started_at", "previous_run_id AS ancestor", f"{_SUCCEEDED} AS succeeded"
     )
     parents = runs.selectExpr(
         "run_id AS ancestor", "started_at AS ancestor_started_at", "previous_run_id IS NULL AS settled"
@@ -53,7 +48,7 @@ def _parent_links(runs: DataFrame) -> DataFrame:
     return (
         look_up(children, parents, ["ancestor"], spread_by="run_id", how="inner")
         .where("ancestor_started_at < started_at OR (ancestor_started_at = started_at AND ancestor < run_id)")
-        .selectExpr("run_id", "ancestor", "1 AS depth", "settled")
+        .selectExpr("run_id", "ancestor", "1 AS depth", "settled", "succeeded")
     )
 
 
@@ -66,6 +61,7 @@ def _jump(links: DataFrame) -> DataFrame:
         "coalesce(next_ancestor, ancestor) AS ancestor",
         "depth + coalesce(next_depth, 0) AS depth",
         "coalesce(next_settled, true) AS settled",
+        "succeeded",
     )
     return links.where("settled").union(jumped)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.frames import quoted
@@ -14,10 +14,11 @@ from lakeferry.storage.records import StoredTable
 def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` columns of each key; null is a key value like any other.
 
-    This is an aggregation and not a window, so each task sends on just one candidate per key.
+    Spark applies the limit of one row per key before the shuffle too (``WindowGroupLimit``), so each task
+    sends on just one candidate per key, however frequent the key is.
     """
-    newest = F.expr(f"max_by(struct(*), struct({', '.join(map(quoted, version))})) AS _newest")
-    return rows.groupBy(*map(quoted, key)).agg(newest).select("_newest.*")
+    newest_first = Window.partitionBy(*map(quoted, key)).orderBy(*(F.desc(quoted(name)) for name in version))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
 def merge_latest(table: StoredTable, extract: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:

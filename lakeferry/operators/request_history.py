@@ -73,8 +73,8 @@ def pending_reloads(requests: DataFrame, runs: DataFrame) -> DataFrame:
 def duplicate_loads(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """Destinations that, by the history of successful runs, hold several ``copies`` of an extract.
 
-    An append adds a copy, an overwrite leaves one, and any other mode writes only the first. So only the
-    stretch since a destination's last overwrite counts: its appends, and its first run if that is none.
+    An append adds a copy, an overwrite leaves one, and any other mode writes only the first. So there
+    is one copy, and another for each append since the last overwrite, or else since the first run.
     """
     destination = ["lake_path", "table_name", "file_format", "partition_dir"]
     wanted = requests.selectExpr(
@@ -88,17 +88,14 @@ def duplicate_loads(requests: DataFrame, runs: DataFrame) -> DataFrame:
     successes = _successes(runs).select("run_id", "request_id", "started_at")
     loads = look_up(successes, wanted, ["request_id"], spread_by="run_id", how="inner").drop("request_id")
 
-    overwrites = "IF(mode = 'overwrite', 1, 0)"
-    counted = with_preceding(loads, destination, ["started_at", "run_id"], sums={"earlier_overwrites": overwrites})
-    stretches = counted.groupBy(*destination, F.expr(f"earlier_overwrites + {overwrites} AS stretch")).agg(
-        F.expr("count_if(mode = 'append') + IF(min(struct(started_at, run_id, mode)).mode = 'append', 0, 1) AS copies"),
-        F.expr("count(*) AS runs"),
-        F.expr("max(struct(started_at, run_id)).run_id AS last_run_id"),
-    )
-    totals = stretches.groupBy(*destination).agg(
-        F.expr("max_by(copies, stretch) AS copies"),
-        F.expr("sum(runs) AS successful_runs"),
-        F.expr("max_by(last_run_id, stretch) AS last_run_id"),
+    earlier = {"earlier_runs": "1", "earlier_appends": "IF(mode = 'append', 1, 0)"}
+    counted = with_preceding(loads, destination, ["started_at", "run_id"], sums=earlier)
+    leaves_one = "mode = 'overwrite' OR earlier_runs = 0"
+    appends_so_far = "earlier_appends + IF(mode = 'append', 1, 0)"
+    totals = counted.groupBy(*destination).agg(
+        F.expr(f"1 + max({appends_so_far}) - max(IF({leaves_one}, {appends_so_far}, NULL)) AS copies"),
+        F.expr("count(*) AS successful_runs"),
+        F.expr("max_by(run_id, earlier_runs) AS last_run_id"),
     )
     return totals.where("copies > 1")
 
@@ -114,10 +111,13 @@ def loads_missing_from_lake(requests: DataFrame, runs: DataFrame, objects: DataF
     wanted = requests.where("lake_path IS NOT NULL AND contains(table_name, '.')").selectExpr(
         "request_id", "table_name", f"{ROOT} AS lake_path", f"{expected_dir} AS directory"
     )
-    succeeded = wanted.distinct().join(_per_request(_successes(runs), "max(ended_at) AS succeeded_at"), "request_id")
     filled = directories(objects).where("file_count > 0").select("lake_path", "directory")
-    unserved = look_up(succeeded, filled, ["lake_path", "directory"], spread_by="request_id", how="left_anti")
-    return unserved.selectExpr("request_id", "table_name", "directory AS expected_dir", "succeeded_at")
+    # Copies of a request differ in nothing but their place in the input, and they too are spread.
+    placed = wanted.selectExpr("*", "spark_partition_id() AS _split")
+    unserved = look_up(placed, filled, ["lake_path", "directory"], spread_by="request_id, _split", how="left_anti")
+    reported = _per_request(_successes(runs), "max(ended_at) AS succeeded_at")
+    missing = unserved.selectExpr("request_id", "table_name", "directory AS expected_dir").distinct()
+    return missing.join(reported, "request_id")
 
 
 def _successes(runs: DataFrame) -> DataFrame:

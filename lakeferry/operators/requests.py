@@ -37,7 +37,7 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         WHEN {MODE} NOT IN {MODES} THEN 'mode'
         WHEN {IS_PARTITION} AND ({VALUE} = '' OR NOT {KEY} RLIKE r'^{IDENTIFIER}\z') THEN 'partition' END"""
     destination = f"""concat_ws('/',
-        {ROOT}, split_part(table_name, '.', 1), lower({FORMAT}), split_part(table_name, '.', 2),
+        {ROOT}, substring_index(table_name, '.', 1), lower({FORMAT}), substring_index(table_name, '.', -1),
         IF({IS_PARTITION}, {partition_directory_sql(KEY, VALUE)}, NULL), '')"""
     checked = requests.distinct().selectExpr("*", f"{problem} AS problem")
     return checked.selectExpr(

@@ -106,22 +106,20 @@ def schema_drift(runs: DataFrame) -> DataFrame:
     """The columns that were ``added``, ``dropped``, ``retyped`` or ``moved`` since a table's last success.
 
     Positions count from 1. Entries without a name keep their place, and of a repeated name the first
-    counts. Only the few runs whose column list differs from the one before are taken apart.
+    counts. Runs are put in order with only a digest of their column list, and just the few lists that
+    differ from the one before are taken apart.
     """
-    seen = runs.where("state = 'SUCCEEDED' AND source_columns IS NOT NULL").select(
-        "table_name", *RUN_ORDER, "source_columns"
-    )
-    latest = "struct(started_at, run_id, source_columns)"
-    pairs = with_preceding(seen, ["table_name"], RUN_ORDER, maxima={"earlier": latest})
-    changed = pairs.where("earlier IS NOT NULL AND NOT earlier.source_columns <=> source_columns")
-
-    sides = changed.selectExpr(
+    seen = runs.where("state = 'SUCCEEDED' AND source_columns IS NOT NULL")
+    digests = seen.selectExpr("table_name", *RUN_ORDER, "unhex(md5(to_json(source_columns))) AS digest")
+    pairs = with_preceding(digests, ["table_name"], RUN_ORDER, maxima={"earlier": "struct(started_at, run_id, digest)"})
+    sides = pairs.where("earlier.digest <> digest").selectExpr(
         "run_id",
         "table_name",
         "earlier.run_id AS earlier_run_id",
-        "stack(2, false, earlier.source_columns, true, source_columns) AS (is_new, entries)",
+        "stack(2, false, earlier.run_id, true, run_id) AS (is_new, side_id)",
     )
-    entries = sides.selectExpr("* EXCEPT (entries)", "posexplode(entries) AS (place, entry)")
+    lists = sides.join(seen.selectExpr("run_id AS side_id", "source_columns"), "side_id")
+    entries = lists.selectExpr("* EXCEPT (side_id, source_columns)", "posexplode(source_columns) AS (place, entry)")
     found = "struct(place + 1 AS position, entry.data_type)"
     columns = (
         entries.where("entry.name IS NOT NULL")

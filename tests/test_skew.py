@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.functions.skew import look_up, with_preceding
-from tests.support import bag, settings
+from lakeferry.operators.merge import latest_rows
+from tests.support import bag, physical_plan, settings
 
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "12",
@@ -46,3 +47,15 @@ def test_a_lookup_equals_a_plain_join(spark, how):
         result = look_up(hot_rows(spark), names, ["key"], spread_by="id", how=how)
         assert bag(result) == bag(hot_rows(spark).join(names, "key", how))
         assert largest_share(result) < 0.3
+
+
+def test_a_lookup_finds_a_hot_key_of_another_integer_type(spark):
+    rows, names = hot_rows(spark).selectExpr("id", "int(key) AS key"), spark.range(200).selectExpr("id AS key")
+    with settings(spark, MANY_TASKS):
+        assert bag(look_up(rows, names, ["key"], spread_by="id", how="inner")) == bag(rows.join(names, "key"))
+
+
+def test_the_latest_row_of_a_hot_key_is_chosen_before_the_shuffle(spark):
+    with settings(spark, MANY_TASKS):
+        above, below = physical_plan(latest_rows(hot_rows(spark), ["key"], ["at", "id"])).split("Exchange")
+    assert "WindowGroupLimit" in above and "WindowGroupLimit" in below

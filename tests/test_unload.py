@@ -18,6 +18,7 @@ from lakeferry import (
 from lakeferry.functions.frames import report_frame
 from lakeferry.lake.formats import write_files
 from lakeferry.lake.layout import FORMATS
+from lakeferry.lake.run_log import Run
 from lakeferry.operators.counters import daily_totals
 from lakeferry.operators.profiling import key_positions
 from lakeferry.operators.selection import in_key_order, select_partition
@@ -209,6 +210,14 @@ def test_the_run_log_holds_each_run_with_the_schema_it_saw(spark, lake):
     assert bag(totals) == {(TABLE, 2, 1): 1}
 
 
+def test_the_run_log_can_be_read_from_a_day_on(lake):
+    for day in (1, 2, 3):
+        with lake.run_log.recording(Run(TABLE, request_id=day, started_at=f"2025-03-0{day}T23:59:59")):
+            pass
+    assert sorted(run.request_id for run in lake.run_log.runs(since=date(2025, 3, 2)).collect()) == [2, 3]
+    assert lake.run_log.counters(since=date(2025, 3, 4)).isEmpty()
+
+
 def test_metrics_from_the_own_run_log(spark, sample_dir):
     metrics = own_run_metrics(spark, sample_dir).select("table_name", "invocations", "errors")
     expected = {("supply.stock_days", 1, 0), ("supply.freight_orders", 1, 0), ("supply.depots", 1, 0)}
