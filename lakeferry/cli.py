@@ -121,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sync", _sync, value_range)
     command("compact", _compact, table)
     command("dedupe", _dedupe, table).add_argument("--identity", nargs="+", help="columns (default: all)")
+    command("erase", _erase, table).add_argument("--keys", required=True, help="Parquet with the keys to erase")
     command("repartition", _repartition, table).add_argument("--key", default=DEFAULT_KEY)
     command("expired", _expired, table).add_argument("--keep-days", type=int, required=True)
     metrics = command("metrics", _metrics, report)
@@ -220,6 +221,13 @@ def _dedupe(lake: Lake, arguments: argparse.Namespace) -> str:
     return f"rewrote {len(rewritten)} partitions"
 
 
+def _erase(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Remove the rows of some keys from a table and its quarantine."""
+    table = lake.table(arguments.table, arguments.format)
+    maintenance.erase_rows(table, lake.spark.read.parquet(arguments.keys))
+    return f"{table.path} no longer holds those keys"
+
+
 def _repartition(lake: Lake, arguments: argparse.Namespace) -> str:
     """Change a table's layout to partitions of a key."""
     table = lake.table(arguments.table, arguments.format)

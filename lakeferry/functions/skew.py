@@ -7,11 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.frames import quoted
 from lakeferry.storage.shared import checkpointed
 
 # The smallest share of the rows at which Spark's search for frequent items can tell a key apart.
 MIN_HOT_SHARE = 1e-4
 
+# Spreads rows that have no id, or that are copies: they still differ in the input split that they come from.
+INPUT_SPLIT = "spark_partition_id()"
+
 
 def with_preceding(
     rows: DataFrame,
@@ -76,7 +80,8 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: st
     :param spread_by: an expression that differs between the rows of one key, such as their id.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = f"xxhash64({', '.join(f'CAST({name} AS {rows.schema[name].dataType.simpleString()})' for name in on)})"
+    typed = (f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on)
+    key = f"xxhash64({', '.join(typed)})"
     (frequent,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], max(0.5 / salts, MIN_HOT_SHARE)).collect()[0]
     is_hot = f"{key} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
     spread = rows.selectExpr("*", f"IF({is_hot}, int(pmod(xxhash64({spread_by}), {salts})), 0) AS _salt")

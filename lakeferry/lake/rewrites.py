@@ -7,7 +7,7 @@ table repeats it from there before it does anything else.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -26,9 +26,14 @@ from lakeferry.storage.files import Scratch
 Plan = dict[str, Any]
 
 
-def rewrite_partitions(table: LakeTable, rows: DataFrame, key: str) -> None:
-    """Replace the partitions that ``rows``, as read from the table, belong to."""
-    _rewrite(table, rows, {"kind": "partitions", "key": key})
+def rewrite_partitions(table: LakeTable, rows: DataFrame, key: str, values: Sequence[str]) -> None:
+    """Make the partitions ``values`` hold exactly ``rows``, as read from them. One may end up empty."""
+    _rewrite(table, rows, {"kind": "partitions", "key": key, "values": list(values)})
+
+
+def rewrite_whole(table: LakeTable, rows: DataFrame, quarantine: bool = False) -> None:
+    """Replace the files of a whole-table layout, or those of the table's quarantine."""
+    _rewrite(table, rows, {"kind": "whole", "key": None, "quarantine": quarantine})
 
 
 def rewrite_in_files(
@@ -84,7 +89,13 @@ def _apply(table: LakeTable, journal: str, plan: Plan) -> None:
     rows = read_files(table.spark, f"{journal}/rows", "parquet", StructType.fromJson(plan["schema"]))
     key = plan["key"]
     if plan["kind"] == "partitions":
-        writes.overwrite_partitions(table, writes.balanced(rows, directory_column(key)), key)
+        column = directory_column(key)
+        written = writes.overwrite_partitions(table, writes.balanced(rows, column), key)
+        for value in set(plan["values"]) - set(written):
+            no_rows = rows.drop(column).where("false")
+            write_files(no_rows, table.partition_path(key, value), table.file_format, "overwrite")
+    elif plan["kind"] == "whole":
+        write_files(rows, table.quarantine_path if plan["quarantine"] else table.path, table.file_format, "overwrite")
     elif plan["kind"] == "layout":
         key_column = KeyColumn.of(rows.schema, key)
         writes.overwrite_quarantine(table, rows, key_column)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeferry.errors import RequestRejected
-from lakeferry.functions.frames import quoted
+from lakeferry.functions.frames import quoted, text_literal
 from lakeferry.lake.formats import read_options
 from lakeferry.lake.layout import directory_column
 from lakeferry.lake.tables import LakeTable
@@ -37,10 +37,11 @@ def register_table(table: LakeTable, name: str) -> DataFrame:
     else:
         partition = [StructField(directory_column(key), StringType())] if key else []
         options = {"path": table.path, **read_options(table.file_format)}
+        pairs = ", ".join(f"{text_literal(option)} {text_literal(value)}" for option, value in options.items())
         spark.sql(
             f"CREATE TABLE {identifier} ({StructType([*schema, *partition]).toDDL()}) USING {table.file_format}"
             + (f" PARTITIONED BY ({quoted(directory_column(key))})" if key else "")
-            + f" OPTIONS ({', '.join(f'{_text(option)} {_text(value)}' for option, value in options.items())})"
+            + f" OPTIONS ({pairs})"
         )
     if key:
         spark.catalog.recoverPartitions(identifier)
@@ -53,8 +54,3 @@ def _require_same_location(table: LakeTable, identifier: str) -> None:
     locations = [row.data_type for row in details if row.col_name == "Location"]
     if not locations or not table.files.is_same(locations[-1], table.path):
         raise RequestRejected(f"the catalog's {identifier} is another table")
-
-
-def _text(value: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"

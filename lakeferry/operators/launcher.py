@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.frames import empty_frame
+from lakeferry.functions.frames import empty_frame, text_literal
 from lakeferry.functions.passwords import masked
 from lakeferry.functions.skew import with_preceding
 from lakeferry.lake import run_log
@@ -46,14 +47,19 @@ COUNTER_COLUMNS = """
     emitted_at timestamp_ntz, received_at timestamp_ntz, metric_value bigint, unit string"""
 
 
-def read_events(events: DataFrame) -> DataFrame:
+def read_events(events: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
     """Decode each event's ``payload`` and decide its ``status``. This works on streams too.
 
     An event is ``unreadable`` unless its payload is exactly one JSON object, ``incomplete`` if a
     mandatory field is absent, empty or no string, and otherwise ``launched``. Option values are left to
     the job to check. Passwords are masked: a run finds its credentials by ``connection_name``. The
     payload is kept only where the event is not launched.
+
+    :param renamed: for senders that call fields otherwise: the name in ``EVENT_FIELDS``, and theirs.
     """
+    values = {
+        column: f"fields[{text_literal((renamed or {}).get(field, field))}]" for field, column in EVENT_FIELDS.items()
+    }
     # Spark's JSON parsers stop after the first value and overlook what follows. So the payload is
     # parsed as the head of a list whose next element it cannot forge: its own hash.
     sealed = events.selectExpr("event_id", "account_id", "sent_at", "payload", "md5(payload) AS seal")
@@ -67,8 +73,8 @@ def read_events(events: DataFrame) -> DataFrame:
         "* EXCEPT (fields)",
         "fields IS NOT NULL AS readable",
         *[
-            f"IF(schema_of_variant(fields['{field}']) = 'STRING', CAST(fields['{field}'] AS STRING), NULL) AS {column}"
-            for field, column in EVENT_FIELDS.items()
+            f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL) AS {column}"
+            for column, value in values.items()
         ],
     )
     complete = " AND ".join(f"coalesce({column}, '') <> ''" for column in MANDATORY_COLUMNS)
@@ -87,10 +93,13 @@ class Launcher:
     """A folder with the ``submissions`` of launched events, the ``quarantine`` of the others, and ``counters``.
 
     A submission holds a run's arguments. ``Dispatcher`` carries the submissions out.
+
+    :param renamed: as for ``read_events``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, renamed: Mapping[str, str] | None = None):
         self.spark = spark
+        self.renamed = renamed
         self.folder = folder.rstrip("/")
         self._files = Files(spark, self.folder)
 
@@ -98,7 +107,7 @@ class Launcher:
         """Handle each event once, however often it is repeated within this call or across calls."""
         with claim(self._files, f"{self.folder}/_claims", "launch"):
             new_events = events.distinct().join(self.events().select("event_id"), "event_id", "left_anti")
-            self.record(read_events(new_events))
+            self.record(read_events(new_events, self.renamed))
 
     def record(self, decoded: DataFrame, receipt: str | None = None) -> None:
         """Write submissions, quarantine and counters for distinct events from ``read_events``, in one pass.

@@ -1,4 +1,4 @@
-"""Jobs that work from the lake alone: compaction, removing duplicates, changing the layout, retention."""
+"""Jobs that work from the lake alone: compaction, removing duplicates, erasure, changing the layout, retention."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType
 
 from lakeferry.errors import RequestRejected
 from lakeferry.functions.frames import quoted
+from lakeferry.functions.skew import INPUT_SPLIT, look_up
 from lakeferry.lake import rewrites
 from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import directory_column
@@ -21,6 +22,7 @@ from lakeferry.operators.backfill import PARTITIONS_PER_STEP, fetch_partitions,
 from lakeferry.operators.runs import run_on
 from lakeferry.operators.selection import session_today
 from lakeferry.storage.files import Scratch
+from lakeferry.storage.shared import checkpointed
 
 MAX_FILE_ROWS = 1_000_000
 
@@ -86,12 +88,49 @@ def remove_duplicates(
         doubled = sorted(row[0] for row in fetch_partitions(with_copies, key))
         rewrites.require_own_names(table, key, set(doubled))
         for step in in_steps(doubled, partitions_per_step):
-            rewrites.rewrite_partitions(table, table.read(step).dropDuplicates(columns), key)
+            rewrites.rewrite_partitions(table, table.read(step).dropDuplicates(columns), key, step)
         return doubled
 
     return run_on(table, attempt)
 
 
+def erase_rows(table: LakeTable, keys: DataFrame, partitions_per_step: int = PARTITIONS_PER_STEP) -> list[str]:
+    """Remove the rows that equal a row of ``keys`` in all its columns, from the quarantine too.
+
+    Unloads never take a row back, so what the warehouse erases on request stays in every earlier
+    partition. Only directories that hold such a row are rewritten; the partitions among them are
+    returned. The search reads only the key columns, and ``keys`` may be of any size. Null matches nothing.
+    """
+    # The keys are stored first, since they may be read from the very files that are about to be replaced.
+    columns, wanted = keys.columns, checkpointed(keys.distinct())
+
+    def matches(rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.select(*map(quoted, (*kept, *columns))).distinct().join(wanted, columns, "left_semi")
+
+    def without(rows: DataFrame) -> DataFrame:
+        return look_up(rows, wanted, columns, INPUT_SPLIT, how="left_anti").select(*map(quoted, rows.columns))
+
+    def attempt(run: Run) -> list[str]:
+        key, quarantined = table.partition_key(), table.read_quarantine()
+        if not set(columns) <= set(quarantined.columns):
+            raise RequestRejected(f"{table.directory} lacks one of the columns {', '.join(columns)}")
+        if not matches(quarantined).isEmpty():
+            rewrites.rewrite_whole(table, without(quarantined), quarantine=True)
+        if key is None:
+            if not matches(table.read()).isEmpty():
+                rewrites.rewrite_whole(table, without(table.read()))
+            return []
+        partition = directory_column(key)
+        holding = matches(table.read(), partition).select(partition).distinct()
+        affected = sorted(row[0] for row in fetch_partitions(holding, key))
+        rewrites.require_own_names(table, key, set(affected))
+        for step in in_steps(affected, partitions_per_step):
+            rewrites.rewrite_partitions(table, without(table.read(step)), key, step)
+        return affected
+
+    return run_on(table, attempt)
+
+
 def repartition_table(table: LakeTable, key: str) -> None:
     """Turn a whole-table unload, or partitions of another key, into partitions of ``key``.
 

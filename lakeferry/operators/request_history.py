@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.skew import look_up, with_preceding
+from lakeferry.functions.skew import INPUT_SPLIT, look_up, with_preceding
 from lakeferry.functions.times import seconds_between
 from lakeferry.lake.layout import KEY_SEPARATOR
 from lakeferry.operators.inventory import directories
@@ -17,6 +17,7 @@ from lakeferry.operators.requests import FORMAT, IS_PARTITION, KEY, MODE, ROOT,
 
 # The partition's directory as the request spells it, without escaping; null for a whole table.
 _TYPED_PARTITION = f"IF({IS_PARTITION}, concat({KEY}, '{KEY_SEPARATOR}', {VALUE}), NULL)"
+_PLACE = ["lake_path", "directory"]
 
 
 def request_outcomes(requests: DataFrame, runs: DataFrame) -> DataFrame:
@@ -106,18 +107,29 @@ def loads_missing_from_lake(requests: DataFrame, runs: DataFrame, objects: DataF
     ``expected_dir`` is built from the request as typed, which is where a job that does not check its
     arguments writes, or silently fails to write.
     """
-    expected_dir = f"""concat_ws('/',
+    filled = directories(objects).where("file_count > 0").select(*_PLACE)
+    unserved = look_up(_destinations(requests), filled, _PLACE, f"request_id, {INPUT_SPLIT}", how="left_anti")
+    missing = unserved.selectExpr("request_id", "table_name", "directory AS expected_dir").distinct()
+    return missing.join(_per_request(_successes(runs), "max(ended_at) AS succeeded_at"), "request_id")
+
+
+def unaccounted_directories(requests: DataFrame, runs: DataFrame, objects: DataFrame) -> DataFrame:
+    """The other way about: directories with visible files that no successful request has as its destination.
+
+    They are strays and the leftovers of broken runs. They cost storage, and readers may take them for data.
+    """
+    successful = _successes(runs).select("request_id").distinct()
+    written = _destinations(requests).distinct().join(successful, "request_id").select(*_PLACE).distinct()
+    filled = directories(objects).where("file_count > 0")
+    return filled.join(written, _PLACE, "left_anti").select(*_PLACE, "file_count", "total_bytes", "last_modified")
+
+
+def _destinations(requests: DataFrame) -> DataFrame:
+    directory = f"""concat_ws('/',
         split_part(table_name, '.', 1), {FORMAT}, split_part(table_name, '.', 2), {_TYPED_PARTITION}, '')"""
-    wanted = requests.where("lake_path IS NOT NULL AND contains(table_name, '.')").selectExpr(
-        "request_id", "table_name", f"{ROOT} AS lake_path", f"{expected_dir} AS directory"
+    return requests.where("lake_path IS NOT NULL AND contains(table_name, '.')").selectExpr(
+        "request_id", "table_name", f"{ROOT} AS lake_path", f"{directory} AS directory"
     )
-    filled = directories(objects).where("file_count > 0").select("lake_path", "directory")
-    # Copies of a request differ in nothing but their place in the input, and they too are spread.
-    placed = wanted.selectExpr("*", "spark_partition_id() AS _split")
-    unserved = look_up(placed, filled, ["lake_path", "directory"], spread_by="request_id, _split", how="left_anti")
-    reported = _per_request(_successes(runs), "max(ended_at) AS succeeded_at")
-    missing = unserved.selectExpr("request_id", "table_name", "directory AS expected_dir").distinct()
-    return missing.join(reported, "request_id")
 
 
 def _successes(runs: DataFrame) -> DataFrame:

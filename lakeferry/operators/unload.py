@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 from functools import cached_property
 from typing import Any
@@ -138,10 +138,16 @@ class _Unload:
         return self.target.lake.delivery(self.receipt)
 
     def attempt(self, run: Run) -> Unloaded:
-        with self.source.open(self.target.name) as origin:
-            run.saw(origin.schema)
-            log.info("%s has the schema %s", self.target.name, origin.schema.simpleString())
-            result = self._write(origin)
+        """Once an attempt has staged its files, later ones only publish them and need no source."""
+        if self._delivery.is_staged:
+            note = self._delivery.note
+            change = SchemaChange(*map(tuple, note["change"]))
+            result = Unloaded(self.target, note["destination"], True, StructType.fromJson(note["schema"]), change)
+        else:
+            with self.source.open(self.target.name) as origin:
+                run.saw(origin.schema)
+                log.info("%s has the schema %s", self.target.name, origin.schema.simpleString())
+                result = self._write(origin)
         if self._delivery.is_staged:
             self._delivery.publish_to(result.destination)
         return result
@@ -157,17 +163,18 @@ class _Unload:
             return Unloaded(target, destination, True, schema)
 
         target.require_layout(self.key)
-        needs_new_destination = self.mode not in ("append", "overwrite") and not self._delivery.is_staged
-        if needs_new_destination and target.files.exists(destination):
+        if self.mode not in ("append", "overwrite") and target.files.exists(destination):
             if self.mode == "ignore":
                 return Unloaded(target, destination, False, schema)
             raise DestinationExists(destination)
 
         change = target.admit(schema, self.key)
+        rows = self._rows(origin, key)
         if self.mode == "overwrite":
-            self._overwrite_partition(self._rows(origin, key), key, destination)
+            self._overwrite_partition(rows, key, destination)
         else:
-            self._delivery.stage(lambda folder: self._write_files(self._rows(origin, key), folder, "append"))
+            note = {"destination": destination, "schema": schema.jsonValue(), "change": astuple(change)}
+            self._delivery.stage(lambda folder: self._write_files(rows, folder, "append"), note)
         return Unloaded(target, destination, True, schema, change)
 
     def _key_column(self, schema: StructType) -> KeyColumn | None:

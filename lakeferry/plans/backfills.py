@@ -11,9 +11,9 @@ from lakeferry.lake.tables import Lake, LakeTable
 from lakeferry.operators.backfill import backfill
 from lakeferry.operators.catalog import register_table
 from lakeferry.operators.incremental import unload_increment
-from lakeferry.operators.maintenance import expire_partitions
+from lakeferry.operators.maintenance import erase_rows, expire_partitions
 from lakeferry.operators.selection import DEFAULT_KEY
-from lakeferry.plans.setting import FREIGHT, STOCK, TODAY, lake_or_new, load, warehouse
+from lakeferry.plans.setting import CONSIGNMENTS, FREIGHT, STOCK, TODAY, lake_or_new, load, warehouse
 from lakeferry.storage.shared import checkpointed, workspace
 
 DAY_RANGE_SQL = """
@@ -122,6 +122,18 @@ def registered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).where("snapshot_day_key BETWEEN '2025-02-27' AND '2025-03-03'")
 
 
+REMAINING_ORDERS_SQL = """
+    SELECT * FROM freight_orders
+    WHERE order_id NOT IN (SELECT order_id FROM consignments WHERE receiver IS NULL AND order_id IS NOT NULL)"""
+
+
+def orders_after_erasure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Unload the orders by priority, then erase from the lake those whose receiver the warehouse has removed."""
+    table = backfill(warehouse(spark, data_dir), FREIGHT, lake_or_new(spark, root), key="priority").table
+    erase_rows(table, load(spark, data_dir, CONSIGNMENTS).where("receiver IS NULL").select("order_id"))
+    return table.read().drop("priority_key").unionByName(table.read_quarantine())
+
+
 RETENTION_DAYS = 30
 RETENTION_SQL = """
     SELECT CAST(snapshot_day AS VARCHAR) AS snapshot_day_key, snapshot_day < DATE '2025-03-02' AS expired,

@@ -162,15 +162,17 @@ def duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_history.duplicate_loads(*_logs(spark, data_dir))
 
 
-MISSING_LOADS_SQL = f"""
-    WITH {_REQUESTS_SQL},
+_SUCCEEDED_SQL = f"""{_REQUESTS_SQL},
     succeeded AS (
         SELECT request_id, requests.table_name, rtrim(lake_path, '/') AS root,
                split_part(requests.table_name, '.', 1) || '/' || fmt || '/' || split_part(requests.table_name, '.', 2)
                || '/' || IF(flag = 'y', key || '_key=' || value || '/', '') AS expected_dir,
                max(ended_at) AS succeeded_at
         FROM requests JOIN job_runs USING (request_id)
-        WHERE state = 'SUCCEEDED' AND lake_path IS NOT NULL AND contains(requests.table_name, '.') GROUP BY ALL),
+        WHERE state = 'SUCCEEDED' AND lake_path IS NOT NULL AND contains(requests.table_name, '.') GROUP BY ALL)"""
+
+MISSING_LOADS_SQL = f"""
+    WITH {_SUCCEEDED_SQL},
     filled AS (
         SELECT lake_path AS root, regexp_extract(object_key, '(?s)^(.*/)[^/_.][^/]*$', 1) AS expected_dir
         FROM lake_objects)
@@ -182,6 +184,21 @@ def loads_missing_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_history.loads_missing_from_lake(*_logs(spark, data_dir), load(spark, data_dir, "lake_objects"))
 
 
+UNACCOUNTED_DIRECTORIES_SQL = f"""
+    WITH {_SUCCEEDED_SQL},
+    files AS (
+        SELECT *, regexp_replace(object_key, '[^/]*$', '') AS directory FROM lake_objects
+        WHERE regexp_matches(object_key, '(^|/)[^/_.][^/]*$'))
+    SELECT lake_path, directory, count(*) AS file_count, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+           max(modified_at) AS last_modified
+    FROM files ANTI JOIN succeeded ON root = lake_path AND expected_dir = directory GROUP BY ALL"""
+
+
+def unaccounted_directories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directories whose data no successful request explains."""
+    return request_history.unaccounted_directories(*_logs(spark, data_dir), load(spark, data_dir, "lake_objects"))
+
+
 # Each log that may hold passwords, with its id column and the column that holds them.
 SENSITIVE_LOGS = {"unload_requests": ("request_id", "jdbc_url"), "job_runs": ("run_id", "error_text")}
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.frames import report_frame
+from lakeferry.storage.files import Files
 
 OBJECT_COLUMNS = "lake_path string, object_key string, size_bytes bigint, modified_at timestamp_ntz"
+LEVELS_TO_A_TABLE = 3
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -19,35 +23,46 @@ Batches = Iterator[pa.RecordBatch]
 def list_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """One row per file below the roots, hidden and empty ones included, as the inventory reports take it.
 
-    Spark's own listing ends up in one process and omits markers and leftovers. Here the executors open
-    one level of directories at a time, and share out the tables and then their partitions. They reach
-    the storage through Arrow's file systems, with the credentials of their own environment.
+    Spark's own listing ends up in one process and omits markers and leftovers. Here the executors share
+    out the lakes, then their tables, then the partitions. They reach the storage through Arrow's file
+    systems, with the credentials of their own environment.
     """
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    uris = {root.rstrip("/"): _for_arrow(Files(spark, root).uri(root)) for root in roots}
 
-    def opened(entries: DataFrame, to_the_bottom: bool = False) -> DataFrame:
-        return entries.mapInArrow(_opener(to_the_bottom), OBJECT_COLUMNS)
+    def opened(entries: DataFrame, levels: int | None) -> DataFrame:
+        shared_out = entries.repartition(tasks, "lake_path", "object_key")
+        return shared_out.mapInArrow(_opener(uris, levels), OBJECT_COLUMNS)
 
-    def shared_out(entries: DataFrame) -> DataFrame:
-        return entries.repartition(tasks, "lake_path", "object_key")
+    lakes = report_frame(spark, [(root, "", None, None) for root in uris], OBJECT_COLUMNS)
+    tables = opened(lakes, LEVELS_TO_A_TABLE)
+    partitions = opened(tables, 1)
+    return opened(partitions, None)
 
-    lakes = report_frame(spark, [(root, "", None, None) for root in {r.rstrip("/") for r in roots}], OBJECT_COLUMNS)
-    tables = opened(opened(opened(lakes)))
-    partitions = opened(shared_out(tables))
-    return opened(shared_out(partitions), to_the_bottom=True).where("size_bytes IS NOT NULL")
 
+def _for_arrow(uri: str) -> str:
+    """Arrow takes only ASCII in an address, and knows S3 under its plain scheme only."""
+    return re.sub("^s3[an]:", "s3:", quote(uri, safe="%/:@"))
 
-def _opener(to_the_bottom: bool) -> Callable[[Batches], Batches]:
-    """Replace each directory, which is an entry without a size, by its content. Files pass through."""
+
+def _opener(uris: Mapping[str, str], levels: int | None) -> Callable[[Batches], Batches]:
+    """Replace each directory, an entry without a size, by what lies some levels or all the way below it."""
+
+    def content(system: fs.FileSystem, folder: str, levels: int | None) -> Iterator[fs.FileInfo]:
+        for entry in system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=levels is None)):
+            if entry.is_file or levels == 1:
+                yield entry
+            elif levels:
+                yield from content(system, entry.path, levels - 1)
 
     def open_directories(batches: Batches) -> Batches:
+        file_system = cache(fs.FileSystem.from_uri)
         for batch in batches:
             yield batch.filter(batch["size_bytes"].is_valid())
             for directory in batch.filter(batch["size_bytes"].is_null()).to_pylist():
                 root = directory["lake_path"]
-                system, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
-                path = f"{base}/{directory['object_key']}".rstrip("/")
-                found = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=to_the_bottom))
+                system, base = file_system(uris[root])
+                found = list(content(system, f"{base}/{directory['object_key']}".rstrip("/"), levels))
                 columns = [
                     [root] * len(found),
                     [entry.path[len(base) + 1 :] for entry in found],

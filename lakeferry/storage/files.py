@@ -62,9 +62,13 @@ class Files:
         found = self._system.globStatus(self._path(literal_path(path)))
         return found[0].getModificationTime() / 1000 if found else None
 
+    def uri(self, path: str) -> str:
+        """The full address of ``path``, which means the same on every machine."""
+        return self._qualified(path).toUri().toString()
+
     def feeds(self, folder: str, rows: DataFrame) -> bool:
         """Whether ``rows`` is read from a file below ``folder``."""
-        own = _address(self._qualified(folder).toUri().toString()) + "/"
+        own = _address(self.uri(folder)) + "/"
         return any(_address(uri).startswith(own) for uri in self._strings(rows._jdf.inputFiles()))
 
     def is_same(self, address: str, path: str) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,8 +21,8 @@ JOB_COLUMNS = """
 class StreamingLauncher:
     """A launcher's folder that also holds a stream's progress and an up-to-date list of ``jobs``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.launcher = Launcher(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, renamed: Mapping[str, str] | None = None):
+        self.launcher = Launcher(spark, folder, renamed)
         self._jobs = StoredTable(spark, f"{self.launcher.folder}/jobs", StructType.fromDDL(JOB_COLUMNS))
         self._progress = f"{self.launcher.folder}/_stream"
 
@@ -29,7 +31,8 @@ class StreamingLauncher:
 
         Events are decoded before repeats are dropped, so that no password enters the stream's state.
         """
-        return start(first_arrivals(read_events(events)), self._handle, f"{self._progress}/checkpoint", trigger)
+        decoded = read_events(events, self.launcher.renamed)
+        return start(first_arrivals(decoded), self._handle, f"{self._progress}/checkpoint", trigger)
 
     def jobs(self) -> DataFrame:
         """The stored ``job_totals`` of all events so far."""

@@ -50,6 +50,13 @@ def test_events_are_launched_and_run_and_the_table_is_then_synced(spark, lake, t
     assert ids(lake.table(TABLE).read()) == [1, 2, 2, 3, 4]
 
 
+def test_keys_are_erased(spark, lake, tmp_path):
+    table = backfill(stock(spark), TABLE, lake).table
+    stock(spark).where("entry_id = 2").select("entry_id").write.parquet(str(tmp_path / "keys"))
+    assert main(["erase", TABLE, "--root", lake.root, "--keys", str(tmp_path / "keys")]) == 0
+    assert ids(table.read()) == [1, 3, 4, 5]
+
+
 def test_every_report_can_be_made_from_the_lake_itself(spark, lake, tmp_path):
     backfill(stock(spark), TABLE, lake)
     for command, reports in (("metrics", RUN_REPORTS), ("audit", FILE_REPORTS)):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeferry import Dispatcher, Launcher, RequestRejected, unload_table
+from lakeferry import DatabaseSource, Dispatcher, Launcher, RequestRejected, unload_table
 from lakeferry.sources import FrameSource
 from tests.support import TABLE, Crash, bag, break_once, ids, listing, stock
 from tests.test_launcher import events, payload
@@ -66,7 +66,10 @@ def test_a_crash_neither_loses_nor_doubles_a_run(spark, launcher, dispatcher, la
 
 def test_an_append_with_a_delivery_id_can_be_repeated(spark, lake):
     for delivery_id in ("monday", "monday", "tuesday"):
-        table = unload_table(stock(spark), TABLE, lake, delivery_id=delivery_id).table
-    assert ids(table.read()) == sorted(2 * ALL_IDS)
+        result = unload_table(stock(spark), TABLE, lake, delivery_id=delivery_id)
+    unreachable = DatabaseSource(spark, "jdbc:derby:memory:absent")
+    repeated = unload_table(unreachable, TABLE, lake, delivery_id="tuesday")
+    assert (repeated.destination, repeated.source_schema) == (result.destination, result.source_schema)
+    assert ids(result.table.read()) == sorted(2 * ALL_IDS)
     with pytest.raises(RequestRejected):
         unload_table(stock(spark), TABLE, lake, delivery_id="../monday")

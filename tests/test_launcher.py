@@ -47,6 +47,12 @@ def test_statuses(spark):
     assert all(row.snapshot_yn is None for row in decoded)
 
 
+def test_senders_may_call_the_fields_otherwise(spark, tmp_path):
+    launcher = Launcher(spark, str(tmp_path), renamed={"LakePath": "lake's path"})
+    launcher.launch(events(spark, {1: payload().replace("LakePath", "lake's path"), 2: payload()}))
+    assert bag(launcher.submissions().select("event_id", "lake_path")) == {(1, "lake://x"): 1}
+
+
 def test_each_event_is_submitted_or_quarantined_and_counted_once(spark, tmp_path):
     launcher = Launcher(spark, str(tmp_path))
     first = events(spark, {1: payload(), 2: payload(RoleName=None), 3: payload()[:-5]})

@@ -11,7 +11,7 @@ from tests.support import TABLE, bag, stock
 
 def test_every_file_is_listed_once_at_any_depth(spark, tmp_path):
     keys = ["stray", "a/.hidden", "a/csv/b/_SUCCESS", "a/csv/b/k_key=é %2F/part-0", "a/csv/b/k_key=1/2/3/4/part-0"]
-    roots = [tmp_path / "one lake", tmp_path / "two"]
+    roots = [tmp_path / "one läke%41", tmp_path / "two", tmp_path / "three"]
     for root in roots:
         (root / "a/orc/c/k_key=empty/below").mkdir(parents=True)
         for size, key in enumerate(keys):
@@ -19,7 +19,7 @@ def test_every_file_is_listed_once_at_any_depth(spark, tmp_path):
             (root / key).write_text("x" * size)
             os.utime(root / key, (86_400, 86_400))
 
-    names = [str(roots[0]), f"file:{roots[1]}"]
+    names = [str(roots[0]), f"file:{roots[1]}", os.path.relpath(roots[2])]
     found = list_objects(spark, [*names, f"{names[0]}/", str(tmp_path / "absent")])
     assert bag(found) == {(name, key, size, datetime(1970, 1, 2)): 1 for name in names for size, key in enumerate(keys)}
 

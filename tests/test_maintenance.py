@@ -57,6 +57,31 @@ def test_duplicates_are_removed_only_where_there_are_any(spark, lake):
     assert maintenance.remove_duplicates(table) == []
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_erasure_reaches_every_copy_and_touches_no_other_partition(spark, lake, file_format):
+    table = backfill(stock(spark), TABLE, lake, file_format=file_format).table
+    whole = unload_table(stock(spark), "shop.whole", lake, file_format=file_format).table
+    untouched = listing(table.partition_path("snapshot_day", "2025-03-04"))
+    keys = report_frame(spark, [(3,), (3,), (-7,), (9,), (None,), (99,)], "on_hand bigint")
+
+    assert maintenance.erase_rows(table, keys) == ["2025-03-01", "2025-03-02"]
+    assert maintenance.erase_rows(whole, keys) == []
+    remaining = bag(stock(spark).where("entry_id IN (1, 2, 5)"))
+    assert bag(table.read().drop("snapshot_day_key")) == bag(whole.read()) == remaining
+    assert table.read_quarantine().isEmpty()
+    assert listing(table.partition_path("snapshot_day", "2025-03-04")) == untouched
+    assert maintenance.erase_rows(table, keys) == []
+    with pytest.raises(RequestRejected):
+        maintenance.erase_rows(table, keys.toDF("unknown"))
+
+
+def test_the_keys_to_erase_may_come_from_the_table_itself(spark, lake):
+    table = backfill(stock(spark), TABLE, lake).table
+    keys = table.read().where("on_hand < 2 OR remark = 'late'").select("entry_id")
+    assert len(maintenance.erase_rows(table, keys, partitions_per_step=1)) == 3
+    assert ids(table.read()) == [1, 2, 2]
+
+
 def test_a_whole_table_becomes_partitions_and_then_those_of_another_key(spark, lake):
     table = unload_table(stock(spark), TABLE, lake).table
     for key, set_aside in (("snapshot_day", [6]), ("on_hand", [2, 2])):

@@ -36,6 +36,7 @@ STATED = {
     backfills.freight_by_booking_day: backfills.BOOKING_DAYS_SQL,
     backfills.stock_in_increments: backfills.INCREMENTS_SQL,
     backfills.registered_days: backfills.REGISTERED_DAYS_SQL,
+    backfills.orders_after_erasure: backfills.REMAINING_ORDERS_SQL,
     backfills.stock_with_retention: backfills.RETENTION_SQL,
     profiles.freight_key_profile: profiles.KEY_PROFILE_SQL,
     profiles.stock_arrival_delays: profiles.ARRIVAL_DELAYS_SQL,
@@ -54,6 +55,7 @@ STATED = {
     requests.pending_reloads: requests.PENDING_RELOADS_SQL,
     requests.duplicate_loads: requests.DUPLICATE_LOADS_SQL,
     requests.loads_missing_from_lake: requests.MISSING_LOADS_SQL,
+    requests.unaccounted_directories: requests.UNACCOUNTED_DIRECTORIES_SQL,
     requests.archive_logs: requests.ARCHIVED_TEXTS_SQL,
     runs.daily_metrics: runs.DAILY_METRICS_SQL,
     runs.daily_counters: runs.DAILY_COUNTERS_SQL,
