@@ -21,11 +21,14 @@ MODES = ("append", "overwrite", "ignore", "error", "errorifexists", "default")
 
 # Spark's own CSV dialect (commas, no header, backslash escapes, null as nothing, empty text as ""),
 # less the defaults that lose data: trimmed text, rewritten line breaks and times cut to milliseconds.
-CSV_OPTIONS = {
+CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
+}
+# For writing only: without a pattern Spark reads these times in full, and faster.
+CSV_TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
@@ -71,7 +74,7 @@ def write_files(
         raise RequestRejected(f"{path} cannot be overwritten with rows that are read from it")
     if file_format == "csv":
         rows = _without_blank_lines(rows, [name for name in rows.columns if name != partition_by])
-    defaults = CSV_OPTIONS if file_format == "csv" else {}
+    defaults = CSV_DIALECT | CSV_TIME_FORMATS if file_format == "csv" else {}
     writer = rows.write.options(**{**defaults, **(options or {})})
     writer.save(path, file_format, mode, partition_by)
 
@@ -98,7 +101,7 @@ def read_options(file_format: str) -> dict[str, str]:
         return {}
     # With Spark's default null marker, "", empty text would come back as null. A marker that no text
     # equals leaves only the unquoted empty field to be null.
-    return {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    return {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
 
 
 def _without_blank_lines(rows: DataFrame, stored_columns: list[str]) -> DataFrame:
