@@ -59,6 +59,8 @@ PROSE_CHARACTERS = 80
 MAX_LINK_DENSITY = 0.5
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -67,7 +69,7 @@ class Element:
 
     __slots__ = (
         *("tag", "parent", "block", "is_unseen", "is_furniture", "is_content", "is_link"),
-        *("holds_article", "characters", "link_characters", "links", "points", "is_kept"),
+        *("holds_article", "characters", "link_characters", "links", "is_menu", "points", "is_kept"),
     )
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]):
@@ -78,7 +80,7 @@ class Element:
         self.is_furniture, self.is_content = tag in FURNITURE_TAGS, tag in ("article", "main")
         if attributes and tag not in ("html", "body"):
             self._read(attributes)
-        self.holds_article = self.is_kept = False
+        self.holds_article = self.is_menu = self.is_kept = False
         self.characters = self.link_characters = self.links = self.points = 0
 
     def _read(self, attributes: dict[str, str | None]) -> None:
@@ -141,6 +143,10 @@ class Tree(HTMLParser):
         if not self._open.is_unseen:
             self.runs.append(Run(data, self._open, self._block))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![`` as the start of a comment; the base class would raise on one that is malformed."""
+        return self.parse_bogus_comment(i, report)
+
     def _close(self, tag: str) -> None:
         while True:
             closed, self._open = self._open, self._open.parent
@@ -153,7 +159,7 @@ class Tree(HTMLParser):
 def main_text(html: str | None) -> str:
     """The blocks of the article in page order, one per line, with single spaces inside; empty if there is none."""
     tree = Tree()
-    tree.feed(html or "")
+    tree.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     tree.close()
     blocks = _blocks(_outside_furniture(tree))
     _score(tree.elements, blocks)
@@ -213,15 +219,21 @@ def _blocks(runs: list[Run]) -> list[tuple[str, Element]]:
 
 
 def _score(elements: list[Element], blocks: list[tuple[str, Element]]) -> None:
+    """Hand the points up. A list of links is a menu without the markup of one, and counts neither for nor against."""
     for element in reversed(elements[1:]):
-        element.parent.characters += element.characters
-        element.parent.link_characters += element.link_characters
-        element.parent.links += element.links
-    containers: dict[Element, Element] = {}
-    for element in elements:
-        is_container = element.tag in CONTAINERS or not element.parent
-        containers[element] = element if is_container else containers[element.parent]
+        holds_links = element.links > 1 and element.link_density > MAX_LINK_DENSITY
+        element.is_menu = holds_links and element.tag not in PARAGRAPHS and not element.is_content
+        if not element.is_menu:
+            element.parent.characters += element.characters
+            element.parent.link_characters += element.link_characters
+            element.parent.links += element.links
+    containers = {elements[0]: elements[0]}
+    for element in elements[1:]:
+        element.is_menu |= element.parent.is_menu
+        containers[element] = element if element.tag in CONTAINERS else containers[element.parent]
     for text, element in blocks:
+        if element.is_menu:
+            continue
         points, ancestor = 1 + text.count(",") + min(len(text) / 100, 3), containers[element]
         for share in SHARES:
             ancestor.points += points * share
@@ -249,8 +261,7 @@ def _mark_kept(elements: list[Element], best: Element) -> None:
         elif element.parent is best.parent:
             element.is_kept = _goes_with(element, best)
         elif element.parent:
-            is_menu = element.tag not in PARAGRAPHS and element.links > 1 and element.link_density > MAX_LINK_DENSITY
-            element.is_kept = element.parent.is_kept and not is_menu
+            element.is_kept = element.parent.is_kept and not element.is_menu
 
 
 def _goes_with(sibling: Element, best: Element) -> bool:
