@@ -7,6 +7,7 @@ from lakeferry.operators.batch import run_requests, unload_schema
 from lakeferry.operators.dispatch import Dispatcher
 from lakeferry.operators.incremental import unload_increment
 from lakeferry.operators.launcher import Launcher
+from lakeferry.operators.offload import register_tiered_view, release_partitions
 from lakeferry.operators.sync import sync_partitions
 from lakeferry.operators.unload import unload, unload_partition, unload_table
 from lakeferry.session import build_session
@@ -30,6 +31,8 @@ __all__ = [
     "TableBusy",
     "backfill",
     "build_session",
+    "register_tiered_view",
+    "release_partitions",
     "reload_changed_partitions",
     "resume_backfill",
     "run_requests",

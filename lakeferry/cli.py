@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.errors import LakeError
+from lakeferry.functions.frames import report_frame
 from lakeferry.lake.layout import TableName
 from lakeferry.lake.tables import Lake
 from lakeferry.operators import chains, inventory, maintenance, run_history, run_times
@@ -19,11 +20,12 @@ from lakeferry.operators.backfill import backfill, resume_backfill
 from lakeferry.operators.dispatch import Dispatcher
 from lakeferry.operators.incremental import unload_increment
 from lakeferry.operators.launcher import Launcher
+from lakeferry.operators.offload import release_partitions
 from lakeferry.operators.selection import DEFAULT_KEY, session_today
 from lakeferry.operators.sync import sync_partitions
 from lakeferry.operators.unload import unload
 from lakeferry.session import build_session
-from lakeferry.sources import CatalogSource, DatabaseSource, FolderSource, LiveDatabaseSource, Source
+from lakeferry.sources import CatalogSource, ConnectorSource, DatabaseSource, FolderSource, LiveDatabaseSource, Source
 from lakeferry.sources.listing import list_objects
 
 
@@ -47,13 +49,13 @@ FILE_REPORTS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if it was refused or failed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lakeferry").setLevel(logging.INFO)
     try:
-        spark = SparkSession.getActiveSession() or build_session(arguments.local_cores)
+        spark = spark or SparkSession.getActiveSession() or build_session(arguments.local_cores)
         print(arguments.run(Lake(spark, arguments.root), arguments))
     except LakeError as error:
         print(f"error: {error}", file=sys.stderr)
@@ -74,8 +76,18 @@ def _parser() -> argparse.ArgumentParser:
     origin = source.add_mutually_exclusive_group()
     origin.add_argument("--from-folder", help="a folder of <table>.parquet; without a source, Spark's catalog is read")
     origin.add_argument("--url-variable", help="the environment variable that holds the database's JDBC URL")
+    origin.add_argument("--connector", help="the name of a Spark reader, such as a warehouse's bulk connector")
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    source.add_argument("--option", **pairs, metavar=("NAME", "VALUE"), help="an option of the reader")
+    source.add_argument("--secret-option", **pairs, metavar=("NAME", "VARIABLE"), help="one from the environment")
+    source.add_argument("--column-type", **pairs, metavar=("COLUMN", "TYPE"), help="where the reader cannot tell it")
+    source.add_argument("--role", help="the access role; a connector is refused without one")
+    source.add_argument("--role-option", help="the reader's option for the role (default for a connector: role)")
+    source.add_argument("--staging-folder", help="where the warehouse exports to for the connector")
+    source.add_argument("--staging-option", default="tempdir", help="the connector's option for it (%(default)s)")
+    source.add_argument("--table-option", default="dbtable", help="the connector's option for the table (%(default)s)")
     source.add_argument("--connections", type=int, default=8, help="parallel database connections")
-    source.add_argument("--split-by", help="the whole-number column by which the connections share the table")
+    source.add_argument("--split-by", help="the number, date or time column by which the connections share the table")
     source.add_argument("--staging-schema", help="read a consistent copy that the database makes in this schema")
     source.add_argument("--key", default=DEFAULT_KEY, help="the partition key (default: %(default)s)")
 
@@ -111,14 +123,15 @@ def _parser() -> argparse.ArgumentParser:
     launch.add_argument("--events", required=True, help="Parquet with event_id, account_id, sent_at and payload")
     launch.add_argument(
         "--connection",
-        nargs=2,
-        action="append",
-        default=[],
+        **pairs,
         metavar=("NAME", "URL_VARIABLE"),
         help="a connection that events may name, and the environment variable that holds its JDBC URL",
     )
+    launch.add_argument("--grant", **pairs, metavar=("CONNECTION", "ROLE"), help="if any is given, allow only these")
+    launch.add_argument("--role-option", help="the connection property that takes an event's role")
 
     command("sync", _sync, value_range)
+    command("release", _release, source).add_argument("--before", required=True, help="the first value that stays")
     command("compact", _compact, table)
     command("dedupe", _dedupe, table).add_argument("--identity", nargs="+", help="columns (default: all)")
     command("erase", _erase, table).add_argument("--keys", required=True, help="Parquet with the keys to erase")
@@ -134,14 +147,25 @@ def _parser() -> argparse.ArgumentParser:
 def _source(lake: Lake, arguments: argparse.Namespace) -> Source:
     if arguments.from_folder:
         return FolderSource(lake.spark, arguments.from_folder, TableName.parse(arguments.table).schema)
+    # URLs and secrets come from the environment: on a command line every user of the machine could read them.
+    options = dict(arguments.option) | {name: os.environ.get(variable, "") for name, variable in arguments.secret_option}
+    column_types = dict(arguments.column_type)
+    if arguments.connector:
+        staging = {arguments.staging_option: arguments.staging_folder} if arguments.staging_folder else {}
+        role = {"role": arguments.role, "role_option": arguments.role_option or "role"}
+        return ConnectorSource(
+            lake.spark, arguments.connector, options | staging, arguments.table_option, column_types=column_types, **role
+        )
     if not arguments.url_variable:
         return CatalogSource(lake.spark)
-    # The URL may hold a password, which on a command line every user of the machine could read.
     url = os.environ.get(arguments.url_variable, "")
-    settings = {"connections": arguments.connections, "split_by": arguments.split_by}
+    settings = {"connections": arguments.connections, "split_by": arguments.split_by, "options": options}
+    settings |= {"column_types": column_types, "role_option": arguments.role_option}
     if arguments.staging_schema:
-        return LiveDatabaseSource(lake.spark, url, arguments.staging_schema, **settings)
-    return DatabaseSource(lake.spark, url, **settings)
+        database = LiveDatabaseSource(lake.spark, url, arguments.staging_schema, **settings)
+    else:
+        database = DatabaseSource(lake.spark, url, **settings)
+    return database.with_role(arguments.role) if arguments.role else database
 
 
 def _unload(lake: Lake, arguments: argparse.Namespace) -> str:
@@ -168,7 +192,7 @@ def _backfill(lake: Lake, arguments: argparse.Namespace) -> str:
     else:
         between = bounds if any(bounds) else None
         result = backfill(source, arguments.table, lake, between=between, mode=arguments.mode, **settings)
-    return f"wrote {len(result.partitions)} partitions of {result.table.path}"
+    return f"wrote {len(result.partitions)} partitions of {result.table.path}; quarantined {result.quarantined} rows"
 
 
 def _increment(lake: Lake, arguments: argparse.Namespace) -> str:
@@ -198,13 +222,23 @@ def _sync(lake: Lake, arguments: argparse.Namespace) -> str:
     return f"reloaded {len(result.reloaded)} partitions; {len(result.only_in_lake)} are only in the lake"
 
 
+def _release(lake: Lake, arguments: argparse.Namespace) -> str:
+    """List the old partitions that the lake holds exactly, so that the warehouse may purge them."""
+    settings = {"before": arguments.before, "key": arguments.key, "file_format": arguments.format}
+    return "\n".join(release_partitions(_source(lake, arguments), arguments.table, lake, **settings).released)
+
+
 def _launch(lake: Lake, arguments: argparse.Namespace) -> str:
     """Launch the new request events for this lake, and carry them out."""
     spark = lake.spark
     launcher = Launcher(spark, f"{lake.control}/launcher")
     launcher.launch(spark.read.parquet(arguments.events))
-    sources = {name: DatabaseSource(spark, os.environ.get(variable, "")) for name, variable in arguments.connection}
-    dispatcher = Dispatcher(launcher, sources, {lake.root: lake})
+    sources = {
+        name: DatabaseSource(spark, os.environ.get(variable, ""), role_option=arguments.role_option)
+        for name, variable in arguments.connection
+    }
+    grants = report_frame(spark, arguments.grant, "connection_name string, role_name string") if arguments.grant else None
+    dispatcher = Dispatcher(launcher, sources, {lake.root: lake}, grants)
     dispatcher.run()
     totals = dispatcher.outcomes().groupBy("outcome").count().collect()
     return "so far: " + (", ".join(f"{count} {outcome}" for outcome, count in sorted(totals)) or "no runs")
@@ -218,14 +252,15 @@ def _compact(lake: Lake, arguments: argparse.Namespace) -> str:
 def _dedupe(lake: Lake, arguments: argparse.Namespace) -> str:
     """Remove the duplicates that repeated appends left."""
     rewritten = maintenance.remove_duplicates(lake.table(arguments.table, arguments.format), arguments.identity)
-    return f"rewrote {len(rewritten)} partitions"
+    return f"rewrote {len(rewritten)} directories"
 
 
 def _erase(lake: Lake, arguments: argparse.Namespace) -> str:
-    """Remove the rows of some keys from a table and its quarantine."""
+    """Remove the rows of some keys from every format of a table."""
     table = lake.table(arguments.table, arguments.format)
-    maintenance.erase_rows(table, lake.spark.read.parquet(arguments.keys))
-    return f"{table.path} no longer holds those keys"
+    erased = maintenance.erase_rows(table, lake.spark.read.parquet(arguments.keys))
+    leftovers = "".join(f"\nleft by another run, and may still hold one: {folder}" for folder in erased.leftovers)
+    return f"{table.name} no longer holds those keys in {', '.join(erased.partitions)}{leftovers}"
 
 
 def _repartition(lake: Lake, arguments: argparse.Namespace) -> str:

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -37,10 +38,21 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns)
 
 
-def on_all_cores(rows: DataFrame, *identity: str) -> DataFrame:
-    """Spread a scan with fewer splits than there are cores, ahead of costly work. A large one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *identity)
+def in_pages(rows: DataFrame, column: str, size: int) -> Iterator[list[Row]]:
+    """Fetch a list, such as one of partitions or requests, in the order of a column and ``size`` rows at a time.
+
+    Rows that tie at the end of a page all come with it. The rows are computed once per page.
+    """
+    key, rest = F.col(quoted(column)), rows
+    while len(page := rest.orderBy(key.asc_nulls_last()).limit(size + 1).collect()) > size:
+        last = page[size - 1][column]
+        if last is None:
+            page = rest.orderBy(key.asc_nulls_last()).collect()
+            break
+        yield page[:size] if page[size][column] != last else rest.where(key <= last).orderBy(key).collect()
+        rest = rows.where((key > last) | key.isNull())
+    if page:
+        yield page
 
 
 @contextmanager

@@ -6,6 +6,10 @@ import re
 
 # A password runs from "password=", in any ASCII case, to the next separator or the end of the text.
 PASSWORD = r"(?i)(password=)[^&; \t\r\n]*"
+# The same inside a JSON string, where it also ends at the closing quote and at an escaped tab or line break.
+PASSWORD_IN_JSON = r'(?i)(password(?:=|\\u003d))(?:[^&; "\\]++|\\(?-i:[^trn]))*+'
+# And in JSON too broken to decode, where nothing tells the end but a separator.
+PASSWORD_IN_BROKEN_JSON = r"(?i)(password(?:=|\\u003d))[^&; \t\r\n]*"
 MASK = "***"
 
 
@@ -19,6 +23,18 @@ def masked(text: str) -> str:
     return f"regexp_replace({text}, r'{PASSWORD}', '$1{MASK}')"
 
 
+def masked_json(text: str, document: str) -> str:
+    """The expression that masks a JSON text, given its decoded ``document``, which is null if it cannot be read.
+
+    A readable text that holds a password is written anew from its decoded strings, so no escape hides one and the
+    result still parses. One without stays as it is.
+    """
+    plain = f"to_json(array({document}))"
+    rewritten = f"regexp_replace(substring({plain}, 2, length({plain}) - 2), r'{PASSWORD_IN_JSON}', '$1{MASK}')"
+    return f"""CASE WHEN {document} IS NULL THEN regexp_replace({text}, r'{PASSWORD_IN_BROKEN_JSON}', '$1{MASK}')
+                    WHEN {plain} RLIKE r'{PASSWORD}' THEN {rewritten} ELSE {text} END"""
+
+
 def password_count(text: str) -> str:
     """The Spark SQL expression that counts a text's passwords, masked or not; 0 for null."""
     return f"regexp_count(coalesce({text}, ''), r'{PASSWORD}')"

@@ -32,6 +32,10 @@ CSV_TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
+# Text with line breaks cannot be split for reading, so one CSV file is one task and must stay small.
+CSV_FILE_SIZE = {"maxRecordsPerFile": "1000000"}
+# Writer options that shape the files but not what is in them.
+_FILE_OPTIONS = ("compression", "codec", "maxrecordsperfile", "partitionoverwritemode")
 _NOT_IN_CSV = (T.StructType, T.ArrayType, T.MapType, T.BinaryType, T.VariantType)
 
 Options = Mapping[str, str]
@@ -58,6 +62,12 @@ def require_writable(schema: T.StructType, file_format: str) -> None:
         raise SchemaUnfit(f"CSV cannot hold the nested or binary columns {', '.join(unfit)}")
 
 
+def dialect_of(file_format: str, options: Options | None) -> dict[str, str]:
+    """Those of a writer's options that a reader has to know. Only CSV does not describe itself."""
+    given = {name.lower(): str(value) for name, value in (options or {}).items()} if file_format == "csv" else {}
+    return {"sep" if name == "delimiter" else name: value for name, value in given.items() if name not in _FILE_OPTIONS}
+
+
 def write_files(
     rows: DataFrame,
     path: str,
@@ -74,7 +84,7 @@ def write_files(
         raise RequestRejected(f"{path} cannot be overwritten with rows that are read from it")
     if file_format == "csv":
         rows = _without_blank_lines(rows, [name for name in rows.columns if name != partition_by])
-    defaults = CSV_DIALECT | CSV_TIME_FORMATS if file_format == "csv" else {}
+    defaults = CSV_DIALECT | CSV_TIME_FORMATS | CSV_FILE_SIZE if file_format == "csv" else {}
     writer = rows.write.options(**{**defaults, **(options or {})})
     writer.save(path, file_format, mode, partition_by)
 

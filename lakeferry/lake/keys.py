@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from decimal import Decimal
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -27,6 +29,7 @@ _BOOLEANS = {"true": True, "t": True, "1": True, "false": False, "f": False, "0"
 _INTEGER_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 _KEY_TYPES = (T.StringType, T.DateType, T.BooleanType, T.DecimalType, *_TIMESTAMPS, *_INTEGER_BITS)
+_COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
 
 @dataclass(frozen=True)
@@ -35,19 +38,23 @@ class KeyColumn:
 
     Every value has one spelling, so that ``'02'`` and ``'2'`` cannot make two partitions: plain digits
     for numbers, ``yyyy-MM-dd`` for days and midnights, and UTC for instants.
+
+    ``is_remote`` says that conditions are sent to a database. Some read a backslash as an escape, so
+    text that holds one is compared as bytes, which Spark never sends.
     """
 
     name: str
     data_type: T.DataType
+    is_remote: bool = False
 
     @classmethod
-    def of(cls, schema: T.StructType, name: str) -> KeyColumn:
+    def of(cls, schema: T.StructType, name: str, is_remote: bool = False) -> KeyColumn:
         if not re.fullmatch(IDENTIFIER, name) or name not in schema.names:
             raise RequestRejected(f"the source has no column {name!r} that can serve as a key")
         data_type = schema[name].dataType
         if not isinstance(data_type, _KEY_TYPES):
             raise RequestRejected(f"a {data_type.simpleString()} column such as {name} cannot be a key")
-        return cls(name, data_type)
+        return cls(name, data_type, is_remote)
 
     @property
     def directory_column(self) -> str:
@@ -76,6 +83,14 @@ class KeyColumn:
             return f"{value or Decimal(0):.{self.data_type.scale}f}"
         return str(value).lower() if isinstance(value, bool) else str(value)
 
+    def is_within(self, value: str, low: str | None, high: str | None) -> bool:
+        """Whether a directory's value lies between two, both included. A name that is no value never does."""
+        try:
+            parsed = self.parse(value)
+        except RequestRejected:
+            return False
+        return (low is None or self.parse(low) <= parsed) and (high is None or parsed <= self.parse(high))
+
     def spelling_sql(self) -> str:
         """``spell`` as a Spark SQL expression over the column's own values."""
         column = quoted(self.name)
@@ -110,18 +125,20 @@ class KeyColumn:
         if not self.is_text:
             return F.expr(f"{quoted(self.name)} IN ({', '.join(map(self._literal_sql, values))})")
         column = F.col(quoted(self.name))
-        if any("\\" in value for value in values):
-            # Some databases read a backslash as an escape. Spark never sends them a comparison of bytes.
-            return column.cast("binary").isin([value.encode() for value in values])
+        if self.is_remote and any("\\" in value for value in values):
+            beginnings = reduce(operator.or_, (column.startswith(value.partition("\\")[0]) for value in values))
+            return beginnings & column.cast("binary").isin([value.encode() for value in values])
         return column.isin(list(values))
 
-    def compared(self, operator: str, value: str) -> Column:
+    def compared(self, comparison: str, value: str) -> Column:
         """The key compared with a value by ``<``, ``<=``, ``>`` or ``>=``."""
+        column = F.col(quoted(self.name))
         if not self.is_text:
-            return F.expr(f"{quoted(self.name)} {operator} {self._literal_sql(value)}")
-        if "\\" in value:
-            raise RequestRejected(f"a bound on the text column {self.name} may not hold a backslash")
-        return F.call_function(operator, F.col(quoted(self.name)), F.lit(value))
+            return _COMPARISONS[comparison](column, F.expr(self._literal_sql(value)))
+        # Rows that a database leaves out cannot be checked again, and only numbers and dates sort alike in all of them.
+        if self.is_remote and not re.fullmatch("[0-9 :./-]+", value):
+            return _COMPARISONS[comparison](column.cast("binary"), F.lit(value.encode()))
+        return _COMPARISONS[comparison](column, F.lit(value))
 
     def _literal_sql(self, text: str) -> str:
         """A typed literal, rebuilt from the parsed value so that no character of ``text`` reaches SQL."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,32 +57,53 @@ def require_own_names(table: LakeTable, key: str, values: set[str]) -> None:
 
 
 def finish_rewrites(table: LakeTable) -> None:
-    """Complete any rewrite that an earlier run left half done. Its journal is kept, marked as done."""
-    files, folder = table.files, _journals(table)
+    """Complete any rewrite that an earlier run left half done.
+
+    The journal is removed if this application made it, and is otherwise kept, marked as done.
+    """
+    files, folder = table.files, journals(table)
     for name in files.names(folder):
         journal = f"{folder}/{name}"
         if files.exists(f"{journal}/plan.json") and not files.is_finished(journal):
             _apply(table, journal, files.read_json(f"{journal}/plan.json"))
             files.mark_finished(journal)
+            if name in table.own_journals:
+                table.own_journals.pop(name).remove()
+
+
+def replace_quarantined(table: LakeTable, rows: DataFrame, key: KeyColumn, scope: Column | None) -> int:
+    """Make the quarantine hold, within ``scope``, exactly the ``rows`` that name no directory. Returns how many.
+
+    What it holds outside the scope stays. Where neither side has such a row, nothing is written.
+    """
+    unusable = rows.where(~key.usable())
+    held = table.read_quarantine(table.merged_schema(rows.schema, key.name)[0])
+    is_replaced = F.lit(True) if scope is None else F.coalesce(scope, F.lit(False))
+    count = unusable.count()
+    if count or not held.where(is_replaced).isEmpty():
+        rewrite_whole(table, held.where(~is_replaced).unionByName(unusable, allowMissingColumns=True), quarantine=True)
+    return count
 
 
-def _journals(table: LakeTable) -> str:
+def journals(table: LakeTable) -> str:
     return f"{table.control}/rewrites"
 
 
 def _rewrite(table: LakeTable, rows: DataFrame, plan: Plan) -> None:
-    journal = Scratch(table.files, _journals(table), "journal")
+    journal = Scratch(table.files, journals(table), "journal")
     plan = {**plan, "schema": rows.schema.jsonValue()}
     try:
         write_files(rows, f"{journal.path}/rows", "parquet")
     except BaseException:
         journal.remove()
         raise
+    table.require_claim()
+    table.own_journals[journal.name] = journal
     table.files.write_json(f"{journal.path}/plan.json", plan)
     _apply(table, journal.path, plan)
     # The plan goes first, so that a half-removed journal is never taken for a whole one.
     journal.remove(f"{journal.path}/plan.json")
-    journal.remove()
+    table.own_journals.pop(journal.name).remove()
 
 
 def _apply(table: LakeTable, journal: str, plan: Plan) -> None:
@@ -93,19 +114,19 @@ def _apply(table: LakeTable, journal: str, plan: Plan) -> None:
         written = writes.overwrite_partitions(table, writes.balanced(rows, column), key)
         for value in set(plan["values"]) - set(written):
             no_rows = rows.drop(column).where("false")
-            write_files(no_rows, table.partition_path(key, value), table.file_format, "overwrite")
+            table.write(no_rows, table.partition_path(key, value), "overwrite")
     elif plan["kind"] == "whole":
-        write_files(rows, table.quarantine_path if plan["quarantine"] else table.path, table.file_format, "overwrite")
+        table.write(rows, table.quarantine_path if plan["quarantine"] else table.path, "overwrite")
     elif plan["kind"] == "layout":
         key_column = KeyColumn.of(rows.schema, key)
         writes.overwrite_quarantine(table, rows, key_column)
         writes.reload_partitions(table, rows, key_column, whole_table=True)
-        table.describe(rows.schema, key)
+        table.describe(rows.schema, key, table.dialect())
     else:
         options = {"maxRecordsPerFile": str(plan["max_file_rows"])}
         if key is None:
             spread = rows.repartition(sum(plan["file_counts"].values()))
-            write_files(spread, table.path, table.file_format, "overwrite", options=options)
+            table.write(spread, table.path, "overwrite", options=options)
         else:
             writes.overwrite_partitions(table, _spread(rows, key, plan["file_counts"]), key, options=options)
 

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeferry.errors import RequestRejected
+from lakeferry.errors import RequestRejected, SchemaUnfit
 from lakeferry.functions.frames import empty_frame, quoted
-from lakeferry.lake.formats import Options, checked_format, read_files, require_writable
+from lakeferry.lake.formats import Options, checked_format, dialect_of, read_files, require_writable, write_files
 from lakeferry.lake.layout import TableName, directory_column, parse_partition_directory, partition_directory
 from lakeferry.lake.run_log import RunLog
 from lakeferry.lake.schemas import SchemaChange, evolve, plain
 from lakeferry.storage import claims
 from lakeferry.storage.delivery import Delivery
-from lakeferry.storage.files import Files, for_each, is_visible
+from lakeferry.storage.files import Files, Scratch, for_each, is_visible
 from lakeferry.storage.records import History
 
 # The directory value that Spark reads as null. No partition is ever written for a null key.
@@ -35,7 +35,9 @@ class Lake:
     ``_control``, for the run log, the tables' schemas, job state and files on their way in.
     """
 
-    def __init__(self, spark: SparkSession, root: str, claim_wait: float = claims.WAIT_SECONDS):
+    def __init__(
+        self, spark: SparkSession, root: str, claim_wait: float = claims.WAIT_SECONDS, lease: float = claims.LEASE_SECONDS
+    ):
         if not root or not root.rstrip("/"):
             raise RequestRejected("the lake's root is missing")
         self.spark = spark
@@ -43,7 +45,9 @@ class Lake:
         self.control = f"{self.root}/_control"
         self.files = Files(spark, self.root)
         self.run_log = RunLog(spark, self.files, f"{self.control}/runs")
-        self._claim_wait = claim_wait
+        self.staging = f"{self.control}/staging"
+        self._claim_wait, self._lease = claim_wait, lease
+        self._held: dict[TableName, claims.Claim] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | Lake) -> Lake:
@@ -52,12 +56,20 @@ class Lake:
     def table(self, name: str | TableName, file_format: str | None = None) -> LakeTable:
         return LakeTable(self, TableName.parse(name), checked_format(file_format))
 
-    def claim(self, name: TableName) -> AbstractContextManager[None]:
+    @contextmanager
+    def claim(self, name: TableName) -> Iterator[None]:
         """Hold a table, in all its formats, against other runs."""
-        return claims.claim(self.files, f"{self.control}/claims", str(name), self._claim_wait)
+        with claims.claim(self.files, f"{self.control}/claims", str(name), self._claim_wait, self._lease) as held:
+            self._held[name] = held
+            try:
+                yield
+            finally:
+                self._held.pop(name, None)
 
-    def delivery(self, receipt: str | None = None) -> Delivery:
-        return Delivery(self.files, f"{self.control}/staging", receipt)
+    def require_claim(self, name: TableName) -> None:
+        """Raise if the table was claimed and the claim has lapsed."""
+        if name in self._held:
+            self._held[name].require_held()
 
 
 class LakeTable:
@@ -73,8 +85,36 @@ class LakeTable:
         self.path = f"{lake.root}/{self.directory}"
         self.quarantine_path = f"{lake.root}/_quarantine/{name}.{file_format}"
         self.control = f"{lake.control}/{name}.{file_format}"
+        # Journals of rewrites that broke off in this application, which may therefore remove them.
+        self.own_journals: dict[str, Scratch] = {}
         self._descriptions = History(self.files, self.control, "description")
 
+    def require_claim(self) -> None:
+        self.lake.require_claim(self.name)
+
+    def delivery(self, receipt: str | None = None) -> Delivery:
+        """Files on their way into this table, which are published only while the run still holds it."""
+        return Delivery(self.files, self.lake.staging, receipt, self.require_claim)
+
+    def write(
+        self, rows: DataFrame, folder: str, mode: str, *, partition_by: str | None = None, options: Options | None = None
+    ) -> None:
+        """Write files for this table, in its format and dialect."""
+        self.require_claim()
+        options = {**self.dialect(), **(options or {})}
+        write_files(rows, folder, self.file_format, mode, partition_by=partition_by, options=options)
+
+    def read_folder(self, folder: str, schema: StructType | None = None) -> DataFrame:
+        """Read what ``write`` wrote to one folder."""
+        return read_files(self.spark, folder, self.file_format, self._required(schema), self.dialect())
+
+    def dialect(self) -> dict[str, str]:
+        """The CSV options with which the table was begun, such as a header or another separator."""
+        return (self._descriptions.latest() or {}).get("dialect", {}) if self.file_format == "csv" else {}
+
+    def has_files(self) -> bool:
+        return bool(self._entries()) or any(map(is_visible, self.files.names(self.quarantine_path)))
+
     def partition_path(self, key: str, value: str) -> str:
         return f"{self.path}/{partition_directory(key, value)}"
 
@@ -130,25 +170,38 @@ class LakeTable:
         inferred = read_files(self.spark, self.path, self.file_format).schema
         return plain(StructType([field for field in inferred if field.name not in from_directories]))
 
-    def admit(self, schema: StructType, key: str | None) -> SchemaChange:
-        """Check that rows of this schema and layout can join the table, and note any new columns."""
-        self.require_layout(key)
-        self.require_fit(schema, key)
-        stored = self.schema() if self._entries() else None
-        merged, change = evolve(stored or schema, schema, by_position=self.file_format == "csv")
+    @contextmanager
+    def admitting(self, schema: StructType, key: str | None, options: Options | None = None) -> Iterator[SchemaChange]:
+        """Check that rows of this schema, layout and dialect can join the table, and let the block write them.
+
+        New columns are noted only if the block succeeds, so a failed run leaves the schema as it was.
+        """
+        merged, change = self.merged_schema(schema, key)
+        dialect = dialect_of(self.file_format, options)
+        if not self.has_files():
+            self.describe(merged, key, dialect)
+        elif dialect and dialect != self.dialect():
+            raise SchemaUnfit(f"{self.directory} is CSV of another dialect; overwrite it whole")
         if change:
             log.warning("%s gains the columns %s; the source lacks %s", self.directory, *vars(change).values())
-        self.describe(merged, key)
-        return change
+        yield change
+        self.describe(merged, key, self.dialect())
+
+    def merged_schema(self, schema: StructType, key: str | None) -> tuple[StructType, SchemaChange]:
+        """The schema that the table would have with such rows in it. Nothing is stored."""
+        self.require_layout(key)
+        self.require_fit(schema, key)
+        stored = self.schema() if self.has_files() else None
+        return evolve(stored or schema, schema, by_position=self.file_format == "csv")
 
     def require_fit(self, schema: StructType, key: str | None) -> None:
         require_writable(schema, self.file_format)
         if key and directory_column(key).lower() in map(str.lower, schema.names):
             raise RequestRejected(f"the source's column {directory_column(key)} would hide the partitions")
 
-    def describe(self, schema: StructType, key: str | None) -> None:
-        """Store the table's schema, so that readers need not gather it from every file."""
-        description = {"schema": plain(schema).jsonValue(), "key": key}
+    def describe(self, schema: StructType, key: str | None, dialect: Options) -> None:
+        """Store the table's schema, so that readers need not gather it from every file, and its dialect."""
+        description = {"schema": plain(schema).jsonValue(), "key": key, "dialect": dict(dialect)}
         if description != self._descriptions.latest():
             self._descriptions.add(description)
 
@@ -167,7 +220,7 @@ class LakeTable:
         :param schema: the files' columns, for CSV that another tool wrote.
         :param location: add a column of this name with the file's directory, relative to the root.
         :param file_name: add a column of this name with the file's name.
-        :param options: the writer options that changed the CSV dialect, if any.
+        :param options: the dialect of CSV that another tool wrote.
         """
         key = self.partition_key()
         schema = self._required(schema)
@@ -182,7 +235,7 @@ class LakeTable:
         origins.pop(None, None)
         if not paths:
             return empty_frame(self.spark, StructType([*schema, *(StructField(n, StringType()) for n in origins)]))
-        options = {"basePath": self.path, **(options or {})}
+        options = {"basePath": self.path, **self.dialect(), **(options or {})}
         rows = read_files(self.spark, paths, self.file_format, schema, options)
         if origins:
             rows = rows.withColumns({name: F.expr(origin) for name, origin in origins.items()})
@@ -191,12 +244,11 @@ class LakeTable:
             rows = rows.withColumn(column, F.expr(f"coalesce({quoted(column)}, '{SPARK_NULL_PARTITION}')"))
         return rows
 
-    def read_quarantine(self) -> DataFrame:
+    def read_quarantine(self, schema: StructType | None = None) -> DataFrame:
         """The rows that were set aside because their key cannot name a directory."""
-        schema = self._required(None)
         if not self.files.exists(self.quarantine_path):
-            return empty_frame(self.spark, schema)
-        return read_files(self.spark, self.quarantine_path, self.file_format, schema)
+            return empty_frame(self.spark, self._required(schema))
+        return self.read_folder(self.quarantine_path, schema)
 
     def _required(self, schema: StructType | None) -> StructType:
         schema = schema or self.schema()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeferry.functions.frames import quoted
-from lakeferry.lake.formats import Options, write_files
+from lakeferry.lake.formats import Options
 from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import directory_column, parse_partition_directory, partition_directory
 from lakeferry.lake.tables import LakeTable
@@ -37,29 +38,31 @@ def balanced(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", F.col(quoted(column)))
 
 
-def append_partitions(
+def stage_partitions(
     table: LakeTable,
     rows: DataFrame,
     key: KeyColumn,
     delivery: Delivery,
     *,
     options: Options | None = None,
-    note: Any = None,
-) -> list[str]:
-    """Add each row to its partition, or to the quarantine, and return the partitions' values."""
+    note: Mapping[str, Any] | None = None,
+) -> None:
+    """Write each row for its partition, or for the quarantine. The delivery's note counts the ``quarantined``."""
     value = F.expr(f"IF({key.usable_sql()}, {key.spelling_sql()}, chr({ord(_UNUSABLE)}))")
-    column = key.directory_column
+    column, note = key.directory_column, dict(note or {})
 
     def write(folder: str) -> None:
         routed = balanced(rows.withColumn(column, value), column)
-        write_files(routed, folder, table.file_format, partition_by=column, options=options)
+        table.write(routed, folder, "append", partition_by=column, options=options)
+        set_aside = f"{folder}/{partition_directory(key.name, _UNUSABLE)}"
+        note["quarantined"] = table.read_folder(set_aside, rows.schema).count() if table.files.exists(set_aside) else 0
 
-    delivery.stage(write, note)
-    return publish_partitions(table, key.name, delivery)
+    with table.admitting(rows.schema, key.name, options):
+        delivery.stage(write, note)
 
 
 def publish_partitions(table: LakeTable, key: str, delivery: Delivery) -> list[str]:
-    """Move into place what ``append_partitions`` has staged."""
+    """Move into place what ``stage_partitions`` has staged."""
     unusable = partition_directory(key, _UNUSABLE)
     names = delivery.publish_each(lambda n: table.quarantine_path if n == unusable else f"{table.path}/{n}")
     return sorted(parse_partition_directory(name)[1] for name in names if name != unusable)
@@ -82,7 +85,7 @@ def overwrite_partitions(
     seen = Observation()
     observed = rows.observe(seen, F.expr(f"collect_set({quoted(column)}) AS values"))
     options = {**(options or {}), "partitionOverwriteMode": "static" if whole_table else "dynamic"}
-    write_files(observed, table.path, table.file_format, "overwrite", partition_by=column, options=options)
+    table.write(observed, table.path, "overwrite", partition_by=column, options=options)
     values = sorted(seen.get["values"])
     for_each(lambda value: table.files.mark_finished(table.partition_path(key, value)), values)
     return values
@@ -99,4 +102,10 @@ def reload_partitions(
 def overwrite_quarantine(table: LakeTable, rows: DataFrame, key: KeyColumn, options: Options | None = None) -> None:
     """Make the quarantine hold exactly those of ``rows`` whose key cannot name a directory."""
     unusable = rows.where(f"NOT ({key.usable_sql()})")
-    write_files(unusable, table.quarantine_path, table.file_format, "overwrite", options=options)
+    table.write(unusable, table.quarantine_path, "overwrite", options=options)
+
+
+def empty_table(table: LakeTable) -> None:
+    """Have Spark overwrite the table's directory with nothing. Unlike a plain write, a partitioned one leaves no file."""
+    nothing = table.spark.range(0).selectExpr("id", "id AS other", "id AS part")
+    table.write(nothing, table.path, "overwrite", partition_by="part", options={"partitionOverwriteMode": "static"})

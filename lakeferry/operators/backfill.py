@@ -3,35 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from lakeferry.errors import RequestRejected
-from lakeferry.lake import writes
+from lakeferry.functions.frames import in_pages, quoted
+from lakeferry.lake import rewrites, writes
 from lakeferry.lake.formats import Options, checked_mode
 from lakeferry.lake.keys import KeyColumn
+from lakeferry.lake.progress import Progress
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import Lake, LakeTable
 from lakeferry.operators.runs import RETRIES, prepare, run_on
 from lakeferry.operators.selection import DEFAULT_KEY
 from lakeferry.sources import Source, SourceTable
 
-# A key with more values than this is a mistake: no reader could list the table in useful time.
-MAX_PARTITIONS = 100_000
+PARTITIONS_PER_PAGE = 100_000
 PARTITIONS_PER_STEP = 100
+# The longest list of values that is sent to a source in one condition.
+VALUES_PER_READ = 1000
 
 Bounds = tuple[str | None, str | None]
 
 
 @dataclass(frozen=True)
 class Backfilled:
-    """The table, and the values of the partitions that the run wrote."""
+    """The table, the values of the partitions that the run wrote, and how many rows it put in the quarantine."""
 
     table: LakeTable
     partitions: list[str]
+    quarantined: int = 0
 
 
 def backfill(
@@ -49,9 +55,10 @@ def backfill(
 ) -> Backfilled:
     """Unload a list of partitions, a range of them or all, with one scan and one shuffle.
 
-    A value without rows gets no directory, and keeps the one it has even in mode ``overwrite``. When
-    all partitions are unloaded, rows whose key cannot name a directory (null; text that is empty, too
-    long or holds control characters) go to the table's quarantine, so that none is lost.
+    A value without rows gets no directory, and keeps the one it has even in mode ``overwrite``. Selected
+    rows whose key cannot name a directory (null; text that is empty, too long or holds control characters)
+    go to the table's quarantine, so that none is lost; an overwrite finds them by a second, filtered read.
+    A range never selects a null key.
 
     :param values: texts that are read as the key's type; order, spelling and repeats do not matter.
     :param between: the lowest and the highest value, both included; None leaves a side open.
@@ -60,23 +67,24 @@ def backfill(
     source, target = prepare(source, table, root, file_format)
     with target.lake.run_log.recording_refusal(table):
         mode = checked_mode(mode, ("append", "overwrite"))
-    delivery = target.lake.delivery()
-
-    def attempt(run: Run) -> list[str]:
-        if delivery.is_staged:
-            return writes.publish_partitions(target, key, delivery)
-        with source.open(target.name) as origin:
-            column = _key_of(origin, key, run)
-            selection = partition_selection(column, values, between)
-            target.admit(origin.schema, key)
-            rows = origin.rows(selection)
-            if mode == "append":
-                return writes.append_partitions(target, rows, column, delivery, options=options)
-            if selection is None:
-                writes.overwrite_quarantine(target, rows, column, options)
-            return writes.reload_partitions(target, rows, column, options=options)
-
-    return Backfilled(target, run_on(target, attempt, retries=retries))
+    delivery = target.delivery()
+
+    def attempt(run: Run) -> Backfilled:
+        if not delivery.is_staged:
+            with source.open(target.name) as origin:
+                column = _key_of(origin, key, run)
+                selection = partition_selection(column, values, between)
+                rows = origin.rows(selection)
+                if mode == "overwrite":
+                    with loading(target, origin, column, options):
+                        written = writes.reload_partitions(target, rows, column, options=options)
+                        count = 0 if values is not None else reload_quarantine(target, origin, column, selection)
+                    return Backfilled(target, written, count)
+                writes.stage_partitions(target, rows, column, delivery, options=options)
+        Progress(target).note_other_load()
+        return Backfilled(target, writes.publish_partitions(target, key, delivery), delivery.note["quarantined"])
+
+    return run_on(target, attempt, retries=retries)
 
 
 def resume_backfill(
@@ -94,20 +102,22 @@ def resume_backfill(
 
     It writes the partitions in the range that are not marked as finished, replacing what half-written
     files they hold. Each step's partitions are marked when it ends, so a stop costs one step at most.
+    Rows in the range whose key cannot name a directory are put in the quarantine, once however often it runs.
     """
     source, target = prepare(source, table, root, file_format)
     written: list[str] = []
 
-    def attempt(run: Run) -> None:
+    def attempt(run: Run) -> int:
         with source.open(target.name) as origin:
             column = _key_of(origin, key, run)
-            wanted = partition_values(origin.rows(partition_selection(column, None, between)), column)
-            target.admit(origin.schema, key)
-            for step in in_steps(sorted(set(wanted) - target.finished_partitions()), partitions_per_step):
-                written.extend(writes.reload_partitions(target, origin.rows(column.among(step)), column))
+            selection = partition_selection(column, None, between)
+            missing = set(partition_values(origin.rows(selection), column)) - target.finished_partitions()
+            for step in in_steps(sorted(missing), partitions_per_step):
+                written.extend(reload_values(target, origin, column, step))
+            with loading(target, origin, column):
+                return reload_quarantine(target, origin, column, selection)
 
-    run_on(target, attempt, retries=retries)
-    return Backfilled(target, written)
+    return Backfilled(target, written, run_on(target, attempt, retries=retries))
 
 
 def reload_changed_partitions(
@@ -123,35 +133,59 @@ def reload_changed_partitions(
 ) -> Backfilled:
     """Replace, or create, exactly the partitions that received rows at or after ``since``.
 
-    The list is found from two columns of the late rows, and then given to the source as a filter.
+    The list is found from two columns of the late rows, and then given to the source as a filter. The
+    quarantine counts as one more partition: it is reloaded if a late row's key cannot name a directory.
 
     :param arrival: the column that tells when a row reached the source.
     """
     source, target = prepare(source, table, root, file_format)
 
-    def attempt(run: Run) -> list[str]:
+    def attempt(run: Run) -> Backfilled:
         with source.open(target.name) as origin:
             column = _key_of(origin, key, run)
-            late = KeyColumn.of(origin.schema, arrival).compared(">=", since)
-            changed = partition_values(origin.rows(late), column)
-            target.admit(origin.schema, key)
-            return writes.reload_partitions(target, origin.rows(column.among(changed)), column)
+            late = origin.rows(origin.key(arrival).compared(">=", since))
+            written, count = reload_values(target, origin, column, partition_values(late, column)), 0
+            with loading(target, origin, column):
+                if not late.where(~column.usable()).isEmpty():
+                    count = reload_quarantine(target, origin, column, None)
+            return Backfilled(target, written, count)
+
+    return run_on(target, attempt, retries=retries)
+
+
+@contextmanager
+def loading(target: LakeTable, origin: SourceTable, key: KeyColumn, options: Options | None = None) -> Iterator[None]:
+    """Around a write that replaces part of the table with the source's rows."""
+    with target.admitting(origin.schema, key.name, options):
+        Progress(target).note_other_load()
+        yield
+
+
+def reload_values(target: LakeTable, origin: SourceTable, key: KeyColumn, values: Sequence[str]) -> list[str]:
+    """Replace these partitions with the source's rows, and return those for which it has any."""
+    written = []
+    for step in in_steps(values, VALUES_PER_READ):
+        with loading(target, origin, key):
+            written += writes.reload_partitions(target, origin.rows(key.among(step)), key)
+    return written
+
 
-    return Backfilled(target, run_on(target, attempt, retries=retries))
+def reload_quarantine(target: LakeTable, origin: SourceTable, key: KeyColumn, selection: Column | None) -> int:
+    """Replace the selection's part of the quarantine, and return how many rows that is now."""
+    if selection is not None and not key.is_text:
+        return 0
+    return rewrites.replace_quarantined(target, origin.rows(selection), key, selection)
 
 
 def partition_values(rows: DataFrame, key: KeyColumn) -> list[str]:
-    """The values of the partitions that the rows belong to. Too many for a table is an error."""
-    values = rows.where(key.usable_sql()).select(key.name).distinct().selectExpr(key.spelling_sql())
-    return sorted(row[0] for row in fetch_partitions(values, key.name))
+    """The values of the partitions that the rows belong to."""
+    values = rows.where(key.usable_sql()).select(key.name).distinct().selectExpr(f"{key.spelling_sql()} AS value")
+    return [row.value for row in fetch_partitions(values)]
 
 
-def fetch_partitions(per_partition: DataFrame, key: str | None) -> list[Row]:
-    """Fetch a result that has one row per partition, unless there are too many for a table."""
-    found = per_partition.limit(MAX_PARTITIONS + 1).collect()
-    if len(found) > MAX_PARTITIONS:
-        raise RequestRejected(f"{key} has more than {MAX_PARTITIONS} values; choose a coarser key")
-    return found
+def fetch_partitions(per_partition: DataFrame) -> list[Row]:
+    """Fetch a result that has one row per directory, in the order of its first column."""
+    return [row for page in in_pages(per_partition, per_partition.columns[0], PARTITIONS_PER_PAGE) for row in page]
 
 
 def in_steps(values: Sequence[str], size: int) -> Iterator[Sequence[str]]:
@@ -160,7 +194,7 @@ def in_steps(values: Sequence[str], size: int) -> Iterator[Sequence[str]]:
 
 def _key_of(origin: SourceTable, key: str, run: Run) -> KeyColumn:
     run.saw(origin.schema)
-    return KeyColumn.of(origin.schema, key)
+    return origin.key(key)
 
 
 def partition_selection(key: KeyColumn, values: Sequence[str] | None, between: Bounds | None) -> Column | None:
@@ -179,4 +213,4 @@ def partition_selection(key: KeyColumn, values: Sequence[str] | None, between: B
     if low is not None and high is not None and key.parse(low) > key.parse(high):
         raise RequestRejected(f"the range from {low} to {high} is empty")
     sides = [key.compared(operator, bound) for operator, bound in ((">=", low), ("<=", high)) if bound is not None]
-    return reduce(and_, sides, key.usable())
+    return reduce(and_, sides, F.col(quoted(key.name)).isNotNull())

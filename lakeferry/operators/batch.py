@@ -13,8 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.errors import DestinationExists, LakeError, RequestRejected
-from lakeferry.functions.frames import report_frame
-from lakeferry.lake.formats import read_files
+from lakeferry.functions.frames import in_pages, report_frame, union_all
 from lakeferry.lake.layout import FORMATS
 from lakeferry.lake.tables import Lake
 from lakeferry.operators.selection import session_today
@@ -22,7 +21,7 @@ from lakeferry.operators.unload import unload
 from lakeferry.sources import Source
 
 PARALLEL_TABLES = 4
-MAX_STEPS = 100_000
+REQUESTS_PER_PAGE = 10_000
 REQUEST_COLUMNS = ("table_name", "snapshot_yn", "file_format", "write_mode", "day_partition_key", "day_partition_value")
 REPORT_COLUMNS = (
     "step_no bigint, table_name string, file_format string, outcome string, rows_after bigint, error_text string"
@@ -61,18 +60,19 @@ def run_requests(
     today: date | None = None,
     strict: bool = True,
     parallel_tables: int = PARALLEL_TABLES,
+    per_page: int = REQUESTS_PER_PAGE,
 ) -> DataFrame:
     """``run_steps`` for a table of requests, such as a nightly list.
 
-    Each request becomes a Spark job of its own, so the list of them is fetched; their rows never are.
-    A list of more than ``MAX_STEPS`` is refused; ``Dispatcher`` works through a queue of any length.
+    Each request becomes a Spark job of its own, so the list of them is fetched, a page at a time;
+    their rows never are.
 
     :param order_by: the whole-number column that identifies the requests and gives their order.
     """
-    steps = [Step(*row) for row in requests.select(order_by, *REQUEST_COLUMNS).limit(MAX_STEPS + 1).collect()]
-    if len(steps) > MAX_STEPS:
-        raise RequestRejected(f"a batch may hold at most {MAX_STEPS} requests")
-    return run_steps(source, root, steps, today=today, strict=strict, parallel_tables=parallel_tables)
+    settings = {"today": today or session_today(source.spark), "strict": strict, "parallel_tables": parallel_tables}
+    pages = in_pages(requests.select(order_by, *REQUEST_COLUMNS), order_by, per_page)
+    reports = [run_steps(source, root, [Step(*row) for row in page], **settings) for page in pages]
+    return union_all(reports or [report_frame(source.spark, [], REPORT_COLUMNS)])
 
 
 def unload_schema(
@@ -167,7 +167,7 @@ def run_step(source: Source, lake: Lake, step: Step, **settings: Any) -> Outcome
 def _count(lake: Lake, step: Step, destination: str) -> int | None:
     table = lake.table(step.table, step.file_format)
     schema = table.schema()
-    return None if schema is None else read_files(lake.spark, destination, table.file_format, schema).count()
+    return None if schema is None else table.read_folder(destination, schema).count()
 
 
 def _inheriting(spark: SparkSession, call: Callable) -> Callable:

@@ -36,7 +36,8 @@ def register_table(table: LakeTable, name: str) -> DataFrame:
             spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({added.toDDL()})")
     else:
         partition = [StructField(directory_column(key), StringType())] if key else []
-        options = {"path": table.path, **read_options(table.file_format)}
+        reading = read_options(table.file_format) | table.dialect()
+        options = {"path": table.path, **{name.lower(): value for name, value in reading.items()}}
         pairs = ", ".join(f"{text_literal(option)} {text_literal(value)}" for option, value in options.items())
         spark.sql(
             f"CREATE TABLE {identifier} ({StructType([*schema, *partition]).toDDL()}) USING {table.file_format}"

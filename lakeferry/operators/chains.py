@@ -16,12 +16,15 @@ def rerun_chains(runs: DataFrame) -> DataFrame:
 
     A run's parent is its ``previous_run_id`` if that run exists and started earlier, so there are no
     cycles. Each pass lets every run jump to its ancestor's ancestor, which takes about log2(n) passes
-    for a chain of n runs. Only runs with a parent take part, and the joins are salted, since many runs
-    may share a parent or a root.
+    for a chain of n runs. Only runs with a parent take part, a pass stores only the links that it moved,
+    and the joins are salted, since many runs may share a parent or a root.
     """
-    links, unsettled = _stored(_parent_links(runs))
+    moved, unsettled = _stored(_parent_links(runs))
+    links = moved
     while unsettled:
-        links, unsettled = _stored(_jump(links))
+        settled = links.where("settled")
+        moved, unsettled = _stored(_jump(moved.where("NOT settled"), links))
+        links = settled.union(moved)
 
     descendants = links.groupBy(F.col("ancestor").alias("run_id")).agg(
         F.expr("count(*) AS descendants"), F.expr("bool_or(succeeded) AS any_succeeded")
@@ -52,18 +55,17 @@ def _parent_links(runs: DataFrame) -> DataFrame:
     )
 
 
-def _jump(links: DataFrame) -> DataFrame:
+def _jump(unsettled: DataFrame, links: DataFrame) -> DataFrame:
     onward = links.selectExpr(
         "run_id AS ancestor", "ancestor AS next_ancestor", "depth AS next_depth", "settled AS next_settled"
     )
-    jumped = look_up(links.where("NOT settled"), onward, ["ancestor"], spread_by="run_id").selectExpr(
+    return look_up(unsettled, onward, ["ancestor"], spread_by="run_id").selectExpr(
         "run_id",
         "coalesce(next_ancestor, ancestor) AS ancestor",
         "depth + coalesce(next_depth, 0) AS depth",
         "coalesce(next_settled, true) AS settled",
         "succeeded",
     )
-    return links.where("settled").union(jumped)
 
 
 def _stored(links: DataFrame) -> tuple[DataFrame, bool]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakeferry.errors import SchemaUnfit
-from lakeferry.functions.frames import cached, on_all_cores, quoted
+from lakeferry.functions.frames import cached, quoted
 from lakeferry.functions.times import iso_day
 from lakeferry.lake.formats import read_files, write_files
 from lakeferry.lake.run_log import Run
@@ -81,17 +81,17 @@ def convert_lines(
     """
     _, target = prepare(lines, table, root, "parquet")
     quarantine = f"{target.lake.root}/_quarantine/{target.name}.lines"
-    delivery = target.lake.delivery()
+    delivery = target.delivery()
 
     def attempt(run: Run) -> None:
         run.saw(schema)
 
         def write(folder: str) -> None:
-            with cached(parse_lines(on_all_cores(lines, "file_key", "line_no"), schema, patterns)) as parsed:
+            with cached(parse_lines(lines, schema, patterns)) as parsed:
                 good = parsed.where("is_good").drop("is_good", "line_text")
-                target.admit(good.schema, None)
-                write_files(good, f"{folder}/good", "parquet")
-                write_files(parsed.where("NOT is_good").select(*LINE_COLUMNS), f"{folder}/bad", "parquet")
+                with target.admitting(good.schema, None):
+                    write_files(good, f"{folder}/good", "parquet")
+                    write_files(parsed.where("NOT is_good").select(*LINE_COLUMNS), f"{folder}/bad", "parquet")
 
         delivery.stage(write)
         delivery.publish_each({"good": target.path, "bad": quarantine}.get)

@@ -8,7 +8,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeferry.lake.run_log import read_records
+from lakeferry.functions.frames import in_pages
+from lakeferry.lake.run_log import Run, read_records
 from lakeferry.lake.tables import Lake
 from lakeferry.operators.batch import PARALLEL_TABLES, REQUEST_COLUMNS, Step, in_table_order, run_step
 from lakeferry.operators.launcher import Launcher
@@ -16,8 +17,9 @@ from lakeferry.operators.requests import ROOT
 from lakeferry.sources import Source
 from lakeferry.storage.claims import claim
 from lakeferry.storage.files import Files
+from lakeferry.storage.shared import checkpointed
 
-OUTCOME_COLUMNS = "event_id bigint, outcome string, rows_after bigint, error_text string"
+OUTCOME_COLUMNS = "event_id bigint, outcome string, rows_after bigint, error_text string, run_id bigint, attempts int"
 SUBMISSIONS_PER_STEP = 1000
 
 
@@ -29,9 +31,18 @@ class Dispatcher:
 
     :param connections: the source for each ``connection_name``.
     :param lakes: the lake, or its root, for each ``lake_path`` without its trailing slashes.
+    :param grants: the pairs of ``connection_name`` and ``role_name`` that events may use; any, if not given.
+        The role is handed to the source.
     """
 
-    def __init__(self, launcher: Launcher, connections: Mapping[str, Source], lakes: Mapping[str, str | Lake]):
+    def __init__(
+        self,
+        launcher: Launcher,
+        connections: Mapping[str, Source],
+        lakes: Mapping[str, str | Lake],
+        grants: DataFrame | None = None,
+    ):
+        self._grants = grants
         self._launcher = launcher
         self._spark = launcher.spark
         self._files = Files(self._spark, launcher.folder)
@@ -44,35 +55,55 @@ class Dispatcher:
 
         Each outcome is stored as soon as it is known. After a crash only the submissions under way are
         taken up again, and an append among them completes what is missing instead of doubling it.
+        What is waiting is worked out once, so a step reads neither the history nor earlier steps' outcomes.
 
         :param per_step: how many submissions are fetched at a time.
         """
-        listed = F.col("connection_name").isin(list(self._connections)) & F.col("root").isin(list(self._lakes))
-        with claim(self._files, f"{self._launcher.folder}/_claims", "dispatch"):
-            unlisted = self._waiting().where(~listed).selectExpr(
-                "event_id", "'rejected' AS outcome", "'the connection or the lake is not listed' AS error_text"
-            )
-            if not unlisted.isEmpty():
-                unlisted.write.json(f"{self._outcomes}/unlisted", mode="append")
-            while step := self._waiting().where(listed).orderBy("sent_at", "event_id").limit(per_step).collect():
+        with claim(self._files, f"{self._launcher.folder}/_claims", "dispatch") as held:
+            waiting = checkpointed(self._with_refusals(self._waiting()))
+            refused = waiting.where("refusal IS NOT NULL")
+            if not refused.isEmpty():
+                outcomes = refused.selectExpr("event_id", "'rejected' AS outcome", "refusal AS error_text", "0 AS attempts")
+                outcomes.write.json(f"{self._outcomes}/refused", mode="append")
+            for page in in_pages(waiting.where("refusal IS NULL"), "sent_at", per_step):
+                held.require_held()
+                step = sorted(page, key=lambda row: (row.sent_at, row.event_id))
                 in_table_order(self._spark, step, lambda row: row.table_name, self._carry_out, parallel_tables)
 
     def outcomes(self) -> DataFrame:
-        """Per event that was dispatched, what ``run_steps`` would report for it."""
+        """Per event that was dispatched, what ``run_steps`` would report, its last ``run_id`` and its ``attempts``."""
         return read_records(self._spark, self._files, self._outcomes, OUTCOME_COLUMNS)
 
+    def statuses(self) -> DataFrame:
+        """One row for every event: its outcome, ``waiting`` until it has one, or why it was not launched."""
+        events = self._launcher.events().select("event_id", "status", "job_name")
+        joined = events.join(self.outcomes(), "event_id", "left")
+        return joined.withColumn("outcome", F.expr("coalesce(outcome, IF(status = 'launched', 'waiting', status))"))
+
     def _waiting(self) -> DataFrame:
         waiting = self._launcher.submissions().join(self.outcomes().select("event_id"), "event_id", "left_anti")
-        return waiting.selectExpr("event_id", "sent_at", "connection_name", f"{ROOT} AS root", *REQUEST_COLUMNS)
+        return waiting.selectExpr("event_id", "sent_at", "connection_name", "role_name", f"{ROOT} AS root", *REQUEST_COLUMNS)
+
+    def _with_refusals(self, waiting: DataFrame) -> DataFrame:
+        is_listed = F.col("connection_name").isin(list(self._connections)) & F.col("root").isin(list(self._lakes))
+        refusal = F.when(~is_listed, "the connection or the lake is not listed")
+        if self._grants is None:
+            return waiting.withColumn("refusal", refusal)
+        pair = ["connection_name", "role_name"]
+        granted = waiting.join(self._grants.select(*pair, F.lit(True).alias("granted")).distinct(), pair, "left")
+        return granted.withColumn("refusal", refusal.when(F.col("granted").isNull(), "the connection lacks the role"))
 
     def _carry_out(self, submission: Row) -> None:
         """Without a value it is the day on which the event was sent, however long it then had to wait."""
         event_id, day = submission.event_id, submission.sent_at.date()
+        attempts: list[Run] = []
         outcome = run_step(
-            self._connections[submission.connection_name],
+            self._connections[submission.connection_name].with_role(submission.role_name),
             self._lakes[submission.root],
             Step(event_id, *(submission[column] for column in REQUEST_COLUMNS)),
             today=day,
             delivery_id=f"event-{event_id}-{submission.sent_at:%Y%m%dT%H%M%S%f}",
+            on_attempt=attempts.append,
         )
-        self._files.write_json(f"{self._outcomes}/{day}/{event_id}.json", {"event_id": event_id, **asdict(outcome)})
+        runs = {"run_id": attempts[-1].run_id if attempts else None, "attempts": len(attempts)}
+        self._files.write_json(f"{self._outcomes}/{day}/{event_id}.json", {"event_id": event_id, **asdict(outcome), **runs})

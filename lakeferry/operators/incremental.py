@@ -2,36 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.frames import quoted
 from lakeferry.lake import writes
 from lakeferry.lake.keys import KeyColumn
+from lakeferry.lake.progress import Mark, Progress
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import Lake, LakeTable
 from lakeferry.operators.backfill import Backfilled
 from lakeferry.operators.runs import RETRIES, prepare, run_on
 from lakeferry.operators.selection import DEFAULT_KEY
 from lakeferry.sources import Source, SourceTable
-from lakeferry.storage.delivery import Delivery
-from lakeferry.storage.records import History
-
-
-@dataclass(frozen=True)
-class _Mark:
-    """How far the table has been unloaded: up to ``value``, with or without the rows at that value."""
-
-    value: str
-    included: bool
-
-    def rank(self, arrival: KeyColumn) -> tuple:
-        return arrival.parse(self.value), self.included
-
-    def reaches(self, arrival: KeyColumn) -> Column:
-        return arrival.compared("<=" if self.included else "<", self.value)
+from lakeferry.storage.shared import checkpointed
 
 
 def unload_increment(
@@ -51,45 +37,56 @@ def unload_increment(
     between is completed by the next, so no row is appended twice. Rows whose key cannot name a
     directory go to the quarantine.
 
+    Backfills, reloads and syncs may run in between. The next increment then reads from the lake how
+    far each partition got, and appends to it only what arrived later.
+
     :param before: take only rows that arrived before this value. By default all are taken; choose a
         limit a little in the past if the source commits rows out of order.
     :param arrival: the column, never null, that tells when a row reached the source.
     """
     source, target = prepare(source, table, root, file_format)
-    marks = History(target.files, target.control, "increment")
+    progress, delivery = Progress(target), target.delivery()
 
-    def attempt(run: Run) -> list[str]:
-        written = []
-        delivery = _next_delivery(target, marks)
+    def attempt(run: Run) -> Backfilled:
+        nonlocal delivery
         if delivery.is_staged:
-            written = writes.publish_partitions(target, key, delivery)
-            marks.add(delivery.note)
-            delivery = _next_delivery(target, marks)
-
+            # The first attempt broke off while publishing, which the retry has completed before it came here.
+            return Backfilled(target, writes.publish_partitions(target, key, delivery), delivery.note["quarantined"])
+        delivery, start = progress.next_delivery(), progress.mark()
         with source.open(target.name) as origin:
             run.saw(origin.schema)
-            column, arrived = KeyColumn.of(origin.schema, key), KeyColumn.of(origin.schema, arrival)
-            stored = marks.latest()
-            start = _Mark(**stored) if stored else None
-            end = _last_arrival(origin, arrived, start) if before is None else _Mark(arrived.spell(before), False)
+            column, arrived = origin.key(key), origin.key(arrival)
+            end = _last_arrival(origin, arrived, start) if before is None else Mark(arrived.spell(before), False)
             if end is None or (start and end.rank(arrived) <= start.rank(arrived)):
-                return written
-            target.admit(origin.schema, key)
+                return Backfilled(target, [])
             rows = origin.rows(end.reaches(arrived) & ~start.reaches(arrived) if start else end.reaches(arrived))
-            written += writes.append_partitions(target, rows, column, delivery, note=asdict(end))
-        marks.add(delivery.note)
-        return sorted(set(written))
+            if start.is_overtaken if start else target.has_files():
+                reached = _reached(target, origin, column, arrived, start)
+                rows = _not_yet_loaded(rows, reached, column, arrived)
+                end = replace(end, is_overtaken=not reached.where(~end.reaches(arrived)).isEmpty())
+            writes.stage_partitions(target, rows, column, delivery, note={"key": key, "mark": asdict(end)})
+        return Backfilled(target, progress.publish(delivery), delivery.note["quarantined"])
+
+    return run_on(target, attempt, retries=retries)
+
 
-    return Backfilled(target, run_on(target, attempt, retries=retries))
+def _reached(target: LakeTable, origin: SourceTable, key: KeyColumn, arrival: KeyColumn, start: Mark | None) -> DataFrame:
+    """Per value of the key, the last arrival that the lake holds beyond the mark. It reads these two columns."""
+    schema, columns = target.merged_schema(origin.schema, key.name)[0], [quoted(key.name), quoted(arrival.name)]
+    held = target.read(schema=schema).select(*columns).union(target.read_quarantine(schema).select(*columns))
+    beyond = held.where(~start.reaches(arrival)) if start else held
+    return checkpointed(beyond.groupBy(columns[0]).agg(F.max(columns[1]).alias(arrival.name)))
 
 
-def _next_delivery(target: LakeTable, marks: History) -> Delivery:
-    return target.lake.delivery(target.receipt_path(f"increment-{marks.count() + 1}"))
+def _not_yet_loaded(rows: DataFrame, reached: DataFrame, key: KeyColumn, arrival: KeyColumn) -> DataFrame:
+    limits = reached.toDF("_reached_key", "_reached")
+    is_loaded = rows[quoted(key.name)].eqNullSafe(limits["_reached_key"]) & (rows[quoted(arrival.name)] <= limits["_reached"])
+    return rows.join(limits, is_loaded, "left_anti")
 
 
-def _last_arrival(origin: SourceTable, arrival: KeyColumn, start: _Mark | None) -> _Mark | None:
+def _last_arrival(origin: SourceTable, arrival: KeyColumn, start: Mark | None) -> Mark | None:
     """Fix the upper end first, so that every task, and every repeat of one, reads the same window."""
     new_rows = origin.rows(~start.reaches(arrival) if start else None)
     latest = new_rows.agg(F.max(quoted(arrival.name)).alias(arrival.name))
     value = latest.selectExpr(arrival.spelling_sql()).collect()[0][0]
-    return None if value is None else _Mark(value, True)
+    return None if value is None else Mark(value, True)

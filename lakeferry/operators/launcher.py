@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.frames import empty_frame, text_literal
-from lakeferry.functions.passwords import masked
+from lakeferry.functions.passwords import masked, masked_json
 from lakeferry.functions.skew import with_preceding
 from lakeferry.lake import run_log
 from lakeferry.lake.formats import read_files
@@ -66,9 +66,8 @@ def read_events(events: DataFrame, renamed: Mapping[str, str] | None = None) ->
     parsed = sealed.selectExpr("*", """try_parse_json(concat('[', payload, ',"', seal, '"]')) AS list""")
     objects = parsed.selectExpr(
         "* EXCEPT (seal, list)",
-        """IF(try_variant_get(list, '$[1]', 'string') = seal,
-              try_variant_get(list, '$[0]', 'map<string, variant>'), NULL) AS fields""",
-    )
+        "IF(try_variant_get(list, '$[1]', 'string') = seal, try_variant_get(list, '$[0]'), NULL) AS document",
+    ).selectExpr("*", "try_variant_get(document, '$', 'map<string, variant>') AS fields")
     decoded = objects.selectExpr(
         "* EXCEPT (fields)",
         "fields IS NOT NULL AS readable",
@@ -85,7 +84,7 @@ def read_events(events: DataFrame, renamed: Mapping[str, str] | None = None) ->
         f"CASE WHEN NOT readable THEN 'unreadable' WHEN {complete} THEN 'launched' ELSE 'incomplete' END AS status",
         f"IF({complete}, table_name || '{JOB_SUFFIX}', NULL) AS job_name",
         *[f"{masked(c)} AS {c}" if c == "jdbc_url" else c for c in EVENT_FIELDS.values()],
-        f"IF({complete}, NULL, {masked('payload')}) AS payload",
+        f"IF({complete}, NULL, {masked_json('payload', 'document')}) AS payload",
     )
 
 
@@ -105,11 +104,13 @@ class Launcher:
 
     def launch(self, events: DataFrame) -> None:
         """Handle each event once, however often it is repeated within this call or across calls."""
-        with claim(self._files, f"{self.folder}/_claims", "launch"):
+        with claim(self._files, f"{self.folder}/_claims", "launch") as held:
             new_events = events.distinct().join(self.events().select("event_id"), "event_id", "left_anti")
-            self.record(read_events(new_events, self.renamed))
+            self.record(read_events(new_events, self.renamed), may_publish=held.require_held)
 
-    def record(self, decoded: DataFrame, receipt: str | None = None) -> None:
+    def record(
+        self, decoded: DataFrame, receipt: str | None = None, may_publish: Callable[[], None] = lambda: None
+    ) -> None:
         """Write submissions, quarantine and counters for distinct events from ``read_events``, in one pass.
 
         :param receipt: makes it safe to repeat the call with the same events; see ``Delivery``.
@@ -123,7 +124,7 @@ class Launcher:
             events, launched = counts.get["events"], counts.get["launched"]
             self._files.write_json(f"{folder}/counters/{uuid.uuid4().hex}.json", _counters(events, events - launched))
 
-        delivery = Delivery(self._files, f"{self.folder}/_staging", receipt)
+        delivery = Delivery(self._files, f"{self.folder}/_staging", receipt, may_publish)
         delivery.stage(write)
         delivery.publish_each(lambda name: f"{self.folder}/{name.removeprefix('output=')}")
 

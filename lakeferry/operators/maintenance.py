@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -14,19 +17,31 @@ from lakeferry.errors import RequestRejected
 from lakeferry.functions.frames import quoted
 from lakeferry.functions.skew import INPUT_SPLIT, look_up
 from lakeferry.lake import rewrites
+from lakeferry.lake.formats import read_files
 from lakeferry.lake.keys import KeyColumn
-from lakeferry.lake.layout import directory_column
+from lakeferry.lake.layout import FORMATS, directory_column
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import LakeTable
 from lakeferry.operators.backfill import PARTITIONS_PER_STEP, fetch_partitions, in_steps
-from lakeferry.operators.runs import run_on
+from lakeferry.operators.runs import finish_leftovers, run_on
 from lakeferry.operators.selection import session_today
-from lakeferry.storage.files import Scratch
+from lakeferry.storage.files import Scratch, is_visible
 from lakeferry.storage.shared import checkpointed
 
 MAX_FILE_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Erased:
+    """Per format the partitions that were rewritten, and the folders of other runs that may still hold a key.
+
+    The library does not delete what another run made, so ``leftovers`` are for the storage's own tools.
+    """
+
+    partitions: dict[str, list[str]]
+    leftovers: list[str]
+
+
 def file_statistics(table: LakeTable) -> DataFrame:
     """One row per partition with rows: ``partition``, ``row_count``, ``files`` and ``largest_file_rows``.
 
@@ -55,7 +70,7 @@ def compact(
         file_counts = {
             # Rows are dealt out by hash, so files are aimed at three quarters of the limit.
             found.partition: math.ceil(found.row_count / (0.75 * max_file_rows))
-            for found in fetch_partitions(file_statistics(table), key)
+            for found in fetch_partitions(file_statistics(table))
             if found.largest_file_rows > max_file_rows
             or files_now[found.partition] > math.ceil(2 * found.row_count / max_file_rows)
         }
@@ -73,64 +88,96 @@ def remove_duplicates(
 ) -> list[str]:
     """Undo repeated appends, rewriting only the partitions that hold duplicates. Returns those.
 
+    A whole table is returned as ``""``, and the quarantine is repaired too.
+
     The search reads only the identity columns. Copies are merged before they are shuffled, so a row
     that was repeated very often does not weigh on one task.
 
     :param identity: columns in which only copies of the same row agree; by default all.
     """
 
-    def attempt(run: Run) -> list[str]:
-        key = _required_key(table)
-        partition = directory_column(key)
-        columns = [partition, *(identity or table.schema().names)]
-        copies = table.read().groupBy(*map(quoted, columns)).agg(F.expr("count(*) AS _copies"))
-        with_copies = copies.where("_copies > 1").select(partition).distinct()
-        doubled = sorted(row[0] for row in fetch_partitions(with_copies, key))
-        rewrites.require_own_names(table, key, set(doubled))
-        for step in in_steps(doubled, partitions_per_step):
-            rewrites.rewrite_partitions(table, table.read(step).dropDuplicates(columns), key, step)
-        return doubled
+    def doubled(rows: DataFrame, *kept: str) -> DataFrame:
+        copies = rows.groupBy(*map(quoted, (*kept, *(identity or table.schema().names))))
+        return copies.agg(F.expr("count(*) AS _copies")).where("_copies > 1")
 
-    return run_on(table, attempt)
+    def once_each(rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.dropDuplicates([*kept, *(identity or table.schema().names)])
 
+    return run_on(table, lambda run: _rewrite_where(table, doubled, once_each, partitions_per_step))
 
-def erase_rows(table: LakeTable, keys: DataFrame, partitions_per_step: int = PARTITIONS_PER_STEP) -> list[str]:
-    """Remove the rows that equal a row of ``keys`` in all its columns, from the quarantine too.
+
+def erase_rows(table: LakeTable, keys: DataFrame, partitions_per_step: int = PARTITIONS_PER_STEP) -> Erased:
+    """Remove the rows that equal a row of ``keys`` in all its columns, from every format of the table.
 
     Unloads never take a row back, so what the warehouse erases on request stays in every earlier
-    partition. Only directories that hold such a row are rewritten; the partitions among them are
-    returned. The search reads only the key columns, and ``keys`` may be of any size. Null matches nothing.
+    partition. Only directories that hold such a row are rewritten, the quarantine included. The search
+    reads only the key columns, and ``keys`` may be of any size. Null matches nothing.
     """
     # The keys are stored first, since they may be read from the very files that are about to be replaced.
     columns, wanted = keys.columns, checkpointed(keys.distinct())
+    in_formats = [table if name == table.file_format else table.lake.table(table.name, name) for name in FORMATS]
 
     def matches(rows: DataFrame, *kept: str) -> DataFrame:
         return rows.select(*map(quoted, (*kept, *columns))).distinct().join(wanted, columns, "left_semi")
 
-    def without(rows: DataFrame) -> DataFrame:
+    def without(rows: DataFrame, *kept: str) -> DataFrame:
         return look_up(rows, wanted, columns, INPUT_SPLIT, how="left_anti").select(*map(quoted, rows.columns))
 
-    def attempt(run: Run) -> list[str]:
-        key, quarantined = table.partition_key(), table.read_quarantine()
-        if not set(columns) <= set(quarantined.columns):
-            raise RequestRejected(f"{table.directory} lacks one of the columns {', '.join(columns)}")
-        if not matches(quarantined).isEmpty():
-            rewrites.rewrite_whole(table, without(quarantined), quarantine=True)
-        if key is None:
-            if not matches(table.read()).isEmpty():
-                rewrites.rewrite_whole(table, without(table.read()))
-            return []
-        partition = directory_column(key)
-        holding = matches(table.read(), partition).select(partition).distinct()
-        affected = sorted(row[0] for row in fetch_partitions(holding, key))
-        rewrites.require_own_names(table, key, set(affected))
-        for step in in_steps(affected, partitions_per_step):
-            rewrites.rewrite_partitions(table, without(table.read(step)), key, step)
-        return affected
+    def may_hold_key(folder: str, rows: DataFrame) -> bool:
+        """What is half written or unreadable cannot be searched, and is reported to be safe."""
+        try:
+            return "_temporary" in table.files.names(folder) or not matches(rows).isEmpty()
+        except (PySparkException, Py4JJavaError):
+            return True
+
+    def attempt(run: Run) -> Erased:
+        copies = [copy for copy in in_formats if copy is table or copy.has_files()]
+        for copy in copies:
+            finish_leftovers(copy)
+            if not set(columns) <= set(copy.read_quarantine().columns):
+                raise RequestRejected(f"{copy.directory} lacks one of the columns {', '.join(columns)}")
+        partitions = {copy.file_format: _rewrite_where(copy, matches, without, partitions_per_step) for copy in copies}
+        leftovers = {folder for copy in copies for folder, rows in _leftovers(copy) if may_hold_key(folder, rows)}
+        return Erased(partitions, sorted(leftovers))
 
     return run_on(table, attempt)
 
 
+def _rewrite_where(
+    table: LakeTable, faults: Callable[..., DataFrame], mended: Callable[..., DataFrame], partitions_per_step: int
+) -> list[str]:
+    """Rewrite the directories in which ``faults`` finds a row, and return their values; ``""`` for a whole table.
+
+    Both functions take the rows and, for a partitioned table, the name of the directory column.
+    """
+    key, quarantined = table.partition_key(), table.read_quarantine()
+    if not faults(quarantined).isEmpty():
+        rewrites.rewrite_whole(table, mended(quarantined), quarantine=True)
+    if key is None:
+        if faults(table.read()).isEmpty():
+            return []
+        rewrites.rewrite_whole(table, mended(table.read()))
+        return [""]
+    partition = directory_column(key)
+    affected = [row[0] for row in fetch_partitions(faults(table.read(), partition).select(partition).distinct())]
+    rewrites.require_own_names(table, key, set(affected))
+    for step in in_steps(affected, partitions_per_step):
+        rewrites.rewrite_partitions(table, mended(table.read(step), partition), key, step)
+    return affected
+
+
+def _leftovers(table: LakeTable) -> Iterator[tuple[str, DataFrame]]:
+    """The journals and staging folders that runs have left behind, read as rows of this table."""
+    spark, schema, staging = table.spark, table.schema(), table.lake.staging
+    for name in table.files.names(rewrites.journals(table)):
+        journal = f"{rewrites.journals(table)}/{name}"
+        if table.files.exists(f"{journal}/rows"):
+            yield f"{journal}/rows", read_files(spark, f"{journal}/rows", "parquet", schema)
+    own_files = {**table.dialect(), "recursiveFileLookup": "true", "pathGlobFilter": f"*.{table.file_format}*"}
+    for name in filter(is_visible, table.files.names(staging)):
+        yield f"{staging}/{name}", read_files(spark, f"{staging}/{name}", table.file_format, schema, own_files)
+
+
 def repartition_table(table: LakeTable, key: str) -> None:
     """Turn a whole-table unload, or partitions of another key, into partitions of ``key``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from lakeferry.errors import LakeError, RunFailed
 from lakeferry.functions.passwords import mask_passwords
+from lakeferry.lake.progress import Progress
 from lakeferry.lake.rewrites import finish_rewrites
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import Lake, LakeTable
@@ -30,6 +31,12 @@ def prepare(
         return source, lake.table(table, file_format)
 
 
+def finish_leftovers(table: LakeTable) -> None:
+    """Complete what a run that broke off had already committed itself to."""
+    finish_rewrites(table)
+    Progress(table).finish_pending()
+
+
 def run_on(
     table: LakeTable,
     work: Callable[[Run], Result],
@@ -52,7 +59,7 @@ def run_on(
         while True:
             try:
                 with run_log.recording(run):
-                    finish_rewrites(table)
+                    finish_leftovers(table)
                     return work(run)
             except LakeError:
                 raise

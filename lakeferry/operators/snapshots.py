@@ -73,7 +73,7 @@ def as_of(periods: DataFrame, day: date) -> DataFrame:
 
 
 def _calendar(snapshots: DataFrame, day: str) -> DataFrame:
-    """Each day that has a snapshot, and the next such day. ``partition_values`` bounds their number."""
+    """Each day that has a snapshot, and the next such day. The calendar bounds their number."""
     column = KeyColumn.of(snapshots.schema, day)
     if not isinstance(column.data_type, DateType):
         raise RequestRejected(f"{day} is no date column")

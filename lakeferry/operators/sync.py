@@ -7,10 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lakeferry.lake import writes
-from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import Lake, LakeTable
-from lakeferry.operators.backfill import Bounds, fetch_partitions, partition_selection
+from lakeferry.operators.backfill import (
+    Bounds,
+    fetch_partitions,
+    loading,
+    partition_selection,
+    reload_quarantine,
+    reload_values,
+)
 from lakeferry.operators.reconcile import compare_checksums
 from lakeferry.operators.runs import RETRIES, prepare, run_on
 from lakeferry.operators.selection import DEFAULT_KEY
@@ -19,11 +25,15 @@ from lakeferry.sources import Source
 
 @dataclass(frozen=True)
 class Synced:
-    """The partitions that were written, and those that were kept although the source has none of their rows."""
+    """The partitions that were written, and those that were kept although the source has none of their rows.
+
+    ``quarantined`` counts the source's rows in the range whose key cannot name a directory.
+    """
 
     table: LakeTable
     reloaded: list[str]
     only_in_lake: list[str]
+    quarantined: int = 0
 
 
 def sync_partitions(
@@ -40,7 +50,8 @@ def sync_partitions(
 
     Unlike a reload by arrival time this also finds rows that were updated or deleted in place, and
     partitions that were appended twice. It costs one scan of each side and shuffles only checksums. A
-    partition that the source has purged is kept, since the lake may hold its last copy.
+    partition that the source has purged is kept, since the lake may hold its last copy. Of the lake,
+    only the directories in the range are listed and read.
 
     :param between: the lowest and the highest value to compare, both included; None leaves a side open.
     """
@@ -49,14 +60,16 @@ def sync_partitions(
     def attempt(run: Run) -> Synced:
         with source.open(target.name) as origin:
             run.saw(origin.schema)
-            column = KeyColumn.of(origin.schema, key)
+            column = origin.key(key)
             selection = partition_selection(column, None, between)
-            target.admit(origin.schema, key)
+            schema, _ = target.merged_schema(origin.schema, key)
             placed = writes.with_directory_column(origin.rows(selection), column)
-            compared = compare_checksums(placed, target.read().where(selection), column.directory_column)
-            differing = fetch_partitions(compared.where("NOT equal"), key)
-            stale = [row[0] for row in differing if row.source_rows]
-            reloaded = writes.reload_partitions(target, origin.rows(column.among(stale)), column) if stale else []
-            return Synced(target, reloaded, sorted(row[0] for row in differing if not row.source_rows))
+            in_range = [value for value in target.partitions().values() if column.is_within(value, *between)]
+            held = target.read(in_range, schema=schema) if in_range else placed.where("false")
+            differing = fetch_partitions(compare_checksums(placed, held, column.directory_column).where("NOT equal"))
+            reloaded = reload_values(target, origin, column, [row[0] for row in differing if row.source_rows])
+            with loading(target, origin, column):
+                quarantined = reload_quarantine(target, origin, column, selection)
+            return Synced(target, reloaded, [row[0] for row in differing if not row.source_rows], quarantined)
 
     return run_on(target, attempt, retries=retries)

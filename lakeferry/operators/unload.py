@@ -14,8 +14,9 @@ from pyspark.sql.types import DateType, StructType
 
 from lakeferry.errors import DestinationExists, RequestRejected
 from lakeferry.lake import writes
-from lakeferry.lake.formats import Options, checked_mode, write_files
+from lakeferry.lake.formats import Options, checked_mode, dialect_of, write_files
 from lakeferry.lake.keys import KeyColumn
+from lakeferry.lake.progress import Progress
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.schemas import SchemaChange
 from lakeferry.lake.tables import Lake, LakeTable
@@ -131,14 +132,22 @@ class _Unload:
     options: Options | None
     strict: bool
     receipt: str | None
+    _is_emptied: bool = False
 
     @cached_property
     def _delivery(self) -> Delivery:
         """Made on first use, so that its receipt is read while the table is held."""
-        return self.target.lake.delivery(self.receipt)
+        return self.target.delivery(self.receipt)
+
+    @cached_property
+    def _replacement(self) -> Delivery:
+        """The files that replace a whole table. A later run reads the source anew, so they have no receipt."""
+        return self.target.delivery()
 
     def attempt(self, run: Run) -> Unloaded:
         """Once an attempt has staged its files, later ones only publish them and need no source."""
+        if self._replacement.is_staged:
+            return self._replace_table()
         if self._delivery.is_staged:
             note = self._delivery.note
             change = SchemaChange(*map(tuple, note["change"]))
@@ -149,18 +158,18 @@ class _Unload:
                 log.info("%s has the schema %s", self.target.name, origin.schema.simpleString())
                 result = self._write(origin)
         if self._delivery.is_staged:
+            Progress(self.target).note_other_load()
             self._delivery.publish_to(result.destination)
         return result
 
     def _write(self, origin: SourceTable) -> Unloaded:
         target, schema = self.target, origin.schema
-        key = self._key_column(schema)
+        key = self._key_column(origin)
         destination = target.partition_path(key.name, key.spell(self.value)) if key else target.path
 
         if self.mode == "overwrite" and key is None:
-            self._write_files(self._rows(origin, key), destination, "overwrite")
-            target.describe(schema, None)
-            return Unloaded(target, destination, True, schema)
+            self._stage_replacement(self._rows(origin, key))
+            return self._replace_table()
 
         target.require_layout(self.key)
         if self.mode not in ("append", "overwrite") and target.files.exists(destination):
@@ -168,19 +177,39 @@ class _Unload:
                 return Unloaded(target, destination, False, schema)
             raise DestinationExists(destination)
 
-        change = target.admit(schema, self.key)
-        rows = self._rows(origin, key)
-        if self.mode == "overwrite":
-            self._overwrite_partition(rows, key, destination)
-        else:
-            note = {"destination": destination, "schema": schema.jsonValue(), "change": astuple(change)}
-            self._delivery.stage(lambda folder: self._write_files(rows, folder, "append"), note)
+        with target.admitting(schema, self.key, self.options) as change:
+            rows = self._rows(origin, key)
+            if self.mode == "overwrite":
+                self._overwrite_partition(rows, key, destination)
+            else:
+                note = {"destination": destination, "schema": schema.jsonValue(), "change": astuple(change)}
+                self._delivery.stage(lambda folder: target.write(rows, folder, "append", options=self.options), note)
         return Unloaded(target, destination, True, schema, change)
 
-    def _key_column(self, schema: StructType) -> KeyColumn | None:
+    def _stage_replacement(self, rows: DataFrame) -> None:
+        """Write the new table in full while the old one stands, in a dialect of its own."""
+        target = self.target
+        if target.files.feeds(target.path, rows):
+            raise RequestRejected(f"{target.path} cannot be overwritten with rows that are read from it")
+        self._replacement.stage(
+            lambda folder: write_files(rows, folder, target.file_format, options=self.options), rows.schema
+        )
+
+    def _replace_table(self) -> Unloaded:
+        target, schema = self.target, self._replacement.note
+        if not self._is_emptied:
+            Progress(target).note_other_load()
+            if target.files.exists(target.path):
+                writes.empty_table(target)
+            target.describe(schema, None, dialect_of(target.file_format, self.options))
+            self._is_emptied = True
+        self._replacement.publish_to(target.path)
+        return Unloaded(target, target.path, True, schema)
+
+    def _key_column(self, origin: SourceTable) -> KeyColumn | None:
         if self.key is None:
             return None
-        key = KeyColumn.of(schema, self.key)
+        key = origin.key(self.key)
         if self.strict and not key.is_text:
             if not isinstance(key.data_type, DateType) or key.spell(self.value) != self.value:
                 raise RequestRejected(f"{key.name} must be a text column, or a date given as yyyy-MM-dd")
@@ -193,8 +222,6 @@ class _Unload:
     def _overwrite_partition(self, rows: DataFrame, key: KeyColumn, destination: str) -> None:
         """Keep the old files until the new ones are complete. An empty extract still empties the partition."""
         labelled = writes.with_directory_value(rows, key, key.spell(self.value))
+        Progress(self.target).note_other_load()
         if not writes.overwrite_partitions(self.target, labelled, key.name, options=self.options):
-            self._write_files(rows.where("false"), destination, "overwrite")
-
-    def _write_files(self, rows: DataFrame, folder: str, mode: str) -> None:
-        write_files(rows, folder, self.target.file_format, mode, options=self.options)
+            self.target.write(rows.where("false"), destination, "overwrite", options=self.options)

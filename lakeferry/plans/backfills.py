@@ -13,6 +13,7 @@ from lakeferry.operators.catalog import register_table
 from lakeferry.operators.incremental import unload_increment
 from lakeferry.operators.maintenance import erase_rows, expire_partitions
 from lakeferry.operators.selection import DEFAULT_KEY
+from lakeferry.operators.sync import sync_partitions
 from lakeferry.plans.setting import CONSIGNMENTS, FREIGHT, STOCK, TODAY, lake_or_new, load, warehouse
 from lakeferry.storage.shared import checkpointed, workspace
 
@@ -157,3 +158,17 @@ def stock_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rows_per_day(table: LakeTable, name: str) -> DataFrame:
     return table.read().groupBy("snapshot_day_key").agg(F.expr(f"count(*) AS {name}"))
+
+
+SYNCED_STOCK_SQL = """
+    SELECT *, CAST(snapshot_day AS VARCHAR) AS snapshot_day_key FROM (
+        SELECT * FROM stock_days_later
+        UNION ALL SELECT * FROM stock_days ANTI JOIN stock_days_later USING (snapshot_day))
+    WHERE snapshot_day IS NOT NULL"""
+
+
+def stock_after_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Unload the stock, then follow a later state in which rows were changed in place. Purged days stay in the lake."""
+    lake = lake_or_new(spark, root)
+    backfill(warehouse(spark, data_dir), STOCK, lake)
+    return sync_partitions(load(spark, data_dir, "stock_days_later"), STOCK, lake).table.read()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.passwords import password_count
 from lakeferry.operators import request_history
+from lakeferry.operators.dispatch import Dispatcher
 from lakeferry.operators.launcher import Launcher, job_registry
 from lakeferry.operators.redaction import archive_log
 from lakeferry.operators.requests import sort_out_requests
-from lakeferry.plans.setting import folder_or_new, load
+from lakeferry.plans.setting import folder_or_new, load, warehouse
 
 LAUNCHED_EVENTS_SQL = """
     WITH events AS (
@@ -227,3 +228,20 @@ def archive_logs(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "unload_requests"), load(spark, data_dir, "job_runs")
+
+
+# The connections and lakes that events for the supply tables may name.
+CONNECTIONS = ("net-east", "net-west", "net-spare")
+LAKE_PATHS = {"east": "lake://east-store/raw", "west": "lake://west-store/raw"}
+
+
+def dispatch_supply_inbox(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole service: launch the raw events, check their roles, and carry each out once in the lake that it names."""
+    folder = folder_or_new(spark, root)
+    launcher = Launcher(spark, f"{folder}/launcher")
+    launcher.launch(load(spark, data_dir, "supply_inbox"))
+    connections = dict.fromkeys(CONNECTIONS, warehouse(spark, data_dir))
+    lakes = {path: f"{folder}/{name}" for name, path in LAKE_PATHS.items()}
+    dispatcher = Dispatcher(launcher, connections, lakes, load(spark, data_dir, "connection_roles"))
+    dispatcher.run()
+    return dispatcher.statuses().select("event_id", "status", "job_name", "outcome", "rows_after", "attempts")

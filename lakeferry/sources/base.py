@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.errors import RequestRejected
 from lakeferry.lake.formats import checked_format
+from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import TableName
 from lakeferry.storage.files import Files, literal_path
 
@@ -19,6 +20,8 @@ from lakeferry.storage.files import Files, literal_path
 class SourceTable:
     """A table that a source has opened. Its schema is known; no row has been read yet."""
 
+    is_remote = False
+
     def __init__(self, frame: DataFrame):
         self.frame = frame
 
@@ -26,6 +29,10 @@ class SourceTable:
     def schema(self) -> StructType:
         return self.frame.schema
 
+    def key(self, name: str) -> KeyColumn:
+        """The column, for building conditions that this source can take."""
+        return KeyColumn.of(self.schema, name, self.is_remote)
+
     def rows(self, where: Column | None = None) -> DataFrame:
         return self.frame if where is None else self.frame.where(where)
 
@@ -39,6 +46,10 @@ class Source(ABC):
     def open(self, name: TableName) -> AbstractContextManager[SourceTable]:
         """The table, readable for the length of the block. An unknown name is rejected."""
 
+    def with_role(self, role: str) -> Source:
+        """The same source, read under an access role. Sources that know no roles ignore it."""
+        return self
+
 
 class FrameSource(Source):
     """One DataFrame, under whatever name it is unloaded."""

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import KW_ONLY, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeferry.errors import RequestRejected
+from lakeferry.functions.frames import quoted
 from lakeferry.lake.layout import TableName
 from lakeferry.sources.base import Source, SourceTable, checked_again
 
 
+@dataclass(frozen=True)
 class ConnectorSource(Source):
     """The tables behind any Spark data source that is on the class path.
 
@@ -18,22 +23,44 @@ class ConnectorSource(Source):
     out for a very large table. Spark hands it the partition's filter.
 
     :param connector: the name that ``spark.read.format`` takes.
-    :param options: the connector's own, such as its URL, staging folder and access role.
+    :param options: the connector's own, such as its URL and staging folder.
     :param table_option: the option that takes the table's name.
+    :param role_option: the option that takes the access role. If it is named, a read without a role is refused.
+    :param column_types: Spark types for columns that the connector gives untyped. A value that does not
+        fit fails the run.
     """
 
-    def __init__(self, spark: SparkSession, connector: str, options: Mapping[str, str], table_option: str = "dbtable"):
-        self.spark = spark
-        self._connector = connector
-        self._options = dict(options)
-        self._table_option = table_option
+    spark: SparkSession
+    connector: str
+    options: Mapping[str, str] = field(repr=False)
+    table_option: str = "dbtable"
+    _: KW_ONLY
+    role: str | None = None
+    role_option: str | None = None
+    column_types: Mapping[str, str] = field(default_factory=dict)
+
+    def with_role(self, role: str) -> ConnectorSource:
+        return replace(self, role=role)
 
     @contextmanager
     def open(self, name: TableName) -> Iterator[SourceTable]:
-        reader = self.spark.read.format(self._connector).options(**self._options)
-        yield _RemoteTable(reader.option(self._table_option, str(name)).load())
+        if self.role_option and not self.role:
+            raise RequestRejected("the role under which the connector reads is missing")
+        given = {self.table_option: str(name), **({self.role_option: self.role} if self.role_option else {})}
+        rows = self.spark.read.format(self.connector).options(**{**self.options, **given}).load()
+        yield _RemoteTable(rows.select(*(self._typed(column) for column in rows.columns)))
+
+    def _typed(self, name: str) -> Column:
+        column, kind = F.col(quoted(name)), self.column_types.get(name)
+        if kind is None:
+            return column
+        # Whether a plain cast fails or gives null depends on the session.
+        unfit = F.when(column.isNotNull(), F.raise_error(f"{name} holds a value that is no {kind}"))
+        return F.coalesce(column.try_cast(kind), unfit).alias(name)
 
 
 class _RemoteTable(SourceTable):
+    is_remote = True
+
     def rows(self, where: Column | None = None) -> DataFrame:
         return checked_again(super().rows(where), where)

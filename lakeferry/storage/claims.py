@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import random
 import threading
 import time
@@ -14,11 +15,41 @@ from lakeferry.storage.files import Files, Scratch
 LEASE_SECONDS = 300.0
 WAIT_SECONDS = 3600.0
 
+log = logging.getLogger(__name__)
+
+
+class Claim:
+    """A hold on a subject, which lasts as long as its file is renewed within every lease."""
+
+    def __init__(self, own: Scratch, subject: str, lease: float):
+        self._own, self._subject, self._lease = own, subject, lease
+        self._renewed_at = time.monotonic()
+
+    def require_held(self) -> None:
+        """To be called before changing what the claim protects."""
+        if self._has_lapsed():
+            raise TableBusy(f"the claim on {self._subject} has lapsed, so another run may hold it")
+
+    def keep_fresh(self, released: threading.Event) -> None:
+        """Renew the file until released. A failure is tried again, but a claim that has lapsed stays so."""
+        while not released.wait(self._lease / 10) and not self._has_lapsed():
+            began = time.monotonic()
+            try:
+                self._own.files.touch(self._own.path)
+            except Exception as error:
+                log.warning("could not renew the claim on %s: %s", self._subject, error)
+            else:
+                if not self._has_lapsed():
+                    self._renewed_at = began
+
+    def _has_lapsed(self) -> bool:
+        return time.monotonic() - self._renewed_at > self._lease
+
 
 @contextmanager
 def claim(
     files: Files, folder: str, subject: str, wait: float = WAIT_SECONDS, lease: float = LEASE_SECONDS
-) -> Iterator[None]:
+) -> Iterator[Claim]:
     """Hold ``subject`` alone, waiting up to ``wait`` seconds for the present holder.
 
     A run puts a file of its own into ``folder`` and goes ahead if it then sees no other for the same
@@ -37,16 +68,11 @@ def claim(
         pause = min(2 * pause, 10.0)
         files.touch(own.path)
 
-    released = threading.Event()
-
-    def keep_fresh() -> None:
-        while not released.wait(lease / 5):
-            files.touch(own.path)
-
-    keeper = threading.Thread(target=keep_fresh, daemon=True)
+    held, released = Claim(own, subject, lease), threading.Event()
+    keeper = threading.Thread(target=held.keep_fresh, args=[released], daemon=True)
     keeper.start()
     try:
-        yield
+        yield held
     finally:
         released.set()
         keeper.join()

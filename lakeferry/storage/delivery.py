@@ -14,10 +14,15 @@ class Delivery:
     A failure while staging leaves nothing to see. After a failure while publishing, the same
     delivery moves only the files that are left. With a ``receipt`` path this also holds across
     restarts: a delivery with the same receipt picks up the files that the earlier one staged.
+
+    :param may_publish: raises if the files must not be moved into place after all.
     """
 
-    def __init__(self, files: Files, staging_folder: str, receipt: str | None = None):
+    def __init__(
+        self, files: Files, staging_folder: str, receipt: str | None = None, may_publish: Callable[[], None] = lambda: None
+    ):
         self._files = files
+        self._may_publish = may_publish
         self._staging_folder = staging_folder
         self._receipt = receipt
         self._own: Scratch | None = None
@@ -39,6 +44,7 @@ class Delivery:
         scratch = Scratch(self._files, self._staging_folder, "delivery")
         try:
             write(scratch.path)
+            self._may_publish()
         except BaseException:
             scratch.remove()
             raise
@@ -49,6 +55,7 @@ class Delivery:
 
     def publish_to(self, destination: str) -> None:
         """Add the staged files to one directory."""
+        self._may_publish()
         if self._files.exists(self._staged):
             self._files.make_folder(_parent(destination))
             self._move_directory(self._staged, destination)
@@ -56,6 +63,7 @@ class Delivery:
 
     def publish_each(self, destination_of: Callable[[str], str]) -> list[str]:
         """Add each staged directory's files to the destination for its name, and return the names."""
+        self._may_publish()
         left = self._visible_names(self._staged)
         for parent in {_parent(destination_of(name)) for name in left}:
             self._files.make_folder(parent)

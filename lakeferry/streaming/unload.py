@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.lake import writes
 from lakeferry.lake.keys import KeyColumn
+from lakeferry.lake.progress import Progress
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import Lake
 from lakeferry.operators.runs import prepare, run_on
@@ -35,16 +36,18 @@ def start_unload(
     _, target = prepare(rows, table, root, file_format)
     with target.lake.run_log.recording_refusal(table):
         column = KeyColumn.of(rows.schema, key)
-        with target.lake.claim(target.name):
-            target.admit(rows.schema, key)
+        # An empty block checks the rows' schema, and lets the table be read before the first batch.
+        with target.lake.claim(target.name), target.admitting(rows.schema, key):
+            pass
     progress = f"{target.control}/streams/{name}"
 
     def append(batch: DataFrame, batch_id: int) -> None:
         def attempt(run: Run) -> None:
             run.saw(batch.schema)
-            target.admit(batch.schema, key)
-            delivery = target.lake.delivery(receipt=f"{progress}/receipts/{batch_id}.json")
-            writes.append_partitions(target, batch, column, delivery)
+            delivery = target.delivery(receipt=f"{progress}/receipts/{batch_id}.json")
+            writes.stage_partitions(target, batch, column, delivery)
+            Progress(target).note_other_load()
+            writes.publish_partitions(target, key, delivery)
 
         run_on(target, attempt)
 

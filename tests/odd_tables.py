@@ -29,9 +29,9 @@ URLS = [
 
 OWN_TABLES = (
     "stock_days freight_orders consignments depots unload_requests request_inbox nightly_requests job_runs "
-    "run_counters lake_objects lake_csv_lines"
+    "run_counters lake_objects lake_csv_lines stock_days_later"
 ).split()
-SHARED_TABLES = ("events", "lineitem")
+SHARED_TABLES = ("events", "lineitem", "supply_inbox", "connection_roles")
 
 
 def write_empty_tables(folder: Path, schemas_dir: str) -> str:
@@ -80,6 +80,9 @@ class _Maker:
             for n in range(300)
         ])
 
+    def stock_days_later(self):
+        return [row for row in self.stock_days() if str(row[1]) != DAYS[0]]
+
     def freight_orders(self):
         return self.repeated([
             (n // 2, self.any(None, 101, 102), self.any(*LANES), self.any(None, 1, 2, 3, 32767),

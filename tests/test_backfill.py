@@ -11,11 +11,13 @@ from lakeferry import (
     backfill,
     reload_changed_partitions,
     resume_backfill,
+    sync_partitions,
     unload_increment,
     unload_partition,
 )
 from lakeferry.functions.frames import report_frame
 from lakeferry.lake.layout import FORMATS
+from lakeferry.operators.maintenance import compact, remove_duplicates
 from tests.odd_tables import LANES
 from tests.support import TABLE, Crash, FlakySource, bag, break_once, directories, ids, listing, settings, states, stock
 
@@ -121,10 +123,60 @@ def test_a_stop_costs_no_more_than_the_step_under_way(spark, lake, monkeypatch):
     assert states(lake) == ["STOPPED", "SUCCEEDED"]
 
 
-def test_a_key_with_too_many_values_is_refused(spark, lake, monkeypatch):
-    monkeypatch.setattr(import_module("lakeferry.operators.backfill"), "MAX_PARTITIONS", 2)
-    with pytest.raises(RequestRejected, match="coarser"):
-        resume_backfill(stock(spark), TABLE, lake)
+def test_any_number_of_partitions_is_worked_through_in_pages(spark, lake, monkeypatch):
+    for setting in ("PARTITIONS_PER_PAGE", "VALUES_PER_READ"):
+        monkeypatch.setattr(import_module("lakeferry.operators.backfill"), setting, 2)
+    rows = spark.range(10).selectExpr("id AS entry_id", "id % 5 AS day")
+    assert resume_backfill(rows, TABLE, lake, key="day").partitions == list("01234")
+    table = backfill(rows, TABLE, lake, key="day").table
+    assert compact(table) == remove_duplicates(table) == list("01234")
+    assert sync_partitions(rows.where("entry_id < 5"), TABLE, lake, key="day").reloaded == list("01234")
+    assert ids(table.read()) == list(range(5))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda rows, lake: backfill(rows, TABLE, lake, key="lane", between=(None, None), mode="overwrite"),
+        lambda rows, lake: resume_backfill(rows, TABLE, lake, key="lane"),
+        lambda rows, lake: sync_partitions(rows, TABLE, lake, key="lane"),
+        lambda rows, lake: reload_changed_partitions(rows, TABLE, lake, key="lane", arrival="entry_id", since="0"),
+    ],
+    ids=["range", "resume", "sync", "reload"],
+)
+def test_table_and_quarantine_together_hold_every_selected_row_once(spark, lake, job):
+    lanes = ["north", "x" * 80, "x" * 81, "x" * 81, "", "tab\there"]
+    rows, table = report_frame(spark, list(enumerate(lanes)), "entry_id bigint, lane string"), lake.table(TABLE)
+    for _ in range(2):
+        assert job(rows, lake).quarantined == 4
+        assert (ids(table.read()), ids(table.read_quarantine())) == ([0, 1], [2, 3, 4, 5])
+
+
+def test_a_range_replaces_only_its_own_part_of_the_quarantine(spark, lake):
+    rows = report_frame(spark, list(enumerate([None, "a\n", "m", "m\n", "m\t"])), "entry_id bigint, lane string")
+    assert backfill(rows, TABLE, lake, key="lane", between=("m", None)).quarantined == 2
+    table = backfill(rows, TABLE, lake, key="lane", mode="overwrite").table
+    backfill(rows.where("entry_id <> 3"), TABLE, lake, key="lane", between=("m", "n"), mode="overwrite")
+    assert ids(table.read_quarantine()) == [0, 1, 4]
+
+
+@pytest.mark.parametrize(
+    "kind, values",
+    [
+        ("string", ["A", "a\\b", "a]", "é"]),
+        ("boolean", ["false", "true", "true", None]),
+        ("decimal(5,2)", ["-1", "2.5", "10", "11"]),
+        *((kind, ["-3", "9", "10", "100"]) for kind in ("tinyint", "smallint", "int", "bigint")),
+        *((kind, ["2025-01-31", "2025-02-01", "2025-02-03", "2026-01-01"]) for kind in ("date", "timestamp", "timestamp_ntz")),
+    ],
+)
+def test_a_range_of_any_key_type_equals_one_unload_per_value(spark, lake, tmp_path, kind, values):
+    rows = report_frame(spark, list(enumerate(values)), "entry_id bigint, text string")
+    rows = rows.selectExpr("entry_id", f"CAST(text AS {kind}) AS part")
+    table = backfill(rows, TABLE, lake, key="part", between=(values[1], values[2])).table
+    for value in set(values[1:3]):
+        singly = unload_partition(rows, TABLE, str(tmp_path / "singly"), value, key="part").table
+    assert ids(table.read()) == [1, 2] and bag(table.read(location="place")) == bag(singly.read(location="place"))
 
 
 def test_only_partitions_with_late_rows_are_reloaded(spark, lake):
@@ -166,3 +218,37 @@ def test_an_increment_that_died_is_completed_by_the_next(spark, lake, monkeypatc
     with pytest.raises(Crash):
         unload_increment(stock(spark), TABLE, lake, before="2025-03-03")
     assert ids(unload_increment(stock(spark), TABLE, lake).table.read()) == DATED_IDS
+
+
+OTHER_JOBS = {
+    "backfill": lambda rows, lake: backfill(rows, TABLE, lake, mode="overwrite"),
+    "sync": lambda rows, lake: sync_partitions(rows, TABLE, lake),
+    "reload": lambda rows, lake: reload_changed_partitions(rows, TABLE, lake, since="2025-03-02"),
+    "one day": lambda rows, lake: unload_partition(rows, TABLE, lake, "2025-03-01", mode="overwrite"),
+}
+
+
+@pytest.mark.parametrize("job", OTHER_JOBS)
+@pytest.mark.parametrize("after_an_increment", [False, True])
+def test_increments_neither_double_nor_skip_what_another_job_loaded(spark, lake, job, after_an_increment):
+    rows, table = stock(spark), lake.table(TABLE)
+    if after_an_increment:
+        unload_increment(rows, TABLE, lake, before="2025-03-01 21:00")
+    OTHER_JOBS[job](rows.where("entry_id <> 5"), lake)
+    unload_increment(rows, TABLE, lake, before="2025-03-03")
+    unload_increment(rows, TABLE, lake)
+    assert (ids(table.read()), ids(table.read_quarantine())) == (DATED_IDS, [6])
+
+
+def test_an_increment_that_died_is_completed_before_another_job_writes(spark, lake, monkeypatch):
+    break_once(monkeypatch, "move", lambda _, target: target.endswith("=2025-03-02"), Crash())
+    with pytest.raises(Crash):
+        unload_increment(stock(spark), TABLE, lake, before="2025-03-03")
+    sync_partitions(stock(spark), TABLE, lake)
+    assert ids(unload_increment(stock(spark), TABLE, lake).table.read()) == DATED_IDS
+
+
+def test_a_retried_increment_reports_the_partitions_that_it_wrote(spark, lake, monkeypatch):
+    break_once(monkeypatch, "move", lambda _, target: target.endswith("=2025-03-02"), OSError("lost"))
+    result = unload_increment(stock(spark), TABLE, lake)
+    assert (result.partitions, result.quarantined, ids(result.table.read())) == (DAYS, 1, DATED_IDS)

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lakeferry import Lake
-from lakeferry.operators.batch import Step, run_steps
+from lakeferry import Lake, run_requests
+from lakeferry.functions.frames import report_frame
+from lakeferry.operators.batch import REQUEST_COLUMNS, Step, run_steps
 from lakeferry.operators.run_history import overlapping_runs
 from lakeferry.plans.unloads import NIGHTLY_TABLES, nightly_batch
+from lakeferry.sources import FrameSource
 from tests.support import TABLE, FlakySource, stock
 
 
@@ -30,11 +32,17 @@ def matching_rows(table: pa.Table, key: str, value: str) -> int | None:
 
 
 def modelled(data_dir: str) -> list[tuple]:
+    requests = pq.read_table(f"{data_dir}/nightly_requests.parquet").sort_by("step_no").to_pylist()
+    return modelled_requests(data_dir, [(*request.values(), "2025-04-01") for request in requests])
+
+
+def modelled_requests(data_dir: str, requests: list[tuple]) -> list[tuple]:
+    """The outcome and the rows after each request, which ends with the day on which it is made."""
     tables = {f"supply.{name}": pq.read_table(f"{data_dir}/{name}.parquet") for name in NIGHTLY_TABLES}
-    defaults = (None, None, "n", "parquet", "append", "snapshot_day", "2025-04-01")
     lake, report = {}, []
-    for request in pq.read_table(f"{data_dir}/nightly_requests.parquet").sort_by("step_no").to_pylist():
-        step, name, *options, key, value = (d if v is None else v for v, d in zip(request.values(), defaults))
+    for *request, today in requests:
+        defaults = (None, None, "n", "parquet", "append", "snapshot_day", today)
+        step, name, *options, key, value = (d if v is None else v for v, d in zip(request, defaults))
         flag, file_format, mode = (option.lower() for option in options)
         known = name in tables and flag in ("y", "n") and file_format in ("csv", "orc", "parquet")
         known = known and mode in ("append", "overwrite", "ignore", "error", "errorifexists", "default")
@@ -71,5 +79,12 @@ def test_a_step_that_fails_for_good_does_not_stop_the_next(spark, lake):
     assert "broke off" in report[0].error_text
 
 
+def test_pages_of_two_give_the_same_report(spark, lake):
+    steps = [(n, TABLE, "n", None, mode, None, None) for n, mode in zip((5, 1, 3, 2, 2), ("append", "error") * 3)]
+    requests = report_frame(spark, steps, "step_no bigint, " + ", ".join(f"{name} string" for name in REQUEST_COLUMNS))
+    report = run_requests(FrameSource(stock(spark)), lake, requests, per_page=2).collect()
+    assert [row.step_no for row in report] == [1, 2, 2, 3, 5] and [row.rows_after for row in report[3:]] == [21, 28]
+
+
 def test_no_requests_give_an_empty_report(spark, empty_dir):
     assert nightly_batch(spark, empty_dir).isEmpty()

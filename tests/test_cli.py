@@ -1,8 +1,12 @@
 """The command line, in the tests' own session."""
 
+from datetime import date
+
+from pyspark.sql import DataFrameReader
+
 from lakeferry import backfill
 from lakeferry.cli import FILE_REPORTS, RUN_REPORTS, main
-from tests.support import TABLE, ids, stock
+from tests.support import TABLE, bag, ids, states, stock
 from tests.test_database import database_with
 from tests.test_launcher import events, payload
 
@@ -63,3 +67,20 @@ def test_every_report_can_be_made_from_the_lake_itself(spark, lake, tmp_path):
         for report in reports:
             assert main([command, "--root", lake.root, "--report", report, "--output", str(tmp_path / report)]) == 0
     assert spark.read.csv(str(tmp_path / "inventory"), header=True).count() == 3
+
+
+def test_a_connector_gets_its_role_folder_options_and_types(spark, lake, tmp_path, monkeypatch):
+    export, seen, options = str(tmp_path / "export"), {}, DataFrameReader.options
+    (tmp_path / "export").write_text("entry_id|day\n1|2025-03-01\n2|\n")
+    monkeypatch.setattr(DataFrameReader, "options", lambda own, **given: seen.update(given) or options(own, **given))
+    monkeypatch.setenv("READER_SECRET", "made-up")
+    call = ["unload", TABLE, "--root", lake.root, "--connector", "csv", "--staging-folder", export]
+    call += "--staging-option path --option sep | --option header true --secret-option token READER_SECRET".split()
+    call += "--column-type entry_id bigint --role-option access_role".split()
+
+    assert main(call) == 1 and not seen
+    assert main([*call, "--role", "writer", "--column-type", "day", "int"]) == 1
+    assert main([*call, "--role", "writer", "--column-type", "day", "date"]) == 0
+    assert (seen["access_role"], seen["path"], seen["token"]) == ("writer", export, "made-up")
+    assert bag(lake.table(TABLE).read()) == {(1, date(2025, 3, 1)): 1, (2, None): 1}
+    assert states(lake) == ["FAILED"] * 3 + ["SUCCEEDED"]

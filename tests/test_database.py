@@ -52,8 +52,43 @@ def test_connections_share_the_selected_rows_evenly_whatever_the_ids(spark):
         assert "*EqualTo(day,3)" in physical_plan(one_day)
 
 
+@pytest.mark.parametrize(
+    "columns, split_by",
+    [
+        (["IF(id % 10 > 0, 7, id) AS hot", "id AS entry_id"], None),
+        (["IF(id % 10 > 0, 7, id) AS hot", "id AS entry_id"], "hot"),
+        (["IF(id % 10 > 0, NULL, id) AS hot", "id AS entry_id"], "hot"),
+        (["id % 2 AS one", "id DIV 2 % 2 AS two", "id DIV 4 % 2 AS three"], None),
+        (["date_add(DATE '2025-01-01', int(id % 400)) AS day"], None),
+        (["timestampadd(MINUTE, id * 7, TIMESTAMP_NTZ '2025-03-01') AS at"], None),
+    ],
+)
+def test_no_connection_gets_more_than_twice_its_share(spark, columns, split_by):
+    rows = spark.range(4000).selectExpr(*columns)
+    with DatabaseSource(spark, database_with(rows), split_by=split_by).open(NAME) as table:
+        extract = table.rows()
+        assert bag(extract) == bag(rows) and max(sizes(extract)) <= 2 * 4000 / 8
+
+
+def test_a_live_partition_is_all_that_the_database_copies(spark):
+    source = LiveDatabaseSource(spark, database_with(stock(spark)), "staging", connections=2)
+    with source.open(NAME) as table:
+        assert ids(table.rows(table.key("snapshot_day").among(["2025-03-02"]))) == [3]
+        (copy,) = source.query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'UNLOAD%'").first()
+        assert ids(source.read(f"staging.{copy}")) == [3]
+
+
+def test_text_with_a_backslash_sends_only_its_beginning_and_ranges_go_by_code_point(spark, lake):
+    lanes = report_frame(spark, list(enumerate(["a\\b", "a\\c", "B", "b"])), "entry_id int, lane string")
+    source = DatabaseSource(spark, database_with(lanes, "lane VARCHAR(20)"))
+    with source.open(NAME) as table:
+        selected = table.rows(table.key("lane").among(["a\\b"]))
+        assert ids(selected) == [0] and "StringStartsWith(lane,a)" in physical_plan(selected)
+    assert ids(backfill(source, TABLE, lake, key="lane", between=("a\\c", "z")).table.read()) == [1, 3]
+
+
 def test_a_table_without_numbers_or_rows_is_still_read(spark, lake):
-    for rows in (stock(spark).select("remark", "snapshot_day"), stock(spark).where("false")):
+    for rows in (stock(spark).select("remark"), stock(spark).where("false")):
         result = unload_table(DatabaseSource(spark, database_with(rows)), TABLE, lake, mode="overwrite")
         assert bag(result.table.read()) == bag(rows)
 

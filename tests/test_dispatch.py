@@ -3,11 +3,18 @@
 import pytest
 
 from lakeferry import DatabaseSource, Dispatcher, Launcher, RequestRejected, unload_table
+from lakeferry.functions.frames import report_frame
+from lakeferry.operators.batch import REQUEST_COLUMNS
+from lakeferry.operators.launcher import read_events
+from lakeferry.plans.requests import LAKE_PATHS, dispatch_supply_inbox
+from lakeferry.plans.setting import load
 from lakeferry.sources import FrameSource
-from tests.support import TABLE, Crash, bag, break_once, ids, listing, stock
+from tests.support import TABLE, Crash, FlakySource, bag, break_once, ids, listing, stock
+from tests.test_batch import modelled_requests
 from tests.test_launcher import events, payload
 
 ALL_IDS, DAY_IDS = [1, 2, 2, 3, 4, 5, 6], [1, 2, 2, 4]
+GRANTS = "connection_name string, role_name string"
 
 
 @pytest.fixture
@@ -36,7 +43,7 @@ def test_each_submission_runs_once_with_the_connection_and_the_lake_that_it_name
     launcher.launch(events(spark, payloads))
     dispatcher.run(per_step=2)
 
-    assert set(bag(dispatcher.outcomes().drop("error_text"))) == {
+    assert set(bag(dispatcher.outcomes().select("event_id", "outcome", "rows_after"))) == {
         (1, "written", 4),
         (2, "rejected", None),
         (3, "written", 1),
@@ -51,6 +58,44 @@ def test_each_submission_runs_once_with_the_connection_and_the_lake_that_it_name
     assert listing(str(tmp_path)) == done
 
 
+def test_roles_are_checked_and_handed_on_and_outcomes_name_their_runs(spark, launcher, lake, monkeypatch):
+    roles, reads, outcomes = [], [], Dispatcher.outcomes
+    source = FlakySource(stock(spark), failures=1)
+    monkeypatch.setattr(source, "with_role", lambda role: roles.append(role) or source)
+    grants = report_frame(spark, [("net", "role"), ("net", "role"), ("other", "admin"), (None, None)], GRANTS)
+    dispatcher = Dispatcher(launcher, {"net": source}, {"lake://x": lake}, grants)
+    launcher.launch(events(spark, {1: payload(), 2: payload(RoleName="admin"), 3: "{", 4: payload(), 5: payload()}))
+    assert bag(dispatcher.statuses().select("outcome")) == {("waiting",): 4, ("unreadable",): 1}
+
+    monkeypatch.setattr(Dispatcher, "outcomes", lambda own: reads.append(1) or outcomes(own))
+    dispatcher.run(per_step=1)
+    assert roles == ["role"] * 3 and len(reads) == 1
+    ended = dispatcher.statuses().join(lake.run_log.runs(), "run_id", "left")
+    assert set(bag(ended.select("event_id", "outcome", "attempts", "state"))) == {
+        (1, "written", 2, "SUCCEEDED"),
+        (2, "rejected", 0, None),
+        (3, "unreadable", None, None),
+        (4, "written", 1, "SUCCEEDED"),
+        (5, "written", 1, "SUCCEEDED"),
+    }
+
+
+def test_the_sample_inbox_ends_as_the_model_says(spark, sample_dir):
+    grants = set(bag(load(spark, sample_dir, "connection_roles").select("connection_name", "role_name")))
+    inbox = read_events(load(spark, sample_dir, "supply_inbox").distinct()).orderBy("sent_at", "event_id").collect()
+    expected = {row.event_id: ("rejected" if row.status == "launched" else row.status, None) for row in inbox}
+    for path in LAKE_PATHS.values():
+        requests = [
+            (row.event_id, *(row[name] for name in REQUEST_COLUMNS), str(row.sent_at.date()))
+            for row in inbox
+            if row.status == "launched" and row.lake_path.rstrip("/") == path
+            and (row.connection_name, row.role_name) in grants
+        ]
+        expected |= {event_id: tuple(outcome) for event_id, *outcome in modelled_requests(sample_dir, requests)}
+    found = dispatch_supply_inbox(spark, sample_dir).collect()
+    assert sorted((row.event_id, (row.outcome, row.rows_after)) for row in found) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("crash_at", ["/1.json", "/2.json", "/3.json", "/stock"])
 def test_a_crash_neither_loses_nor_doubles_a_run(spark, launcher, dispatcher, lake, monkeypatch, crash_at):
     payloads = {1: payload(WriteMode="error"), 2: payload(ConnectionName="other", WriteMode="overwrite"), 3: payload()}

@@ -9,7 +9,7 @@ import pytest
 
 from lakeferry import RunFailed, SchemaUnfit, unload_table
 from lakeferry.functions.frames import report_frame
-from lakeferry.lake.formats import read_files, write_files
+from lakeferry.lake.formats import CSV_FILE_SIZE, read_files, write_files
 from lakeferry.lake.layout import FORMATS
 from tests.support import TABLE, UNUSUAL_SETTINGS, bag, listing, settings, stock
 
@@ -83,3 +83,8 @@ def test_csv_fails_visibly_where_it_would_lose_data(spark, lake):
 def test_a_root_with_wildcard_characters_is_taken_literally(spark, tmp_path):
     table = unload_table(stock(spark), TABLE, str(tmp_path / "la ke[1]{a}%41")).table
     assert bag(table.read(location="place").select("place")) == {("shop/parquet/stock/",): 7}
+
+
+def test_one_task_writes_csv_in_files_of_bounded_size(spark, lake, monkeypatch):
+    monkeypatch.setitem(CSV_FILE_SIZE, "maxRecordsPerFile", "3")
+    assert unload_table(stock(spark).coalesce(1), TABLE, lake, file_format="csv").table.file_counts() == {"": 3}

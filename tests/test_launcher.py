@@ -121,3 +121,14 @@ def test_passwords_are_masked_alike_in_messages_and_columns(spark, tmp_path):
     archive = archive_log(log, ["after"], str(tmp_path / "archive"))
     assert dict(archive.collect()) == cleaned | {None: None}
     assert archive.where(f"after <> {masked('after')}").isEmpty()
+
+
+def test_a_quarantined_payload_still_parses_and_holds_no_password(spark):
+    incomplete = COMPLETE | {"RoleName": "", "JdbcUrl": 'jdbc:x://h?PassWord=made"up\\é\tnext', "note": "kept"}
+    compact = json.dumps(incomplete, separators=(",", ":"))
+    escaped = json.dumps(COMPLETE | {"RoleName": None}).replace("=", "\\u003d").replace("pass", "p\\u0061ss")
+    payloads = {1: compact, 2: escaped, 3: f"[{compact}]", 4: payload().replace("=", "\\u003D")[:-1], 5: '{ "a": 1.0 }'}
+    kept = {row.event_id: row.payload for row in read_events(events(spark, payloads)).collect()}
+    assert json.loads(kept[1]) == json.loads(kept[3])[0] == incomplete | {"JdbcUrl": "jdbc:x://h?PassWord=***\tnext"}
+    assert json.loads(kept[2]) == COMPLETE | {"RoleName": None, "JdbcUrl": "jdbc:x://h?password=***"}
+    assert "made" not in kept[4] and kept[5] == payloads[5]

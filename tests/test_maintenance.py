@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from lakeferry import RequestRejected, backfill, unload_partition, unload_table
+from lakeferry import RequestRejected, SchemaUnfit, backfill, unload_partition, unload_table
 from lakeferry.functions.frames import report_frame
 from lakeferry.lake import rewrites, writes
 from lakeferry.lake.layout import FORMATS
@@ -15,7 +15,7 @@ from lakeferry.operators.merge import merge_latest
 from lakeferry.operators.reconcile import compare_rows, compare_totals
 from lakeferry.storage.records import StoredTable
 from lakeferry.storage.shared import workspace
-from tests.support import STOCK_COLUMNS, TABLE, Crash, bag, directories, ids, listing, stock
+from tests.support import STOCK_COLUMNS, TABLE, Crash, bag, break_once, directories, ids, listing, stock
 
 
 def fragmented(spark, lake, file_format="parquet"):
@@ -64,21 +64,70 @@ def test_erasure_reaches_every_copy_and_touches_no_other_partition(spark, lake,
     untouched = listing(table.partition_path("snapshot_day", "2025-03-04"))
     keys = report_frame(spark, [(3,), (3,), (-7,), (9,), (None,), (99,)], "on_hand bigint")
 
-    assert maintenance.erase_rows(table, keys) == ["2025-03-01", "2025-03-02"]
-    assert maintenance.erase_rows(whole, keys) == []
+    assert maintenance.erase_rows(table, keys).partitions == {file_format: ["2025-03-01", "2025-03-02"]}
+    assert maintenance.erase_rows(whole, keys).partitions == {file_format: [""]}
     remaining = bag(stock(spark).where("entry_id IN (1, 2, 5)"))
     assert bag(table.read().drop("snapshot_day_key")) == bag(whole.read()) == remaining
     assert table.read_quarantine().isEmpty()
     assert listing(table.partition_path("snapshot_day", "2025-03-04")) == untouched
-    assert maintenance.erase_rows(table, keys) == []
+    assert maintenance.erase_rows(table, keys) == maintenance.Erased({file_format: []}, [])
     with pytest.raises(RequestRejected):
         maintenance.erase_rows(table, keys.toDF("unknown"))
 
 
+def test_erasure_covers_all_formats_and_names_what_other_runs_left(spark, lake, monkeypatch):
+    for file_format in ("orc", "parquet", "parquet"):
+        table = backfill(stock(spark), TABLE, lake, file_format=file_format).table
+    keys = report_frame(spark, [(3,)], "entry_id bigint")
+
+    break_once(monkeypatch, "mark_finished", lambda folder: folder.endswith("=2025-03-02"), OSError("lost"))
+    maintenance.compact(table)
+    assert not listing(f"{table.control}/rewrites")
+
+    break_once(monkeypatch, "mark_finished", lambda folder: folder.endswith("=2025-03-02"), Crash())
+    with pytest.raises(Crash):
+        maintenance.remove_duplicates(lake.table(TABLE))
+    break_once(monkeypatch, "move", lambda source, _: "/staging/" in source, Crash())
+    with pytest.raises(Crash):
+        unload_partition(stock(spark), TABLE, lake, "2025-03-02")
+
+    erased = maintenance.erase_rows(lake.table(TABLE), keys)
+    assert erased.partitions == {"orc": ["2025-03-02"], "parquet": ["2025-03-02"]} and len(erased.leftovers) == 2
+    for file_format in ("orc", "parquet"):
+        files = [f"{lake.root}/{name}" for name in listing(lake.root) if name.endswith(f".{file_format}")]
+        unreported = [file for file in files if not file.startswith(tuple(erased.leftovers))]
+        assert 3 not in ids(spark.read.schema("entry_id bigint").format(file_format).load(unreported))
+
+
+def test_a_doubled_whole_table_and_a_doubled_quarantine_are_repaired(spark, lake):
+    for _ in range(2):
+        whole, parted = unload_table(stock(spark), "shop.whole", lake).table, backfill(stock(spark), TABLE, lake).table
+    assert maintenance.remove_duplicates(whole) == [""] and bag(whole.read()) == bag(stock(spark).distinct())
+    maintenance.remove_duplicates(parted, ["entry_id"])
+    assert ids(parted.read_quarantine()) == [6] and maintenance.remove_duplicates(whole) == []
+
+
+def test_a_csv_table_keeps_its_dialect_through_every_job(spark, lake):
+    rows, settings = stock(spark), {"file_format": "csv", "options": {"header": "true", "sep": "|"}}
+    table = backfill(rows, TABLE, lake, **settings).table
+    backfill(rows, TABLE, lake, file_format="csv")
+    assert ids(table.read()) == sorted(2 * [1, 2, 2, 3, 4, 5])
+    with pytest.raises(SchemaUnfit, match="dialect"):
+        backfill(rows, TABLE, lake, file_format="csv", options={"sep": ";"})
+
+    maintenance.compact(table)
+    maintenance.remove_duplicates(table)
+    maintenance.erase_rows(table, report_frame(spark, [(5,)], "entry_id bigint"))
+    expected = rows.where("entry_id < 5").distinct()
+    assert bag(table.read().drop("snapshot_day_key")) == bag(expected) and ids(table.read_quarantine()) == [6]
+    assert bag(register_table(table, "stock_with_headers")) == bag(table.read())
+    spark.sql("DROP TABLE stock_with_headers")
+
+
 def test_the_keys_to_erase_may_come_from_the_table_itself(spark, lake):
     table = backfill(stock(spark), TABLE, lake).table
     keys = table.read().where("on_hand < 2 OR remark = 'late'").select("entry_id")
-    assert len(maintenance.erase_rows(table, keys, partitions_per_step=1)) == 3
+    assert len(maintenance.erase_rows(table, keys, partitions_per_step=1).partitions["parquet"]) == 3
     assert ids(table.read()) == [1, 2, 2]
 
 

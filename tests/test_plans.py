@@ -38,6 +38,7 @@ STATED = {
     backfills.registered_days: backfills.REGISTERED_DAYS_SQL,
     backfills.orders_after_erasure: backfills.REMAINING_ORDERS_SQL,
     backfills.stock_with_retention: backfills.RETENTION_SQL,
+    backfills.stock_after_sync: backfills.SYNCED_STOCK_SQL,
     profiles.freight_key_profile: profiles.KEY_PROFILE_SQL,
     profiles.stock_arrival_delays: profiles.ARRIVAL_DELAYS_SQL,
     snapshots.stock_changes: snapshots.STOCK_CHANGES_SQL,

@@ -1,8 +1,10 @@
 """Finding changed partitions by their checksums."""
 
+from pathlib import Path
+
 import pytest
 
-from lakeferry import sync_partitions, unload_partition
+from lakeferry import backfill, sync_partitions, unload_partition
 from lakeferry.lake.layout import FORMATS
 from lakeferry.operators.reconcile import compare_checksums
 from tests.support import TABLE, bag, ids, listing, stock
@@ -42,3 +44,9 @@ def test_checksums_see_differences_that_a_plain_hash_would_miss(spark, source, c
     first, second = (spark.sql(f"SELECT 0 AS day, * FROM VALUES {rows}") for rows in (source, copy))
     assert not compare_checksums(first, second, "day").first().equal
     assert compare_checksums(first, first.repartition(3), "day").first().equal
+
+
+def test_a_range_opens_no_file_outside_it(spark, lake):
+    table = backfill(stock(spark), TABLE, lake).table
+    Path(table.partition_path("snapshot_day", "2025-03-01"), "part-broken.parquet").write_text("not Parquet")
+    assert sync_partitions(stock(spark), TABLE, lake, between=("2025-03-02", None), retries=0).reloaded == []

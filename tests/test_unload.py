@@ -3,6 +3,7 @@
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lakeferry import (
     CatalogSource,
@@ -285,6 +286,7 @@ def test_sources_by_folder_and_catalog(spark, lake, tmp_path):
         ("due_day", "2025-03-14", "EqualTo(due_day,2025-03-14)"),
         ("priority", "02", "EqualTo(priority,2)"),
         ("lane", "north", "EqualTo(lane,north)"),
+        ("lane", "a\\b", "EqualTo(lane,a\\b)"),
         ("pickup_local", "2025-03-03", "EqualTo(pickup_local,2025-03-03T00:00)"),
     ],
 )
@@ -294,6 +296,21 @@ def test_the_selection_reaches_the_scan_and_nothing_is_shuffled(spark, sample_di
     assert pushed in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_the_write_of_an_unload_is_one_filtered_scan(spark, lake, sample_dir, monkeypatch, mode):
+    plans, save = [], DataFrameWriter.save
+
+    def watched(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    orders = spark.read.parquet(f"{sample_dir}/freight_orders.parquet")
+    unload_partition(orders, TABLE, lake, "2", key="priority", mode=mode)
+    (plan,) = plans
+    assert "EqualTo(priority,2)" in plan and "Exchange" not in plan
+
+
 def test_sorted_rows_spread_a_hot_key_over_files_that_follow_the_key(spark, lake):
     rows = spark.range(4000, numPartitions=4).selectExpr("IF(id % 3 = 0, nullif(id % 7, 2), 3) AS day", "id % 50 AS n")
     days = [row.day for row in in_key_order(rows, "day").collect()]
