@@ -55,13 +55,13 @@ def find_repeats(
         passages = shared.where(is_ordinary).agg(F.sum("count")).first()[0] or 1
         shards = math.ceil(passages * 1.5 * window / shard_words)
         shard = F.when(is_ordinary, F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-        places = steps.store(
-            anchored.join(shared.hint("shuffle_hash"), "anchor").select("doc_id", "start", "windows", shard.alias("shard"))
-        )
+        matched = anchored.join(shared.hint("shuffle_hash"), "anchor")
+        places = steps.store(matched.select("doc_id", "start", "windows", shard.alias("shard")))
         found = (
             _with_passages(places.where("shard IS NOT NULL"), texts, window)
             .groupBy("shard")
             .applyInArrow(lambda rows: _search_shard(rows, window), "doc_id long, start int, end int")
+            .selectExpr("doc_id", "array(struct(start, end)) AS intervals")
         )
         frequent = _later_copies(places.where("shard IS NULL"), texts, window)
         return stored(_merged(found.unionByName(frequent)))
@@ -96,7 +96,8 @@ def _with_passages(places: DataFrame, texts: DataFrame, window: int) -> DataFram
 
     def cut(words: Column) -> Column:
         def with_passage(place: Column) -> Column:
-            return place.withField("passage", F.array_join(F.slice(words, place.start + 1, place.windows + (window - 1)), " "))
+            passage = F.slice(words, place.start + 1, place.windows + (window - 1))
+            return place.withField("passage", F.array_join(passage, " "))
 
         return F.transform("places", with_passage)
 
@@ -134,18 +135,34 @@ def _search_shard(rows: pa.Table, window: int) -> pa.Table:
 
 
 def _later_copies(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """The windows of these places, except for the first of each word sequence."""
-    windows = places.selectExpr("doc_id", "explode(sequence(start, start + windows - 1)) AS start", "1 AS windows", "shard")
+    """Per document the ``intervals`` of these places' windows, except for the first of each word sequence.
+
+    Copies of a passage are merged first, so however many there are, only one is taken apart into its windows.
+    """
     # One number instead of a struct lets every task reduce its copies in a hash table before the shuffle.
     position = F.col("doc_id").cast("decimal(19,0)") * 2**32 + F.col("start")
-    firsts = _with_passages(windows, texts, window).groupBy("passage").agg(F.min(position).alias("position"))
-    later = windows.withColumn("position", position).join(firsts, "position", "left_anti")
-    return later.select("doc_id", "start", (F.col("start") + window).alias("end"))
+    distinct = _with_passages(places, texts, window).groupBy("passage").agg(F.min(position).alias("position"))
+    firsts = (
+        distinct.selectExpr("position", "split(passage, ' ') AS words")
+        .selectExpr("*", f"explode(sequence(0, size(words) - {window})) AS step")
+        .groupBy(F.expr(f"array_join(slice(words, step + 1, {window}), ' ')"))
+        .agg(F.expr("min(position + step) AS position"))
+        .selectExpr("position", f"int(pmod(position, {2**32})) AS first")
+        .selectExpr(f"(position - first) div {2**32} AS doc_id", "first")
+    )
+    starts = places.selectExpr("doc_id", "sequence(start, start + windows - 1) AS starts")
+    return (
+        starts.unionByName(firsts, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.array_except(F.flatten(F.collect_list("starts")), F.collect_list("first")).alias("later"))
+        .where("size(later) > 0")
+        .selectExpr("doc_id", f"transform(later, start -> struct(start, start + {window} AS end)) AS intervals")
+    )
 
 
-def _merged(intervals: DataFrame) -> DataFrame:
+def _merged(found: DataFrame) -> DataFrame:
     """Per document, the union of its intervals. They stand for disjoint sets of windows, so none lies in another."""
-    ordered = intervals.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
+    ordered = found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_set("intervals"))).alias("found"))
     return ordered.selectExpr(
         "doc_id",
         """zip_with(
