@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.frames import quoted
-from lakeferry.llm.arrays import changes, runs, slices
+from lakeferry.llm.arrays import changes, offsets_of, runs, slices
 from lakeferry.llm.fm_index import SEPARATOR, FmIndex
 from lakeferry.llm.steps import Steps, id_and_text, stored
 from lakeferry.llm.words import SPACE, WORD, hash_ngrams, hash_words, let, words_of
@@ -116,22 +116,34 @@ def _search_shard(rows: pa.Table, window: int) -> pa.Table:
     words = pc.split_pattern(distinct.dictionary, " ")
     offsets = words.offsets.to_numpy().astype(np.int64)
     symbols = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) + 1
-    first_ages = ages[np.unique(copy_of, return_index=True)[1]]
-    index = FmIndex(np.insert(symbols, offsets[1:], SEPARATOR), np.repeat(first_ages, np.diff(offsets) + 1), ages[-1])
-
-    found = []
-    row, floors, ends = np.arange(len(rows)), offsets[copy_of], offsets[copy_of + 1]
-    while len(row):
-        lengths = index.matching_statistics(symbols, floors, ends, ages[row])
-        is_long = lengths >= window
-        end = (starts[row] + ends - floors)[is_long]
-        found.append(np.stack([doc_ids[row[is_long]], end - lengths[is_long], end]))
+    firsts = np.unique(copy_of, return_index=True)[1]
+    index = FmIndex(np.insert(symbols, offsets[1:], SEPARATOR), np.repeat(ages[firsts], np.diff(offsets) + 1), ages[-1])
+
+    # All later copies of a passage have the same statistics, so the first of them is searched for all.
+    is_later = ages > ages[firsts][copy_of]
+    _, searched, search_of = np.unique(2 * copy_of + is_later, return_index=True, return_inverse=True)
+    passage = copy_of[searched]
+    search, start, end = _long_matches(index, symbols, offsets[passage], offsets[passage + 1], ages[searched], window)
+    counts = np.bincount(search, minlength=len(searched))
+    row, place = runs(counts[search_of])
+    match = search.argsort(kind="stable")[offsets_of(counts)[search_of[row]] + place]
+    start, end = ((starts[row] + within[match]).astype(np.int32) for within in (start, end))
+    return pa.table({"doc_id": doc_ids[row], "start": start, "end": end})
+
+
+def _long_matches(
+    index: FmIndex, symbols: np.ndarray, floors: np.ndarray, ends: np.ndarray, ages: np.ndarray, window: int
+) -> np.ndarray:
+    """Three rows: the number of the passage, and where in it a match of at least ``window`` words starts and ends."""
+    found, number = [], np.arange(len(ends))
+    while len(number):
+        lengths = index.matching_statistics(symbols, floors, ends, ages[number])
+        found.append(np.stack([number, ends - floors - lengths, ends - floors])[:, lengths >= window])
         # The windows inside a match are settled; the next to try is the last that begins before it.
         ends = np.minimum(ends - 1, ends - lengths + window - 1)
         is_open = ends - floors >= window
-        row, floors, ends = row[is_open], floors[is_open], ends[is_open]
-    doc_id, start, end = np.concatenate(found, axis=1)
-    return pa.table({"doc_id": doc_id, "start": start.astype(np.int32), "end": end.astype(np.int32)})
+        number, floors, ends = number[is_open], floors[is_open], ends[is_open]
+    return np.concatenate(found, axis=1)
 
 
 def _later_copies(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
