@@ -25,7 +25,8 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     # Grouped by node alone, this would share a stage with the join after it, whose hot keys could then not be split.
-    return edges.groupBy(F.xxhash64("high"), "high").agg(F.min("low").alias("least")).selectExpr("high AS node", "least")
+    least = edges.groupBy(F.xxhash64("high"), "high").agg(F.min("low").alias("least"))
+    return least.selectExpr("high AS node", "least")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -42,5 +43,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other."""
-    ends = edges.selectExpr("inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))")
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS is_open")).where("is_open").count() == 0

@@ -49,7 +49,7 @@ LAYOUT_WORDS = "nav navbar navigation menu breadcrumb breadcrumbs header masthea
 FURNITURE_WORDS = frozenset(f"{ADVERT_WORDS} {NOTICE_WORDS} {READER_WORDS} {LAYOUT_WORDS}".split())
 CONTENT_WORDS = frozenset("article content main post entry story".split())
 # As in "has-sidebar", where the class describes the page and not the element.
-STATE_WORDS = frozenset("has with no without".split())
+STATE_WORDS = frozenset("has with no without open closed tag category".split())
 
 # The share of a paragraph's points that reaches its container, and each ancestor above that.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
@@ -68,19 +68,20 @@ class Element:
     """An element with the totals of what lies below it. Elements are listed in page order, parents first."""
 
     __slots__ = (
-        *("tag", "parent", "block", "is_unseen", "is_furniture", "is_content", "is_link"),
-        *("holds_article", "characters", "link_characters", "links", "is_menu", "points", "is_kept"),
+        *("tag", "style_class", "parent", "block", "is_unseen", "is_furniture", "is_header", "is_content", "is_link"),
+        *("holds_headline", "characters", "link_characters", "links", "is_menu", "points", "is_kept"),
     )
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]):
-        self.tag, self.parent = tag, parent
+        self.tag, self.style_class, self.parent = tag, attributes.get("class"), parent
         self.block = self if tag in BLOCKS or not parent else parent.block
-        self.is_link = tag == "a" and "href" in attributes or bool(parent and parent.is_link and self.block is not self)
+        self.is_link = tag == "a" and "href" in attributes or bool(parent and parent.is_link)
         self.is_unseen = tag in UNSEEN or tag in CONTROLS or bool(parent and parent.is_unseen)
         self.is_furniture, self.is_content = tag in FURNITURE_TAGS, tag in ("article", "main")
+        self.is_header = tag == "header"
         if attributes and tag not in ("html", "body"):
             self._read(attributes)
-        self.holds_article = self.is_menu = self.is_kept = False
+        self.holds_headline = self.is_menu = self.is_kept = False
         self.characters = self.link_characters = self.links = self.points = 0
 
     def _read(self, attributes: dict[str, str | None]) -> None:
@@ -91,6 +92,7 @@ class Element:
         for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
             self.is_furniture |= bool(words & FURNITURE_WORDS) and not words & STATE_WORDS
+            self.is_header |= "header" in words
             self.is_content |= bool(words & CONTENT_WORDS)
 
     @property
@@ -163,7 +165,7 @@ def main_text(html: str | None) -> str:
     tree.close()
     blocks = _blocks(_outside_furniture(tree))
     _score(tree.elements, blocks)
-    best = max(tree.elements, key=lambda element: element.score)
+    best = max(_contenders(tree.elements, blocks), key=lambda element: element.score)
     if not best.score:
         return ""
     _mark_kept(tree.elements, _enclosing_article(best))
@@ -171,31 +173,30 @@ def main_text(html: str | None) -> str:
 
 
 def _outside_furniture(tree: Tree) -> list[Run]:
-    """Drop the text of menus, adverts and the like, and add up what is left.
+    """Drop the text of menus, adverts and the like.
 
-    What only looks like furniture is spared: a wrapper around ``main`` or around the headline and most of the text,
-    and the headings in an article's own header.
+    What only looks like furniture is spared: a wrapper around ``main``, around an article with a headline, or around
+    the headline and most of the text; and the headings in an article's own header.
     """
     seen = Counter()
     for text, element, _ in tree.runs:
         seen[element] += len(text.strip())
-    total, headlines = sum(seen.values()), set()
+    total, spared = seen.total(), set()
     for element in reversed(tree.elements[1:]):
         seen[element.parent] += seen[element]
-        if element.tag == "h1" or element in headlines:
-            headlines.add(element.parent)
-        if element.tag == "main" or element.holds_article:
-            element.parent.holds_article = True
-        if element in headlines and element.tag not in ("header", "nav") and seen[element] > total / 2:
-            element.holds_article = True
+        element.parent.holds_headline |= element.tag == "h1" or element.holds_headline
+        is_most = seen[element] > total / 2 and not element.is_header and element.tag != "nav"
+        is_article = element.holds_headline and (is_most or element.tag == "article")
+        if is_article or element.tag == "main" or element in spared:
+            spared |= {element, element.parent}
 
     dropped, in_article, in_title = set(), set(), set()
     for element in tree.elements[1:]:
         if element.parent in dropped:
             dropped.add(element)
-        elif element.tag == "header" and element.parent in in_article:
+        elif element.is_header and element.parent in in_article:
             in_title.add(element)
-        elif element.is_furniture and not element.holds_article:
+        elif element.is_furniture and element not in spared:
             dropped.add(element)
         elif element.parent in in_title and element.tag not in HEADINGS:
             in_title.add(element)
@@ -242,6 +243,16 @@ def _score(elements: list[Element], blocks: list[tuple[str, Element]]) -> None:
             ancestor = containers[ancestor.parent]
 
 
+def _contenders(elements: list[Element], blocks: list[tuple[str, Element]]) -> list[Element]:
+    """An ``article`` with a headline and more is not outdone by any amount of text outside it."""
+    with_text = {element for _, element in blocks if element.tag not in HEADINGS and not element.is_menu}
+    for element in reversed(elements[1:]):
+        if element in with_text:
+            with_text.add(element.parent)
+    articles = [element for element in elements if element.tag == "article" and element.holds_headline]
+    return [article for article in articles if article in with_text and article.score] or elements
+
+
 def _enclosing_article(best: Element) -> Element:
     """The ``article`` around the best container, else its outermost wrapper that holds no other text."""
     ancestor = best
@@ -270,6 +281,8 @@ def _goes_with(sibling: Element, best: Element) -> bool:
     if best.tag == "article":
         # The author has marked where the article ends; only its headline or a comparable part may stand outside.
         return sibling.tag == "h1" or sibling.is_content and sibling.points >= SIBLING_SHARE * best.points
+    if best.style_class and (sibling.tag, sibling.style_class) == (best.tag, best.style_class):
+        return True
     is_prose = sibling.tag in PARAGRAPHS | ARRANGEMENTS and sibling.characters >= PROSE_CHARACTERS
     return sibling.tag in HEADINGS or is_prose or sibling.score >= max(SIBLING_SHARE * best.score, CONTENT_BONUS / 2)
 

@@ -137,12 +137,11 @@ def train_languages(
     sample = (
         docs.select(F.col("lang").cast("string"), text.substr(start, F.lit(EXCERPT_CHARACTERS)).alias("excerpt"))
         .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-        .distinct()
         # Spark applies this limit in every task before it shuffles, so a large language does not meet in one task.
-        .withColumn("place", F.row_number().over(by_chance))
+        .withColumn("place", F.dense_rank().over(by_chance))
         .where(F.col("place") <= excerpts)
         .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("place", "excerpt")))["excerpt"], " "))
+        .agg(F.array_join(F.array_sort(F.collect_set(F.struct("place", "excerpt")))["excerpt"], " "))
     )
     references = sample.limit(MAX_LANGUAGES + 1).collect()
     if len(references) > MAX_LANGUAGES:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.functions.frames import empty_frame
 from lakeferry.llm.arrays import offsets_of, runs, scramble
@@ -104,7 +105,7 @@ def top_k_join(
             F.count_if("is_query"), F.count_if(is_data), F.max(F.size("vector")), F.max(F.when(is_data, F.col("norm")))
         ).first()
         if not n_queries or not n_data:
-            return empty_frame(spark, spark.createDataFrame([], RESULT).schema)
+            return empty_frame(spark, StructType.fromDDL(RESULT))
 
         sphere = Sphere(dimensions, math.sqrt(longest))
         sample = rows.where(is_data).orderBy(F.xxhash64("vec_id")).limit(min(max_pivots, math.isqrt(n_data)))
@@ -164,7 +165,8 @@ def _with_cells(rows: DataFrame, sphere: Sphere, pivots: np.ndarray) -> DataFram
 def _plan_routes(placed: DataFrame, pivots: np.ndarray, k: int, group_queries: int, slice_rows: int) -> Routes:
     """Derive the bounds from two summaries: each cell's size and radius, and its ``k`` innermost data rows."""
     sizes, radii = np.zeros((2, len(pivots)), np.int64), np.zeros((2, len(pivots)))
-    for is_query, cell, size, radius in placed.groupBy("is_query", "cell").agg(F.count("*"), F.max("distance")).collect():
+    summaries = placed.groupBy("is_query", "cell").agg(F.count("*"), F.max("distance"))
+    for is_query, cell, size, radius in summaries.collect():
         sizes[int(is_query), cell], radii[int(is_query), cell] = size, radius
     (data_sizes, query_sizes), (data_radii, query_radii) = sizes, radii
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))

@@ -139,14 +139,13 @@ WITH items AS (
     SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM benchmark
 ), item_shingles AS (
     SELECT item_id, words, least(len(words), 5) AS width,
-        list_distinct(list_transform(range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' ')))
-            AS shingles
+        list_distinct([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS shingles
     FROM items WHERE len(words) > 0
 ), texts AS (
     SELECT doc_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM documents
 ), document_shingles AS (
     SELECT DISTINCT doc_id,
-        unnest(list_transform(range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' '))) AS shingle
+        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS shingle
     FROM texts, (SELECT DISTINCT width FROM item_shingles)
 ), leaks AS (
     SELECT doc_id, count(*) / size AS containment

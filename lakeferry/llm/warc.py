@@ -146,7 +146,9 @@ def _format_record(page: Page, date: str) -> tuple[str, bytes]:
     return fields["WARC-Record-ID"], header.encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def _write_bundles(batches: Iterable[pa.RecordBatch], folder: str, date: str, layout: Layout) -> Iterator[pa.RecordBatch]:
+def _write_bundles(
+    batches: Iterable[pa.RecordBatch], folder: str, date: str, layout: Layout
+) -> Iterator[pa.RecordBatch]:
     """Write one task's pages, starting a new bundle whenever one is full, and yield their rows of the index."""
     system, path = FileSystem.from_uri(folder)
     rows = (row for batch in slices(batches, "payload") for row in zip(*(column.to_pylist() for column in batch)))
@@ -223,7 +225,7 @@ def _parse_records(data: bytes) -> Iterator[tuple]:
         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
         if payload is not None and payload_digest(payload) != digest:
             raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (fields.get(name) and int(fields[name]) for name in ("Page-ID", "Refers-To-Page-ID"))
         yield (
             fields["WARC-Record-ID"],
             page_id,

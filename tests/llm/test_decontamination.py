@@ -49,7 +49,8 @@ def test_exactly_the_contained_items_are_found_without_python(spark, monkeypatch
         text = "".join(map(physical_plan, plans))
     expected = brute_force(rows, items)
     assert bag(leaks) == expected
-    assert not re.search("Python|Arrow|Pandas|Cartesian", text) and ("Broadcast" in text) == bool(max_broadcast_shingles)
+    assert not re.search("Python|Arrow|Pandas|Cartesian", text)
+    assert ("Broadcast" in text) == bool(max_broadcast_shingles)
 
     clean = decontamination.drop_leaks(docs, leaks)
     assert clean.columns == docs.columns

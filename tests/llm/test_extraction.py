@@ -28,6 +28,9 @@ CHATTER = "<p>Well, I think, and I have said so before, that this is, frankly, q
         f"<article>{BODY}<form><p>Sign up</p><button>Go</button></form><p hidden>x</p><script>a='</p>'</script>",
         f"<table><tr><td>{LINKS}<td><h1>Title</h1>{ONE}<br>{TWO}</table>",
         f"<div><h1>Title</h1><section><p>{ONE}</p></section><section><p>{TWO}</p></section></div><!-- <p>x</p> -->",
+        f"<article class='post share-enabled'>{BODY}</article><div><h3>What you say</h3>{CHATTER}</div>",
+        f"<article><div class=entry-header><h1>Title</h1></div><div class=entry-content><p>{ONE}<p>{TWO}",
+        f"<div>{BODY}</div><div>" + "<a href=x><div><p>A teaser, with commas, commas, commas</p></div></a>" * 9,
         "<div>" * 5000 + BODY,
     ],
 )

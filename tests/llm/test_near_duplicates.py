@@ -58,8 +58,8 @@ def corpus(chance):
     for _ in range(12):
         texts.append(edited(chance, texts[-1], 3))
     texts += [prose(chance, 30)] * 40 + [prose(chance, chance.randint(1, 90)) for _ in range(40)]
-    texts += [long, edited(chance, long, 500), None, None, "", " \n", "One", "one", "É", "é", "a a a a a a", "a a a a a"]
-    texts += ["p q r s t", "p q r s t u", "b c d e f g h i", "b c d e f g h i j"]
+    texts += [long, edited(chance, long, 500), None, None, "", " \n", "One", "one", "É", "é"]
+    texts += ["a a a a a a", "a a a a a", "p q r s t", "p q r s t u", "b c d e f g h i", "b c d e f g h i j"]
     return list(zip(chance.sample(range(-2000, 2000), len(texts)), texts))
 
 

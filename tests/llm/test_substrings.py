@@ -55,7 +55,7 @@ def corpus(chance):
         words = original.split()
         words[chance.randrange(120)] = "edit"
         part = passage.split()[chance.randrange(15) : chance.randrange(25, 46)]
-        texts += [" ".join(words), f"{prose(chance, 15)} {' '.join(part)} {prose(chance, 9)} {line} {prose(chance, 12)}"]
+        texts += [" ".join(words), " ".join([prose(chance, 15), *part, prose(chance, 9), line, prose(chance, 12)])]
     texts += [" ".join(chance.choices("ab", k=400)) for _ in range(8)]
     texts.append(f"{prose(chance, 30_000)} {passage} {passage}")
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts)) + [(2**62, original), (900, None)]

@@ -41,7 +41,8 @@ def test_every_page_comes_back_and_copies_revisit_the_largest_id(spark, tmp_path
         is_revisit = page_id not in (None, largest) and len(payload) >= min_bytes
         kind = ("revisit", largest, None) if is_revisit else ("response", None, payload)
         expected[page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind] += 1
-    assert bag(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")) == expected
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
+    assert bag(records.select(*columns)) == expected
     urls = by_id(records.select("page_id", "url"))
     assert [urls[n].url for n in (5, 200, 201)] == [rows[5][1], "http://x/%0D%0AWARC-Type:%20%C3%A9", "about:blank"]
 
@@ -65,7 +66,8 @@ def test_a_plain_decoder_reads_the_bundles_and_a_repeated_task_leaves_no_second_
     files = list((tmp_path / "bundles").iterdir())
     decoder = zstandard.ZstdDecompressor()
     plain = b"".join(decoder.stream_reader(path.read_bytes(), read_across_frames=True).read() for path in files)
-    assert len(files) > 1 and plain.count(b"WARC/1.1\r\n") == plain.count(b"\nWARC-Date: 2025-03-01T00:00:00Z\r\n") == 60
+    assert len(files) > 1
+    assert plain.count(b"WARC/1.1\r\n") == plain.count(b"\nWARC-Date: 2025-03-01T00:00:00Z\r\n") == 60
     with pytest.raises(DestinationExists):
         warc.write_archive(table(spark, rows, PAGES), str(tmp_path))
 
