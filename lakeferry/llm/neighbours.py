@@ -29,6 +29,7 @@ MAX_SQUARED_LENGTH = 2.0**62
 # Distances are rounded; bounds are widened by this much, so that rounding never prunes a neighbour or a tie.
 SLACK = 1e-6
 ROWS_AT_ONCE = 1024
+COPIES_AT_ONCE = 16_384
 SCORES_AT_ONCE = 2_000_000
 
 
@@ -64,12 +65,16 @@ class Sphere:
 
 
 class Routes(NamedTuple):
-    """Which rows meet in which tile. A tile is one group of queries with one slice of the data that it needs."""
+    """Which rows meet in which tile. Its size depends on the number of pivots alone.
 
-    first_group: np.ndarray  # per cell: its queries are dealt over this group ...
-    group_count: np.ndarray  # ... and this many in all
-    nearest_needed: np.ndarray  # per cell and group: data closer to the cell's pivot is too far from the group
-    first_tile: np.ndarray  # per group, and one more for the end
+    Nearby cells of queries form a region. A region's queries are dealt over its groups and the data that it needs
+    over its slices, and a tile is one group with one slice.
+    """
+
+    region_of: np.ndarray  # per cell
+    nearest_needed: np.ndarray  # per cell and region: data closer to the cell's pivot is too far from the region
+    groups: np.ndarray  # per region
+    slices: np.ndarray  # per region
 
 
 def top_k_join(
@@ -174,26 +179,24 @@ def _plan_routes(placed: DataFrame, pivots: np.ndarray, k: int, group_queries: i
     inner_cells, inner_distances, _ = (column.to_numpy() for column in innermost.toArrow())
 
     between = _distances(pivots, pivots)
-    first_group, group_count = np.zeros(len(pivots), np.int64), np.ones(len(pivots), np.int64)
-    groups: list[np.ndarray] = []
-    room = 0
+    region_of, bounds, loads = np.zeros(len(pivots), np.int64), [], []
     for cell in _tour(between, np.flatnonzero(query_sizes)):
         # Every query of the cell has k data rows within ``reach``, so it needs no row that must lie farther off.
         upper = query_radii[cell] + between[cell, inner_cells] + inner_distances
         reach = np.partition(upper, k - 1)[k - 1] if len(upper) >= k else np.inf
         needed = between[cell] - query_radii[cell] - reach - SLACK
-        if query_sizes[cell] <= room:
-            groups[-1] = np.minimum(groups[-1], needed)
-            room -= query_sizes[cell]
+        if loads and loads[-1] + query_sizes[cell] <= group_queries:
+            bounds[-1] = np.minimum(bounds[-1], needed)
+            loads[-1] += query_sizes[cell]
         else:
-            group_count[cell] = math.ceil(query_sizes[cell] / group_queries)
-            groups += [needed] * group_count[cell]
-            room = max(group_queries - query_sizes[cell], 0)
-        first_group[cell] = len(groups) - group_count[cell]
+            bounds.append(needed)
+            loads.append(query_sizes[cell])
+        region_of[cell] = len(loads) - 1
 
-    nearest_needed = np.stack(groups, axis=1)
+    nearest_needed = np.stack(bounds, axis=1)
     most_rows = data_sizes @ (nearest_needed <= data_radii[:, None])
-    return Routes(first_group, group_count, nearest_needed, offsets_of(np.maximum(-(-most_rows // slice_rows), 1)))
+    groups, slices = -(-np.array(loads) // group_queries), np.maximum(-(-most_rows // slice_rows), 1)
+    return Routes(region_of, nearest_needed, groups, slices)
 
 
 def _tour(between: np.ndarray, cells: np.ndarray) -> Iterator[int]:
@@ -210,26 +213,23 @@ def _with_tiles(placed: DataFrame, routes: Routes) -> DataFrame:
     shared = placed.sparkSession.sparkContext.broadcast(tuple(routes))
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_group, group_count, nearest_needed, first_tile = shared.value
-        slice_counts = np.diff(first_tile)
+        region_of, nearest_needed, groups, slices = shared.value
+        first_tile = offsets_of(groups * slices)
         for batch in _in_parts(batches):
             is_query, cell = batch["is_query"].to_numpy(False), batch["cell"].to_numpy()
+            is_own = region_of[cell, None] == np.arange(len(groups))
+            is_needed = batch["distance"].to_numpy()[:, None] >= nearest_needed[cell]
+            row, region = np.nonzero(np.where(is_query[:, None], is_own, is_needed))
             chance = (scramble(batch["vec_id"].to_numpy().view(np.uint64)) >> np.uint64(1)).astype(np.int64)
-
-            asking = np.flatnonzero(is_query)
-            own_group = first_group[cell[asking]] + chance[asking] % group_count[cell[asking]]
-            copy, own_slice = runs(slice_counts[own_group])
-            is_needed = (batch["distance"].to_numpy()[:, None] >= nearest_needed[cell]) & ~is_query[:, None]
-            row, group = np.nonzero(is_needed)
-
-            rows = np.concatenate([asking[copy], row])
-            tiles = np.concatenate(
-                [first_tile[own_group][copy] + own_slice, first_tile[group] + chance[row] % slice_counts[group]]
-            )
-            for start in range(0, len(rows), 16 * ROWS_AT_ONCE):
-                part = slice(start, start + 16 * ROWS_AT_ONCE)
-                copies = batch.select(["vec_id", "vector", "is_query"]).take(rows[part])
-                yield copies.append_column("tile", pa.array(tiles[part]))
+            copies = offsets_of(np.where(is_query[row], slices[region], groups[region]))
+            for start in range(0, copies[-1], COPIES_AT_ONCE):
+                copy = np.arange(start, min(start + COPIES_AT_ONCE, copies[-1]))
+                pair = copies.searchsorted(copy, "right") - 1
+                own, to, number = row[pair], region[pair], copy - copies[pair]
+                group = np.where(is_query[own], chance[own] % groups[to], number)
+                piece = np.where(is_query[own], number, chance[own] % slices[to])
+                tiles = pa.array(first_tile[to] + group * slices[to] + piece)
+                yield batch.select(["vec_id", "vector", "is_query"]).take(own).append_column("tile", tiles)
 
     return placed.mapInArrow(route, "vec_id long, vector array<long>, is_query boolean, tile long")
 

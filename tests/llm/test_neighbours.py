@@ -42,12 +42,12 @@ def test_far_clusters_are_not_copied_and_the_result_stays_exact(spark, monkeypat
 
     def counting(placed, routes):
         tiles = route(placed, routes)
-        copies.append((tiles.where("NOT is_query").count(), routes.nearest_needed.shape[1]))
+        copies.append((tiles.where("NOT is_query").count(), routes.groups.sum()))
         return tiles
 
     monkeypatch.setattr(neighbours, "_with_tiles", counting)
     assert search(spark, rows[::7], rows, 5, group_queries=30) == brute_force(rows[::7], rows, 5)
-    (copied, groups), = copies
+    copied, groups = copies.pop()
     assert groups >= 8 and copied < 0.4 * groups * len(rows)
 
 
