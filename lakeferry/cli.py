@@ -148,13 +148,18 @@ def _source(lake: Lake, arguments: argparse.Namespace) -> Source:
     if arguments.from_folder:
         return FolderSource(lake.spark, arguments.from_folder, TableName.parse(arguments.table).schema)
     # URLs and secrets come from the environment: on a command line every user of the machine could read them.
-    options = dict(arguments.option) | {name: os.environ.get(variable, "") for name, variable in arguments.secret_option}
-    column_types = dict(arguments.column_type)
+    secrets = {name: os.environ.get(variable, "") for name, variable in arguments.secret_option}
+    options, column_types = dict(arguments.option) | secrets, dict(arguments.column_type)
     if arguments.connector:
         staging = {arguments.staging_option: arguments.staging_folder} if arguments.staging_folder else {}
-        role = {"role": arguments.role, "role_option": arguments.role_option or "role"}
         return ConnectorSource(
-            lake.spark, arguments.connector, options | staging, arguments.table_option, column_types=column_types, **role
+            lake.spark,
+            arguments.connector,
+            options | staging,
+            arguments.table_option,
+            role=arguments.role,
+            role_option=arguments.role_option or "role",
+            column_types=column_types,
         )
     if not arguments.url_variable:
         return CatalogSource(lake.spark)
@@ -237,8 +242,8 @@ def _launch(lake: Lake, arguments: argparse.Namespace) -> str:
         name: DatabaseSource(spark, os.environ.get(variable, ""), role_option=arguments.role_option)
         for name, variable in arguments.connection
     }
-    grants = report_frame(spark, arguments.grant, "connection_name string, role_name string") if arguments.grant else None
-    dispatcher = Dispatcher(launcher, sources, {lake.root: lake}, grants)
+    grants = report_frame(spark, arguments.grant, "connection_name string, role_name string")
+    dispatcher = Dispatcher(launcher, sources, {lake.root: lake}, grants if arguments.grant else None)
     dispatcher.run()
     totals = dispatcher.outcomes().groupBy("outcome").count().collect()
     return "so far: " + (", ".join(f"{count} {outcome}" for outcome, count in sorted(totals)) or "no runs")

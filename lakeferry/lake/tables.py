@@ -36,7 +36,11 @@ class Lake:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, claim_wait: float = claims.WAIT_SECONDS, lease: float = claims.LEASE_SECONDS
+        self,
+        spark: SparkSession,
+        root: str,
+        claim_wait: float = claims.WAIT_SECONDS,
+        lease: float = claims.LEASE_SECONDS,
     ):
         if not root or not root.rstrip("/"):
             raise RequestRejected("the lake's root is missing")
@@ -97,7 +101,13 @@ class LakeTable:
         return Delivery(self.files, self.lake.staging, receipt, self.require_claim)
 
     def write(
-        self, rows: DataFrame, folder: str, mode: str, *, partition_by: str | None = None, options: Options | None = None
+        self,
+        rows: DataFrame,
+        folder: str,
+        mode: str,
+        *,
+        partition_by: str | None = None,
+        options: Options | None = None,
     ) -> None:
         """Write files for this table, in its format and dialect."""
         self.require_claim()

@@ -106,6 +106,6 @@ def overwrite_quarantine(table: LakeTable, rows: DataFrame, key: KeyColumn, opti
 
 
 def empty_table(table: LakeTable) -> None:
-    """Have Spark overwrite the table's directory with nothing. Unlike a plain write, a partitioned one leaves no file."""
+    """Have Spark overwrite the table's directory with nothing. Only a partitioned write leaves no file."""
     nothing = table.spark.range(0).selectExpr("id", "id AS other", "id AS part")
     table.write(nothing, table.path, "overwrite", partition_by="part", options={"partitionOverwriteMode": "static"})

@@ -22,6 +22,10 @@ from lakeferry.storage.shared import checkpointed
 OUTCOME_COLUMNS = "event_id bigint, outcome string, rows_after bigint, error_text string, run_id bigint, attempts int"
 SUBMISSIONS_PER_STEP = 1000
 
+# One number that orders events by time and then by id, so that no two tie at the end of a step.
+_POSITION = f"""CAST(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at) AS DECIMAL(18, 0)) * {2**64}
+    + CAST(event_id AS DECIMAL(19, 0))"""
+
 
 class Dispatcher:
     """Carries out a launcher's submissions, and keeps their outcomes in the launcher's folder.
@@ -63,11 +67,10 @@ class Dispatcher:
             waiting = checkpointed(self._with_refusals(self._waiting()))
             refused = waiting.where("refusal IS NOT NULL")
             if not refused.isEmpty():
-                outcomes = refused.selectExpr("event_id", "'rejected' AS outcome", "refusal AS error_text", "0 AS attempts")
-                outcomes.write.json(f"{self._outcomes}/refused", mode="append")
-            for page in in_pages(waiting.where("refusal IS NULL"), "sent_at", per_step):
+                outcome = ("'rejected' AS outcome", "refusal AS error_text", "0 AS attempts")
+                refused.selectExpr("event_id", *outcome).write.json(f"{self._outcomes}/refused", mode="append")
+            for step in in_pages(waiting.where("refusal IS NULL"), "position", per_step):
                 held.require_held()
-                step = sorted(page, key=lambda row: (row.sent_at, row.event_id))
                 in_table_order(self._spark, step, lambda row: row.table_name, self._carry_out, parallel_tables)
 
     def outcomes(self) -> DataFrame:
@@ -82,7 +85,8 @@ class Dispatcher:
 
     def _waiting(self) -> DataFrame:
         waiting = self._launcher.submissions().join(self.outcomes().select("event_id"), "event_id", "left_anti")
-        return waiting.selectExpr("event_id", "sent_at", "connection_name", "role_name", f"{ROOT} AS root", *REQUEST_COLUMNS)
+        access = ("connection_name", "role_name", f"{ROOT} AS root")
+        return waiting.selectExpr("event_id", "sent_at", f"{_POSITION} AS position", *access, *REQUEST_COLUMNS)
 
     def _with_refusals(self, waiting: DataFrame) -> DataFrame:
         is_listed = F.col("connection_name").isin(list(self._connections)) & F.col("root").isin(list(self._lakes))
@@ -105,5 +109,5 @@ class Dispatcher:
             delivery_id=f"event-{event_id}-{submission.sent_at:%Y%m%dT%H%M%S%f}",
             on_attempt=attempts.append,
         )
-        runs = {"run_id": attempts[-1].run_id if attempts else None, "attempts": len(attempts)}
-        self._files.write_json(f"{self._outcomes}/{day}/{event_id}.json", {"event_id": event_id, **asdict(outcome), **runs})
+        record = {"event_id": event_id, "run_id": attempts[-1].run_id if attempts else None, "attempts": len(attempts)}
+        self._files.write_json(f"{self._outcomes}/{day}/{event_id}.json", record | asdict(outcome))

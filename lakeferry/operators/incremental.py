@@ -70,7 +70,9 @@ def unload_increment(
     return run_on(target, attempt, retries=retries)
 
 
-def _reached(target: LakeTable, origin: SourceTable, key: KeyColumn, arrival: KeyColumn, start: Mark | None) -> DataFrame:
+def _reached(
+    target: LakeTable, origin: SourceTable, key: KeyColumn, arrival: KeyColumn, start: Mark | None
+) -> DataFrame:
     """Per value of the key, the last arrival that the lake holds beyond the mark. It reads these two columns."""
     schema, columns = target.merged_schema(origin.schema, key.name)[0], [quoted(key.name), quoted(arrival.name)]
     held = target.read(schema=schema).select(*columns).union(target.read_quarantine(schema).select(*columns))
@@ -80,7 +82,7 @@ def _reached(target: LakeTable, origin: SourceTable, key: KeyColumn, arrival: Ke
 
 def _not_yet_loaded(rows: DataFrame, reached: DataFrame, key: KeyColumn, arrival: KeyColumn) -> DataFrame:
     limits = reached.toDF("_reached_key", "_reached")
-    is_loaded = rows[quoted(key.name)].eqNullSafe(limits["_reached_key"]) & (rows[quoted(arrival.name)] <= limits["_reached"])
+    is_loaded = F.expr(f"{quoted(key.name)} <=> _reached_key AND {quoted(arrival.name)} <= _reached")
     return rows.join(limits, is_loaded, "left_anti")
 
 

@@ -236,7 +236,7 @@ LAKE_PATHS = {"east": "lake://east-store/raw", "west": "lake://west-store/raw"}
 
 
 def dispatch_supply_inbox(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The whole service: launch the raw events, check their roles, and carry each out once in the lake that it names."""
+    """The whole service: launch the raw events, check their roles, and carry each out once in its lake."""
     folder = folder_or_new(spark, root)
     launcher = Launcher(spark, f"{folder}/launcher")
     launcher.launch(load(spark, data_dir, "supply_inbox"))

@@ -19,7 +19,11 @@ class Delivery:
     """
 
     def __init__(
-        self, files: Files, staging_folder: str, receipt: str | None = None, may_publish: Callable[[], None] = lambda: None
+        self,
+        files: Files,
+        staging_folder: str,
+        receipt: str | None = None,
+        may_publish: Callable[[], None] = lambda: None,
     ):
         self._files = files
         self._may_publish = may_publish

@@ -167,7 +167,7 @@ def test_a_range_replaces_only_its_own_part_of_the_quarantine(spark, lake):
         ("boolean", ["false", "true", "true", None]),
         ("decimal(5,2)", ["-1", "2.5", "10", "11"]),
         *((kind, ["-3", "9", "10", "100"]) for kind in ("tinyint", "smallint", "int", "bigint")),
-        *((kind, ["2025-01-31", "2025-02-01", "2025-02-03", "2026-01-01"]) for kind in ("date", "timestamp", "timestamp_ntz")),
+        *((kind, [*DAYS, "2026-01-01"]) for kind in ("date", "timestamp", "timestamp_ntz")),
     ],
 )
 def test_a_range_of_any_key_type_equals_one_unload_per_value(spark, lake, tmp_path, kind, values):

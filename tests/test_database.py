@@ -70,6 +70,13 @@ def test_no_connection_gets_more_than_twice_its_share(spark, columns, split_by):
         assert bag(extract) == bag(rows) and max(sizes(extract)) <= 2 * 4000 / 8
 
 
+def test_no_row_is_doubled_where_conditions_may_not_be_sent(spark):
+    options = {"pushDownPredicate": "false"}
+    source = DatabaseSource(spark, database_with(stock(spark)), options=options, split_by="on_hand")
+    with source.open(NAME) as table:
+        assert bag(table.rows()) == bag(stock(spark))
+
+
 def test_a_live_partition_is_all_that_the_database_copies(spark):
     source = LiveDatabaseSource(spark, database_with(stock(spark)), "staging", connections=2)
     with source.open(NAME) as table:

@@ -4,7 +4,16 @@ import time
 
 import pytest
 
-from lakeferry import Lake, RunFailed, TableBusy, backfill, sync_partitions, unload_increment, unload_partition, unload_table
+from lakeferry import (
+    Lake,
+    RunFailed,
+    TableBusy,
+    backfill,
+    sync_partitions,
+    unload_increment,
+    unload_partition,
+    unload_table,
+)
 from lakeferry.storage.claims import claim
 from lakeferry.storage.files import Files
 from tests.support import TABLE, FlakySource, bag, break_once, ids, listing, states, stock
@@ -13,16 +22,15 @@ from tests.support import TABLE, FlakySource, bag, break_once, ids, listing, sta
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_whole_table_survives_an_overwrite_from_a_failing_source(spark, lake, file_format):
     table = unload_table(stock(spark), TABLE, lake, file_format=file_format).table
-    before = listing(table.path)
+    before, source = listing(table.path), FlakySource(stock(spark).drop("remark"), failures=2)
     with pytest.raises(RunFailed):
-        unload_table(FlakySource(stock(spark).drop("remark"), 2), TABLE, lake, file_format=file_format, mode="overwrite")
+        unload_table(source, TABLE, lake, file_format=file_format, mode="overwrite")
     assert listing(table.path) == before and bag(table.read()) == bag(stock(spark))
 
 
 def test_an_overwrite_that_breaks_while_publishing_is_completed_by_the_retry(spark, lake, monkeypatch):
     table = unload_table(stock(spark), TABLE, lake).table
-    moves = []
-    break_once(monkeypatch, "move", lambda source, _: "/staging/" in source and moves.append(1) or len(moves) == 2, OSError())
+    break_once(monkeypatch, "move", lambda _, target: "/part-00001" in target, OSError("lost"))
     unload_table(stock(spark).where("entry_id > 2").repartition(3), TABLE, lake, mode="overwrite")
     assert ids(table.read()) == [3, 4, 5, 6] and states(lake) == ["SUCCEEDED", "FAILED", "SUCCEEDED"]
 
