@@ -26,6 +26,8 @@ BIAS, REPEATED_NGRAMS, REPEATED_WORDS = range(3)
 RESERVED = 3
 
 EXAMPLES_PER_SHARD = 4000
+# Shards report whole multiples of this, so that their sum does not depend on the order in which they finish.
+UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -139,13 +141,12 @@ def train_quality(
         start = context.broadcast(state)
         changes = examples.mapInArrow(
             lambda batches, start=start: _shard_changes(batches, start.value, features, rule),
-            "feature long, sums double, squares double",
+            "feature long, sums long, squares long",
         )
-        # Sums of decimals do not depend on the order in which the shards report.
-        exact = [F.sum(F.col(name).cast("decimal(28,12)")).cast("double") for name in ("sums", "squares")]
-        feature, sums, squares = (column.to_numpy() for column in changes.groupBy("feature").agg(*exact).toArrow())
+        totals = changes.groupBy("feature").sum("sums", "squares").toArrow()
+        feature, sums, squares = (column.to_numpy() for column in totals.columns)
         start.destroy()
-        state[:, feature] += np.stack([sums, squares]) / tasks
+        state[:, feature] += np.stack([sums, squares]) * UNIT / tasks
     return QualityModel(features, rule.weights(*state).astype(np.float32))
 
 
@@ -158,9 +159,9 @@ def _shard_changes(
         offsets = offsets_of(np.bincount(row))
         for first, end, label in zip(offsets, offsets[1:], batch["label"].to_pylist()):
             rule.learn(state, index[first:end], values[first:end], label)
-    state -= start
-    changed = np.flatnonzero(state.any(axis=0))
-    yield pa.record_batch({"feature": changed, "sums": state[0, changed], "squares": state[1, changed]})
+    changed = np.flatnonzero((state != start).any(axis=0))
+    sums, squares = np.rint((state[:, changed] - start[:, changed]) / UNIT).astype(np.int64)
+    yield pa.record_batch({"feature": changed, "sums": sums, "squares": squares})
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
