@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import runs, slices, utf8
@@ -133,15 +133,15 @@ def train_languages(
         raise ValueError(f"reference_bytes must be between 1 and {MAX_REFERENCE_BYTES}")
     text = F.col("text").cast("string")
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(1))) + 1
-    by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
+    chance = F.xxhash64("excerpt")
     sample = (
         docs.select(F.col("lang").cast("string"), text.substr(start, F.lit(EXCERPT_CHARACTERS)).alias("excerpt"))
         .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-        # Spark applies this limit in every task before it shuffles, so a large language does not meet in one task.
-        .withColumn("place", F.dense_rank().over(by_chance))
-        .where(F.col("place") <= excerpts)
+        # One excerpt wins each place. The places spread a large language over as many groups.
+        .groupBy("lang", F.pmod(chance, F.lit(excerpts)).alias("place"))
+        .agg(F.min_by("excerpt", chance).alias("excerpt"))
         .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_set(F.struct("place", "excerpt")))["excerpt"], " "))
+        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("place", "excerpt")))["excerpt"], " "))
     )
     references = sample.limit(MAX_LANGUAGES + 1).collect()
     if len(references) > MAX_LANGUAGES:
