@@ -135,15 +135,17 @@ def _long_matches(
     index: FmIndex, symbols: np.ndarray, floors: np.ndarray, ends: np.ndarray, ages: np.ndarray, window: int
 ) -> np.ndarray:
     """Three rows: the number of the passage, and where in it a match of at least ``window`` words starts and ends."""
-    found, number = [], np.arange(len(ends))
-    while len(number):
-        lengths = index.matching_statistics(symbols, floors, ends, ages[number])
-        found.append(np.stack([number, ends - floors - lengths, ends - floors])[:, lengths >= window])
-        # The windows inside a match are settled; the next to try is the last that begins before it.
-        ends = np.minimum(ends - 1, ends - lengths + window - 1)
-        is_open = ends - floors >= window
-        number, floors, ends = number[is_open], floors[is_open], ends[is_open]
-    return np.concatenate(found, axis=1)
+    # One search from the end settles all of a copied passage. The windows that begin before its match are searched
+    # side by side, each for itself; most fail within a word or two.
+    tails = index.matching_statistics(symbols, floors, ends, ages)
+    whole = np.stack([np.arange(len(ends)), ends - floors - tails, ends - floors])[:, tails >= window]
+    number, start = runs(ends - floors - np.maximum(tails, window))
+    own_floors = floors[number] + start
+    is_found = index.matching_statistics(symbols, own_floors, own_floors + window, ages[number]) == window
+    number, start = number[is_found], start[is_found]
+    is_first = changes(number, start - np.arange(len(start)))
+    stretches = np.stack([number[is_first], start[is_first], start[np.roll(is_first, -1)] + window])
+    return np.concatenate([whole, stretches], axis=1)
 
 
 def _later_copies(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
