@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -40,6 +40,8 @@ class Progress:
 
     def mark(self) -> Mark | None:
         stored = self._marks.latest()
+        if stored and self._table.files.exists(self._load_notice()):
+            return replace(Mark(**stored), is_overtaken=True)
         return Mark(**stored) if stored else None
 
     def next_delivery(self) -> Delivery:
@@ -58,7 +60,12 @@ class Progress:
             self.publish(delivery)
 
     def note_other_load(self) -> None:
-        """To be called by every other job before source rows reach the table."""
-        mark = self.mark()
-        if mark and not mark.is_overtaken:
-            self._marks.add(asdict(replace(mark, is_overtaken=True)))
+        """To be called by every other job before source rows reach the table.
+
+        The marks stay as they are, since the job may yet fail. The notice only makes the next increment look.
+        """
+        if self._marks.count():
+            self._table.files.touch(self._load_notice())
+
+    def _load_notice(self) -> str:
+        return f"{self._table.control}/load-after-increment-{self._marks.count()}"

@@ -248,6 +248,15 @@ def test_an_increment_that_died_is_completed_before_another_job_writes(spark, la
     assert ids(unload_increment(stock(spark), TABLE, lake).table.read()) == DATED_IDS
 
 
+def test_a_failed_reload_leaves_the_stored_progress_alone(spark, lake):
+    table = unload_increment(stock(spark), TABLE, lake, before="2025-03-03").table
+    records = {name for name in listing(table.control) if name.endswith(".json")}
+    with pytest.raises(RunFailed):
+        unload_partition(FlakySource(stock(spark), failures=2), TABLE, lake, "2025-03-02", mode="overwrite")
+    assert {name for name in listing(table.control) if name.endswith(".json")} == records
+    assert ids(unload_increment(stock(spark), TABLE, lake).table.read()) == DATED_IDS
+
+
 def test_a_retried_increment_reports_the_partitions_that_it_wrote(spark, lake, monkeypatch):
     break_once(monkeypatch, "move", lambda _, target: target.endswith("=2025-03-02"), OSError("lost"))
     result = unload_increment(stock(spark), TABLE, lake)
