@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,17 +71,18 @@ def finish_rewrites(table: LakeTable) -> None:
                 table.own_journals.pop(name).remove()
 
 
-def replace_quarantined(table: LakeTable, rows: DataFrame, key: KeyColumn, scope: Column | None) -> int:
-    """Make the quarantine hold, within ``scope``, exactly the ``rows`` that name no directory. Returns how many.
+def replace_quarantined(table: LakeTable, rows: DataFrame, key: KeyColumn) -> int:
+    """Put the ``rows`` that name no directory in the quarantine, in place of what it holds for their keys.
 
-    What it holds outside the scope stays. Where neither side has such a row, nothing is written.
+    As with partitions, a key that has no rows keeps what it has. Returns how many rows were written.
     """
-    unusable = rows.where(~key.usable())
-    held = table.read_quarantine(table.merged_schema(rows.schema, key.name)[0])
-    is_replaced = F.lit(True) if scope is None else F.coalesce(scope, F.lit(False))
+    unusable, column = rows.where(~key.usable()), quoted(key.name)
     count = unusable.count()
-    if count or not held.where(is_replaced).isEmpty():
-        rewrite_whole(table, held.where(~is_replaced).unionByName(unusable, allowMissingColumns=True), quarantine=True)
+    if count:
+        held = table.read_quarantine(table.merged_schema(rows.schema, key.name)[0])
+        keys = unusable.selectExpr(f"{column} AS _replaced").distinct()
+        kept = held.join(keys, F.expr(f"{column} <=> _replaced"), "left_anti")
+        rewrite_whole(table, kept.unionByName(unusable, allowMissingColumns=True), quarantine=True)
     return count
 
 

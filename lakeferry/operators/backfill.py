@@ -171,10 +171,10 @@ def reload_values(target: LakeTable, origin: SourceTable, key: KeyColumn, values
 
 
 def reload_quarantine(target: LakeTable, origin: SourceTable, key: KeyColumn, selection: Column | None) -> int:
-    """Replace the selection's part of the quarantine, and return how many rows that is now."""
+    """Reload the selected rows that name no directory, and count them. Only a text key has such within a range."""
     if selection is not None and not key.is_text:
         return 0
-    return rewrites.replace_quarantined(target, origin.rows(selection), key, selection)
+    return rewrites.replace_quarantined(target, origin.rows(selection), key)
 
 
 def partition_values(rows: DataFrame, key: KeyColumn) -> list[str]:

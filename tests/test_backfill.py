@@ -152,12 +152,13 @@ def test_table_and_quarantine_together_hold_every_selected_row_once(spark, lake,
         assert (ids(table.read()), ids(table.read_quarantine())) == ([0, 1], [2, 3, 4, 5])
 
 
-def test_a_range_replaces_only_its_own_part_of_the_quarantine(spark, lake):
+def test_an_overwrite_replaces_only_the_quarantined_keys_that_it_has_rows_for(spark, lake):
     rows = report_frame(spark, list(enumerate([None, "a\n", "m", "m\n", "m\t"])), "entry_id bigint, lane string")
     assert backfill(rows, TABLE, lake, key="lane", between=("m", None)).quarantined == 2
     table = backfill(rows, TABLE, lake, key="lane", mode="overwrite").table
-    backfill(rows.where("entry_id <> 3"), TABLE, lake, key="lane", between=("m", "n"), mode="overwrite")
-    assert ids(table.read_quarantine()) == [0, 1, 4]
+    later = rows.where("entry_id <> 3").selectExpr("entry_id + 10 AS entry_id", "lane")
+    backfill(later, TABLE, lake, key="lane", between=("m", "n"), mode="overwrite")
+    assert ids(table.read_quarantine()) == [0, 1, 3, 14]
 
 
 @pytest.mark.parametrize(
