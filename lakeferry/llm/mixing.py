@@ -154,7 +154,8 @@ def mix_sources(
         )
         documents = stored(_with_offsets(sized, sources, seed))
     quotas = np.array([round(target) for target in targets], np.int64)
-    slots = _draw_slots(spark, np.array(sizes, np.int64), quotas, block_words, shard_blocks, seed)
+    # Unless they are stored, Spark takes the slots for as few as the ranges that they come from, and broadcasts them.
+    slots = stored(_draw_slots(spark, np.array(sizes, np.int64), quotas, block_words, shard_blocks, seed))
     return Mix(sources.drop("run_count"), documents, slots, block_words)
 
 
