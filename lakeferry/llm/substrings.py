@@ -37,7 +37,7 @@ def find_repeats(
     the result is exact. Case and punctuation count, the kind of white space does not.
 
     Null texts and those shorter than a window have no repeats. Rows with a null id take no part. Rows that share an
-    id must be copies, and count as one document. An empty table gives no rows.
+    id count as one document; if their texts differ, they share the spans found in them. An empty table gives no rows.
 
     :param shard_words: about how many words one index holds, which bounds a task's memory.
     :param max_occurrences: an anchor that is more frequent would swell its shard. Its windows are compared by an
@@ -99,7 +99,9 @@ def _with_passages(places: DataFrame, texts: DataFrame, window: int) -> DataFram
             passage = F.slice(words, place.start + 1, place.windows + (window - 1))
             return place.withField("passage", F.array_join(passage, " "))
 
-        return F.transform("places", with_passage)
+        # Where two texts share an id, a place of one may lie beyond the end of the other.
+        inside = F.filter("places", lambda place: place.start + place.windows + (window - 1) <= F.size(words))
+        return F.transform(inside, with_passage)
 
     by_document = places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows", "shard")).alias("places"))
     return texts.join(by_document.hint("shuffle_hash"), "doc_id").select("doc_id", F.inline(let(words_of("text"), cut)))
@@ -189,8 +191,8 @@ def _merged(found: DataFrame) -> DataFrame:
 def cut_spans(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """Every row and column of ``docs``, with the spans of ``find_repeats`` taken out of ``text``.
 
-    A word that stays keeps the white space after it, so lines survive. Texts without spans, null ones included, are
-    left exactly as they are.
+    A word that stays keeps the white space after it, so lines survive. Null texts and those without spans are left
+    exactly as they are.
     """
 
     def outside_spans(words: Column) -> Column:
@@ -200,6 +202,6 @@ def cut_spans(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         return F.array_join(F.flatten(kept), "")
 
     cut = let(words_of(docs["text"], f"{WORD}{SPACE}*"), outside_spans)
-    text = F.when(repeats.spans.isNull(), docs["text"]).otherwise(cut).alias("text")
+    text = F.when(repeats.spans.isNull() | docs["text"].isNull(), docs["text"]).otherwise(cut).alias("text")
     joined = docs.join(repeats.hint("shuffle_hash"), docs["doc_id"] == repeats.doc_id, "left")
     return joined.select(*(text if name.lower() == "text" else docs[quoted(name)] for name in docs.columns))

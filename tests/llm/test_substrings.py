@@ -84,3 +84,10 @@ def test_lines_survive_a_cut_and_an_empty_table_has_no_repeats(spark):
     docs = table(spark, [(1, "a b c"), (2, "one\ntwo a b c\nthree")])
     assert by_id(cut_spans(docs, find_repeats(docs, 3)))[2].text == "one\ntwo three"
     assert find_repeats(docs.where("false")).isEmpty()
+
+
+@pytest.mark.parametrize("max_occurrences", [1000, 1])
+def test_different_texts_under_one_id_share_their_spans(spark, max_occurrences):
+    docs = table(spark, [(1, "a b c"), (2, "one two three a b c"), (2, "x"), (2, None), (3, "a b c four")])
+    cut = cut_spans(docs, find_repeats(docs, 3, max_occurrences=max_occurrences)).select("doc_id", "text")
+    assert set(map(tuple, cut.collect())) == {(1, "a b c"), (2, "one two three "), (2, "x"), (2, None), (3, "four")}
