@@ -203,6 +203,9 @@ def keep_identified(docs: DataFrame, model: list[Automaton], *, min_score: float
     """The rows of ``docs``, with all their columns, whose language scores more than ``min_score``.
 
     So ``und`` always goes, and by default so does a text for which no language is likelier than the rest together.
-    A row with a null id stays, as no verdict can be matched to it.
+    A row with a null id stays, as no verdict can be matched to it. An empty model can judge no language, so then only
+    the texts that are null or have no letter go, and a corpus without labels is not lost.
     """
+    if not model:
+        return rows_without(docs, id_and_text(docs).where(~F.coalesce("text", F.lit("")).rlike(r"\p{L}")))
     return rows_without(docs, stored(identify_languages(docs, model).where(F.col("score") <= min_score)))

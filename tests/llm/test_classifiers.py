@@ -102,3 +102,8 @@ def test_ties_go_to_the_first_language_and_no_model_knows_none(spark):
     model = language.train_languages(docs.where("false"))
     assert model == [] and {row.lang_pred for row in language.identify_languages(docs, model).collect()} == {"und"}
     assert language.identify_languages(docs.where("false"), model).isEmpty()
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = table(spark, [(1, "some text", None), (2, "да", None), (3, "12 + 3", None), (4, None, None)], LABELLED)
+    assert set(by_id(language.keep_identified(docs, language.train_languages(docs)))) == {1, 2}
