@@ -47,6 +47,10 @@ NOTICE_WORDS = "cookie cookies consent gdpr notice popup modal newsletter subscr
 READER_WORDS = "comment comments reply replies disqus share sharing social related recommended"
 LAYOUT_WORDS = "nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar widget pagination"
 FURNITURE_WORDS = frozenset(f"{ADVERT_WORDS} {NOTICE_WORDS} {READER_WORDS} {LAYOUT_WORDS}".split())
+# Names that are written as one word, such as "commentlist" and "side-bar" without its hyphen.
+FURNITURE_STEMS = ("adsby", "cookiebar", "cookiebanner", "commentlist", "commentbox", "sidebar")
+# These name a part of an article where they stand inside one, and what readers wrote where they do not.
+AFTERWORDS = frozenset("discussion responses reactions".split())
 CONTENT_WORDS = frozenset("article content main post entry story".split())
 # As in "has-sidebar", where the class describes the page and not the element.
 STATE_WORDS = frozenset("has with no without open closed tag category".split())
@@ -69,7 +73,7 @@ class Element:
 
     __slots__ = (
         *("tag", "style_class", "parent", "block", "is_unseen", "is_furniture", "is_header", "is_content", "is_link"),
-        *("holds_headline", "characters", "link_characters", "links", "is_menu", "points", "is_kept"),
+        *("holds_headline", "characters", "link_characters", "links", "is_menu", "points", "is_kept", "in_content"),
     )
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]):
@@ -79,6 +83,7 @@ class Element:
         self.is_unseen = tag in UNSEEN or tag in CONTROLS or bool(parent and parent.is_unseen)
         self.is_furniture, self.is_content = tag in FURNITURE_TAGS, tag in ("article", "main")
         self.is_header = tag == "header"
+        self.in_content = bool(parent and (parent.is_content or parent.in_content))
         if attributes and tag not in ("html", "body"):
             self._read(attributes)
         self.holds_headline = self.is_menu = self.is_kept = False
@@ -87,11 +92,17 @@ class Element:
     def _read(self, attributes: dict[str, str | None]) -> None:
         role, style = attributes.get("role"), attributes.get("style")
         self.is_unseen |= "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
-        self.is_furniture |= role in FURNITURE_ROLES
+        self.is_furniture |= role in FURNITURE_ROLES or (attributes.get("aria-label") or "").lower() in FURNITURE_WORDS
         self.is_content |= role in ("main", "article")
-        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            self.is_furniture |= bool(words & FURNITURE_WORDS) and not words & STATE_WORDS
+        if self.block.tag == "pre":
+            # Classes in a listing colour its syntax: a "comment" there is not a reader's.
+            return
+        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "itemprop")).split():
+            spelt = [word.lower() for word in _NAME_WORD.findall(name)]
+            words = set(spelt)
+            is_named = words & FURNITURE_WORDS or "".join(spelt).startswith(FURNITURE_STEMS)
+            is_afterword = words & AFTERWORDS and self.tag == "div" and not self.in_content
+            self.is_furniture |= bool(is_named or is_afterword) and not words & STATE_WORDS
             self.is_header |= "header" in words
             self.is_content |= bool(words & CONTENT_WORDS)
 
@@ -244,13 +255,20 @@ def _score(elements: list[Element], blocks: list[tuple[str, Element]]) -> None:
 
 
 def _contenders(elements: list[Element], blocks: list[tuple[str, Element]]) -> list[Element]:
-    """An ``article`` with a headline and more is not outdone by any amount of text outside it."""
+    """An ``article`` with a headline and more, or else ``main``, is not outdone by any amount of text outside it."""
     with_text = {element for _, element in blocks if element.tag not in HEADINGS and not element.is_menu}
     for element in reversed(elements[1:]):
         if element in with_text:
             with_text.add(element.parent)
     articles = [element for element in elements if element.tag == "article" and element.holds_headline]
-    return [article for article in articles if article in with_text and article.score] or elements
+    in_main = set()
+    for element in elements:
+        if element.tag == "main" or element.parent in in_main:
+            in_main.add(element)
+    for marked in (articles, [element for element in elements if element in in_main]):
+        if found := [element for element in marked if element in with_text and element.score]:
+            return found
+    return elements
 
 
 def _enclosing_article(best: Element) -> Element:
@@ -259,7 +277,7 @@ def _enclosing_article(best: Element) -> Element:
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
     best = ancestor or best
-    while best.parent and best.parent.characters == best.characters and best.tag != "article":
+    while best.parent and best.parent.characters == best.characters and best.tag not in ("article", "main"):
         best = best.parent
     return best
 
@@ -278,7 +296,7 @@ def _mark_kept(elements: list[Element], best: Element) -> None:
 def _goes_with(sibling: Element, best: Element) -> bool:
     if sibling.link_density > MAX_LINK_DENSITY:
         return False
-    if best.tag == "article":
+    if best.tag in ("article", "main"):
         # The author has marked where the article ends; only its headline or a comparable part may stand outside.
         return sibling.tag == "h1" or sibling.is_content and sibling.points >= SIBLING_SHARE * best.points
     if best.style_class and (sibling.tag, sibling.style_class) == (best.tag, best.style_class):

@@ -31,6 +31,12 @@ CHATTER = "<p>Well, I think, and I have said so before, that this is, frankly, q
         f"<article class='post share-enabled'>{BODY}</article><div><h3>What you say</h3>{CHATTER}</div>",
         f"<article><div class=entry-header><h1>Title</h1></div><div class=entry-content><p>{ONE}<p>{TWO}",
         f"<div>{BODY}</div><div>" + "<a href=x><div><p>A teaser, with commas, commas, commas</p></div></a>" * 9,
+        f"<div class=content>{BODY}</div><div class=responses>{CHATTER}</div><div id=discussion>{CHATTER}</div>",
+        f"<div class=post><h1>Title</h1><p>{ONE}</p><div id=discussion><p>{TWO}</p></div></div>",
+        f"<div id=cookiebar><p>{TWO}</p></div><div>{BODY}</div><ol class=commentlist><li>{CHATTER}</ol>",
+        f"<div>{BODY}</div><div itemprop=comment>{CHATTER}</div><div class=side-bar>{CHATTER}</div>",
+        f"<article>{BODY}<ins class=adsbygoogle>Buy</ins><div aria-label=Advertisement>Buy</div></article>",
+        f"<main>{BODY}</main><div>{CHATTER}</div>",
         "<div>" * 5000 + BODY,
     ],
 )
@@ -44,6 +50,11 @@ def test_blocks_keep_their_order_their_inline_text_and_their_repeats():
     assert main_text(page) == "A & B\nunclosed\none two! links <p>\na\na\nloose\nquoted\nOnly a link"
 
 
+def test_a_comment_in_a_listing_is_part_of_the_article():
+    page = f"<article>{BODY}<pre>x = 1 <span class='token comment'># one</span></pre></article>"
+    assert main_text(page) == f"{TEXT}\nx = 1 # one"
+
+
 def test_a_short_article_beats_longer_furniture_and_none_gives_nothing():
     furniture = f"<nav>{LINKS}</nav><div class=ad>{ONE}</div><footer>{TWO}</footer>"
     assert main_text(f"{furniture}<article><p>Hi.</p></article>") == "Hi."
