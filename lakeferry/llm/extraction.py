@@ -8,7 +8,7 @@ siblings that score well or read like prose.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -54,6 +54,12 @@ AFTERWORDS = frozenset("discussion responses reactions".split())
 CONTENT_WORDS = frozenset("article content main post entry story".split())
 # As in "has-sidebar", where the class describes the page and not the element.
 STATE_WORDS = frozenset("has with no without open closed tag category".split())
+# What stands only in a page as a whole, and never in a form that is to be filled in.
+PAGE_PARTS = frozenset("nav article aside".split())
+# The link under a reader's comment, in English, German, French and Spanish.
+REPLY_LINKS = frozenset("reply antworten répondre responder".split())
+# The commas of the Latin, Arabic, Chinese and Japanese scripts.
+COMMAS = ",،，、"
 
 # The share of a paragraph's points that reaches its container, and each ancestor above that.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
@@ -66,6 +72,12 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+|no|one) (?:comments?|responses?|reply|replies|thoughts?)(?: (?:on|to) .*)?"
+    r"|(?:\d+ |readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)(?: ?\(\d+\))?"
+    r"|(?:leave|add|post) a (?:comment|reply)|join the (?:conversation|discussion)):?",
+    re.IGNORECASE,
+)
 
 
 class Element:
@@ -74,6 +86,7 @@ class Element:
     __slots__ = (
         *("tag", "style_class", "parent", "block", "is_unseen", "is_furniture", "is_header", "is_content", "is_link"),
         *("holds_headline", "characters", "link_characters", "links", "is_menu", "points", "is_kept", "in_content"),
+        *("article", "in_furniture"),
     )
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]):
@@ -86,12 +99,17 @@ class Element:
         self.in_content = bool(parent and (parent.is_content or parent.in_content))
         if attributes and tag not in ("html", "body"):
             self._read(attributes)
+        self.article = self if tag == "article" else parent and parent.article
+        # Counted from the nearest article inwards, since what lies around that may turn out to be a mere wrapper.
+        self.in_furniture = tag != "article" and bool(self.is_furniture or parent and parent.in_furniture)
         self.holds_headline = self.is_menu = self.is_kept = False
         self.characters = self.link_characters = self.links = self.points = 0
 
     def _read(self, attributes: dict[str, str | None]) -> None:
         role, style = attributes.get("role"), attributes.get("style")
         self.is_unseen |= "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
+        # A page saved under an open dialog has its article marked like this too, so it is furniture and not unseen.
+        self.is_furniture |= attributes.get("aria-hidden") == "true"
         self.is_furniture |= role in FURNITURE_ROLES or (attributes.get("aria-label") or "").lower() in FURNITURE_WORDS
         self.is_content |= role in ("main", "article")
         if self.block.tag == "pre":
@@ -187,19 +205,25 @@ def _outside_furniture(tree: Tree) -> list[Run]:
     """Drop the text of menus, adverts and the like.
 
     What only looks like furniture is spared: a wrapper around ``main``, around an article with a headline, or around
-    the headline and most of the text; and the headings in an article's own header.
+    the headline and most of the text; a form around the whole page; and the headings in an article's own header.
     """
     seen = Counter()
     for text, element, _ in tree.runs:
         seen[element] += len(text.strip())
-    total, spared = seen.total(), set()
+    total, spared, around_parts = seen.total(), set(), set()
     for element in reversed(tree.elements[1:]):
         seen[element.parent] += seen[element]
         element.parent.holds_headline |= element.tag == "h1" or element.holds_headline
         is_most = seen[element] > total / 2 and not element.is_header and element.tag != "nav"
         is_article = element.holds_headline and (is_most or element.tag == "article")
-        if is_article or element.tag == "main" or element in spared:
+        is_page = is_most and element.tag == "form" and element in around_parts
+        if is_article or is_page or element.tag == "main" or element in spared:
             spared |= {element, element.parent}
+        if element.tag in PAGE_PARTS or element.is_content and not element.is_furniture or element in around_parts:
+            around_parts.add(element.parent)
+
+    for element in (*_announced_comments(tree), *_answerable_posts(tree), *_nested_articles(tree)):
+        element.is_furniture = True
 
     dropped, in_article, in_title = set(), set(), set()
     for element in tree.elements[1:]:
@@ -216,6 +240,53 @@ def _outside_furniture(tree: Tree) -> list[Run]:
     return [run for run in tree.runs if run.element not in dropped and run.element not in in_title]
 
 
+def _announced_comments(tree: Tree) -> Iterator[Element]:
+    """A heading such as "12 comments" and its later siblings, unless the article goes on under a heading as high."""
+    titles, lead_ins = defaultdict(list), set()
+    for text, element, _ in tree.runs:
+        if element.block.tag in HEADINGS:
+            titles[element.block].append(text)
+    highest = {}
+    for heading, parts in reversed(titles.items()):
+        scope = heading.article
+        if heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(" ".join("".join(parts).split())):
+            if not scope or highest.get(scope, "h7") > heading.tag:
+                lead_ins.add(heading)
+        elif not heading.in_furniture:
+            highest[scope] = min(highest.get(scope, "h7"), heading.tag)
+
+    announced = {}
+    for element in tree.elements if lead_ins else ():
+        if element in lead_ins:
+            announced[element.parent] = element.tag
+        elif element.holds_headline or element.tag in HEADINGS and element.tag <= announced.get(element.parent, ""):
+            announced.pop(element.parent, None)
+        if element.parent in announced:
+            yield element
+
+
+def _answerable_posts(tree: Tree) -> Iterator[Element]:
+    """Siblings of one tag and class that each hold a link to reply to them."""
+    answerable = {element for text, element, _ in tree.runs if element.is_link and text.strip().lower() in REPLY_LINKS}
+    alike = defaultdict(list)
+    for element in reversed(tree.elements[1:]) if answerable else ():
+        if element in answerable:
+            answerable.add(element.parent)
+            if element.tag in BLOCKS and not element.holds_headline:
+                alike[element.parent, element.tag, element.style_class].append(element)
+    return (post for posts in alike.values() if len(posts) > 1 for post in posts)
+
+
+def _nested_articles(tree: Tree) -> Iterator[Element]:
+    """Articles inside one that has a headline and paragraphs of its own, which is how HTML marks up its comments."""
+    with_prose = {element.article for element in tree.elements if element.tag == "p" and not element.in_furniture}
+    for element in tree.elements[1:]:
+        outer = element.parent.article
+        if element.tag == "article" and outer and outer in with_prose and outer.holds_headline:
+            if not element.holds_headline:
+                yield element
+
+
 def _blocks(runs: list[Run]) -> list[tuple[str, Element]]:
     """The text of each block and its element, whose counts of characters and links are updated."""
     pieces: dict[int, tuple[list[str], Element]] = {}
@@ -246,7 +317,7 @@ def _score(elements: list[Element], blocks: list[tuple[str, Element]]) -> None:
     for text, element in blocks:
         if element.is_menu:
             continue
-        points, ancestor = 1 + text.count(",") + min(len(text) / 100, 3), containers[element]
+        points, ancestor = 1 + sum(map(text.count, COMMAS)) + min(len(text) / 100, 3), containers[element]
         for share in SHARES:
             ancestor.points += points * share
             if not ancestor.parent:

@@ -13,6 +13,7 @@ BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title\n{ONE}\n{TWO}"
 LINKS = "<ul>" + "<li><a href='/x'>Another page, with a long, long, long title</a></li>" * 9 + "</ul>"
 SCRAPS = [*"<p> </p> <div> </div> <li> <td> <a href=x> </a> <![ <!-- & < a, b".split(), "&#" + "9" * 5000]
 CHATTER = "<p>Well, I think, and I have said so before, that this is, frankly, quite, quite wrong.</p>" * 9
+POSTS = f"<div><div>Sam, on Monday <a href=#r>Reply</a></div>{CHATTER}</div>" * 2
 
 
 @pytest.mark.parametrize(
@@ -37,6 +38,15 @@ CHATTER = "<p>Well, I think, and I have said so before, that this is, frankly, q
         f"<div>{BODY}</div><div itemprop=comment>{CHATTER}</div><div class=side-bar>{CHATTER}</div>",
         f"<article>{BODY}<ins class=adsbygoogle>Buy</ins><div aria-label=Advertisement>Buy</div></article>",
         f"<main>{BODY}</main><div>{CHATTER}</div>",
+        f"<article>{BODY}<h2>12 Comments</h2>{CHATTER}<h3>Sam</h3>{CHATTER}<h2>Leave a reply</h2></article>",
+        f"<article>{BODY}<section><h2>Comments <b>(9)</b></h2>{CHATTER}</section><aside><h2>More</h2></aside>",
+        f"<div>{BODY}</div><div><h3>3 responses to Title</h3>{CHATTER}</div>",
+        f"<article>{BODY}<div>{POSTS}</div></article>",
+        f"<div><div>{BODY}</div><div>{POSTS}</div></div>",
+        f"<article>{BODY}<section><article>{CHATTER}</article></section></article>",
+        f"<article><h1>Title</h1><article><p>{ONE}</p></article><article><p>{TWO}</p></article>",
+        f"<article>{BODY}<p aria-hidden=true>{ONE}</p></article>",
+        f"<div aria-hidden=true><article>{BODY}</article></div><div role=dialog>{CHATTER}</div>",
         "<div>" * 5000 + BODY,
     ],
 )
@@ -55,6 +65,23 @@ def test_a_comment_in_a_listing_is_part_of_the_article():
     assert main_text(page) == f"{TEXT}\nx = 1 # one"
 
 
+@pytest.mark.parametrize("section", ["{}", "<section>{}</section>"])
+def test_a_section_about_comments_is_part_of_the_article(section):
+    sections = section.format(f"<h2>Comments</h2><p>{ONE}</p>") + section.format(f"<h2>Loops</h2><p>{TWO}</p>")
+    assert main_text(f"<article>{BODY}{sections}</article>") == f"{TEXT}\nComments\n{ONE}\nLoops\n{TWO}"
+
+
+def test_a_form_around_the_page_is_no_form_to_fill_in():
+    assert main_text(f"<form><nav>Home</nav><div><p>{ONE}</p><p>{TWO}</p></div></form>") == f"{ONE}\n{TWO}"
+    assert main_text(f"<p>Hi.</p><form><p>{ONE}</p><input></form>") == "Hi."
+
+
+def test_the_commas_of_other_scripts_earn_points():
+    plain, clauses = "字" * 99, "字，字、" * 10
+    page = f"<div><div><p>{plain}</p></div>字</div><div><div><p>{clauses}</p></div></div>"
+    assert main_text(page) == clauses
+
+
 def test_a_short_article_beats_longer_furniture_and_none_gives_nothing():
     furniture = f"<nav>{LINKS}</nav><div class=ad>{ONE}</div><footer>{TWO}</footer>"
     assert main_text(f"{furniture}<article><p>Hi.</p></article>") == "Hi."
