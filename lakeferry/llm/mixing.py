@@ -8,27 +8,32 @@ draw into the index of a block, so no block comes twice before all have come onc
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeferry.functions.frames import report_frame
+from lakeferry.functions.skew import with_preceding
 from lakeferry.llm.arrays import GOLDEN, runs, scramble
 from lakeferry.llm.steps import Steps, id_and_text, stored
 from lakeferry.llm.words import let, word_count, words_of
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
-# The list of sources is fetched and broadcast, as is a count per source for each range of shards.
-MAX_SOURCES = 20_000
+# One count for each band of sources and range of shards is broadcast, however many sources and shards there are.
+MAX_BANDS = 1024
 MAX_RANGES = 256
+RANGE_PARTS = 16
 DOCUMENTS_PER_RUN = 2048
 FEISTEL_STEPS = 4
+# Decimals add up to the same in any order, so reruns agree.
+WEIGHT = "decimal(28,15)"
+SHARE_COLUMNS = ["range", "source_no", "source_size", "quota", "drawn", "draws"]
 SLOT_COLUMNS = ["shard", "slot", "source_no", "block", "length"]
 
 
@@ -67,17 +72,14 @@ class Mix:
             .groupBy("source_no", "block")
             .agg(F.array_sort(F.collect_set(F.struct("place", "doc_id", "text"))).alias("parts"))
         )
-        return (
-            packed.join(self.slots.hint("shuffle_hash"), ["source_no", "block"])
-            .join(F.broadcast(self.sources), "source_no")
-            .selectExpr(
-                "shard",
-                "slot",
-                "source",
-                "length AS n_words",
-                "substring_index(array_join(parts.text, ' '), ' ', int(length)) AS text",
-                "filter(parts, part -> part.place < length).doc_id AS doc_ids",
-            )
+        slots = self.slots.join(self.sources.select("source_no", "source"), "source_no")
+        return packed.join(slots.hint("shuffle_hash"), ["source_no", "block"]).selectExpr(
+            "shard",
+            "slot",
+            "source",
+            "length AS n_words",
+            "substring_index(array_join(parts.text, ' '), ' ', int(length)) AS text",
+            "filter(parts, part -> part.place < length).doc_id AS doc_ids",
         )
 
     def _parts(self) -> Column:
@@ -93,17 +95,17 @@ class Mix:
         )
 
 
-def share_out(sizes: Sequence[int], weights: Sequence[float], total: Fraction, max_repeats: float) -> list[Fraction]:
-    """Share ``total`` by weight. No share passes ``max_repeats`` times its size; the excess goes to the others."""
-    targets = [Fraction(0)] * len(sizes)
-    open_weights = {index: Fraction(weight) for index, weight in enumerate(weights) if weight > 0}
-    weight_left = sum(open_weights.values())
-    # In this order the sources that reach their limit come first.
-    for index in sorted(open_weights, key=lambda index: sizes[index] / open_weights[index]):
-        targets[index] = min(total * open_weights[index] / weight_left, sizes[index] * Fraction(max_repeats))
-        total -= targets[index]
-        weight_left -= open_weights[index]
-    return targets
+def fill_level(total: Fraction, sums_at: Callable[[Fraction], tuple[Fraction, Fraction]]) -> Fraction:
+    """The words per unit of weight that share out ``total``, when no source takes more than its limit.
+
+    :param sums_at: for a level, the limits of the sources that are full at it, and the weights of the others.
+    """
+    level = Fraction(0)
+    while True:
+        full, open_weight = sums_at(level)
+        if not open_weight or total - full <= level * open_weight:
+            return level
+        level = (total - full) / open_weight
 
 
 def mix_sources(
@@ -124,13 +126,12 @@ def mix_sources(
 
     A null source is a source like any other. Null and empty texts have size 0 and are never drawn; a source of only
     such texts has target 0. Rows with a null id take no part, and rows that share an id count once. An empty table
-    gives an empty mix. More than ``MAX_SOURCES`` sources are refused.
+    gives an empty mix. The sources stay in a table, so there may be as many as there are documents.
 
-    :param weights: by source, with 0 for those left out; or a function from the list of sources (by code point, null
-        last) to their weights.
+    :param weights: by source, with 0 for those left out; or a function from the column of the sources' numbers (from 0,
+        by code point, null last) to one of weights. They count to 15 decimal places; null and negative ones as 0.
     """
-    spark = docs.sparkSession
-    with Steps(spark) as steps:
+    with Steps(docs.sparkSession) as steps:
         sized = steps.store(
             docs.where(F.col("doc_id").isNotNull())
             .select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count("text").alias("size"))
@@ -138,34 +139,49 @@ def mix_sources(
             .agg(F.max(F.struct("size", "source")).alias("largest"))
             .select("doc_id", "largest.*")
         )
-        totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
-        if len(totals) > MAX_SOURCES:
-            raise ValueError(f"more than {MAX_SOURCES} sources cannot be weighed one by one; group them first")
-        totals.sort(key=lambda row: (row.source is None, row.source or ""))
-        names, sizes, counts = ([row[column] for row in totals] for column in range(3))
-        listed = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-        targets = share_out(sizes, listed, sum(sizes) * Fraction(share), max_repeats)
-
-        run_counts = [math.ceil(count / DOCUMENTS_PER_RUN) for count in counts]
-        sources = report_frame(
-            spark,
-            list(zip(range(len(names)), names, sizes, map(float, targets), run_counts)),
-            "source_no long, source string, source_size long, target double, run_count long",
-        )
+        sources = stored(_with_targets(steps.store(_weighed_sources(sized, weights)), share, max_repeats))
         documents = stored(_with_offsets(sized, sources, seed))
-    quotas = np.array([round(target) for target in targets], np.int64)
-    # Unless they are stored, Spark takes the slots for as few as the ranges that they come from, and broadcasts them.
-    slots = stored(_draw_slots(spark, np.array(sizes, np.int64), quotas, block_words, shard_blocks, seed))
+    # Unless they are stored, Spark takes the slots for as few as the sources that they come from, and broadcasts them.
+    slots = stored(_draw_slots(sources, block_words, shard_blocks, seed))
     return Mix(sources.drop("run_count"), documents, slots, block_words)
 
 
+def _weighed_sources(sized: DataFrame, weights: Weights) -> DataFrame:
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.count("*") / DOCUMENTS_PER_RUN).alias("run_count")
+    )
+    totals = totals.withColumn("is_last", F.col("source").isNull())
+    sources = with_preceding(totals, [], ["is_last", "source"], sums={"source_no": "1"}).drop("is_last")
+    if callable(weights):
+        sources = sources.withColumn("weight", weights(F.col("source_no")))
+    else:
+        rows = [(name, float(weight)) for name, weight in weights.items()]
+        listed = report_frame(sized.sparkSession, rows, "listed string, weight double")
+        sources = sources.join(listed, F.col("source").eqNullSafe(F.col("listed")), "left").drop("listed")
+    return sources.withColumn("weight", F.greatest("weight", F.lit(0)).cast(WEIGHT))
+
+
+def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
+    """Share the words by weight. No target passes ``max_repeats`` times its size; the excess goes to the others."""
+    limit, weight = F.col("source_size") * max_repeats, F.col("weight")
+
+    def sums_at(level: Fraction) -> tuple[Fraction, Fraction]:
+        is_full = limit <= weight * float(level)
+        full, open_weight = sources.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))).first()
+        return Fraction(full or 0), Fraction(open_weight or 0)
+
+    level = fill_level((sources.agg(F.sum("source_size")).first()[0] or 0) * Fraction(share), sums_at)
+    target = F.least(weight * float(level), limit).alias("target")
+    return sources.select("source_no", "source", "source_size", target, "run_count")
+
+
 def _with_offsets(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Lay each source's documents end to end in a random order.
 
     The order goes by short runs, so the running sum is taken within each run and then over the runs' totals, and no
     task sees more than a run of even the largest source.
     """
-    in_runs = sized.join(F.broadcast(sources), sized.source.eqNullSafe(sources.source)).selectExpr(
+    in_runs = sized.join(sources, sized.source.eqNullSafe(sources.source)).selectExpr(
         "doc_id", "source_no", "size", f"pmod(xxhash64(doc_id, {seed}), run_count) AS run"
     )
 
@@ -218,39 +234,95 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     return result.astype(np.int64)
 
 
-def _draw_slots(
-    spark: SparkSession, sizes: np.ndarray, quotas: np.ndarray, block_words: int, shard_blocks: int, seed: int
-) -> DataFrame:
-    """Deal the draws over at most ``MAX_RANGES`` ranges of shards here, and within each range in a task."""
-    blocks = -(-sizes // block_words)
-    passes, rest = np.divmod(quotas, np.maximum(sizes, 1))
-    draws = passes * blocks - (-rest // block_words)
+def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """Deal in three steps: bands of sources over ranges of shards here, a band's sources in one task, and a range's
+    shards in another."""
+
+    def blocks_of(words: str) -> str:
+        return f"({words} + {block_words - 1}) div {block_words}"
+
+    drawing = (
+        sources.selectExpr("source_no", "source_size", "bigint(rint(target)) AS quota")
+        .where("quota > 0")
+        .selectExpr(
+            "*",
+            f"source_no % {MAX_BANDS} AS band",
+            f"quota div source_size * ({blocks_of('source_size')}) + {blocks_of('quota % source_size')} AS draws",
+        )
+    )
+    draws = np.zeros(MAX_BANDS, np.int64)
+    for band, count in drawing.groupBy("band").sum("draws").collect():
+        draws[band] = count
     total = int(draws.sum())
-    range_blocks = shard_blocks * max(math.ceil(total / shard_blocks / MAX_RANGES), 1)
-    by_range = list(deal(draws, _capacities(total, range_blocks), np.random.default_rng([seed, 0])))
-    shared = spark.sparkContext.broadcast(np.cumsum([np.zeros_like(draws), *by_range], axis=0))
+    range_shards = max(math.ceil(total / shard_blocks / MAX_RANGES), 1)
+    by_range = list(deal(draws, _capacities(total, range_shards * shard_blocks), np.random.default_rng([seed, 0])))
+    context = sources.sparkSession.sparkContext
+    shared = context.broadcast(np.array(by_range))
 
-    def slots_of(number: int) -> Iterator[pa.RecordBatch]:
-        drawn, own = shared.value[number].copy(), shared.value[number + 1] - shared.value[number]
+    def shares(band: pa.Table) -> pa.Table:
+        number = band["band"][0].as_py()
         random = np.random.default_rng([seed, 1, number])
-        by_shard = deal(own, _capacities(int(own.sum()), shard_blocks), random)
-        for shard, counts in enumerate(by_shard, number * range_blocks // shard_blocks):
-            source, place = runs(counts)
-            done, index = np.divmod(drawn[source] + place, blocks[source])
-            drawn += counts
-            size = sizes[source]
-            length = np.minimum(np.minimum(size, quotas[source] - done * size) - index * block_words, block_words)
-            # A source's short last block stays last in every pass, so that a draw's number tells its length.
-            block, is_full = index.copy(), index < size // block_words
-            key = scramble(scramble((source + (seed << 32)).astype(np.uint64)) + done.astype(np.uint64))
-            block[is_full] = permute(index[is_full], size[is_full] // block_words, key[is_full])
-            slot = random.permutation(len(source))
-            yield pa.record_batch([np.full(len(source), shard), slot, source, block, length], names=SLOT_COLUMNS)
-
-    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (shard for batch in batches for number in batch["id"].to_pylist() for shard in slots_of(number))
-
-    return spark.range(len(by_range)).mapInArrow(slots, ", ".join(f"{name} long" for name in SLOT_COLUMNS))
+        return _range_shares(band.sort_by("source_no"), shared.value[:, number], random)
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = pa.Table.from_batches(batches).sort_by("source_no")
+        first_shard = own["range"][0].as_py() * range_shards
+        yield from _range_slots(own, first_shard, block_words, shard_blocks, seed)
+
+    # The shares are far fewer than the slots that they give, so adaptive execution must not merge their partitions.
+    tasks = max(min(len(by_range), context.defaultParallelism), 1)
+    by_source = drawing.groupBy("band").applyInArrow(shares, _longs(SHARE_COLUMNS))
+    return by_source.repartition(tasks, "range").groupBy("range").applyInArrow(slots, _longs(SLOT_COLUMNS))
+
+
+def _range_shares(band: pa.Table, capacities: np.ndarray, random: np.random.Generator) -> pa.Table:
+    """For each range and each of its sources: the source's ``draws`` in it, and those ``drawn`` in earlier ranges."""
+    facts = np.stack([band[name].to_numpy() for name in ("source_no", "source_size", "quota")])
+    drawn, shares = np.zeros(len(band), np.int64), []
+    for number, counts in enumerate(deal(band["draws"].to_numpy(), capacities, random)):
+        own = np.flatnonzero(counts)
+        shares.append(np.vstack([np.full(len(own), number), facts[:, own], drawn[own], counts[own]]))
+        drawn += counts
+    return pa.table(list(np.ascontiguousarray(np.hstack(shares))), names=SHARE_COLUMNS)
+
+
+def _range_slots(
+    shares: pa.Table, first_shard: int, block_words: int, shard_blocks: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """The slots of one range, a shard at a time."""
+    _, sources, sizes, quotas, drawn, draws = (shares[name].to_numpy().copy() for name in SHARE_COLUMNS)
+    random = np.random.default_rng([seed, 2, first_shard])
+    for shard, (present, counts) in enumerate(_shard_counts(draws, shard_blocks, random), first_shard):
+        owner, place = runs(counts)
+        row = present[owner]
+        source, size = sources[row], sizes[row]
+        done, index = np.divmod(drawn[row] + place, -(-size // block_words))
+        drawn[present] += counts
+        length = np.minimum(np.minimum(size, quotas[row] - done * size) - index * block_words, block_words)
+        # A source's short last block stays last in every pass, so that a draw's number tells its length.
+        block, is_full = index.copy(), index < size // block_words
+        key = scramble(scramble((source + (seed << 32)).astype(np.uint64)) + done.astype(np.uint64))
+        block[is_full] = permute(index[is_full], size[is_full] // block_words, key[is_full])
+        slot = random.permutation(len(source))
+        yield pa.record_batch([np.full(len(source), shard), slot, source, block, length], names=SLOT_COLUMNS)
+
+
+def _shard_counts(
+    draws: np.ndarray, shard_blocks: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each shard's sources and their counts. Dealing part by part spares a shard the sources that its part lacks."""
+    total = int(draws.sum())
+    part_blocks = shard_blocks * math.ceil(total / shard_blocks / RANGE_PARTS)
+    for counts in deal(draws, _capacities(total, part_blocks), random):
+        present = np.flatnonzero(counts)
+        if part_blocks == shard_blocks:
+            yield present, counts[present]
+        else:
+            yield from ((present[inner], own) for inner, own in _shard_counts(counts[present], shard_blocks, random))
+
+
+def _longs(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
 def _capacities(total: int, each: int) -> Iterator[int]:

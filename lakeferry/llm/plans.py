@@ -3,8 +3,6 @@ states the same result where SQL can."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +63,8 @@ FROM scored QUALIFY rank <= 20
 """
 
 
-def cycling_weights(sources: Sequence[str | None]) -> list[int]:
-    return [(5, 2, 1)[place % 3] for place in range(len(sources))]
+def cycling_weights(source_no: Column) -> Column:
+    return F.array(*map(F.lit, (5, 2, 1)))[source_no % 3]
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +72,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mix_sources(load(spark, data_dir, "documents"), cycling_weights)
     taken = mix.pieces().groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     return (
-        mix.documents.join(F.broadcast(mix.sources), "source_no")
+        mix.documents.join(mix.sources, "source_no")
         .join(taken, "doc_id", "left")
         .selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
     )

@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,10 +16,7 @@ from tests.support import bag
 COLUMNS = "doc_id long, text string, source string"
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 5)), max_size=8))
-def test_targets_equal_those_of_resharing_until_none_is_above(sources):
-    sizes, weights = [size for size, _ in sources], [weight for _, weight in sources]
+def reshared(sizes, weights):
     capped: set[int] = set()
     while True:
         left = sum(sizes) - sum(3 * sizes[n] for n in capped)
@@ -26,9 +24,20 @@ def test_targets_equal_those_of_resharing_until_none_is_above(sources):
         targets = [3 * sizes[n] if n in capped else Fraction(left * weights[n], weight) for n in range(len(sizes))]
         above = {n for n, target in enumerate(targets) if target > 3 * sizes[n]}
         if not above:
-            break
+            return targets
         capped |= above
-    assert mixing.share_out(sizes, weights, Fraction(sum(sizes)), 3) == targets
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 5)), max_size=8))
+def test_targets_equal_those_of_resharing_until_none_is_above(sources):
+    def sums_at(level):
+        full = sum(3 * size for size, weight in sources if 3 * size <= level * weight)
+        return Fraction(full), Fraction(sum(weight for size, weight in sources if 3 * size > level * weight))
+
+    sizes, weights = [size for size, _ in sources], [weight for _, weight in sources]
+    level = mixing.fill_level(Fraction(sum(sizes)), sums_at)
+    assert [min(level * weight, 3 * size) for size, weight in sources] == reshared(sizes, weights)
 
 
 @settings(deadline=None)
@@ -83,6 +92,27 @@ def test_the_blocks_hold_the_planned_words_and_reach_every_target(spark, monkeyp
     assert bag(again.pieces()) == bag(mix.pieces())
 
 
+def test_any_number_of_sources_reach_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_RANGES", 4)
+    sizes = [n * n % 23 for n in range(25_000)]
+    docs = table(spark, [(n, "word " * size, f"site {n:05d}") for n, size in enumerate(sizes)], COLUMNS)
+    mix = mixing.mix_sources(docs, cycling_weights, block_words=4, shard_blocks=50)
+
+    targets = [row.target for row in mix.sources.orderBy("source_no").collect()]
+    assert targets == pytest.approx(reshared(sizes, [(5, 2, 1)[n % 3] for n in range(len(sizes))]), rel=1e-12)
+    taken = dict(mix.pieces().groupBy("doc_id").sum("n_words").collect())
+    assert taken == {n: round(target) for n, target in enumerate(targets) if round(target)}
+    slots = sorted((row.shard, row.slot) for row in mix.slots.collect())
+    assert slots == [divmod(number, 50) for number in range(len(slots))]
+
+
+def test_weights_by_name_may_be_fractions_and_name_the_null_source(spark):
+    rows = [(n, "word " * 100, source) for n, source in enumerate(["a", "b", "c", "d", None])]
+    mix = mixing.mix_sources(table(spark, rows, COLUMNS), {"a": 0.3, "b": 0, "c": -1, None: 0.1, "absent": 9})
+    targets = dict(mix.sources.select("source", "target").collect())
+    assert targets == pytest.approx({"a": 300, "b": 0, "c": 0, "d": 0, None: 200})
+
+
 def test_an_empty_table_or_one_without_weights_gives_an_empty_mix(spark):
     docs = table(spark, [(1, "some words", "a")], COLUMNS)
     assert mixing.mix_sources(docs, {"other": 1}).pieces().isEmpty()
