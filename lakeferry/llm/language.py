@@ -24,8 +24,8 @@ UNDETERMINED = "und"
 EXCERPT_CHARACTERS = 160
 # An automaton has fewer than twice as many states as its text has bytes, so this keeps them within 16 bits.
 MAX_REFERENCE_BYTES = 32_000
-MAX_MODEL_BYTES = 256 << 20
-MAX_LANGUAGES = 256
+# More than ISO 639-3 has codes. A column with more values than this names something other than languages.
+MAX_LANGUAGES = 10_000
 
 # Texts are parsed side by side in lanes of this many bytes. Each lane begins a new phrase.
 LANE_BYTES = 256
@@ -118,19 +118,30 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_languages(
-    docs: DataFrame, *, excerpts: int = 400, reference_bytes: int = MAX_REFERENCE_BYTES
+    docs: DataFrame,
+    *,
+    excerpts: int = 400,
+    total_excerpts: int = 100_000,
+    reference_bytes: int = MAX_REFERENCE_BYTES,
+    model_bytes: int = 256 << 20,
 ) -> list[Automaton]:
     """One automaton per value of ``lang``, in the order of the names.
 
     Rows with a null ``lang`` or without a letter teach nothing, and copies of a text count once. The sample depends
-    on the texts alone, so reruns agree. More than ``MAX_LANGUAGES`` languages or ``MAX_MODEL_BYTES`` of automata are
-    refused, since the model is broadcast.
+    on the texts alone, so reruns agree. The languages share the sample and the model evenly: the more there are, the
+    shorter their references. A ``lang`` of more than ``MAX_LANGUAGES`` values is taken for a mistake and raises.
 
     :param excerpts: a language's reference is made of at most this many excerpts, each from another text.
+    :param total_excerpts: the most excerpts of all languages together, though each gets at least one.
     :param reference_bytes: the most bytes in a reference.
+    :param model_bytes: the most bytes in all automata together, which are broadcast.
     """
     if not 0 < reference_bytes <= MAX_REFERENCE_BYTES:
         raise ValueError(f"reference_bytes must be between 1 and {MAX_REFERENCE_BYTES}")
+    languages = max(docs.agg(F.count_distinct(F.col("lang").cast("string"))).first()[0], 1)
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {languages} values, more than there are languages")
+    places = min(excerpts, max(total_excerpts // languages, 1))
     text = F.col("text").cast("string")
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(1))) + 1
     chance = F.xxhash64("excerpt")
@@ -138,21 +149,26 @@ def train_languages(
         docs.select(F.col("lang").cast("string"), text.substr(start, F.lit(EXCERPT_CHARACTERS)).alias("excerpt"))
         .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
         # One excerpt wins each place. The places spread a large language over as many groups.
-        .groupBy("lang", F.pmod(chance, F.lit(excerpts)).alias("place"))
+        .groupBy("lang", F.pmod(chance, F.lit(places)).alias("place"))
         .agg(F.min_by("excerpt", chance).alias("excerpt"))
         .groupBy("lang")
         .agg(F.array_join(F.array_sort(F.collect_list(F.struct("place", "excerpt")))["excerpt"], " "))
     )
-    references = sample.limit(MAX_LANGUAGES + 1).collect()
-    if len(references) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    model = [
-        build_automaton(language, _letters(pa.array([joined]))[0][:reference_bytes].tobytes())
-        for language, joined in sorted(references)
+    references = {language: _letters(pa.array([joined]))[0].tobytes() for language, joined in sample.collect()}
+    return [
+        build_automaton(language, _shortened(references[language][:reference_bytes], model_bytes // languages))
+        for language in sorted(references)
     ]
-    if sum(automaton.moves.nbytes for automaton in model) > MAX_MODEL_BYTES:
-        raise ValueError("the automata are too large to broadcast; lower reference_bytes")
-    return model
+
+
+def _shortened(reference: bytes, room: int) -> bytes:
+    """As much of the reference as is sure to give an automaton of at most ``room`` bytes."""
+    while reference:
+        width = len(set(reference)) + 2
+        if (2 * len(reference) + width + 1) * width * np.uint16().itemsize <= room:
+            break
+        reference = reference[: len(reference) * 9 // 10]
+    return reference
 
 
 def identify_languages(docs: DataFrame, model: list[Automaton]) -> DataFrame:

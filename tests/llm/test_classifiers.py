@@ -107,3 +107,18 @@ def test_ties_go_to_the_first_language_and_no_model_knows_none(spark):
 def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
     docs = table(spark, [(1, "some text", None), (2, "да", None), (3, "12 + 3", None), (4, None, None)], LABELLED)
     assert set(by_id(language.keep_identified(docs, language.train_languages(docs)))) == {1, 2}
+
+
+def test_hundreds_of_languages_share_a_bounded_model(spark):
+    def text(number, seed):
+        """Made-up prose: every language has ten words of its own."""
+        chance = random.Random(number)
+        vocabulary = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(10)]
+        return " ".join(random.Random(seed).choices(vocabulary, k=40))
+
+    rows = [(n, text(n % 300, n), f"l{n % 300:03d}") for n in range(3300)]
+    docs = table(spark, rows, LABELLED)
+    model = language.train_languages(docs.where("doc_id >= 300"), total_excerpts=1500, model_bytes=8 << 20)
+    assert len(model) == 300 and sum(automaton.moves.nbytes for automaton in model) <= 8 << 20
+    predictions = by_id(language.identify_languages(docs.where("doc_id < 300"), model))
+    assert {doc_id: row.lang_pred for doc_id, row in predictions.items()} == {n: lang for n, _, lang in rows[:300]}
