@@ -50,11 +50,23 @@ def list_array(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold at most ``SLICE_BYTES`` in these columns beyond their first row."""
+def binary_array(offsets: np.ndarray, data: bytes | pa.Buffer) -> pa.LargeBinaryArray:
+    """The stretches of ``data`` between the offsets, without copying it."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def unnested(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of all lists in a row, and the offsets between which each list lies."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def slices(batches: Iterable[pa.RecordBatch], *columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold at most ``size`` bytes in these columns beyond their first row."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns) + ROW_BYTES
-        cuts = [*np.flatnonzero(changes(np.cumsum(sizes) // SLICE_BYTES)), len(batch)]
+        cuts = [*np.flatnonzero(changes(np.cumsum(sizes) // size)), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
