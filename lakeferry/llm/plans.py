@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.llm.alignment import align_tokens, count_links, rate_links
 from lakeferry.llm.decontamination import find_leaks
 from lakeferry.llm.extraction import extract_articles
 from lakeferry.llm.language import identify_languages, train_languages
@@ -14,7 +15,10 @@ from lakeferry.llm.mixing import mix_sources
 from lakeferry.llm.near_duplicates import near_duplicate_classes
 from lakeferry.llm.neighbours import quantised, top_k_join
 from lakeferry.llm.quality import score_quality, train_quality
+from lakeferry.llm.steps import stored
 from lakeferry.llm.substrings import cut_spans, find_repeats
+from lakeferry.llm.token_shards import write_token_shards
+from lakeferry.llm.tokenizing import tokenizer_file
 from lakeferry.llm.warc import read_archive, write_archive
 from lakeferry.llm.words import word_count, words_of
 from lakeferry.plans.setting import load
@@ -23,6 +27,10 @@ from lakeferry.storage.shared import workspace
 # The notices whose exact occurrences the licence report counts.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+END_ID = 2
+
 
 def held_out() -> Column:
     """Whether a document is in the quarter that no model learns from, so that accuracy can be measured on it."""
@@ -183,3 +191,20 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     return extract_articles(load(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_stream(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token shards in a new shared folder, and report each as it is read back."""
+    docs, vocabulary = load(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
+    shards = write_token_shards(docs, workspace(spark, "tokens").path, vocabulary, END_ID, plain_specials=False)
+    return shards.documents(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document, and rate its links by how usual they are in the whole corpus."""
+    vocabularies = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY))
+    aligned = align_tokens(load(spark, data_dir, "documents"), *vocabularies, outputs=("groups", "links"))
+    aligned = stored(aligned.selectExpr("* EXCEPT (groups)", "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"))
+    return rate_links(aligned, count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
