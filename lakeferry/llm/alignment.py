@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.llm.arrays import binary_array, list_array, offsets_of, slices, unnested
+from lakeferry.llm.arrays import binary_array, changes, list_array, offsets_of, slices, unnested
 from lakeferry.llm.steps import id_and_text
 from lakeferry.llm.tokenizing import ENCODING_BYTES, Encoder, SharedTokenizer
 
@@ -32,6 +32,9 @@ OUTPUTS = {
 }
 # A link is one number: the A id in the upper half, the B id in the lower.
 ID_BITS = 32
+# Each token or link takes a dozen 64-bit numbers on its way, so they are handled in small parts.
+ALIGNED_BYTES = 1 << 18
+RATED_LINKS = 1 << 17
 # What follows an id in the text of the groups: within a side, after A's side, after B's side, and at the very end.
 SEPARATORS = (",", "|", ";", "")
 
@@ -127,8 +130,8 @@ def align_tokens(
     - ``links``: the last ids of each group, as ``a << 32 | b``.
 
     A text has no tokens if it is null or empty, or if either side's tokens do not spell it exactly. Null and repeated
-    ids pass through, other columns are ignored, and an empty table gives no rows. Texts are aligned a megabyte at a
-    time, but none is split: a longer one needs about 80 bytes of memory for each of its own.
+    ids pass through, other columns are ignored, and an empty table gives no rows. No text is split, so a very
+    long one needs about 80 bytes of memory for each of its own.
 
     :param tokenizer_a: the path of a byte-level ``.json`` vocabulary or of a sentencepiece model, as is ``tokenizer_b``.
     """
@@ -138,7 +141,7 @@ def align_tokens(
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = dict(zip("ab", (tokenizer.encoder() for tokenizer in shared)))
-        for batch in slices(_encoded(batches, encoders), "text"):
+        for batch in slices(_encoded(batches, encoders), "text", size=ALIGNED_BYTES):
             alignment = Alignment(*_faithful_sides(batch, encoders))
             counts = {"n_a": alignment.a.offsets, "n_b": alignment.b.offsets, "n_groups": alignment.group_offsets}
             columns = {"doc_id": batch["doc_id"], **{name: np.diff(offsets) for name, offsets in counts.items()}}
@@ -191,7 +194,7 @@ def rate_links(aligned: DataFrame, table: DataFrame) -> DataFrame:
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, measures = pd.Index(shared.value[0]), [np.append(values, 0) for values in shared.value[1:]]
-        for batch in batches:
+        for batch in _in_parts(batches):
             links, offsets = unnested(batch["links"])
             found = known.get_indexer(links)
             totals = [np.diff(offsets), *(np.diff(offsets_of(values[found])[offsets]) for values in measures)]
@@ -199,3 +202,9 @@ def rate_links(aligned: DataFrame, table: DataFrame) -> DataFrame:
             yield pa.record_batch([*rest.columns, *totals], [*rest.schema.names, *added.names])
 
     return rows.mapInArrow(rate, StructType([*rows.drop("links").schema, *added]))
+
+
+def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = [*np.flatnonzero(changes(batch["links"].offsets.to_numpy()[1:] // RATED_LINKS)), len(batch)]
+        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
