@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,29 +17,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from lakeferry.functions.frames import empty_frame
 from lakeferry.llm.arrays import offsets_of, runs, scramble
 from lakeferry.llm.steps import Steps, stored
 
 RESULT = "query_id long, rank int, vec_id long, score long"
+# ``overflow`` is 1 for a score above all longs, -1 for one below them, and otherwise 0.
+SCORES = "query_id long, vec_id long, overflow long, score long"
 
-# Two vectors with smaller squared lengths have an inner product that fits a 64-bit integer.
-MAX_SQUARED_LENGTH = 2.0**62
+# The types in which vectors are multiplied, fastest first, and the squared lengths below which the first two are exact.
+ARITHMETICS = (np.float64, np.int64, object)
+EXACT_BELOW = (2.0**52, 2.0**62)
 # Distances are rounded; bounds are widened by this much, so that rounding never prunes a neighbour or a tie.
 SLACK = 1e-6
 ROWS_AT_ONCE = 1024
 COPIES_AT_ONCE = 16_384
 SCORES_AT_ONCE = 2_000_000
+# The most that a tile holds of queries, and again of data.
+SIDE_BYTES = 32 << 20
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
-    """floor(scale * x) for each component. Null, non-finite and overflowing components become null."""
+    """floor(scale * x) for each component, as doubles, which hold it however large it is."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < MAX_SQUARED_LENGTH, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
 
     return F.transform(vector, component)
 
@@ -52,8 +58,9 @@ class Sphere:
 
     def matrix(self, vectors: pa.Array) -> np.ndarray:
         """The vectors as rows; shorter ones are filled up with zeros."""
-        rows = np.zeros((len(vectors), self.dimensions), np.int64)
-        rows[runs(pc.list_value_length(vectors).to_numpy())] = vectors.flatten().to_numpy()
+        components = vectors.flatten().to_numpy()
+        rows = np.zeros((len(vectors), self.dimensions), components.dtype)
+        rows[runs(pc.list_value_length(vectors).to_numpy())] = components
         return rows
 
     def points(self, vectors: pa.Array, is_query: np.ndarray) -> np.ndarray:
@@ -84,27 +91,31 @@ def top_k_join(
     *,
     exclude_own_id: bool = True,
     max_pivots: int = 1024,
-    group_queries: int = 2048,
-    slice_rows: int = 16_384,
+    group_queries: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """For each query its ``k`` highest inner products, or all if there are fewer; ties go to the smaller ``vec_id``.
 
-    Both inputs have ``vec_id`` and an integer array ``vector``. The result has ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``. It is exact whatever the pivots are; they only decide how much data is copied.
+    Both inputs have ``vec_id`` and an array ``vector`` of whole numbers, as integers or doubles. The result has
+    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. It is exact whatever the pivots are; they only decide how
+    much data is copied. Vectors may be of any size, and the job fails only if a score that it returns fits no long.
 
-    Rows take no part if their id, their vector or a component is null, or if the squared length reaches 2**62, where
-    scores would overflow. Shorter vectors count as filled up with zeros. Rows that share an id count once, with the
-    least of their vectors. Without queries or without data the result is empty.
+    Rows take no part if their id, their vector or a component is null, or if a component is not finite. Shorter
+    vectors count as filled up with zeros. Rows that share an id count once, with the least of their vectors. Other
+    columns are ignored. Without queries or without data the result is empty.
 
     :param max_pivots: bounds the sample and the summaries that are fetched and broadcast.
-    :param group_queries: about how many queries one task takes; a fuller cell is split.
-    :param slice_rows: about how many data rows one task takes.
+    :param group_queries: about how many queries one task takes; a fuller cell is split. A data row is copied at most
+        once per group, so by default it is as many as ``SIDE_BYTES`` hold.
+    :param slice_rows: about how many data rows one task takes; by default as many, or fewer to keep all tasks busy.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark = data.sparkSession
     with Steps(spark) as steps:
-        rows = steps.store(_usable(queries, True).unionByName(_usable(data, False)))
+        components = (side.schema["vector"].dataType.elementType for side in (queries, data))
+        kind = "array<long>" if all(isinstance(own, IntegralType) for own in components) else "array<double>"
+        rows = steps.store(_usable(queries, kind, True).unionByName(_usable(data, kind, False)))
         is_data = ~F.col("is_query")
         n_queries, n_data, dimensions, longest = rows.agg(
             F.count_if("is_query"), F.count_if(is_data), F.max(F.size("vector")), F.max(F.when(is_data, F.col("norm")))
@@ -118,31 +129,37 @@ def top_k_join(
         pivots = sphere.points(vectors, np.zeros(len(vectors), bool))
         placed = steps.store(_with_cells(rows, sphere, pivots))
 
+        fitting, tasks = SIDE_BYTES // (8 * (dimensions + 4)) + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        group_queries = group_queries or fitting
+        slice_rows = slice_rows or min(fitting, math.ceil(n_data * math.ceil(n_queries / group_queries) / tasks))
         routes = _plan_routes(placed, pivots, k + exclude_own_id, group_queries, slice_rows)
         best_of_tiles = (
             _with_tiles(placed, routes)
             .groupBy("tile")
-            .applyInArrow(
-                lambda tile: _solve_tile(tile, sphere, k, exclude_own_id), "query_id long, vec_id long, score long"
-            )
+            .applyInArrow(lambda tile: _solve_tile(tile, sphere, k, exclude_own_id), SCORES)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = best_of_tiles.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return stored(ranked.where(F.col("rank") <= k))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+        best = best_of_tiles.withColumn("rank", rank).where(F.col("rank") <= k)
+        score = "IF(overflow = 0, score, raise_error('a score of ' || query_id || ' fits no long')) AS score"
+        return stored(best.selectExpr("query_id", "rank", "vec_id", score))
 
 
-def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
-    """Rows that take part, with their squared length ``norm``, which any null makes null."""
+def _usable(rows: DataFrame, kind: str, is_query: bool) -> DataFrame:
+    """Rows that take part, with their squared length ``norm``."""
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return (
-        rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(F.col("vec_id").isNotNull() & (norm < MAX_SQUARED_LENGTH))
+        rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(kind))
+        .where("vec_id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
         .select("vec_id", "vector", F.lit(is_query).alias("is_query"), norm.alias("norm"))
     )
 
 
+def _row_columns(rows: DataFrame) -> str:
+    return f"vec_id long, vector {rows.schema['vector'].dataType.simpleString()}, is_query boolean"
+
+
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
     return np.sqrt(np.maximum(squares, 0))
@@ -163,7 +180,7 @@ def _with_cells(rows: DataFrame, sphere: Sphere, pivots: np.ndarray) -> DataFram
                 "distance", pa.array(distances.min(axis=1))
             )
 
-    schema = "vec_id long, vector array<long>, is_query boolean, cell long, distance double"
+    schema = f"{_row_columns(rows)}, cell long, distance double"
     return rows.select("vec_id", "vector", "is_query").mapInArrow(place, schema)
 
 
@@ -231,7 +248,7 @@ def _with_tiles(placed: DataFrame, routes: Routes) -> DataFrame:
                 tiles = pa.array(first_tile[to] + group * slices[to] + piece)
                 yield batch.select(["vec_id", "vector", "is_query"]).take(own).append_column("tile", tiles)
 
-    return placed.mapInArrow(route, "vec_id long, vector array<long>, is_query boolean, tile long")
+    return placed.mapInArrow(route, f"{_row_columns(placed)}, tile long")
 
 
 def _solve_tile(tile: pa.Table, sphere: Sphere, k: int, exclude_own_id: bool) -> pa.Table:
@@ -239,22 +256,34 @@ def _solve_tile(tile: pa.Table, sphere: Sphere, k: int, exclude_own_id: bool) ->
     tile = tile.sort_by("vec_id")
     is_query, ids = tile["is_query"].to_numpy(), tile["vec_id"].to_numpy()
     vectors = sphere.matrix(tile["vector"].combine_chunks())
-    # Doubles multiply much faster, and exactly as long as no sum can pass 2**53.
-    if float(np.abs(vectors).max(initial=0)) ** 2 * sphere.dimensions < 2**53:
-        vectors = vectors.astype(float)
-    query_ids, queries, data_ids, data = ids[is_query], vectors[is_query], ids[~is_query], vectors[~is_query]
-
-    found = [np.empty((3, 0), np.int64)]
-    wanted = min(k + exclude_own_id, len(data))
-    step = max(SCORES_AT_ONCE // max(len(data), 1), 1)
-    for start in range(0, len(queries) if wanted else 0, step):
+    widths = np.searchsorted(EXACT_BELOW, np.square(vectors, dtype=float).sum(axis=1), "right")
+
+    found = [np.empty((4, 0), np.int64)]
+    for query_width, data_width in product(np.unique(widths[is_query]), np.unique(widths[~is_query])):
+        sides = is_query & (widths == query_width), ~is_query & (widths == data_width)
+        queries, data = (_converted(vectors[side], ARITHMETICS[max(query_width, data_width)]) for side in sides)
+        query_ids, data_ids = (ids[side] for side in sides)
+        for query, row, scores in _highest(queries, data, min(k + exclude_own_id, len(data))):
+            overflow = (scores > 2**63 - 1).astype(np.int64) - (scores < -(2**63))
+            fitting = np.where(overflow, 0, scores).astype(np.int64)
+            found.append(np.stack([query_ids[query], data_ids[row], overflow, fitting]))
+    best = np.concatenate(found, axis=1)
+    if exclude_own_id:
+        best = best[:, best[0] != best[1]]
+    return pa.table(dict(zip(("query_id", "vec_id", "overflow", "score"), np.ascontiguousarray(best))))
+
+
+def _converted(vectors: np.ndarray, arithmetic: type) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(vectors) if arithmetic is object else vectors.astype(arithmetic, copy=False)
+
+
+def _highest(queries: np.ndarray, data: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The numbers of the queries and of their ``wanted`` best rows, and the scores. Ties go to the earlier row."""
+    step = max(SCORES_AT_ONCE // len(data), 1)
+    for start in range(0, len(queries), step):
         scores = queries[start : start + step] @ data.T
         least = np.partition(scores, -wanted, axis=1)[:, -wanted, None]
         above, tied = scores > least, scores == least
         is_best = above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= wanted - above.sum(axis=1, keepdims=True))
         query, row = np.nonzero(is_best)
-        found.append(np.stack([query_ids[start + query], data_ids[row], scores[query, row].astype(np.int64)]))
-    best = np.concatenate(found, axis=1)
-    if exclude_own_id:
-        best = best[:, best[0] != best[1]]
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.ascontiguousarray(best))))
+        yield start + query, row, scores[query, row]

@@ -28,7 +28,8 @@ def test_ties_hot_vectors_and_odd_rows_give_what_brute_force_gives(spark):
     chance = random.Random(3)
     rows = [(n, [2, -1, 3] if n % 3 == 0 else [chance.randint(-4, 4) for _ in range(3)]) for n in range(-50, 550)]
     rows += [(600, [0, 0, 0]), (605, []), (610, [9]), (615, [1, 1, 1, 50]), (620, [2**30 + 1, 2**30 - 1, 1])]
-    unusable = [(700, None), (705, [1, None, 1]), (None, [9, 9, 9]), (710, [2**40, 0, 0]), rows[0], rows[0]]
+    rows += [(621, [2**32, 0, 1]), (622, [-1, 2**32 + 1, 0])]
+    unusable = [(700, None), (705, [1, None, 1]), (None, [9, 9, 9]), rows[0], rows[0]]
     queries = [row for row in rows if row[0] % 5 == 0]
     found = search(spark, queries + unusable, rows + unusable, 7, group_queries=16, slice_rows=100)
     assert found == brute_force(queries, rows, 7)
@@ -57,6 +58,12 @@ def test_fewer_rows_than_k(spark, size):
     assert search(spark, rows, rows, 20) == brute_force(rows, rows, 20)
 
 
-def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
-    vector = "array(0.5F, -0.01F, float('nan'), float('-inf'), 1e30F, NULL) AS x"
-    assert spark.range(1).selectExpr(vector).select(neighbours.quantised("x", 64)).first()[0] == [32, -1] + [None] * 4
+def test_every_finite_vector_takes_part_and_only_a_returned_score_must_fit(spark):
+    vectors = [[1.0, 0.0], [4e7, 0.0], [0.5, 1e30], [-0.01, 0.0], [-1e30, 0.0]]
+    vectors += [[np.nan, 9.0], [np.inf, 9.0], [None, 9.0]]
+    data = table(spark, list(enumerate(vectors)), "vec_id long, x array<double>")
+    data = data.select("vec_id", neighbours.quantised("x", 64).alias("vector"))
+    found = neighbours.top_k_join(data.where("vec_id = 0"), data, 3).collect()
+    assert sorted(found) == [(0, 1, 1, 163_840_000_000), (0, 2, 2, 2048), (0, 3, 3, -64)]
+    with pytest.raises(Exception, match="fits no long"):
+        neighbours.top_k_join(data.where("vec_id = 0"), data, 4)
