@@ -7,6 +7,7 @@ whose reference needs the fewest phrases, each weighed by the bits it takes to n
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,22 +17,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.skew import join_by_size
 from lakeferry.llm.arrays import runs, slices, utf8
 from lakeferry.llm.steps import id_and_text, rows_without, stored
+from lakeferry.storage.shared import checkpointed
 
 UNDETERMINED = "und"
 
-EXCERPT_CHARACTERS = 160
-# An automaton has fewer than twice as many states as its text has bytes, so this keeps them within 16 bits.
-MAX_REFERENCE_BYTES = 32_000
-# More than ISO 639-3 has codes. A column with more values than this names something other than languages.
-MAX_LANGUAGES = 10_000
-
-# Texts are parsed side by side in lanes of this many bytes. Each lane begins a new phrase.
+# Texts are parsed side by side in lanes of this many bytes. A lane guesses its first state from the bytes before it.
 LANE_BYTES = 256
+RUN_UP_BYTES = 48
 # Phrases are not independent evidence: this many bits of advantage double a language's odds.
 BITS_PER_DOUBLING = 8
 
+# An automaton is given room for two states per byte of its reference, each with four bytes for three symbols or more.
+_LEAST_BYTES_PER_BYTE = 24
 _PADDING = 0
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -40,7 +40,7 @@ class Automaton(NamedTuple):
     """The suffix automaton of one language's reference, completed so that a mismatch begins the next phrase.
 
     ``moves[state, symbol]`` is the next state. The first states, one per symbol, mean "a phrase has just begun with
-    this symbol"; counting the visits to them counts the phrases. The last state is where a lane starts and ends.
+    this symbol"; counting the visits to them counts the phrases. The last state is where a text starts and ends.
     """
 
     language: str
@@ -48,16 +48,37 @@ class Automaton(NamedTuple):
     moves: np.ndarray
     bits_per_phrase: float
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes."""
-        states, width = self.moves.shape
-        moves = self.moves.ravel()
-        state, phrases = np.full(lanes.shape[1], states - 1), np.zeros(lanes.shape[1], np.int32)
-        for symbols in np.frombuffer(lanes.tobytes().translate(self.symbols), np.uint8).reshape(lanes.shape):
-            state = moves.take(np.multiply(state, width, dtype=np.int64) + symbols)
-            phrases += state < width
+    def count_phrases(self, lanes: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The phrases that begin in each column of a matrix of bytes, of which some go on from the one before.
+
+        Two parses of a text soon begin a phrase at the same byte, and agree from there. So a guess is nearly always
+        the state in which the lane before ends. Where it is not, the lane is parsed again, so the counts are exact.
+        """
+        symbols = np.frombuffer(lanes.tobytes().translate(self.symbols), np.uint8).reshape(lanes.shape)
+        run_ups = np.roll(symbols[-RUN_UP_BYTES:], 1, axis=1) * continues
+        first, _ = self._walk_all(np.full(len(continues), len(self.moves) - 1), run_ups)
+        last, phrases = self._walk_all(first, symbols)
+        for lane in np.flatnonzero(continues & (first != np.roll(last, 1))):
+            while lane < len(continues) and continues[lane] and first[lane] != last[lane - 1]:
+                first[lane] = last[lane - 1]
+                last[lane], phrases[lane] = self._walk_one(int(first[lane]), symbols[:, lane].tolist())
+                lane += 1
         return phrases
 
+    def _walk_all(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        moves, width, phrases = self.moves.ravel(), self.moves.shape[1], np.zeros(len(states), np.int32)
+        for row in symbols:
+            states = moves.take(np.multiply(states, width, dtype=np.int64) + row)
+            phrases += states < width
+        return states, phrases
+
+    def _walk_one(self, state: int, symbols: list[int]) -> tuple[int, int]:
+        moves, width, phrases = memoryview(self.moves.ravel()), self.moves.shape[1], 0
+        for symbol in symbols:
+            state = moves[state * width + symbol]
+            phrases += state < width
+        return state, phrases
+
 
 def build_automaton(language: str, reference: bytes) -> Automaton:
     """Symbol 0 is the padding of a lane, 1 stands for every byte that the reference lacks, the rest are its bytes."""
@@ -66,7 +87,7 @@ def build_automaton(language: str, reference: bytes) -> Automaton:
     width = len(alphabet) + 2
     idle = width + len(edges)
 
-    moves = np.tile(np.arange(width, dtype=np.uint16), (idle + 1, 1))
+    moves = np.tile(np.arange(width, dtype=np.min_scalar_type(idle)), (idle + 1, 1))
     for state, targets in enumerate(edges, width):
         moves[state, list(targets)] = [width + target for target in targets.values()]
     for symbol, target in edges[0].items():
@@ -120,55 +141,52 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_languages(
     docs: DataFrame,
     *,
-    excerpts: int = 400,
-    total_excerpts: int = 100_000,
-    reference_bytes: int = MAX_REFERENCE_BYTES,
+    texts: int = 400,
+    total_texts: int = 100_000,
+    reference_bytes: int = 40_000,
     model_bytes: int = 256 << 20,
 ) -> list[Automaton]:
-    """One automaton per value of ``lang``, in the order of the names.
+    """One automaton per value of ``lang``, in the order of the names, from a bounded sample of whole texts.
 
     Rows with a null ``lang`` or without a letter teach nothing, and copies of a text count once. The sample depends
     on the texts alone, so reruns agree. The languages share the sample and the model evenly: the more there are, the
-    shorter their references. A ``lang`` of more than ``MAX_LANGUAGES`` values is taken for a mistake and raises.
+    shorter their references.
 
-    :param excerpts: a language's reference is made of at most this many excerpts, each from another text.
-    :param total_excerpts: the most excerpts of all languages together, though each gets at least one.
-    :param reference_bytes: the most bytes in a reference.
+    :param texts: at most this many of a language's texts are drawn.
+    :param total_texts: the most of all languages together, though each gets at least one.
+    :param reference_bytes: the drawn texts enter the reference, shortest first, as long as they fit in this. Only
+        where not even one does is the reference part of a text.
     :param model_bytes: the most bytes in all automata together, which are broadcast.
     """
-    if not 0 < reference_bytes <= MAX_REFERENCE_BYTES:
-        raise ValueError(f"reference_bytes must be between 1 and {MAX_REFERENCE_BYTES}")
-    languages = max(docs.agg(F.count_distinct(F.col("lang").cast("string"))).first()[0], 1)
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {languages} values, more than there are languages")
-    places = min(excerpts, max(total_excerpts // languages, 1))
-    text = F.col("text").cast("string")
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(1))) + 1
-    chance = F.xxhash64("excerpt")
-    sample = (
-        docs.select(F.col("lang").cast("string"), text.substr(start, F.lit(EXCERPT_CHARACTERS)).alias("excerpt"))
-        .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-        # One excerpt wins each place. The places spread a large language over as many groups.
-        .groupBy("lang", F.pmod(chance, F.lit(places)).alias("place"))
-        .agg(F.min_by("excerpt", chance).alias("excerpt"))
-        .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("place", "excerpt")))["excerpt"], " "))
+    if min(texts, total_texts, reference_bytes, model_bytes) < 1:
+        raise ValueError("the bounds of the sample and of the model must be positive")
+    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    languages = max(labelled.agg(F.count_distinct("lang")).first()[0], 1)
+    places, room = min(texts, max(total_texts // languages, 1)), model_bytes // languages
+    budget = min(reference_bytes, max(room // _LEAST_BYTES_PER_BYTE, 1))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    hashed = usable.selectExpr("*", "xxhash64(text) AS chance")
+    chosen = checkpointed(
+        # One text wins each place. The places spread a large language over as many groups.
+        hashed.groupBy("lang", F.pmod("chance", F.lit(places)))
+        .agg(F.expr("min(chance) AS chance"), F.expr("min_by(octet_length(text), chance) AS size"))
+        .selectExpr("*", "sum(size) OVER (PARTITION BY lang ORDER BY size, chance) AS so_far")
+        .where(f"so_far <= {budget} OR so_far = size")
+        .select("lang", "chance")
     )
-    references = {language: _letters(pa.array([joined]))[0].tobytes() for language, joined in sample.collect()}
-    return [
-        build_automaton(language, _shortened(references[language][:reference_bytes], model_bytes // languages))
-        for language in sorted(references)
-    ]
+    sample = join_by_size(hashed, chosen, ["lang", "chance"], "left_semi").selectExpr("lang", f"left(text, {budget})")
+    by_language = defaultdict(list)
+    for language, text in sample.distinct().collect():
+        by_language[language].append(text)
+    return [build_automaton(name, _reference(by_language[name], budget, room)) for name in sorted(by_language)]
 
 
-def _shortened(reference: bytes, room: int) -> bytes:
-    """As much of the reference as is sure to give an automaton of at most ``room`` bytes."""
-    while reference:
-        width = len(set(reference)) + 2
-        if (2 * len(reference) + width + 1) * width * np.uint16().itemsize <= room:
-            break
-        reference = reference[: len(reference) * 9 // 10]
-    return reference
+def _reference(texts: list[str], budget: int, room: int) -> bytes:
+    """The letters of as many texts, shortest first, as are sure to give an automaton of at most ``room`` bytes."""
+    letters, offsets = _letters(pa.array([f"{text} " for text in sorted(texts, key=lambda text: (len(text), text))]))
+    width = len(np.unique(letters)) + 2
+    fitting = min(max(room // (width * np.uint32().itemsize) - width - 1, 0) // 2, budget)
+    return letters[: offsets[offsets <= fitting][-1] or fitting].tobytes()
 
 
 def identify_languages(docs: DataFrame, model: list[Automaton]) -> DataFrame:
@@ -176,7 +194,8 @@ def identify_languages(docs: DataFrame, model: list[Automaton]) -> DataFrame:
 
     Every byte of every text is parsed, in one scan and without a shuffle. Ties go to the first language by name, and
     a text in an unknown script scores 1 / the number of languages. A text that is null or has no letter is ``und``
-    with score 0 and null entropy; so is every text if the model is empty. Null and repeated ids pass through.
+    with score 0 and null entropy; so is every text if the model is empty. Null and repeated ids pass through, and
+    other columns are ignored. A very long text needs about ten bytes of memory for each of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast([tuple(automaton) for automaton in model])
 
@@ -206,12 +225,13 @@ def _description_bits(texts: pa.Array, automata: list[Automaton]) -> tuple[np.nd
     letters, offsets = _letters(texts)
     sizes = np.diff(offsets)
     lane_counts = -(-sizes // LANE_BYTES)
-    owner, _ = runs(lane_counts)
+    owner, place = runs(lane_counts)
     padded = np.insert(letters, np.repeat(offsets[1:], lane_counts * LANE_BYTES - sizes), _PADDING)
     lanes = np.ascontiguousarray(padded.reshape(-1, LANE_BYTES).T)
     bits = np.zeros((max(len(automata), 1), len(texts)))
     for row, automaton in enumerate(automata):
-        bits[row] = np.bincount(owner, automaton.count_phrases(lanes), len(texts)) * automaton.bits_per_phrase
+        phrases = np.bincount(owner, automaton.count_phrases(lanes, place > 0), len(texts))
+        bits[row] = phrases * automaton.bits_per_phrase
     return bits, sizes
 
 

@@ -168,7 +168,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of quality 1, for each row. It takes one scan and no shuffle.
 
     The score depends on the whole text and on nothing else. Null and empty texts get the score of the bias alone.
-    Null and repeated ids pass through.
+    Null and repeated ids pass through, and other columns are ignored. A very long text needs about forty bytes of
+    memory for each of its own.
     """
     features, weights = model.features, docs.sparkSession.sparkContext.broadcast(model.weights)
 

@@ -1,12 +1,15 @@
 """The quality classifier and language identification."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakeferry.llm import language, quality
 from tests.llm.corpora import SYLLABLES, by_id, prose, table
@@ -63,17 +66,63 @@ def test_a_vector_depends_on_its_own_text_alone():
         assert values[row == number].tolist() == own_values.tolist()
 
 
-@settings(deadline=None)
-@given(st.text("abc", max_size=60), st.text("abcd", max_size=50))
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, text):
+def test_training_and_scoring_equal_a_plain_run_of_the_rule(spark):
+    chance, features, rule = random.Random(5), quality.Features(bits=6), quality.Ftrl()
+    rows = [(n, junk(chance, n % 3) if n % 2 else prose(chance, 30), 1 - n % 2) for n in range(20)]
+    docs = table(spark, rows, "doc_id long, text string, quality int")
+    model = quality.train_quality(docs, docs, passes=2, features=features)
+
+    def vector(text: str) -> dict:
+        return dict(zip(*features.of(pa.array([text]))[1:]))
+
+    def weight(n: int) -> float:
+        shrunk = math.copysign(max(abs(sums[n]) - rule.l1, 0), sums[n])
+        return -shrunk / ((rule.beta + squares[n] ** 0.5) / rule.alpha + rule.l2)
+
+    def score(text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(n) * value for n, value in vector(text).items())))
+
+    sums, squares = Counter(), Counter()
+    for text, label in 2 * docs.orderBy(F.xxhash64("doc_id", F.lit(1))).select("text", "quality").collect():
+        error = score(text) - label
+        for n, value in vector(text).items():
+            grown = squares[n] + (error * value) ** 2
+            sums[n] += error * value - (grown**0.5 - squares[n] ** 0.5) / rule.alpha * weight(n)
+            squares[n] = grown
+    expected = {doc_id: score(text) for doc_id, text, _ in rows}
+    assert dict(quality.score_quality(docs, model).collect()) == pytest.approx(expected, abs=1e-5)
+
+
+def greedy_phrases(reference: str, text: str) -> int:
     phrases, start = 0, 0
     while start < len(text):
         end = start + 1
         while end < len(text) and text[start : end + 1] in reference:
             end += 1
         phrases, start = phrases + 1, end
-    lane = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert language.build_automaton("xx", reference.encode()).count_phrases(lane).tolist() == [phrases]
+    return phrases
+
+
+@settings(deadline=None)
+@given(st.text("abc", max_size=60), st.text("abcd", max_size=50), st.integers(1, 60))
+def test_the_automaton_counts_the_phrases_of_a_greedy_parse_in_lanes_of_any_length(reference, text, length):
+    lanes = np.frombuffer(text.encode() + bytes(length - len(text) % length), np.uint8).reshape(-1, length).T
+    automaton = language.build_automaton("xx", reference.encode())
+    assert automaton.count_phrases(lanes, np.arange(lanes.shape[1]) > 0).sum() == greedy_phrases(reference, text)
+
+
+def test_predictions_equal_greedy_parses_of_the_whole_texts(spark):
+    chance = random.Random(7)
+    references = {"aa": f"{prose(chance, 6000)} ", "zz": f"{prose(chance, 500).replace('ka', 'ak')} {'ab' * 99}a "}
+    labelled = table(spark, [(0, text, name) for name, text in references.items()] * 2, LABELLED)
+    texts = [prose(chance, 1200), references["aa"][-4001:].strip(), "ab" * 3000, references["zz"] * 3]
+    model = language.train_languages(labelled, reference_bytes=99_999)
+    found = language.identify_languages(table(spark, 2 * list(enumerate(texts))), model).collect()
+    for number, text in enumerate(texts):
+        costs = (greedy_phrases(own, text) * math.log2(len(own) + 256) for own in references.values())
+        bits, name = min(zip(costs, references))
+        predicted = [(row.lang_pred, row.bits_per_byte) for row in found if row.doc_id == number]
+        assert predicted == [(name, pytest.approx(bits / len(text)))] * 2
 
 
 def test_languages_are_told_apart_on_unseen_and_odd_texts(spark):
@@ -118,7 +167,7 @@ def test_hundreds_of_languages_share_a_bounded_model(spark):
 
     rows = [(n, text(n % 300, n), f"l{n % 300:03d}") for n in range(3300)]
     docs = table(spark, rows, LABELLED)
-    model = language.train_languages(docs.where("doc_id >= 300"), total_excerpts=1500, model_bytes=8 << 20)
+    model = language.train_languages(docs.where("doc_id >= 300"), total_texts=1500, model_bytes=8 << 20)
     assert len(model) == 300 and sum(automaton.moves.nbytes for automaton in model) <= 8 << 20
     predictions = by_id(language.identify_languages(docs.where("doc_id < 300"), model))
     assert {doc_id: row.lang_pred for doc_id, row in predictions.items()} == {n: lang for n, _, lang in rows[:300]}

@@ -4,6 +4,7 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry.llm import plans
 from lakeferry.plans.setting import load
@@ -35,6 +36,14 @@ def test_languages_of_held_out_documents(spark, larger_sample_dir):
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] >= 0.98
 
 
+def test_held_out_labels_change_no_prediction(spark, sample_dir, tmp_path):
+    for name, column, other in (("documents", "lang", F.lit("xx")), ("labels", "quality", 1 - F.col("quality"))):
+        changed = F.when(plans.held_out(), other).otherwise(F.col(column))
+        load(spark, sample_dir, name).withColumn(column, changed).write.parquet(f"{tmp_path}/{name}.parquet")
+    for plan in (plans.quality_scores, plans.languages):
+        assert bag(plan(spark, str(tmp_path))) == bag(plan(spark, sample_dir))
+
+
 def test_the_mix_reaches_its_targets(spark, sample_dir):
     mixed = plans.source_mix(spark, sample_dir)
     assert mixed.count() == load(spark, sample_dir, "documents").count() and mixed.where("taken > 3 * size").isEmpty()
