@@ -38,10 +38,11 @@ def find_repeats(
 
     Null texts and those shorter than a window have no repeats. Rows with a null id take no part. Rows that share an
     id count as one document; if their texts differ, they share the spans found in them. An empty table gives no rows.
+    Other columns are ignored. A very long text needs about thirty bytes of memory for each of its own.
 
     :param shard_words: about how many words one index holds, which bounds a task's memory.
-    :param max_occurrences: an anchor that is more frequent would swell its shard. Its windows are compared by an
-        aggregation instead, which is just as exact and which spreads over all tasks.
+    :param max_occurrences: an anchor that is more frequent would swell its shard. Its passages are merged with
+        their copies, and their windows are dealt over further shards by a hash of all their words.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -57,14 +58,18 @@ def find_repeats(
         shard = F.when(is_ordinary, F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         matched = anchored.join(shared.hint("shuffle_hash"), "anchor")
         places = steps.store(matched.select("doc_id", "start", "windows", shard.alias("shard")))
+        crowded = places.where("shard IS NULL")
+        outermost = steps.store(_outermost_copies(crowded, texts, window))
+        further = math.ceil(max(outermost.count(), 1) * window / shard_words)
+        by_own_hash = f"{shards} + pmod(xxhash64(passage), {further}) AS shard"
         found = (
             _with_passages(places.where("shard IS NOT NULL"), texts, window)
+            .unionByName(outermost.where("passage IS NOT NULL").selectExpr("*", "1 AS windows", by_own_hash))
             .groupBy("shard")
             .applyInArrow(lambda rows: _search_shard(rows, window), "doc_id long, start int, end int")
             .selectExpr("doc_id", "array(struct(start, end)) AS intervals")
         )
-        frequent = _later_copies(places.where("shard IS NULL"), texts, window)
-        return stored(_merged(found.unionByName(frequent)))
+        return stored(_merged(found.unionByName(_copies_between(crowded, outermost, window))))
 
 
 def _anchor_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -150,27 +155,34 @@ def _long_matches(
     return np.concatenate([whole, stretches], axis=1)
 
 
-def _later_copies(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Per document the ``intervals`` of these places' windows, except for the first of each word sequence.
+def _outermost_copies(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``passage`` of the first and the last copy of each of these places' windows.
 
-    Copies of a passage are merged first, so however many there are, only one is taken apart into its windows.
+    Copies of a passage are merged first, so however many there are, only one is taken apart into its windows. A window
+    without another copy needs no search, and has a null ``passage``.
     """
     # One number instead of a struct lets every task reduce its copies in a hash table before the shuffle.
     position = F.col("doc_id").cast("decimal(19,0)") * 2**32 + F.col("start")
-    distinct = _with_passages(places, texts, window).groupBy("passage").agg(F.min(position).alias("position"))
-    firsts = (
-        distinct.selectExpr("position", "split(passage, ' ') AS words")
+    passages = _with_passages(places, texts, window)
+    return (
+        passages.groupBy("passage")
+        .agg(F.min(position).alias("first"), F.max(position).alias("last"))
+        .selectExpr("first", "last", "split(passage, ' ') AS words")
         .selectExpr("*", f"explode(sequence(0, size(words) - {window})) AS step")
-        .groupBy(F.expr(f"array_join(slice(words, step + 1, {window}), ' ')"))
-        .agg(F.expr("min(position + step) AS position"))
-        .selectExpr("position", f"int(pmod(position, {2**32})) AS first")
-        .selectExpr(f"(position - first) div {2**32} AS doc_id", "first")
+        .groupBy(F.expr(f"array_join(slice(words, step + 1, {window}), ' ') AS passage"))
+        .agg(F.expr("min(first + step) AS first"), F.expr("max(last + step) AS last"))
+        .selectExpr("IF(first < last, passage, NULL) AS passage", "explode(array_distinct(array(first, last))) AS at")
+        .selectExpr(f"int(pmod(at, {2**32})) AS start", f"(at - start) div {2**32} AS doc_id", "passage")
     )
+
+
+def _copies_between(places: DataFrame, outermost: DataFrame, window: int) -> DataFrame:
+    """Per document the ``intervals`` of the windows that were merged away, all of which follow their first copy."""
     starts = places.selectExpr("doc_id", "sequence(start, start + windows - 1) AS starts")
     return (
-        starts.unionByName(firsts, allowMissingColumns=True)
+        starts.unionByName(outermost.select("doc_id", "start"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.array_except(F.flatten(F.collect_list("starts")), F.collect_list("first")).alias("later"))
+        .agg(F.array_except(F.flatten(F.collect_list("starts")), F.collect_list("start")).alias("later"))
         .where("size(later) > 0")
         .selectExpr("doc_id", f"transform(later, start -> struct(start, start + {window} AS end)) AS intervals")
     )

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakeferry.llm import substrings
 from lakeferry.llm.fm_index import FmIndex, WaveletTree
 from lakeferry.llm.substrings import cut_spans, find_repeats
 from tests.llm.corpora import LIKE_LARGE_DATA, by_id, prose, split, table
@@ -91,3 +92,12 @@ def test_different_texts_under_one_id_share_their_spans(spark, max_occurrences):
     docs = table(spark, [(1, "a b c"), (2, "one two three a b c"), (2, "x"), (2, None), (3, "a b c four")])
     cut = cut_spans(docs, find_repeats(docs, 3, max_occurrences=max_occurrences)).select("doc_id", "text")
     assert set(map(tuple, cut.collect())) == {(1, "a b c"), (2, "one two three "), (2, "x"), (2, None), (3, "four")}
+
+
+def test_a_passage_of_thousands_of_copies_is_merged_and_then_searched_in_an_index(spark, monkeypatch):
+    passage = prose(random.Random(1), 22)
+    searched, search = spark.sparkContext.accumulator(0), substrings._search_shard
+    monkeypatch.setattr(substrings, "_search_shard", lambda rows, size: searched.add(len(rows)) or search(rows, size))
+    repeats = find_repeats(table(spark, [(n, passage) for n in range(5000)]), 20)
+    assert {n: row.spans for n, row in by_id(repeats).items()} == {n: [(0, 22)] for n in range(1, 5000)}
+    assert searched.value == 2 * 3
