@@ -7,6 +7,8 @@
 4. The sketch of a pair's union estimates its similarity, and the full sets confirm those that may reach the threshold.
 5. Members of long lists that did not link to their leader are compared with the rest in tiles of bounded size, so no
    link is lost to the short cut.
+6. Where too many are left for that, as when pages share only a footer, the family is listed again under each member's
+   rarest shingles. That is exact, and leaves out what many share, unless a document has hardly anything else.
 """
 
 from __future__ import annotations
@@ -15,12 +17,15 @@ import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.frames import union_all
 from lakeferry.llm.arrays import list_array, offsets_of, slices
 from lakeferry.llm.components import connected_components
 from lakeferry.llm.similarity import as_fraction, fewest_hits
@@ -31,21 +36,40 @@ LINKS = "leader long, member long"
 
 # A list of more documents than this is split, or led, instead of giving its pairs.
 SHORT_LIST = 8
+# The chance that the sketches of a pair right at the threshold share no list.
+LISTING_MISS_PROBABILITY = 4e-7
+LEAST_SKETCH_SIZE = 64
+# Up to this many blocks of strays, tiles copy each of a family's texts a few times at most.
+FEW_BLOCKS = 2
 BLOCK_SHINGLES = 300_000
 COLUMNS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Jaccard similarity of the sets of ``width`` consecutive words, and the test of it on sketches."""
+    """Jaccard similarity of the sets of ``width`` consecutive words, and unless ``is_exact`` its test on sketches."""
 
     width: int
     threshold: Fraction
-    sketch_size: int
+    is_exact: bool
+
+    @cached_property
+    def listed_values(self) -> int:
+        """So many of the least values of a similar pair's union all but surely begin three in a row that are shared."""
+        shared, count = float(self.threshold), -2
+        # The chances of having had no such run, and of ending on none, one or two shared values.
+        chances = 1.0, 0.0, 0.0
+        while sum(chances) > LISTING_MISS_PROBABILITY:
+            chances, count = (sum(chances) * (1 - shared), chances[0] * shared, chances[1] * shared), count + 1
+        return max(count, 2)
 
     @property
+    def sketch_size(self) -> int:
+        return LEAST_SKETCH_SIZE if self.is_exact else max(self.listed_values + 2, LEAST_SKETCH_SIZE)
+
+    @cached_property
     def least_estimate(self) -> float:
-        return fewest_hits(self.sketch_size, self.threshold) / self.sketch_size
+        return 0 if self.is_exact else fewest_hits(self.sketch_size, self.threshold) / self.sketch_size
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingle hashes, ascending."""
@@ -57,30 +81,36 @@ class Similarity:
         return shared * self.threshold.denominator >= (size + other_size - shared) * self.threshold.numerator
 
 
+class Families(NamedTuple):
+    """The followers of long lists' leaders, each marked ``is_stray`` unless it links to its leader.
+
+    ``blocks`` has the ``stray_blocks`` and ``linked_blocks`` of each leader that has strays.
+    """
+
+    followers: DataFrame
+    blocks: DataFrame
+
+
 def near_duplicate_classes(
-    docs: DataFrame,
-    *,
-    width: int = 5,
-    threshold: float = 0.8,
-    sketch_size: int = 64,
-    listed_values: int = 40,
-    block_documents: int = 256,
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, exact: bool = False, block_documents: int = 256
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that a chain of links reaches.
 
     Documents link if the Jaccard similarity of their shingle sets is at least ``threshold``. A to Z are lower-cased,
     and a text of fewer than ``width`` words is one shingle. Every link is confirmed on the full sets of 64-bit
-    hashes. With the defaults, a pair right at the threshold is missed less than once in a million.
+    hashes. The lower the threshold, the deeper the sketches: a pair right at it is missed about once in a million.
 
     Null texts and those without a word have 0 shingles and link with nothing, not even each other. Rows with a null
-    id take no part. Rows that share an id must be copies, and give one row. An empty table gives no rows.
+    id take no part. Rows that share an id give one row, with the greatest size and the least class of their texts.
+    Other columns are ignored, and an empty table gives no rows. A very long text needs about thirty bytes of memory
+    for each of its own.
 
-    :param listed_values: how many of a sketch's values enter the inverted lists. Lower thresholds need more.
+    :param exact: miss no pair at all, by listing every document under its rarest shingles. It shuffles all shingles.
     :param block_documents: about half as many documents as one tile compares.
     """
-    if width < 1 or not 0 < listed_values <= sketch_size - 2:
-        raise ValueError("width must be positive, and sketch_size at least 2 more than a positive listed_values")
-    similarity = Similarity(width, as_fraction(threshold), sketch_size)
+    if width < 1:
+        raise ValueError("width must be positive")
+    similarity = Similarity(width, as_fraction(threshold), exact)
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     with Steps(docs.sparkSession) as steps:
         sketched = steps.store(_sketches(texts, similarity))
@@ -89,11 +119,7 @@ def near_duplicate_classes(
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
         )
-        pairs, followers = _overlaps(distinct, listed_values, steps)
-        plausible = steps.store(_estimated(pairs.unionByName(followers.drop("size")).distinct(), distinct, similarity))
-        links = steps.store(_confirmed(plausible, texts, similarity))
-        further = _links_among_followers(followers, links, texts, similarity, block_documents, steps)
-        components = connected_components(links.unionByName(further), steps)
+        components = connected_components(union_all(_links(distinct, texts, similarity, block_documents, steps)), steps)
 
         classes = steps.store(
             distinct.join(components, F.col("doc_id") == F.col("node"), "left").selectExpr(
@@ -102,8 +128,8 @@ def near_duplicate_classes(
         )
         return stored(
             sketched.join(classes, "digest", "left")
-            .selectExpr("doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id")
-            .distinct()
+            .groupBy("doc_id")
+            .agg(F.expr("max(size) AS n_shingles"), F.expr("min(coalesce(component, doc_id)) AS component_id"))
         )
 
 
@@ -116,13 +142,12 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = similarity.sets(batch["text"])
-            least = [hashes[: similarity.sketch_size] for hashes in sets]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "size": _lengths(sets),
                     "digest": pa.array([hashlib.blake2b(hashes, digest_size=16).digest() for hashes in sets]),
-                    "sketch": list_array(offsets_of(_lengths(least)), np.concatenate(least)),
+                    "sketch": _as_lists([hashes[: similarity.sketch_size] for hashes in sets]),
                 }
             )
 
@@ -133,8 +158,36 @@ def _lengths(sets: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([len(hashes) for hashes in sets], np.int64)
 
 
-def _overlaps(distinct: DataFrame, listed_values: int, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """The pairs that short lists propose, and the members of long lists with their leaders."""
+def _as_lists(sets: Sequence[np.ndarray]) -> pa.Array:
+    return list_array(offsets_of(_lengths(sets)), np.concatenate(sets))
+
+
+def _links(
+    distinct: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int, steps: Steps
+) -> Iterator[DataFrame]:
+    """Tables of confirmed links that together connect whatever is similar."""
+
+    def follow(entries: DataFrame, own_texts: DataFrame) -> tuple[DataFrame, Families]:
+        pairs, followers = _overlaps(steps.store(entries), steps)
+        plausible = steps.store(_estimated(pairs.unionByName(followers.drop("size")).distinct(), distinct, similarity))
+        confirmed = steps.store(_confirmed(plausible, own_texts, similarity))
+        return confirmed, _families(followers, confirmed, block_documents, steps)
+
+    unsettled = distinct
+    if not similarity.is_exact:
+        links, (followers, blocks) = follow(_sketch_entries(distinct, similarity.listed_values, steps), texts)
+        are_few = F.col("stray_blocks") <= FEW_BLOCKS
+        yield from (links, _links_in_tiles(Families(followers, blocks.where(are_few)), texts, similarity))
+        if blocks.where(~are_few).isEmpty():
+            return
+        unsettled = followers.join(blocks.where(~are_few), "leader").selectExpr("member AS doc_id").distinct()
+    texts = steps.store(texts.join(unsettled.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi"))
+    links, families = follow(_rarest_entries(texts, similarity, steps), texts)
+    yield from (links, _links_in_tiles(families, texts, similarity))
+
+
+def _sketch_entries(distinct: DataFrame, listed_values: int, steps: Steps) -> DataFrame:
+    """Each document in the ``list`` of every leading value of its sketch that another has too."""
     postings = distinct.selectExpr(
         "doc_id",
         "size",
@@ -142,15 +195,46 @@ def _overlaps(distinct: DataFrame, listed_values: int, steps: Steps) -> tuple[Da
             struct(value, xxhash64(value, get(sketch, i + 1), get(sketch, i + 2)) AS with_next)))""",
     )
     values = steps.store(postings.groupBy("value").count().where("count > 1"))
-    entries = steps.store(
-        postings.join(values.hint("shuffle_hash"), "value").selectExpr(
-            f"IF(count > {SHORT_LIST}, with_next, value) AS list",
-            "doc_id",
-            "size",
-            # One shared value is no sign of similarity, unless the set is tiny or the list stands for three values.
-            f"count > {SHORT_LIST} OR size < {listed_values} AS is_telling",
-        )
+    return postings.join(values.hint("shuffle_hash"), "value").selectExpr(
+        f"IF(count > {SHORT_LIST}, with_next, value) AS list",
+        "doc_id",
+        "size",
+        # One shared value is no sign of similarity, unless the set is tiny or the list stands for three values.
+        f"count > {SHORT_LIST} OR size < {listed_values} AS is_telling",
     )
+
+
+def _rarest_entries(texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """Each document in the ``list`` of every shingle that could be the rarest that it shares with a similar one.
+
+    That takes enough shingles that are no rarer: the threshold's share of its own, and more if even the smallest
+    document in the list is not much smaller (the prefix and position filters of Xiao et al., 2008).
+    """
+    above, below = similarity.threshold.as_integer_ratio()
+
+    def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = similarity.sets(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "hashes": _as_lists(sets)})
+
+    hashed = texts.mapInArrow(whole_sets, "doc_id long, hashes array<long>")
+    values = hashed.selectExpr("doc_id", "bigint(size(hashes)) AS size", "explode(hashes) AS list")
+    counts = steps.store(values.groupBy("list").count().where("count > 1"))
+    length = f"greatest(size(shared) - (size * {above} + {below - 1}) div {below} + 1, 0)"
+    prefixes = steps.store(
+        values.join(counts.hint("shuffle_hash"), "list")
+        .groupBy("doc_id", "size")
+        .agg(F.expr("sort_array(collect_list(struct(count, list))).list AS shared"))
+        .selectExpr("doc_id", "size", "size(shared) AS n_shared", f"slice(shared, 1, {length}) AS prefix")
+        .selectExpr("doc_id", "size", "n_shared", "posexplode(prefix) AS (place, list)")
+    )
+    lists = steps.store(prefixes.groupBy("list").agg(F.min("size").alias("smallest")))
+    has_enough = f"(n_shared - place) * {above + below}L >= (size + smallest) * {above}"
+    return prefixes.join(lists, "list").where(has_enough).selectExpr("list", "doc_id", "size", "true AS is_telling")
+
+
+def _overlaps(entries: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The pairs that short lists propose, and the members of long lists with their leaders."""
     long_lists = steps.store(entries.groupBy("list").count().where(f"count > {SHORT_LIST}"))
 
     pairs = (
@@ -200,21 +284,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return _with_both(pairs, texts, "text").mapInArrow(confirm, LINKS)
 
 
-def _links_among_followers(
-    followers: DataFrame, links: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int, steps: Steps
-) -> DataFrame:
-    """Compare each follower that did not link to its leader with the leader's other followers.
-
-    The strays fill the first blocks, those that did link the others. Two blocks of the latter need not meet, so a
-    family that is close to its leader costs time in proportion to its size, however large it is.
-    """
+def _families(followers: DataFrame, links: DataFrame, block_documents: int, steps: Steps) -> Families:
     marked = steps.store(
         followers.join(links.distinct().withColumn("linked", F.lit(True)), ["leader", "member"], "left").selectExpr(
             "leader", "member", "size", "linked IS NULL AS is_stray"
         )
     )
     load = f"greatest(1 / {block_documents}, size / {BLOCK_SHINGLES})"
-    families = steps.store(
+    blocks = steps.store(
         marked.groupBy("leader")
         .agg(
             F.expr(f"ceil(sum(IF(is_stray, {load}, 0))) AS stray_blocks"),
@@ -223,9 +300,18 @@ def _links_among_followers(
         )
         .where("stray_blocks > 0 AND followers > 1")
     )
+    return Families(marked, blocks)
+
+
+def _links_in_tiles(families: Families, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each follower that did not link to its leader with the leader's other followers.
+
+    The strays fill the first blocks, those that did link the others. Two blocks of the latter need not meet, so a
+    family that is close to its leader costs time in proportion to its size, however large it is.
+    """
     chance = "xxhash64(leader, member)"
     tiles = (
-        marked.join(families, "leader")
+        families.followers.join(families.blocks, "leader")
         .join(texts.withColumnRenamed("doc_id", "member"), "member")
         .selectExpr(
             "*",

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from lakeferry.functions.frames import report_frame
+from lakeferry.llm import near_duplicates
 from lakeferry.llm.components import connected_components
 from lakeferry.llm.near_duplicates import keep_representatives, near_duplicate_classes
 from lakeferry.llm.steps import Steps
@@ -27,7 +28,7 @@ def least_reachable(nodes, links):
     return {node: root(node) for node in nodes}
 
 
-def brute_force(rows, width):
+def brute_force(rows, width, percent=80):
     sets = {}
     for doc_id, text in rows:
         words = [word.encode().lower() for word in split(text)]
@@ -35,7 +36,7 @@ def brute_force(rows, width):
     links = (
         (one, other)
         for (one, a), (other, b) in combinations(sets.items(), 2)
-        if a and 5 * len(a & b) >= 4 * (len(a) + len(b) - len(a & b))
+        if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))
     )
     return {(doc_id, len(sets[doc_id]), least): 1 for doc_id, least in least_reachable(sets, links).items()}
 
@@ -63,18 +64,30 @@ def corpus(chance):
     return list(zip(chance.sample(range(-2000, 2000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_the_classes_are_those_of_comparing_all_pairs(spark, width):
+@pytest.mark.parametrize("width, percent, exact", [(2, 80, False), (5, 80, False), (5, 50, False), (2, 70, True)])
+def test_the_classes_are_those_of_comparing_all_pairs(spark, width, percent, exact):
     rows = corpus(random.Random(width))
     docs = table(spark, [*rows, rows[0], (None, rows[0][1])])
     with settings(spark, LIKE_LARGE_DATA):
-        classes = near_duplicate_classes(docs, width=width, block_documents=16)
-    expected = brute_force(rows, width)
+        classes = near_duplicate_classes(docs, width=width, threshold=percent / 100, exact=exact, block_documents=16)
+    expected = brute_force(rows, width, percent)
     assert bag(classes) == expected
     kept = keep_representatives(docs, classes)
     assert kept.columns == docs.columns and set(by_id(kept)) == {least for _, _, least in expected} | {None}
 
 
+def test_pages_that_share_only_a_footer_meet_in_no_tile(spark, monkeypatch):
+    chance = random.Random(8)
+    footers = [prose(chance, words) for words in (60, 160)]
+    pages = [f"{prose(chance, 200 - len(footer.split()))} {footer}" for footer in footers for _ in range(300)]
+    rows = [*enumerate(pages), (1000, edited(chance, pages[0], 1)), (1001, edited(chance, pages[-1], 1)), (1001, "x")]
+    tiled, link_tile = spark.sparkContext.accumulator(0), near_duplicates._link_tile
+    monkeypatch.setattr(near_duplicates, "_link_tile", lambda tile, own: tiled.add(len(tile)) or link_tile(tile, own))
+    classes = near_duplicate_classes(table(spark, rows), block_documents=16)
+    assert bag(classes) == {(n, 196, {1000: 0, 1001: 599}.get(n, n)): 1 for n, _ in rows}
+    assert tiled.value < len(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(table(spark, [])).isEmpty()
 
