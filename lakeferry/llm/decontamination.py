@@ -2,9 +2,10 @@
 
 The Jaccard similarity of a short item and a long document is tiny even if the item is wholly inside, so sketches of
 one fixed size would miss it. As in LSH Ensemble (Zhu et al., 2016), both sides are partitioned by size, and each
-partition gets the sketch that its bounds call for. An item keeps its least few shingle hashes. A document keeps its
-least hashes up to the highest that any item small enough to fit in it has kept, so longer ones keep more. The share
-of an item's sketch that a document's sketch holds estimates containment, and the shingles themselves confirm it.
+partition gets the sketch that its bounds call for. An item keeps a few more of its least shingle hashes than a leak
+of the partition's largest may lack. A document's sketch for a partition is its hashes up to the highest that the
+partition has kept. These lie within each other, so one pass probes all partitions whose items could fit in it. A pair
+whose sketches share enough is a candidate, and the shingles themselves confirm it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeferry.functions.frames import union_all
-from lakeferry.llm.similarity import as_fraction, fewest_hits
+from lakeferry.llm.similarity import as_fraction
 from lakeferry.llm.steps import Steps, id_and_text, rows_without, stored
 from lakeferry.llm.words import let, words_of
 
@@ -25,7 +26,10 @@ LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 
 # A sketch has this many values more than an item may lack, so that one stock phrase makes no candidate.
 SURE_HITS = 3
-MAX_SKETCH_SIZE = 32
+# A shingle of more items than this, such as an instruction's, enters a sketch only where nothing else can.
+STOCK_ITEMS = 8
+# Shorter items stand in clean text by chance, so they are reported but remove no document.
+TELLING_WORDS = 8
 
 
 def find_leaks(
@@ -36,14 +40,14 @@ def find_leaks(
     threshold: float = 0.8,
     max_broadcast_shingles: int = 500_000,
 ) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``containment`` wherever a document holds ``threshold`` of an item's shingles.
+    """``doc_id``, ``item_id``, ``containment`` and ``item_words`` wherever a document holds ``threshold`` of an item.
 
     A shingle is ``width`` consecutive words of letters and digits, in lower case. A shorter item is one shingle, and
-    is looked for whole. Reported pairs are exact. None is missed for items of up to a few dozen shingles, and fewer
-    than one in a billion for longer ones.
+    is looked for whole. The result is exact: sketches are so deep that no leak can avoid them.
 
     Texts that are null or have no word neither leak nor are leaked. Documents with a null id take no part; items
-    with one do. Repeated rows on either side count once. If either table is empty, so is the result.
+    with one do. Repeated rows on either side count once. If either table is empty, so is the result. Other columns
+    are ignored. A very long text that is a candidate needs about twenty bytes of memory for each of its own.
 
     :param benchmark: ``item_id`` and ``text``.
     :param max_broadcast_shingles: a benchmark with more is joined by a shuffle instead of being broadcast.
@@ -53,7 +57,7 @@ def find_leaks(
     share = as_fraction(threshold)
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     with Steps(docs.sparkSession) as steps:
-        items = steps.store(_sketched_items(benchmark, width, share))
+        items = steps.store(_sketched(steps.store(_shingled_items(benchmark, width)), share))
         # One row per shingle width and power of two.
         partitions = (
             items.groupBy("width", "size_class")
@@ -79,22 +83,22 @@ def find_leaks(
         )
 
         shingles = let(_words(), lambda words: F.concat(*(_shingles(words, each, _joined) for each in widths)))
-        whole = items.select("item", "item_id", "size", "needed", F.explode("shingles").alias("shingle")).hint(strategy)
+        suspects = texts.join(candidates.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
+        whole = items.select("item", "item_id", "item_words", "size", "needed", "shingles").hint(strategy)
+        # One row per candidate pair. The item comes first, so that no document is shuffled once per item.
         return stored(
-            texts.join(candidates.hint("shuffle_hash"), "doc_id", "left_semi")
-            .select("doc_id", F.explode(shingles).alias("shingle"))
-            .join(whole, "shingle")
-            .join(candidates, ["doc_id", "item"], "left_semi")
-            .groupBy("doc_id", "item", "item_id", "size", "needed")
-            .agg(F.count_distinct("shingle").alias("shared"))
+            suspects.select("doc_id", shingles.alias("held"))
+            .join(candidates.join(whole, "item").hint("shuffle_hash"), "doc_id")
+            .groupBy("doc_id", "item", "item_id", "item_words", "size", "needed")
+            .agg(F.expr("max(size(array_intersect(held, shingles))) AS shared"))
             .where("shared >= needed")
-            .selectExpr("doc_id", "item_id", "shared / size AS containment")
+            .selectExpr("doc_id", "item_id", "shared / size AS containment", "item_words")
         )
 
 
-def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, for which ``find_leaks`` found nothing."""
-    return rows_without(docs, leaks)
+def drop_leaks(docs: DataFrame, leaks: DataFrame, min_words: int = TELLING_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which ``find_leaks`` found no item of ``min_words`` or more."""
+    return rows_without(docs, leaks.where(F.col("item_words") >= min_words))
 
 
 def _words() -> Column:
@@ -112,14 +116,14 @@ def _shingles(words: Column, width: int, combine: Callable[..., Column]) -> Colu
     return F.transform(starts, lambda start: combine(*(words[start + step] for step in range(width))))
 
 
-def _sketched_items(benchmark: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """Per item its shingles, how many of them a leak needs, its sketch, and how many hits that must get."""
+def _shingled_items(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).distinct()
     words = F.col("words")
-    by_width = union_all(
+    return union_all(
         items.where(F.least(F.size(words), F.lit(width)) == each).select(
             F.xxhash64("item_id", F.lit("/"), words).alias("item"),
             "item_id",
+            F.size(words).alias("item_words"),
             F.lit(each).alias("width"),
             F.array_distinct(_shingles(words, each, _joined)).alias("shingles"),
             F.sort_array(F.array_distinct(_shingles(words, each, F.xxhash64))).alias("hashes"),
@@ -127,21 +131,29 @@ def _sketched_items(benchmark: DataFrame, width: int, share: Fraction) -> DataFr
         for each in range(1, width + 1)
     )
 
+
+def _sketched(items: DataFrame, share: Fraction) -> DataFrame:
+    """Add how many of its shingles a leak of an item needs, its sketch, and how many hits that must get."""
+    values = items.selectExpr("item", "explode(hashes) AS value")
+    frequent = values.groupBy("value").count().where(f"count > {STOCK_ITEMS}")
+    stock = values.join(frequent, "value", "left_semi").groupBy("item").agg(F.collect_list("value").alias("stock"))
+
     def needed(size: str) -> str:
         return f"(({size}) * {share.numerator}L + {share.denominator - 1}) div {share.denominator}"
 
     largest = "shiftleft(2L, size_class) - 1"
-    sized = by_width.selectExpr(
+    depth = f"greatest(least({largest} - {needed(largest)} + {SURE_HITS}, size(own)), size - needed + 1)"
+    sized = items.join(stock, "item", "left").selectExpr(
         "*",
         "size(shingles) AS size",
         f"{needed('size')} AS needed",
         "length(bin(size)) - 1 AS size_class",
-        f"slice(hashes, 1, least({largest} - {needed(largest)} + {SURE_HITS}, {MAX_SKETCH_SIZE})) AS sketch",
+        "array_except(hashes, coalesce(stock, array())) AS own",
+        f"slice(array_union(own, hashes), 1, {depth}) AS sketch",
+        # A leak cannot lack more of the sketch than of the whole item.
+        "size(sketch) - (size - needed) AS least_hits",
     )
-    # A leak cannot lack more of the sketch than of the whole item, and is all but sure not to lack most of a full one.
-    likely = F.when(F.size("sketch") == MAX_SKETCH_SIZE, fewest_hits(MAX_SKETCH_SIZE, share))
-    least_hits = F.greatest(F.size("sketch") - (F.col("size") - F.col("needed")), likely, F.lit(1))
-    return sized.drop("hashes").withColumn("least_hits", least_hits)
+    return sized.drop("hashes", "stock", "own")
 
 
 def _sketch(words: Column, partitions: Sequence[Row]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.llm.alignment import align_tokens, count_links, rate_links
-from lakeferry.llm.decontamination import find_leaks
+from lakeferry.llm.decontamination import TELLING_WORDS, find_leaks
 from lakeferry.llm.extraction import extract_articles
 from lakeferry.llm.language import identify_languages, train_languages
 from lakeferry.llm.licenses import scan_licenses
@@ -124,18 +124,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, how many, and the highest containment."""
+    """For every document, whether it holds benchmark items, how many, and the highest containment.
+
+    Items that are short enough to stand there by chance are counted apart.
+    """
     docs = load(spark, data_dir, "documents")
     leaks = find_leaks(docs, load(spark, data_dir, "benchmark"))
-    by_document = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("containment").alias("highest"))
+    by_document = leaks.groupBy("doc_id").agg(
+        F.expr(f"count_if(item_words >= {TELLING_WORDS}) AS n_items"),
+        F.expr(f"max(IF(item_words >= {TELLING_WORDS}, containment, NULL)) AS highest"),
+        F.expr(f"count_if(item_words < {TELLING_WORDS}) AS n_short"),
+    )
     return (
         docs.select("doc_id")
         .join(by_document, "doc_id", "left")
         .selectExpr(
             "doc_id",
-            "n_items IS NOT NULL AS contaminated",
+            "highest IS NOT NULL AS contaminated",
             "coalesce(n_items, 0) AS n_items",
             "coalesce(highest, 0) AS containment",
+            "coalesce(n_short, 0) AS n_short_items",
         )
     )
 
@@ -154,13 +162,13 @@ WITH items AS (
         unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS shingle
     FROM texts, (SELECT DISTINCT width FROM item_shingles)
 ), leaks AS (
-    SELECT doc_id, count(*) / size AS containment
+    SELECT doc_id, IF(len(words) >= 8, count(*) / size, NULL) AS containment, size
     FROM document_shingles
     JOIN (SELECT item_id, words, len(shingles) AS size, unnest(shingles) AS shingle FROM item_shingles) USING (shingle)
     GROUP BY doc_id, item_id, words, size HAVING 5 * count(*) >= 4 * size
 )
 SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
-    coalesce(max(containment), 0) AS containment
+    coalesce(max(containment), 0) AS containment, count(size) - count(containment) AS n_short_items
 FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id
 """
 
@@ -204,7 +212,8 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Align two tokenizers on every document, and rate its links by how usual they are in the whole corpus."""
     vocabularies = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY))
     aligned = align_tokens(load(spark, data_dir, "documents"), *vocabularies, outputs=("groups", "links"))
-    aligned = stored(aligned.selectExpr("* EXCEPT (groups)", "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"))
+    digest = "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"
+    aligned = stored(aligned.selectExpr("* EXCEPT (groups)", digest))
     return rate_links(aligned, count_links(aligned)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -24,7 +25,7 @@ def brute_force(docs, items):
             width = max((width for width in held if shingles(item, width)), default=0)
             own = shingles(item, width)
             if own and 5 * len(own & held[width]) >= 4 * len(own):
-                found[doc_id, item_id, len(own & held[width]) / len(own)] = 1
+                found[doc_id, item_id, len(own & held[width]) / len(own), len(item.split())] = 1
     return found
 
 
@@ -54,10 +55,23 @@ def test_exactly_the_contained_items_are_found_without_python(spark, monkeypatch
 
     clean = decontamination.drop_leaks(docs, leaks)
     assert clean.columns == docs.columns
-    assert set(by_id(clean)) == {None, *range(len(rows))} - {doc_id for doc_id, _, _ in expected}
+    assert set(by_id(clean)) == {None, *range(len(rows))} - {doc_id for doc_id, *_, words in expected if words >= 8}
 
 
 def test_empty_tables_leak_nothing(spark):
     docs, items = table(spark, [(1, "one two three")]), table(spark, [(1, "one two three")], ITEMS)
     assert decontamination.find_leaks(docs, items.where("false")).isEmpty()
     assert decontamination.find_leaks(docs.where("false"), items).isEmpty()
+
+
+def test_an_opening_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    chance = random.Random(10)
+    opening = prose(chance, 30)
+    items = [(n, f"{opening} {prose(chance, 12)}") for n in range(200)]
+    docs = [(n, f"{prose(chance, 20)} {text} {opening}") for n, text in items]
+    steps, store = [], decontamination.Steps.store
+    monkeypatch.setattr(decontamination.Steps, "store", lambda s, rows: steps.append(rows.collect()) or store(s, rows))
+    leaks = decontamination.find_leaks(table(spark, docs), table(spark, items, ITEMS))
+    *_, sketched, candidates = steps
+    assert bag(leaks) == {(n, n, 1.0, 42): 1 for n, _ in items} and len(candidates) == len(items)
+    assert max(Counter(value for item in sketched for value in item.sketch).values()) <= decontamination.STOCK_ITEMS
