@@ -3,6 +3,9 @@
 Each paragraph earns points for its length and its commas, and passes them to its nearest ancestors. An element's
 score is discounted by the share of its text that lies in links. The best container is kept, with those of its
 siblings that score well or read like prose.
+
+Only markup that declares an element to be furniture, such as ``nav``, takes its text out. A class or id that suggests
+so is just a weight on the points within, so such an element still wins where nothing on the page reads better.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,15 +45,21 @@ ENDED_BY = {
 }
 
 # Page furniture, by tag, by ARIA role, and by the words of a class or id.
-FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+LANDMARKS = frozenset("nav header footer aside".split())
+FURNITURE_TAGS = LANDMARKS | frozenset("form menu dialog".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert".split())
 ADVERT_WORDS = "ad ads advert adverts advertisement advertising sponsor sponsored promo banner"
-NOTICE_WORDS = "cookie cookies consent gdpr notice popup modal newsletter subscribe signup paywall"
-READER_WORDS = "comment comments reply replies disqus share sharing social related recommended"
-LAYOUT_WORDS = "nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar widget pagination"
-FURNITURE_WORDS = frozenset(f"{ADVERT_WORDS} {NOTICE_WORDS} {READER_WORDS} {LAYOUT_WORDS}".split())
-# Names that are written as one word, such as "commentlist" and "side-bar" without its hyphen.
-FURNITURE_STEMS = ("adsby", "cookiebar", "cookiebanner", "commentlist", "commentbox", "sidebar")
+NOTICE_WORDS = "cookie cookies consent gdpr notice popup modal newsletter subscribe signup"
+READER_WORDS = frozenset("comment comments reply replies disqus".split())
+FOREIGN_WORDS = frozenset(f"{ADVERT_WORDS} {NOTICE_WORDS}".split()) | READER_WORDS
+LAYOUT_WORDS = frozenset(
+    "nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar pagination".split()
+    + "share sharing social related recommended".split()
+)
+# Frames around anything, the article's own title and paragraphs included.
+FRAME_WORDS = frozenset("widget paywall".split())
+# Names that are written as one word.
+FOREIGN_STEMS = ("adsby", "cookiebar", "cookiebanner", "commentlist", "commentbox")
 # These name a part of an article where they stand inside one, and what readers wrote where they do not.
 AFTERWORDS = frozenset("discussion responses reactions".split())
 CONTENT_WORDS = frozenset("article content main post entry story".split())
@@ -67,13 +78,18 @@ CONTENT_BONUS = 10
 SIBLING_SHARE = 0.2
 PROSE_CHARACTERS = 80
 MAX_LINK_DENSITY = 0.5
+# The weights of an element that, by its name, may be furniture, is likely to be, or is all but sure to be.
+MAYBE, LIKELY, SURELY = 0.5, 0.1, 0.001
+# Within the article, a weighted element stays if up to this many of its points, weighted, make one.
+COUNTED_POINTS = 8
+LEAST_SCORE = 0.1
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
-    r"(?:(?:\d+|no|one) (?:comments?|responses?|reply|replies|thoughts?)(?: (?:on|to) .*)?"
+    r"(?:(?:\d+|no|one) (?:comments?|responses?|reply|replies|thoughts?)(?: (?:on|to) (?P<subject>.*))?"
     r"|(?:\d+ |readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)(?: ?\(\d+\))?"
     r"|(?:leave|add|post) a (?:comment|reply)|join the (?:conversation|discussion)):?",
     re.IGNORECASE,
@@ -84,45 +100,68 @@ class Element:
     """An element with the totals of what lies below it. Elements are listed in page order, parents first."""
 
     __slots__ = (
-        *("tag", "style_class", "parent", "block", "is_unseen", "is_furniture", "is_header", "is_content", "is_link"),
-        *("holds_headline", "characters", "link_characters", "links", "is_menu", "points", "is_kept", "in_content"),
-        *("article", "in_furniture"),
+        *("tag", "style_class", "parent", "block", "article", "is_unseen", "is_header", "is_frame", "is_link"),
+        *("is_content", "in_content", "in_main", "in_furniture", "in_landmark", "holds_headline", "weight", "standing"),
+        *("characters", "link_characters", "links", "is_menu", "points", "own_points", "page_headers", "is_kept"),
     )
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]):
         self.tag, self.style_class, self.parent = tag, attributes.get("class"), parent
         self.block = self if tag in BLOCKS or not parent else parent.block
+        self.article = self if tag == "article" else parent and parent.article
         self.is_link = tag == "a" and "href" in attributes or bool(parent and parent.is_link)
         self.is_unseen = tag in UNSEEN or tag in CONTROLS or bool(parent and parent.is_unseen)
-        self.is_furniture, self.is_content = tag in FURNITURE_TAGS, tag in ("article", "main")
-        self.is_header = tag == "header"
+        self.is_content, self.is_header = tag in ("article", "main"), tag == "header"
+        self.in_main = self.is_content or bool(parent and parent.in_main)
         self.in_content = bool(parent and (parent.is_content or parent.in_content))
+        self.is_frame = self.is_header and self.in_main
+        self.weight = MAYBE if self.is_frame else 0 if tag in FURNITURE_TAGS else 1
         if attributes and tag not in ("html", "body"):
             self._read(attributes)
-        self.article = self if tag == "article" else parent and parent.article
+        self.in_landmark = tag in LANDMARKS and not self.is_frame or bool(parent and parent.in_landmark)
+        self.page_headers = (self.is_header and not self.in_main) + (parent.page_headers if parent else 0)
         # Counted from the nearest article inwards, since what lies around that may turn out to be a mere wrapper.
-        self.in_furniture = tag != "article" and bool(self.is_furniture or parent and parent.in_furniture)
+        self.in_furniture = tag != "article" and bool(self.weight < MAYBE or parent and parent.in_furniture)
         self.holds_headline = self.is_menu = self.is_kept = False
-        self.characters = self.link_characters = self.links = self.points = 0
+        self.characters = self.link_characters = self.links = self.points = self.own_points = 0
+        self.standing = 1
 
     def _read(self, attributes: dict[str, str | None]) -> None:
         role, style = attributes.get("role"), attributes.get("style")
         self.is_unseen |= "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
-        # A page saved under an open dialog has its article marked like this too, so it is furniture and not unseen.
-        self.is_furniture |= attributes.get("aria-hidden") == "true"
-        self.is_furniture |= role in FURNITURE_ROLES or (attributes.get("aria-label") or "").lower() in FURNITURE_WORDS
         self.is_content |= role in ("main", "article")
-        if self.block.tag == "pre":
-            # Classes in a listing colour its syntax: a "comment" there is not a reader's.
+        # A page saved under an open dialog has its article marked as hidden too, so that is furniture and not unseen.
+        if role in FURNITURE_ROLES or attributes.get("aria-hidden") == "true":
+            self.weight = 0
+        if self.tag in HEADINGS or self.block is not self and self.block.tag in PARAGRAPHS:
+            # Names on a heading, or within a sentence or a listing, anchor it or colour it.
             return
-        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "itemprop")).split():
-            spelt = [word.lower() for word in _NAME_WORD.findall(name)]
-            words = set(spelt)
-            is_named = words & FURNITURE_WORDS or "".join(spelt).startswith(FURNITURE_STEMS)
-            is_afterword = words & AFTERWORDS and self.tag == "div" and not self.in_content
-            self.is_furniture |= bool(is_named or is_afterword) and not words & STATE_WORDS
-            self.is_header |= "header" in words
-            self.is_content |= bool(words & CONTENT_WORDS)
+        for key in ("class", "id", "itemprop", "aria-label"):
+            value = attributes.get(key) or ""
+            for name in [value] if key == "aria-label" and value else value.split():
+                self._read_name([word.lower() for word in _NAME_WORD.findall(name)], key in ("id", "aria-label"))
+
+    def _read_name(self, spelt: list[str], may_be_topic: bool) -> None:
+        """The last word of a name says what a thing is, the others only qualify it: "site-footer", "footer-wrap"."""
+        words, whole = set(spelt), "".join(spelt)
+        self.is_content |= bool(words & CONTENT_WORDS)
+        if not words or words & STATE_WORDS:
+            return
+        self.is_header |= spelt[-1] == "header"
+        is_afterword = words & AFTERWORDS and self.tag == "div" and not self.in_content
+        if spelt[-1] in FOREIGN_WORDS or whole.startswith(FOREIGN_STEMS) or is_afterword:
+            weight = SURELY
+        elif words & FOREIGN_WORDS:
+            weight = LIKELY
+        elif self.block is not self or self.tag in ("thead", "tr", "th"):
+            return
+        elif words & FRAME_WORDS and spelt[-1] not in LAYOUT_WORDS or "header" in words and self.in_main:
+            weight, self.is_frame = MAYBE, True
+        else:
+            weight = LIKELY if {spelt[-1], whole} & LAYOUT_WORDS else MAYBE if words & LAYOUT_WORDS else 1
+        if may_be_topic and self.tag == "section" and spelt[-1] not in READER_WORDS:
+            weight = max(weight, MAYBE)
+        self.weight = min(self.weight, weight)
 
     @property
     def link_density(self) -> float:
@@ -130,7 +169,8 @@ class Element:
 
     @property
     def score(self) -> float:
-        return (self.points + CONTENT_BONUS * self.is_content) * (1 - self.link_density) if self.points else 0
+        bonus = CONTENT_BONUS * self.standing * self.is_content
+        return (self.points + bonus) * (1 - self.link_density) if self.points else 0
 
 
 class Run(NamedTuple):
@@ -141,6 +181,12 @@ class Run(NamedTuple):
     block: int
 
 
+class Block(NamedTuple):
+    text: str
+    element: Element
+    standing: float
+
+
 class Tree(HTMLParser):
     """Collects elements and text. End tags that HTML lets authors omit are implied, and stray ones ignored."""
 
@@ -192,64 +238,67 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     tree.close()
-    blocks = _blocks(_outside_furniture(tree))
-    _score(tree.elements, blocks)
+    title = _settle_weights(tree)
+    runs = [run for run in tree.runs if run.element.standing]
+    blocks = _blocks(runs)
+    _score(tree.elements, runs, blocks, title)
     best = max(_contenders(tree.elements, blocks), key=lambda element: element.score)
-    if not best.score:
+    if min(best.score, best.points) < LEAST_SCORE:
         return ""
-    _mark_kept(tree.elements, _enclosing_article(best))
-    return "\n".join(text for text, element in blocks if element.is_kept)
+    _mark_kept(tree.elements, blocks, _enclosing_article(best))
+    return "\n".join(block.text for block in _blocks([run for run in runs if run.element.is_kept]))
 
 
-def _outside_furniture(tree: Tree) -> list[Run]:
-    """Drop the text of menus, adverts and the like.
+def _settle_weights(tree: Tree) -> Element | None:
+    """Give each element its ``standing``, the product of its weight and its ancestors', and return the page's title.
 
-    What only looks like furniture is spared: a wrapper around ``main``, around an article with a headline, or around
-    the headline and most of the text; a form around the whole page; and the headings in an article's own header.
+    A mere wrapper has no weight against it: one around ``main``, around an article with a headline, or around the
+    title and most of the text, and a form around the whole page.
     """
-    seen = Counter()
+    headings = (element for element in tree.elements if element.tag in HEADINGS and not element.is_unseen)
+    title = min(headings, key=attrgetter("in_landmark", "page_headers", "tag"), default=None)
+    seen, around_title, around_parts = Counter(), {title}, set()
     for text, element, _ in tree.runs:
-        seen[element] += len(text.strip())
-    total, spared, around_parts = seen.total(), set(), set()
+        seen[element] += 0 if element.is_link else len(text.strip())
     for element in reversed(tree.elements[1:]):
-        seen[element.parent] += seen[element]
         element.parent.holds_headline |= element.tag == "h1" or element.holds_headline
-        is_most = seen[element] > total / 2 and not element.is_header and element.tag != "nav"
-        is_article = element.holds_headline and (is_most or element.tag == "article")
-        is_page = is_most and element.tag == "form" and element in around_parts
-        if is_article or is_page or element.tag == "main" or element in spared:
-            spared |= {element, element.parent}
-        if element.tag in PAGE_PARTS or element.is_content and not element.is_furniture or element in around_parts:
+        if element in around_title:
+            around_title.add(element.parent)
+        if element.tag in PAGE_PARTS or element.is_content and element.weight == 1 or element in around_parts:
             around_parts.add(element.parent)
+        if element.weight >= MAYBE or element in around_title or element.tag == "form" and element in around_parts:
+            seen[element.parent] += seen[element]
+    for element in (*_announced_comments(tree, title), *_answerable_posts(tree), *_nested_articles(tree)):
+        element.weight = 0
 
-    for element in (*_announced_comments(tree), *_answerable_posts(tree), *_nested_articles(tree)):
-        element.is_furniture = True
-
-    dropped, in_article, in_title = set(), set(), set()
+    wrappers = set()
+    for element in reversed(tree.elements[1:]):
+        is_most = seen[element] > seen[tree.elements[0]] / 2
+        holds_prose = seen[element] - seen[title] >= (2 * PROSE_CHARACTERS if element.is_header else 1)
+        is_titled = element in around_title and is_most and holds_prose and not element.in_landmark
+        is_page = is_most and element.tag == "form" and element in around_parts
+        is_marked = element.tag == "main" or element.tag == "article" and element.holds_headline
+        if is_titled or is_page or is_marked or element in wrappers:
+            wrappers.add(element.parent)
+            element.weight = 1
     for element in tree.elements[1:]:
-        if element.parent in dropped:
-            dropped.add(element)
-        elif element.is_header and element.parent in in_article:
-            in_title.add(element)
-        elif element.is_furniture and element not in spared:
-            dropped.add(element)
-        elif element.parent in in_title and element.tag not in HEADINGS:
-            in_title.add(element)
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-    return [run for run in tree.runs if run.element not in dropped and run.element not in in_title]
-
-
-def _announced_comments(tree: Tree) -> Iterator[Element]:
-    """A heading such as "12 comments" and its later siblings, unless the article goes on under a heading as high."""
+        element.standing = element.weight * element.parent.standing
+    return title
+
+
+def _announced_comments(tree: Tree, title: Element | None) -> Iterator[Element]:
+    """A heading such as "12 comments" and its later siblings, unless the article goes on under a heading as high.
+
+    One such as "3 thoughts on ..." announces comments only if they are on the page's title.
+    """
     titles, lead_ins = defaultdict(list), set()
     for text, element, _ in tree.runs:
         if element.block.tag in HEADINGS:
             titles[element.block].append(text)
-    highest = {}
-    for heading, parts in reversed(titles.items()):
-        scope = heading.article
-        if heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(" ".join("".join(parts).split())):
+    highest, titles = {}, {heading: " ".join("".join(parts).split()) for heading, parts in titles.items()}
+    for heading, text in reversed(titles.items()):
+        scope, match = heading.article, _COMMENTS_HEADING.fullmatch(text)
+        if match and heading.tag != "h1" and (not match["subject"] or titles.get(title, text) in match["subject"]):
             if not scope or highest.get(scope, "h7") > heading.tag:
                 lead_ins.add(heading)
         elif not heading.in_furniture:
@@ -287,47 +336,51 @@ def _nested_articles(tree: Tree) -> Iterator[Element]:
                 yield element
 
 
-def _blocks(runs: list[Run]) -> list[tuple[str, Element]]:
-    """The text of each block and its element, whose counts of characters and links are updated."""
-    pieces: dict[int, tuple[list[str], Element]] = {}
-    for text, element, block in runs:
-        pieces.setdefault(block, ([], element.block))[0].append(text)
+def _blocks(runs: list[Run]) -> list[Block]:
+    blocks = []
+    for _, own in groupby(runs, attrgetter("block")):
+        parts = list(own)
+        if text := " ".join("".join(part.text for part in parts).split()):
+            standing = max(part.element.standing for part in parts if not part.text.isspace())
+            blocks.append(Block(text, parts[0].element.block, standing))
+    return blocks
+
+
+def _score(elements: list[Element], runs: list[Run], blocks: list[Block], title: Element | None) -> None:
+    """Hand the points up. A list of links may be an unmarked menu, and counts neither for nor against."""
+    for text, element, _ in runs:
         characters = len(text.strip())
         element.block.characters += characters
         if element.is_link and characters:
             element.block.link_characters += characters
             element.block.links += 1
-    texts = ((" ".join("".join(parts).split()), element) for parts, element in pieces.values())
-    return [(text, element) for text, element in texts if text]
-
-
-def _score(elements: list[Element], blocks: list[tuple[str, Element]]) -> None:
-    """Hand the points up. A list of links is a menu without the markup of one, and counts neither for nor against."""
+    points = [1 + sum(map(block.text.count, COMMAS)) + min(len(block.text) / 100, 3) for block in blocks]
+    for block, own in zip(blocks, points):
+        block.element.own_points += 0 if block.element is title else own
     for element in reversed(elements[1:]):
         holds_links = element.links > 1 and element.link_density > MAX_LINK_DENSITY
         element.is_menu = holds_links and element.tag not in PARAGRAPHS and not element.is_content
-        if not element.is_menu:
+        if element.weight >= MAYBE and not element.is_menu:
             element.parent.characters += element.characters
             element.parent.link_characters += element.link_characters
             element.parent.links += element.links
+            element.parent.own_points += element.own_points
     containers = {elements[0]: elements[0]}
     for element in elements[1:]:
         element.is_menu |= element.parent.is_menu
         containers[element] = element if element.tag in CONTAINERS else containers[element.parent]
-    for text, element in blocks:
-        if element.is_menu:
-            continue
-        points, ancestor = 1 + sum(map(text.count, COMMAS)) + min(len(text) / 100, 3), containers[element]
-        for share in SHARES:
-            ancestor.points += points * share
+    for (_, element, standing), own in zip(blocks, points):
+        ancestor = containers[element]
+        for share in () if element.is_menu else SHARES:
+            ancestor.points += own * standing * share
             if not ancestor.parent:
                 break
             ancestor = containers[ancestor.parent]
 
 
-def _contenders(elements: list[Element], blocks: list[tuple[str, Element]]) -> list[Element]:
+def _contenders(elements: list[Element], blocks: list[Block]) -> list[Element]:
     """An ``article`` with a headline and more, or else ``main``, is not outdone by any amount of text outside it."""
-    with_text = {element for _, element in blocks if element.tag not in HEADINGS and not element.is_menu}
+    with_text = {element for _, element, _ in blocks if element.tag not in HEADINGS and not element.is_menu}
     for element in reversed(elements[1:]):
         if element in with_text:
             with_text.add(element.parent)
@@ -353,15 +406,32 @@ def _enclosing_article(best: Element) -> Element:
     return best
 
 
-def _mark_kept(elements: list[Element], best: Element) -> None:
-    """Keep the best container and the siblings that go with it, but no list of links inside them."""
-    for element in elements:
-        if element is best:
-            element.is_kept = True
-        elif element.parent is best.parent:
-            element.is_kept = _goes_with(element, best)
-        elif element.parent:
-            element.is_kept = element.parent.is_kept and not element.is_menu
+def _mark_kept(elements: list[Element], blocks: list[Block], best: Element) -> None:
+    """Keep the best container and the siblings that go with it, less what does not hold its own among them.
+
+    A list of links stays only where the author has marked it as part of the content.
+    """
+    chosen, marked, framed = {best}, set(), set()
+    for element in elements[1:]:
+        if element.parent in chosen or element.parent is best.parent and _goes_with(element, best):
+            chosen.add(element)
+    prose = [standing for _, element, standing in blocks if element in chosen and element.tag not in HEADINGS]
+    usual = max((standing for standing in prose if standing > SURELY * best.standing), default=best.standing)
+    for element in filter(chosen.__contains__, elements):
+        if element.is_content or element.parent in marked:
+            marked.add(element)
+        is_reached = element.parent not in chosen or element.parent.is_kept
+        is_own = element is best or _holds_its_own(element, usual) and (not element.is_menu or element in marked)
+        element.is_kept = is_reached and is_own or element.tag in HEADINGS and element.parent in framed
+        if not element.is_kept and (is_reached and element.is_frame or element.parent in framed):
+            framed.add(element)
+
+
+def _holds_its_own(element: Element, usual: float) -> bool:
+    """Whether an element stands as well as the article's best paragraphs, or its points outweigh its name."""
+    if element.weight == 1 or element.standing >= usual:
+        return True
+    return element.weight * min(element.own_points, COUNTED_POINTS) * (1 - element.link_density / MAX_LINK_DENSITY) >= 1
 
 
 def _goes_with(sibling: Element, best: Element) -> bool:
@@ -370,10 +440,11 @@ def _goes_with(sibling: Element, best: Element) -> bool:
     if best.tag in ("article", "main"):
         # The author has marked where the article ends; only its headline or a comparable part may stand outside.
         return sibling.tag == "h1" or sibling.is_content and sibling.points >= SIBLING_SHARE * best.points
-    if best.style_class and (sibling.tag, sibling.style_class) == (best.tag, best.style_class):
+    if (best.style_class or best.tag == "section") and (sibling.tag, sibling.style_class) == (best.tag, best.style_class):
         return True
     is_prose = sibling.tag in PARAGRAPHS | ARRANGEMENTS and sibling.characters >= PROSE_CHARACTERS
-    return sibling.tag in HEADINGS or is_prose or sibling.score >= max(SIBLING_SHARE * best.score, CONTENT_BONUS / 2)
+    enough = max(SIBLING_SHARE * best.score, best.standing * CONTENT_BONUS / 2)
+    return sibling.tag in HEADINGS or is_prose or sibling.weight >= best.weight and sibling.score >= enough
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -381,7 +452,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and ``br`` ends a block. Null or empty html, and a page with nothing but
     furniture, give an empty text. Broken or deeply nested markup is read as far as it makes sense. Of containers that
-    tie, the first wins. Null and repeated ids and URLs pass through.
+    tie, the first wins. Null and repeated ids and URLs pass through, and other columns are ignored. A page needs
+    about half a kilobyte of memory for each of its elements.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeferry.llm.extraction import extract_articles, main_text
+from lakeferry.llm.extraction import FOREIGN_WORDS, LAYOUT_WORDS, READER_WORDS, extract_articles, main_text
 from tests.llm.corpora import by_id, table
 
 ONE = "The first paragraph runs on, with a comma or two, for long enough to read like the prose of an article."
@@ -54,6 +54,44 @@ def test_the_article_is_found_whatever_surrounds_it(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<div class=content-sidebar-wrap><article>{BODY.replace('h1', 'h2')}</article></div><p>Copyright</p>", TEXT),
+        (f"<div><h2>Our blog</h2></div><div><div class='widget Blog'>{BODY.replace('h1', 'h3')}</div></div>", TEXT),
+        (f"<article><h1>Title</h1><div class=a-widget><div class=a-widget-container><p>{ONE}<p>{TWO}", TEXT),
+        (f"<article>{BODY}<section id=related-work><h2>Others</h2><p>Few.</p></section>", f"{TEXT}\nOthers\nFew."),
+        (f"<div>{BODY}<table><tr class=header><th>Year<tr><td>1999</table></div>", f"{TEXT}\nYear\n1999"),
+        (f"<article><header><h1>Title</h1><p>{ONE}</p></header><p>{TWO}</p></article>", TEXT),
+        (f"<article>{BODY}<ul><li><a href=a>A study</a><li><a href=b>A book</a></ul>", f"{TEXT}\nA study\nA book"),
+        (f"<article>{BODY}<h2>3 thoughts on pricing</h2><p>Few.</p>", f"{TEXT}\n3 thoughts on pricing\nFew."),
+        (f"<article>{BODY}<div class=related-posts><h3>More</h3>{LINKS}</div><div class=ad-slot>{CHATTER}</div>", TEXT),
+        ("<div><div><p>First.</p></div></div><div><div><p>Later.</p></div></div>", "First."),
+    ],
+)
+def test_points_and_link_density_decide_and_not_names_alone(page, text):
+    assert main_text(page) == text
+
+
+def names(words):
+    word = st.sampled_from(sorted({*words, "widget", "wrap", "work", "blog"}))
+    return st.lists(word, min_size=1, max_size=3).map("-".join)
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(names(FOREIGN_WORDS | LAYOUT_WORDS), max_size=3),
+    names((FOREIGN_WORDS | LAYOUT_WORDS) - READER_WORDS),
+    st.sampled_from(["article", "div"]),
+    st.sampled_from(["h1", "h2"]),
+)
+def test_the_classes_of_wrappers_and_the_ids_of_sections_never_change_the_article(wrappers, section, tag, heading):
+    article = f"<{tag}>{BODY.replace('h1', heading)}<section id={section}><h3>More</h3><p>{ONE}</p></section></{tag}>"
+    wrapped = "".join(f"<div class={name}>" for name in wrappers) + article + "</div>" * len(wrappers)
+    page = f"<header><h1>Site</h1></header><nav>{LINKS}</nav>{wrapped}<div id=comments>{CHATTER}</div><footer>{TWO}"
+    assert main_text(page) == f"{TEXT}\nMore\n{ONE}"
+
+
 def test_blocks_keep_their_order_their_inline_text_and_their_repeats():
     page = """<article><h2>A &amp; B</h2><p><b>un<i>closed<br><p> one \n\t two&#x21; <a href=x>link</a>s &lt;p&gt;</p>
         <ul><li>a<li>a</ul>loose<blockquote><p>quoted</p></blockquote><p><a href=y>Only a link</a></p></article>"""
