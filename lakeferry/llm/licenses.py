@@ -33,17 +33,29 @@ class Notice(NamedTuple):
 NOTICES = (
     Notice("mit", "under the MIT license"),
     Notice("mit", "permission is hereby granted, free of charge, to any person obtaining a copy"),
+    Notice("mit", "SPDX-License-Identifier: MIT"),
     Notice("apache-2", "Apache License, Version 2"),
     Notice("apache-2", "apache.org/licenses/LICENSE-2.0"),
+    Notice("apache-2", "SPDX-License-Identifier: APACHE-2.0"),
     Notice("bsd", "redistribution and use in source and binary forms"),
+    Notice("bsd", "SPDX-License-Identifier: BSD"),
     Notice("gpl-2", "GNU General Public License, version 2"),
+    Notice("gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2"),
+    Notice("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
     Notice("gpl-3", "GNU General Public License, version 3"),
+    Notice("gpl-3", "GNU General Public License as published by the Free Software Foundation, either version 3"),
+    Notice("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
     Notice("lgpl", "GNU Lesser General Public License"),
+    Notice("lgpl", "SPDX-License-Identifier: LGPL"),
     Notice("agpl", "GNU Affero General Public License"),
+    Notice("agpl", "SPDX-License-Identifier: AGPL"),
     Notice("mpl-2", "Mozilla Public License, v. 2.0"),
+    Notice("mpl-2", "SPDX-License-Identifier: MPL-2.0"),
     Notice("unlicense", "free and unencumbered software released into the public domain"),
     Notice("cc0", "CC0 1.0"),
     Notice("cc-by", "CC BY 4.0"),
+    Notice("cc-by", "Creative Commons Attribution 3.0"),
+    Notice("cc-by", "Creative Commons Attribution 4.0"),
     Notice("cc-by-nc", "CC BY-NC"),
     Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Notice("cc-by-nd", "CC BY-ND"),
@@ -135,7 +147,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, *, chara
     A match has the notice's ``label`` and normalised ``phrase``, the number of its ``first_word``, the characters
     from ``start`` up to ``end`` in the original text, its ``edits`` and a ``similarity`` from 0 to 1. Case of A to Z,
     punctuation and line breaks cost no edit. Null and empty texts have no words and no matches. Null and repeated
-    ids pass through.
+    ids pass through, and other columns are ignored. A very long text needs about forty bytes of memory for each
+    of its own.
 
     :param characters_per_edit: a notice may have one insertion, deletion or substitution per this many characters.
     """

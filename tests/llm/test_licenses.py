@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -44,6 +45,45 @@ def test_no_notice_within_its_budget_of_edits_is_missed():
         assert [label for label, _, _ in found(f"kalo {''.join(letters)} mitu")] == ["bsd"]
 
 
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for number, letter in enumerate(one, 1):
+        above, row = row, [number]
+        for place, own in enumerate(other):
+            row.append(min(above[place] + (letter != own), above[place + 1] + 1, row[place] + 1))
+    return row[-1]
+
+
+def test_fuzzy_spans_are_the_best_of_an_unseeded_search_of_the_whole_text():
+    chance, phrase = random.Random(12), "for internal use only"
+    scanner = Scanner([Notice("internal", phrase)], 10)
+    for _ in range(200):
+        letters = list(phrase)
+        for _ in range(chance.randint(0, 4)):
+            place = chance.randrange(1, len(letters) - 1)
+            letters[place : place + chance.randint(0, 1)] = chance.choice(["q", " ", ""])
+        words = f"{prose(chance, 2)} {''.join(letters)} {prose(chance, 2)}".split()
+        runs = (" ".join(words[start:end]) for start, end in combinations(range(len(words) + 1), 2))
+        distances, text = {run: edit_distance(phrase, run) for run in runs}, " ".join(words)
+        least = min(distances.values())
+        matches = [(distances[text[start:end]], edits) for *_, start, end, edits, _ in scanner.scan(text.encode())[1]]
+        assert matches == [(least, least)] * (least <= 2)
+
+
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        ("GNU General Public License as published by\n# the Free Software Foundation, either version 3 of", "gpl-3"),
+        ("GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1", "lgpl"),
+        ("// SPDX-License-Identifier: MIT", "mit"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2"),
+        ("a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ],
+)
+def test_standard_headers_get_their_label_and_no_other(text, label):
+    assert [own for own, _, _ in found(text)] == [label]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
