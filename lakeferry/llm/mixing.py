@@ -57,13 +57,16 @@ class Mix:
         )
 
     def blocks(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: ``shard``, ``slot``, ``source``, ``n_words``, ``text`` and the ``doc_ids`` it is from."""
+        """The mix itself: ``shard``, ``slot``, ``source``, ``n_words``, ``text`` and the ``doc_ids`` it is from.
+
+        Where different texts share an id, a block takes its part from just one of those that have the id's size.
+        """
 
         def with_texts(words: Column) -> Column:
             def with_text(part: Column) -> Column:
                 return part.withField("text", F.array_join(F.slice(words, part.first_word + 1, part.n_words), " "))
 
-            return F.transform(self._parts(), with_text)
+            return F.when(F.size(words) == F.col("size"), F.transform(self._parts(), with_text))
 
         packed = (
             id_and_text(docs)
@@ -71,6 +74,7 @@ class Mix:
             .select("doc_id", "source_no", F.inline(let(words_of("text"), with_texts)))
             .groupBy("source_no", "block")
             .agg(F.array_sort(F.collect_set(F.struct("place", "doc_id", "text"))).alias("parts"))
+            .withColumn("parts", F.expr("filter(parts, (part, i) -> NOT part.place <=> get(parts, i - 1).place)"))
         )
         slots = self.slots.join(self.sources.select("source_no", "source"), "source_no")
         return packed.join(slots.hint("shuffle_hash"), ["source_no", "block"]).selectExpr(

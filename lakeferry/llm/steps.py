@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ from lakeferry.storage.shared import workspace
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_taker: ContextVar[Steps | None] = ContextVar("taker", default=None)
+# Per session with writes under way: how many there are, and what ``SHUFFLE_CLEANUP`` was before the first.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = threading.Lock()
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that the operators read, in the types that their tasks expect."""
@@ -26,8 +33,9 @@ def rows_without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and read them from a new table, which stays for as long as the shared folder does."""
-    return _written(rows, workspace(rows.sparkSession, "corpus").path)
+    """Compute ``rows`` now and read them from a new table. It stays, unless the caller's ``Steps`` take results."""
+    taker = _taker.get()
+    return taker.store(rows) if taker else _written(rows, workspace(rows.sparkSession, "corpus").path)
 
 
 class Steps:
@@ -43,6 +51,15 @@ class Steps:
     def __exit__(self, *_: object) -> None:
         self._scratch.remove()
 
+    @contextmanager
+    def taking_results(self) -> Iterator[None]:
+        """What the operators that this thread calls within the block return is removed with these steps, too."""
+        outer = _taker.set(self)
+        try:
+            yield
+        finally:
+            _taker.reset(outer)
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. Adaptive execution can split the hot keys of a join between two such tables."""
         self._count += 1
@@ -57,10 +74,21 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Once a table is written nothing reads its shuffles again, so their disk space is given back at once."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """Once a table is written nothing reads its shuffles again, so their disk space is given back at once.
+
+    Spark has this setting only per session. Another thread's query meanwhile has its shuffles freed when it ends, which
+    changes no result. The last write to end restores the setting.
+    """
+    with _writing_lock:
+        count, before = _writing.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        _writing[spark] = count + 1, before
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _writing_lock:
+            count, before = _writing.pop(spark)
+            if count > 1:
+                _writing[spark] = count - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)

@@ -117,3 +117,10 @@ def test_an_empty_table_or_one_without_weights_gives_an_empty_mix(spark):
     docs = table(spark, [(1, "some words", "a")], COLUMNS)
     assert mixing.mix_sources(docs, {"other": 1}).pieces().isEmpty()
     assert mixing.mix_sources(docs.where("false"), cycling_weights).blocks(docs).isEmpty()
+
+
+def test_different_texts_under_one_id_enter_the_mix_once(spark):
+    rows = [(1, "a b c", "s"), (1, "d e f", "s"), (1, "a b c", "s"), (2, "g h", "s")]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    (block,) = mixing.mix_sources(docs, {"s": 1}).blocks(docs).collect()
+    assert sorted(block.text.split()) == list("abcgh") and sorted(block.doc_ids) == [1, 2]

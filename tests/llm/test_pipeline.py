@@ -6,12 +6,13 @@ from collections import Counter
 import corpus_pipeline
 from lakeferry.functions.frames import report_frame
 from lakeferry.llm.steps import stored
+from lakeferry.storage import shared
 from tests.llm.corpora import SYLLABLES, by_id, prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     chance, names = random.Random(12), sorted(SYLLABLES)
     passage, item = prose(chance, 55), prose(chance, 25)
     texts = {n: prose(chance, 120, names[n % 3]) for n in range(30)}
@@ -50,6 +51,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {doc_id for block in blocks for doc_id in block.doc_ids} <= clean | {39, 42}
     assert abs(words.total() - (30 * 120 + 145 + 70)) <= 2
 
+    monkeypatch.setattr(shared, "shared_folder", lambda _: str(tmp_path / "shared"))
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(blocks)
+    assert len(list((tmp_path / "shared").iterdir())) == 1
+
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     report_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
