@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of the five-word shingles of an item in the folder's ``benchmark`` table."""
+    """Drop the documents that hold 80% of the five-word shingles of a ``benchmark`` item of eight words or more."""
     return drop_leaks(docs, find_leaks(docs, load(spark, sf_dir, "benchmark")))
 
 
@@ -69,5 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = load(spark, sf_dir, "documents")
     with Steps(spark) as steps:
         for _, stage in filters:
-            docs = steps.store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+            with Steps(spark) as own, own.taking_results():
+                docs = steps.store(stage(spark, docs, sf_dir))
+        with steps.taking_results():
+            mixed = last(spark, docs, sf_dir)
+        return stored(mixed)
