@@ -16,6 +16,9 @@ MIN_HOT_SHARE = 1e-4
 # Spreads rows that have no id, or that are copies: they still differ in the input split that they come from.
 INPUT_SPLIT = "spark_partition_id()"
 
+# The most that ``join_by_size`` broadcasts, measured as JSON, which is longer than Spark's own rows.
+BROADCAST_BYTES = 32 << 20
+
 
 def with_preceding(
     rows: DataFrame,
@@ -87,3 +90,18 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: st
     spread = rows.selectExpr("*", f"IF({is_hot}, int(pmod(xxhash64({spread_by}), {salts})), 0) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def join_by_size(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join without shuffling ``rows`` if ``lookup`` is measured to be small, and otherwise as ``look_up`` does.
+
+    The result begins with the columns of ``rows`` in their order.
+
+    :param lookup: read twice, so best a scan or a checkpoint.
+    """
+    (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(lookup), list(on), how)
+    else:
+        joined = look_up(rows, lookup.hint("merge"), on, INPUT_SPLIT, how)
+    return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))

@@ -9,11 +9,21 @@ from __future__ import annotations
 
 # The shape of a day spelled yyyy-MM-dd, in the years 0001 to 9999.
 ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def utc_wall_clock(instant: str) -> str:
     """The zoneless UTC time of an instant."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return from_epoch_micros(f"unix_micros({instant})")
+
+
+def epoch_micros(time: str) -> str:
+    """The microseconds from the start of 1970 to a zoneless time."""
+    return micros_between(_EPOCH, time)
+
+
+def from_epoch_micros(micros: str) -> str:
+    return f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"
 
 
 def utc_day(instant: str) -> str:
