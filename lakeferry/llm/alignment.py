@@ -16,9 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lakeferry.llm.arrays import binary_array, changes, list_array, offsets_of, slices, unnested
+from lakeferry.llm.arrays import binary_array, list_array, offsets_of, slices, unnested
 from lakeferry.llm.steps import id_and_text
 from lakeferry.llm.tokenizing import ENCODING_BYTES, Encoder, SharedTokenizer
 
@@ -32,9 +31,8 @@ OUTPUTS = {
 }
 # A link is one number: the A id in the upper half, the B id in the lower.
 ID_BITS = 32
-# Each token or link takes a dozen 64-bit numbers on its way, so they are handled in small parts.
+# Each token takes a dozen 64-bit numbers on its way, so texts are aligned in small parts.
 ALIGNED_BYTES = 1 << 18
-RATED_LINKS = 1 << 17
 # What follows an id in the text of the groups: within a side, after A's side, after B's side, and at the very end.
 SEPARATORS = (",", "|", ";", "")
 
@@ -133,7 +131,7 @@ def align_tokens(
     ids pass through, other columns are ignored, and an empty table gives no rows. No text is split, so a very
     long one needs about 80 bytes of memory for each of its own.
 
-    :param tokenizer_a: the path of a byte-level ``.json`` vocabulary or of a sentencepiece model, as is ``tokenizer_b``.
+    :param tokenizer_a: like ``tokenizer_b``, the path of a byte-level ``.json`` file or a sentencepiece model.
     """
     if not set(outputs) <= OUTPUTS.keys():
         raise ValueError(f"outputs must be among {', '.join(OUTPUTS)}")
@@ -157,6 +155,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], encoders: dict[str, Encoder]) ->
         for name, encoder in encoders.items():
             texts = pc.binary_replace_slice(batch["text"], 0, 1, "") if encoder.model.adds_space else batch["text"]
             batch = batch.append_column(name, encoder.encode(texts))
+            pa.default_memory_pool().release_unused()
         yield batch
 
 
@@ -182,29 +181,19 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def rate_links(aligned: DataFrame, table: DataFrame) -> DataFrame:
-    """Replace ``links`` by ``n_links``, how many of them are best in a table of ``count_links``, and their counts' sum.
+    """Per ``doc_id``: ``n_links``, the ``n_best`` of them in a table of ``count_links``, and their ``count_sum``.
 
-    The new columns are ``n_links``, ``n_best`` and ``count_sum``. A low share of best links marks a text that the two
-    tokenizers cut unusually. A pair that the table lacks counts 0. The table is broadcast, as the vocabularies bound it.
+    A low share of best links marks a text that the two tokenizers cut unusually. A pair that the table lacks counts 0.
+    Rows that share an id, or a null one, are added up. The table is broadcast, since the vocabularies bound its size.
     """
-    fetched = table.selectExpr(f"(bigint(a_id) << {ID_BITS}) + b_id", "bigint(is_best)", "count").toArrow()
-    shared = aligned.sparkSession.sparkContext.broadcast([column.to_numpy() for column in fetched])
-    added = StructType.fromDDL("n_links long, n_best long, count_sum long")
-    rows = aligned.drop(*added.names)
-
-    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, measures = pd.Index(shared.value[0]), [np.append(values, 0) for values in shared.value[1:]]
-        for batch in _in_parts(batches):
-            links, offsets = unnested(batch["links"])
-            found = known.get_indexer(links)
-            totals = [np.diff(offsets), *(np.diff(offsets_of(values[found])[offsets]) for values in measures)]
-            rest = batch.drop_columns("links")
-            yield pa.record_batch([*rest.columns, *totals], [*rest.schema.names, *added.names])
-
-    return rows.mapInArrow(rate, StructType([*rows.drop("links").schema, *added]))
-
-
-def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cuts = [*np.flatnonzero(changes(batch["links"].offsets.to_numpy()[1:] // RATED_LINKS)), len(batch)]
-        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+    known = table.selectExpr(f"(bigint(a_id) << {ID_BITS}) + b_id AS link", "count", "is_best")
+    return (
+        aligned.select("doc_id", F.explode_outer("links").alias("link"))
+        .join(F.broadcast(known), "link", "left")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("count(link) AS n_links"),
+            F.expr("count_if(is_best) AS n_best"),
+            F.expr("coalesce(sum(count), 0) AS count_sum"),
+        )
+    )

@@ -214,6 +214,7 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     aligned = align_tokens(load(spark, data_dir, "documents"), *vocabularies, outputs=("groups", "links"))
     digest = "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"
     aligned = stored(aligned.selectExpr("* EXCEPT (groups)", digest))
-    return rate_links(aligned, count_links(aligned)).select(
+    rated = rate_links(aligned, count_links(aligned)).withColumnRenamed("doc_id", "rated_id")
+    return aligned.join(rated, F.expr("doc_id <=> rated_id")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
