@@ -440,7 +440,8 @@ def _goes_with(sibling: Element, best: Element) -> bool:
     if best.tag in ("article", "main"):
         # The author has marked where the article ends; only its headline or a comparable part may stand outside.
         return sibling.tag == "h1" or sibling.is_content and sibling.points >= SIBLING_SHARE * best.points
-    if (best.style_class or best.tag == "section") and (sibling.tag, sibling.style_class) == (best.tag, best.style_class):
+    is_alike = (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
+    if is_alike and (best.style_class or best.tag == "section"):
         return True
     is_prose = sibling.tag in PARAGRAPHS | ARRANGEMENTS and sibling.characters >= PROSE_CHARACTERS
     enough = max(SIBLING_SHARE * best.score, best.standing * CONTENT_BONUS / 2)

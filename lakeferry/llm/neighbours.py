@@ -138,8 +138,8 @@ def top_k_join(
             .groupBy("tile")
             .applyInArrow(lambda tile: _solve_tile(tile, sphere, k, exclude_own_id), SCORES)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
-        best = best_of_tiles.withColumn("rank", rank).where(F.col("rank") <= k)
+        order = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+        best = best_of_tiles.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         score = "IF(overflow = 0, score, raise_error('a score of ' || query_id || ' fits no long')) AS score"
         return stored(best.selectExpr("query_id", "rank", "vec_id", score))
 

@@ -103,8 +103,9 @@ def test_odd_rows_and_a_conversation_that_spans_tasks(spark, segment_turns):
 
     rows = [row(chance.choice([None, *range(40)]), 9) for _ in range(200)] + [row(99, 150) for _ in range(120)]
     rows += rows[:30] + [(98, None, "user", "Again.")] * 40 + [(97, 5, "user", " ")]
+    expected = modelled(rows)
     with support.settings(spark, LIKE_LARGE_DATA):
-        repair, expected = repair_conversations(table(spark, rows, COLUMNS), segment_turns=segment_turns), modelled(rows)
+        repair = repair_conversations(table(spark, rows, COLUMNS), segment_turns=segment_turns)
         report, turns = repair.report().join(repair.digests(), "conv_id").collect(), support.bag(repair.turns())
     assert sorted(map(tuple, report)) == sorted(summary for summary, _ in expected.values())
     assert turns == {(key, n, *turn): 1 for key, (_, kept) in expected.items() for n, turn in enumerate(kept)}

@@ -78,7 +78,8 @@ def test_encoding_in_pieces_gives_the_ids_of_whole_texts(forgetful_encoders, tex
 
 
 def test_a_tokenizer_that_rewrites_its_input_is_given_whole_texts():
-    content = json.dumps(json.loads(Path(byte_path()).read_text()) | {"normalizer": {"type": "Prepend", "prepend": "#"}})
+    rewriting = {"normalizer": {"type": "Prepend", "prepend": "#"}}
+    content = json.dumps(json.loads(Path(byte_path()).read_text()) | rewriting)
     encoded = Encoder(ByteLevelModel(content.encode(), True)).encode(pa.array(["one two.", "three"]))
     assert encoded.to_pylist() == [byte_ids("#one two."), byte_ids("#three")]
 
