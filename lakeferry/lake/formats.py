@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.errors import RequestRejected, SchemaUnfit
 from lakeferry.functions.frames import quoted
+from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import FORMATS
 from lakeferry.storage.files import Files, literal_path
 
@@ -41,6 +44,22 @@ _NOT_IN_CSV = (T.StructType, T.ArrayType, T.MapType, T.BinaryType, T.VariantType
 Options = Mapping[str, str]
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Each file holds, in order, rows whose ``column`` hashes to one of ``count`` buckets, and its name tells which.
+
+    Tables with as many buckets of a shared key are joined without a shuffle. Aim at a few hundred megabytes a bucket.
+    """
+
+    column: str
+    count: int
+
+    def require_fit(self, schema: T.StructType) -> None:
+        KeyColumn.of(schema, self.column)
+        if self.count < 1:
+            raise RequestRejected("a table needs at least one bucket")
+
+
 def checked_format(file_format: str | None) -> str:
     return _one_of("file format", file_format, DEFAULT_FORMAT, FORMATS)
 
@@ -75,6 +94,7 @@ def write_files(
     mode: str | None = None,
     *,
     partition_by: str | None = None,
+    buckets: Buckets | None = None,
     options: Options | None = None,
 ) -> None:
     """Write ``rows`` to ``path`` in one of the lake's formats, with one of Spark's save modes."""
@@ -85,8 +105,27 @@ def write_files(
     if file_format == "csv":
         rows = _without_blank_lines(rows, [name for name in rows.columns if name != partition_by])
     defaults = CSV_DIALECT | CSV_TIME_FORMATS | CSV_FILE_SIZE if file_format == "csv" else {}
-    writer = rows.write.options(**{**defaults, **(options or {})})
-    writer.save(path, file_format, mode, partition_by)
+    options = {**defaults, **(options or {})}
+    if buckets:
+        _write_buckets(rows, path, file_format, mode, buckets, options)
+    else:
+        rows.write.options(**options).save(path, file_format, mode, partition_by)
+
+
+def _write_buckets(rows: DataFrame, path: str, file_format: str, mode: str, buckets: Buckets, options: Options) -> None:
+    """Bring each bucket's rows together, or every task would write to every bucket. A large one is split over tasks.
+
+    Spark writes buckets only for a table in its catalog. The entry is external, so dropping it leaves the files.
+    """
+    buckets.require_fit(rows.schema)
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    routed = rows.withColumn(name, F.pmod(F.hash(quoted(buckets.column)), F.lit(buckets.count)))
+    writer = routed.hint("rebalance", F.col(name)).drop(name).write.options(**options)
+    writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
+    try:
+        writer.saveAsTable(name, file_format, mode, path=Files(spark, path).qualified(path))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def read_files(

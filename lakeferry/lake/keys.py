@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from lakeferry.errors import RequestRejected
 from lakeferry.functions.frames import quoted
-from lakeferry.functions.times import utc_wall_clock
+from lakeferry.functions.times import epoch_micros, utc_wall_clock
 from lakeferry.lake.layout import CONTROL_CHARACTERS, IDENTIFIER, directory_column
 
 # Escaping can triple a value, and file systems limit a directory name to 255 bytes.
@@ -31,6 +31,9 @@ _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 _KEY_TYPES = (T.StringType, T.DateType, T.BooleanType, T.DecimalType, *_TIMESTAMPS, *_INTEGER_BITS)
 _COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
+# The lowest and the highest value of a range, both included; None leaves a side open.
+Bounds = tuple[str | None, str | None]
+
 
 @dataclass(frozen=True)
 class KeyColumn:
@@ -101,6 +104,12 @@ class KeyColumn:
             return f"replace(format_number({column}, {self.data_type.scale}), ',', '')"
         return f"CAST({column} AS STRING)"
 
+    def from_spelling_sql(self, spelled: str) -> str:
+        """The Spark SQL expression that reads a value back from its spelling."""
+        if isinstance(self.data_type, T.TimestampType):
+            return f"timestamp_micros({epoch_micros(f'CAST({spelled} AS TIMESTAMP_NTZ)')})"
+        return f"CAST({spelled} AS {self.data_type.simpleString()})"
+
     def usable_sql(self) -> str:
         """Whether a row's key can name a directory; never null."""
         column = quoted(self.name)
@@ -135,11 +144,57 @@ class KeyColumn:
         column = F.col(quoted(self.name))
         if not self.is_text:
             return _COMPARISONS[comparison](column, F.expr(self._literal_sql(value)))
-        # Rows that a database leaves out cannot be checked again, and only numbers and dates sort alike in all of them.
-        if self.is_remote and not re.fullmatch("[0-9 :./-]+", value):
+        if self.is_remote and not self._sorts_alike(value):
             return _COMPARISONS[comparison](column.cast("binary"), F.lit(value.encode()))
         return _COMPARISONS[comparison](column, F.lit(value))
 
+    def between(self, low: str | None, high: str | None) -> Column:
+        """Whether the key lies within ``Bounds``; false for null."""
+        sides = [self.compared(sign, bound) for sign, bound in ((">=", low), ("<=", high)) if bound is not None]
+        return reduce(operator.and_, sides, F.col(quoted(self.name)).isNotNull())
+
+    def selection(self, values: Sequence[str] | None, between: Bounds | None) -> Column | None:
+        """The condition for a list of partitions or a range of them, or None for the whole table."""
+        if values is not None and between is not None:
+            raise RequestRejected("give either a list of values or a range, not both")
+        if values is not None:
+            return self.among(sorted({self.directory_value(value) for value in values}))
+        if between is None:
+            return None
+        low, high = between
+        if low is not None and high is not None and self.parse(low) > self.parse(high):
+            raise RequestRejected(f"the range from {low} to {high} is empty")
+        return self.between(low, high)
+
+    def directory_value(self, text: str) -> str:
+        """``spell``, for a value that has to name a directory. The rows of any other belong in the quarantine."""
+        value = self.spell(text)
+        if not self.is_usable(value):
+            raise RequestRejected(f"{value!r} cannot name a directory")
+        return value
+
+    def standard_sql(self, values: Sequence[str] | None, between: Bounds | None) -> str | None:
+        """A condition for a warehouse that selects at least the rows of ``selection``, or None for all rows."""
+        column = f'"{self.name}"'
+        if values is not None:
+            return f"{column} IN ({', '.join(map(self._standard_literal, values))})" if values else "1 = 0"
+        sides = zip((">=", "<="), between or ())
+        sent = [(sign, bound) for sign, bound in sides if bound is not None and self._sorts_alike(bound)]
+        return " AND ".join(f"{column} {sign} {self._standard_literal(bound)}" for sign, bound in sent) or None
+
+    def _sorts_alike(self, value: str) -> bool:
+        """Rows that a database leaves out cannot be checked again, and only numbers and dates sort alike in all."""
+        return not self.is_text or bool(re.fullmatch("[0-9 :./-]+", value))
+
+    def _standard_literal(self, text: str) -> str:
+        """Quotes are doubled. A backslash never stands between quotes, where some databases read it as an escape."""
+        if self.is_text:
+            return " || CHR(92) || ".join("'" + part.replace("'", "''") + "'" for part in text.split("\\"))
+        if isinstance(self.data_type, T.TimestampType):
+            return f"TIMESTAMP WITH TIME ZONE '{self.parse(text)}+00:00'"
+        keyword = {T.DateType: "DATE", T.TimestampNTZType: "TIMESTAMP"}.get(type(self.data_type))
+        return f"{keyword} '{self.parse(text)}'" if keyword else self.spell(text)
+
     def _literal_sql(self, text: str) -> str:
         """A typed literal, rebuilt from the parsed value so that no character of ``text`` reaches SQL."""
         value = self.parse(text)

@@ -7,7 +7,7 @@ table repeats it from there before it does anything else.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from lakeferry.lake.formats import read_files, write_files
 from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import directory_column, partition_directory
 from lakeferry.lake.tables import LakeTable
+from lakeferry.storage.delivery import Delivery
 from lakeferry.storage.files import Scratch
 
 Plan = dict[str, Any]
@@ -49,6 +50,18 @@ def rewrite_as_partitions(table: LakeTable, rows: DataFrame, key: str) -> None:
     _rewrite(table, rows, {"kind": "layout", "key": key})
 
 
+def rewrite_as_arranged(table: LakeTable, rows: DataFrame, partition_by: str | None) -> None:
+    """Replace a whole-table layout, or the partitions that ``rows`` has, keeping the rows' tasks and order as files.
+
+    The journal holds the final files, so the rows are written only once.
+    """
+
+    def write(folder: str) -> None:
+        table.write(rows, folder, "append", partition_by=partition_by)
+
+    _journaled(table, lambda journal: _in_journal(table, journal).stage(write), {"kind": "moved", "key": partition_by})
+
+
 def require_own_names(table: LakeTable, key: str, values: set[str]) -> None:
     """Refuse to rewrite a directory that is not escaped as Spark would: its rows would end up twice."""
     for name, value in table.partitions().items():
@@ -65,7 +78,9 @@ def finish_rewrites(table: LakeTable) -> None:
     for name in files.names(folder):
         journal = f"{folder}/{name}"
         if files.exists(f"{journal}/plan.json") and not files.is_finished(journal):
-            _apply(table, journal, files.read_json(f"{journal}/plan.json"))
+            plan = files.read_json(f"{journal}/plan.json")
+            with table.changes.of_run(plan.get("run_id")):
+                _apply(table, journal, plan)
             files.mark_finished(journal)
             if name in table.own_journals:
                 table.own_journals.pop(name).remove()
@@ -91,10 +106,15 @@ def journals(table: LakeTable) -> str:
 
 
 def _rewrite(table: LakeTable, rows: DataFrame, plan: Plan) -> None:
-    journal = Scratch(table.files, journals(table), "journal")
     plan = {**plan, "schema": rows.schema.jsonValue()}
+    _journaled(table, lambda journal: write_files(rows, f"{journal}/rows", "parquet"), plan)
+
+
+def _journaled(table: LakeTable, fill: Callable[[str], None], plan: Plan) -> None:
+    journal = Scratch(table.files, journals(table), "journal")
+    plan = {**plan, "run_id": table.changes.run_id}
     try:
-        write_files(rows, f"{journal.path}/rows", "parquet")
+        fill(journal.path)
     except BaseException:
         journal.remove()
         raise
@@ -107,7 +127,31 @@ def _rewrite(table: LakeTable, rows: DataFrame, plan: Plan) -> None:
     table.own_journals.pop(journal.name).remove()
 
 
+def _in_journal(table: LakeTable, journal: str) -> Delivery:
+    return table.delivery(f"{journal}/receipt.json", staging=f"{journal}/files")
+
+
 def _apply(table: LakeTable, journal: str, plan: Plan) -> None:
+    if plan["kind"] == "moved":
+        _move_in(table, journal, is_partitioned=plan["key"] is not None)
+    else:
+        _write_again(table, journal, plan)
+
+
+def _move_in(table: LakeTable, journal: str, is_partitioned: bool) -> None:
+    """The directories are emptied only once, since a repeat would take the new files that have arrived."""
+    delivery = _in_journal(table, journal)
+    if not table.files.exists(f"{journal}/emptied"):
+        for path in [f"{table.path}/{name}" for name in delivery.names] if is_partitioned else [table.path]:
+            writes.empty_directory(table, path)
+        table.files.touch(f"{journal}/emptied")
+    if is_partitioned:
+        delivery.publish_each(lambda name: f"{table.path}/{name}")
+    else:
+        delivery.publish_to(table.path)
+
+
+def _write_again(table: LakeTable, journal: str, plan: Plan) -> None:
     rows = read_files(table.spark, f"{journal}/rows", "parquet", StructType.fromJson(plan["schema"]))
     key = plan["key"]
     if plan["kind"] == "partitions":

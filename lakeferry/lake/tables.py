@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeferry.errors import RequestRejected, SchemaUnfit
 from lakeferry.functions.frames import empty_frame, quoted
-from lakeferry.lake.formats import Options, checked_format, dialect_of, read_files, require_writable, write_files
+from lakeferry.lake.changes import Changes
+from lakeferry.lake.formats import (
+    Buckets,
+    Options,
+    checked_format,
+    dialect_of,
+    read_files,
+    require_writable,
+    write_files,
+)
 from lakeferry.lake.layout import TableName, directory_column, parse_partition_directory, partition_directory
 from lakeferry.lake.run_log import RunLog
 from lakeferry.lake.schemas import SchemaChange, evolve, plain
@@ -70,6 +81,10 @@ class Lake:
             finally:
                 self._held.pop(name, None)
 
+    def outset_path(self, run_id: int) -> str:
+        """Where an undoable run notes its table and how it found it."""
+        return f"{self.control}/outsets/{int(run_id)}.json"
+
     def require_claim(self, name: TableName) -> None:
         """Raise if the table was claimed and the claim has lapsed."""
         if name in self._held:
@@ -92,13 +107,27 @@ class LakeTable:
         # Journals of rewrites that broke off in this application, which may therefore remove them.
         self.own_journals: dict[str, Scratch] = {}
         self._descriptions = History(self.files, self.control, "description")
+        self.changes = Changes(self.files, lake.root, f"{self.control}/changes", self._descriptions)
 
     def require_claim(self) -> None:
         self.lake.require_claim(self.name)
 
-    def delivery(self, receipt: str | None = None) -> Delivery:
+    def recording_changes(self, run_id: int, attempt_id: int) -> AbstractContextManager[None]:
+        """Around one attempt of a run, if the table's runs are to be undoable. The first attempt has the run's id."""
+        if not self.changes.is_kept():
+            return self.changes.of_run(None)
+        if attempt_id != run_id and self.files.exists(self.lake.outset_path(run_id)):
+            outset = self.files.read_json(self.lake.outset_path(run_id))
+        else:
+            outset = {"table": str(self.name), "format": self.file_format, "run_id": run_id}
+            outset |= {"steps": self.changes.count(), "description": self.description()}
+        self.files.write_json(self.lake.outset_path(attempt_id), outset)
+        return self.changes.of_run(run_id)
+
+    def delivery(self, receipt: str | None = None, staging: str | None = None) -> Delivery:
         """Files on their way into this table, which are published only while the run still holds it."""
-        return Delivery(self.files, self.lake.staging, receipt, self.require_claim)
+        announce = self.changes.note_arrivals
+        return Delivery(self.files, staging or self.lake.staging, receipt, self.require_claim, announce)
 
     def write(
         self,
@@ -109,15 +138,35 @@ class LakeTable:
         partition_by: str | None = None,
         options: Options | None = None,
     ) -> None:
-        """Write files for this table, in its format and dialect."""
+        """Write files for this table, in its format, dialect and buckets. An undoable run keeps what it replaces."""
         self.require_claim()
         options = {**self.dialect(), **(options or {})}
-        write_files(rows, folder, self.file_format, mode, partition_by=partition_by, options=options)
+        layout = {"partition_by": partition_by} if partition_by else {"buckets": self.buckets()}
+
+        def write(path: str) -> None:
+            write_files(rows, path, self.file_format, mode, options=options, **layout)
+
+        if mode == "overwrite" and self.changes.run_id is not None:
+            self.changes.replace(folder, write, only_written=options.get("partitionOverwriteMode") == "dynamic")
+        else:
+            write(folder)
 
     def read_folder(self, folder: str, schema: StructType | None = None) -> DataFrame:
         """Read what ``write`` wrote to one folder."""
         return read_files(self.spark, folder, self.file_format, self._required(schema), self.dialect())
 
+    def description(self) -> dict[str, Any] | None:
+        """What ``describe`` stored last."""
+        return self._descriptions.latest()
+
+    def buckets(self) -> Buckets | None:
+        stored = (self.description() or {}).get("buckets")
+        return Buckets(**stored) if stored else None
+
+    def data_files(self) -> list[str]:
+        """The paths of the table's files below its directory."""
+        return self.files.data_files(self.path)
+
     def dialect(self) -> dict[str, str]:
         """The CSV options with which the table was begun, such as a header or another separator."""
         return (self._descriptions.latest() or {}).get("dialect", {}) if self.file_format == "csv" else {}
@@ -181,7 +230,9 @@ class LakeTable:
         return plain(StructType([field for field in inferred if field.name not in from_directories]))
 
     @contextmanager
-    def admitting(self, schema: StructType, key: str | None, options: Options | None = None) -> Iterator[SchemaChange]:
+    def admitting(
+        self, schema: StructType, key: str | None, options: Options | None = None, buckets: Buckets | None = None
+    ) -> Iterator[SchemaChange]:
         """Check that rows of this schema, layout and dialect can join the table, and let the block write them.
 
         New columns are noted only if the block succeeds, so a failed run leaves the schema as it was.
@@ -189,13 +240,15 @@ class LakeTable:
         merged, change = self.merged_schema(schema, key)
         dialect = dialect_of(self.file_format, options)
         if not self.has_files():
-            self.describe(merged, key, dialect)
+            self.describe(merged, key, dialect, None if key else buckets or self.buckets())
+        elif buckets and buckets != self.buckets():
+            raise SchemaUnfit(f"{self.directory} is not in these buckets; overwrite it whole")
         elif dialect and dialect != self.dialect():
             raise SchemaUnfit(f"{self.directory} is CSV of another dialect; overwrite it whole")
         if change:
             log.warning("%s gains the columns %s; the source lacks %s", self.directory, *vars(change).values())
         yield change
-        self.describe(merged, key, self.dialect())
+        self.describe(merged, key, self.dialect(), self.buckets())
 
     def merged_schema(self, schema: StructType, key: str | None) -> tuple[StructType, SchemaChange]:
         """The schema that the table would have with such rows in it. Nothing is stored."""
@@ -209,9 +262,10 @@ class LakeTable:
         if key and directory_column(key).lower() in map(str.lower, schema.names):
             raise RequestRejected(f"the source's column {directory_column(key)} would hide the partitions")
 
-    def describe(self, schema: StructType, key: str | None, dialect: Options) -> None:
-        """Store the table's schema, so that readers need not gather it from every file, and its dialect."""
+    def describe(self, schema: StructType, key: str | None, dialect: Options, buckets: Buckets | None = None) -> None:
+        """Store the table's schema, so that readers need not gather it from every file, and how it is written."""
         description = {"schema": plain(schema).jsonValue(), "key": key, "dialect": dict(dialect)}
+        description |= {"buckets": asdict(buckets)} if buckets else {}
         if description != self._descriptions.latest():
             self._descriptions.add(description)
 
@@ -222,6 +276,8 @@ class LakeTable:
         schema: StructType | None = None,
         location: str | None = None,
         file_name: str | None = None,
+        file_path: str | None = None,
+        files: Sequence[str] | None = None,
         options: Options | None = None,
     ) -> DataFrame:
         """The table's rows as they are now; those of a partitioned table with ``<key>_key`` as text.
@@ -230,18 +286,23 @@ class LakeTable:
         :param schema: the files' columns, for CSV that another tool wrote.
         :param location: add a column of this name with the file's directory, relative to the root.
         :param file_name: add a column of this name with the file's name.
+        :param file_path: add a column of this name with the file's path, as ``data_files`` gives it.
+        :param files: read only these of the ``data_files``.
         :param options: the dialect of CSV that another tool wrote.
         """
         key = self.partition_key()
         schema = self._required(schema)
         if key:
             schema = StructType([*schema, StructField(directory_column(key), StringType())])
-        if values is None:
+        if files is not None:
+            paths = [f"{self.path}/{file}" for file in files]
+        elif values is None:
             paths = [self.path] if self.files.exists(self.path) else []
         else:
             wanted = set(values)
             paths = [f"{self.path}/{name}" for name, value in self.partitions().items() if value in wanted]
         origins = {location: _file_directory(levels=4 if key else 3), file_name: "_metadata.file_name"}
+        origins[file_path] = _decoded(f"substring_index(_metadata.file_path, '/', {-2 if key else -1})")
         origins.pop(None, None)
         if not paths:
             return empty_frame(self.spark, StructType([*schema, *(StructField(n, StringType()) for n in origins)]))
@@ -271,6 +332,11 @@ class LakeTable:
 
 
 def _file_directory(levels: int) -> str:
-    """The last directory levels of a row's file. Spark gives the path as a URI, so it is decoded."""
+    """The last directory levels of a row's file."""
     tail = f"substring_index(substring_index(_metadata.file_path, '/', -{levels + 1}), '/', {levels})"
-    return f"IF(contains({tail}, '%'), url_decode(replace({tail}, '+', '%2B')), {tail}) || '/'"
+    return f"{_decoded(tail)} || '/'"
+
+
+def _decoded(tail: str) -> str:
+    """Spark gives a file's path as a URI."""
+    return f"IF(contains({tail}, '%'), url_decode(replace({tail}, '+', '%2B')), {tail})"

@@ -105,7 +105,8 @@ def overwrite_quarantine(table: LakeTable, rows: DataFrame, key: KeyColumn, opti
     table.write(unusable, table.quarantine_path, "overwrite", options=options)
 
 
-def empty_table(table: LakeTable) -> None:
-    """Have Spark overwrite the table's directory with nothing. Only a partitioned write leaves no file."""
-    nothing = table.spark.range(0).selectExpr("id", "id AS other", "id AS part")
-    table.write(nothing, table.path, "overwrite", partition_by="part", options={"partitionOverwriteMode": "static"})
+def empty_directory(table: LakeTable, path: str) -> None:
+    """Have Spark overwrite a directory of the table, if it exists, with nothing. A partitioned write leaves no file."""
+    if table.files.exists(path):
+        nothing = table.spark.range(0).selectExpr("id", "id AS other", "id AS part")
+        table.write(nothing, path, "overwrite", partition_by="part", options={"partitionOverwriteMode": "static"})

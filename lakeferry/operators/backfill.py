@@ -5,18 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from lakeferry.errors import RequestRejected
-from lakeferry.functions.frames import in_pages, quoted
+from lakeferry.functions.frames import in_pages
 from lakeferry.lake import rewrites, writes
 from lakeferry.lake.formats import Options, checked_mode
-from lakeferry.lake.keys import KeyColumn
+from lakeferry.lake.keys import Bounds, KeyColumn
 from lakeferry.lake.progress import Progress
+from lakeferry.lake.releases import Releases, append_lacking
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import Lake, LakeTable
 from lakeferry.operators.runs import RETRIES, prepare, run_on
@@ -28,8 +25,6 @@ PARTITIONS_PER_STEP = 100
 # The longest list of values that is sent to a source in one condition.
 VALUES_PER_READ = 1000
 
-Bounds = tuple[str | None, str | None]
-
 
 @dataclass(frozen=True)
 class Backfilled:
@@ -58,7 +53,7 @@ def backfill(
     A value without rows gets no directory, and keeps the one it has even in mode ``overwrite``. Selected
     rows whose key cannot name a directory (null; text that is empty, too long or holds control characters)
     go to the table's quarantine, so that none is lost; an overwrite finds them by a second, filtered read.
-    A range never selects a null key.
+    A range never selects a null key. An overwrite takes no row out of a released partition; it adds what that lacks.
 
     :param values: texts that are read as the key's type; order, spelling and repeats do not matter.
     :param between: the lowest and the highest value, both included; None leaves a side open.
@@ -73,12 +68,11 @@ def backfill(
         if not delivery.is_staged:
             with source.open(target.name) as origin:
                 column = _key_of(origin, key, run)
-                selection = partition_selection(column, values, between)
-                rows = origin.rows(selection)
+                rows = origin.partitions(column, values, between)
                 if mode == "overwrite":
                     with loading(target, origin, column, options):
-                        written = writes.reload_partitions(target, rows, column, options=options)
-                        count = 0 if values is not None else reload_quarantine(target, origin, column, selection)
+                        written = reload_rows(target, rows, column, values, options)
+                        count = 0 if values is not None else reload_quarantine(target, origin, column, between)
                     return Backfilled(target, written, count)
                 writes.stage_partitions(target, rows, column, delivery, options=options)
         Progress(target).note_other_load()
@@ -110,12 +104,12 @@ def resume_backfill(
     def attempt(run: Run) -> int:
         with source.open(target.name) as origin:
             column = _key_of(origin, key, run)
-            selection = partition_selection(column, None, between)
-            missing = set(partition_values(origin.rows(selection), column)) - target.finished_partitions()
+            in_range = partition_values(origin.partitions(column, between=between), column)
+            missing = set(in_range) - target.finished_partitions()
             for step in in_steps(sorted(missing), partitions_per_step):
                 written.extend(reload_values(target, origin, column, step))
             with loading(target, origin, column):
-                return reload_quarantine(target, origin, column, selection)
+                return reload_quarantine(target, origin, column, between)
 
     return Backfilled(target, written, run_on(target, attempt, retries=retries))
 
@@ -135,6 +129,7 @@ def reload_changed_partitions(
 
     The list is found from two columns of the late rows, and then given to the source as a filter. The
     quarantine counts as one more partition: it is reloaded if a late row's key cannot name a directory.
+    A released partition is not replaced, but gains the rows that it lacks.
 
     :param arrival: the column that tells when a row reached the source.
     """
@@ -143,7 +138,7 @@ def reload_changed_partitions(
     def attempt(run: Run) -> Backfilled:
         with source.open(target.name) as origin:
             column = _key_of(origin, key, run)
-            late = origin.rows(origin.key(arrival).compared(">=", since))
+            late = origin.partitions(origin.key(arrival), between=(since, None))
             written, count = reload_values(target, origin, column, partition_values(late, column)), 0
             with loading(target, origin, column):
                 if not late.where(~column.usable()).isEmpty():
@@ -162,19 +157,33 @@ def loading(target: LakeTable, origin: SourceTable, key: KeyColumn, options: Opt
 
 
 def reload_values(target: LakeTable, origin: SourceTable, key: KeyColumn, values: Sequence[str]) -> list[str]:
-    """Replace these partitions with the source's rows, and return those for which it has any."""
+    """``reload_rows`` for these partitions of the source."""
     written = []
     for step in in_steps(values, VALUES_PER_READ):
         with loading(target, origin, key):
-            written += writes.reload_partitions(target, origin.rows(key.among(step)), key)
+            written += reload_rows(target, origin.partitions(key, step), key, step)
     return written
 
 
-def reload_quarantine(target: LakeTable, origin: SourceTable, key: KeyColumn, selection: Column | None) -> int:
+def reload_rows(
+    target: LakeTable, rows: DataFrame, key: KeyColumn, values: Sequence[str] | None, options: Options | None = None
+) -> list[str]:
+    """Replace the partitions that ``rows`` has, which are among ``values`` if those are known, and return them.
+
+    The source may have purged a released partition, so such a one only gains the rows that it lacks.
+    """
+    released = set(Releases(target).values())
+    released = sorted(released if values is None else released.intersection(map(key.spell, values)))
+    replacing = rows.where(~key.among(released)) if released else rows
+    written = writes.reload_partitions(target, replacing, key, options=options)
+    return sorted(written + append_lacking(target, rows, key, released, options))
+
+
+def reload_quarantine(target: LakeTable, origin: SourceTable, key: KeyColumn, between: Bounds | None) -> int:
     """Reload the selected rows that name no directory, and count them. Only a text key has such within a range."""
-    if selection is not None and not key.is_text:
+    if between is not None and not key.is_text:
         return 0
-    return rewrites.replace_quarantined(target, origin.rows(selection), key)
+    return rewrites.replace_quarantined(target, origin.partitions(key, between=between), key)
 
 
 def partition_values(rows: DataFrame, key: KeyColumn) -> list[str]:
@@ -195,22 +204,3 @@ def in_steps(values: Sequence[str], size: int) -> Iterator[Sequence[str]]:
 def _key_of(origin: SourceTable, key: str, run: Run) -> KeyColumn:
     run.saw(origin.schema)
     return origin.key(key)
-
-
-def partition_selection(key: KeyColumn, values: Sequence[str] | None, between: Bounds | None) -> Column | None:
-    """The condition for a list of values or a range, or None for the whole table."""
-    if values is not None and between is not None:
-        raise RequestRejected("give either a list of values or a range, not both")
-    if values is not None:
-        spelled = sorted({key.spell(value) for value in values})
-        for value in spelled:
-            if not key.is_usable(value):
-                raise RequestRejected(f"{value!r} cannot name a directory")
-        return key.among(spelled)
-    if between is None:
-        return None
-    low, high = between
-    if low is not None and high is not None and key.parse(low) > key.parse(high):
-        raise RequestRejected(f"the range from {low} to {high} is empty")
-    sides = [key.compared(operator, bound) for operator, bound in ((">=", low), ("<=", high)) if bound is not None]
-    return reduce(and_, sides, F.col(quoted(key.name)).isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeferry.errors import RequestRejected
 from lakeferry.functions.frames import quoted, text_literal
-from lakeferry.lake.formats import read_options
+from lakeferry.lake.formats import Buckets, read_options
 from lakeferry.lake.layout import directory_column
 from lakeferry.lake.tables import LakeTable
 
@@ -17,7 +17,8 @@ def register_table(table: LakeTable, name: str) -> DataFrame:
 
     No data is copied, and dropping the entry leaves the files. Call it again after later unloads to
     add their partitions and columns; with nothing new it changes nothing. A filter on ``<key>_key``
-    is answered from the catalog, so other partitions are not even listed.
+    is answered from the catalog, so other partitions are not even listed. Spark trusts the catalog about a
+    table's buckets, so call it again in every catalog after an overwrite that changed them.
 
     :param name: ``table`` or ``database.table``.
     :return: the table as the catalog gives it.
@@ -28,8 +29,9 @@ def register_table(table: LakeTable, name: str) -> DataFrame:
     identifier = ".".join(map(quoted, name.split(".")))
     table.files.make_folder(table.path)
 
+    if spark.catalog.tableExists(identifier) and _registered_buckets(table, identifier) != table.buckets():
+        spark.sql(f"DROP TABLE {identifier}")
     if spark.catalog.tableExists(identifier):
-        _require_same_location(table, identifier)
         known = {column.lower() for column in spark.table(identifier).columns}
         added = StructType([field for field in schema if field.name.lower() not in known])
         if added:
@@ -42,6 +44,7 @@ def register_table(table: LakeTable, name: str) -> DataFrame:
         spark.sql(
             f"CREATE TABLE {identifier} ({StructType([*schema, *partition]).toDDL()}) USING {table.file_format}"
             + (f" PARTITIONED BY ({quoted(directory_column(key))})" if key else "")
+            + _bucket_clause(table.buckets())
             + f" OPTIONS ({pairs})"
         )
     if key:
@@ -50,8 +53,33 @@ def register_table(table: LakeTable, name: str) -> DataFrame:
     return spark.table(identifier)
 
 
-def _require_same_location(table: LakeTable, identifier: str) -> None:
-    details = table.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier}").collect()
-    locations = [row.data_type for row in details if row.col_name == "Location"]
-    if not locations or not table.files.is_same(locations[-1], table.path):
+def join_in_buckets(left: LakeTable, right: LakeTable, names: tuple[str, str], how: str = "inner") -> DataFrame:
+    """Register two tables under these ``names``, and join them on their buckets' columns without a shuffle.
+
+    Spark would silently shuffle tables whose buckets do not match, so those are refused. There is one task per bucket,
+    which nothing can split: where one key holds much of the rows, a plain join of ``read`` is the faster.
+    """
+    own, other = left.buckets(), right.buckets()
+    if not own or not other or own.count != other.count:
+        raise RequestRejected(f"{left.directory} and {right.directory} are not in as many buckets")
+    if left.schema()[own.column].dataType != right.schema()[other.column].dataType:
+        raise RequestRejected(f"{own.column} and {other.column} differ in type, so equal values lie in other buckets")
+    # A side that Spark finds small would otherwise be broadcast.
+    first, second = register_table(left, names[0]).hint("merge"), register_table(right, names[1])
+    on = own.column if own.column == other.column else first[own.column] == second[other.column]
+    return first.join(second, on, how)
+
+
+def _bucket_clause(buckets: Buckets | None) -> str:
+    if not buckets:
+        return ""
+    return f" CLUSTERED BY ({quoted(buckets.column)}) SORTED BY ({quoted(buckets.column)}) INTO {buckets.count} BUCKETS"
+
+
+def _registered_buckets(table: LakeTable, identifier: str) -> Buckets | None:
+    """The buckets of the catalog's entry, which must be an external one for the table's directory."""
+    details = {name: value for name, value, _ in table.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier}").collect()}
+    if details.get("Location", "").rstrip("/") != table.files.qualified(table.path) or details["Type"] != "EXTERNAL":
         raise RequestRejected(f"the catalog's {identifier} is another table")
+    count = details.get("Num Buckets")
+    return Buckets(details["Bucket Columns"].strip("[`]"), int(count)) if count else None

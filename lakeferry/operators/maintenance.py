@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -20,6 +20,7 @@ from lakeferry.lake import rewrites
 from lakeferry.lake.formats import read_files
 from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import FORMATS, directory_column
+from lakeferry.lake.releases import Releases
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import LakeTable
 from lakeferry.operators.backfill import PARTITIONS_PER_STEP, fetch_partitions, in_steps
@@ -61,18 +62,19 @@ def compact(
     """Merge small files, and split large ones, keeping every row. Returns the partitions rewritten.
 
     Afterwards no file holds more than ``max_file_rows``, and no partition has more files than it
-    would need if they were half full. Partitions that are already so are left alone.
+    would need if they were half full, beyond one per bucket. Partitions that are already so are left alone.
     """
 
     def attempt(run: Run) -> list[str]:
         key = table.partition_key()
-        files_now = table.file_counts()
+        files_now, buckets = table.file_counts(), table.buckets()
+        spare = buckets.count if buckets else 0
         file_counts = {
             # Rows are dealt out by hash, so files are aimed at three quarters of the limit.
             found.partition: math.ceil(found.row_count / (0.75 * max_file_rows))
             for found in fetch_partitions(file_statistics(table))
             if found.largest_file_rows > max_file_rows
-            or files_now[found.partition] > math.ceil(2 * found.row_count / max_file_rows)
+            or files_now[found.partition] > math.ceil(2 * found.row_count / max_file_rows) + spare
         }
         rewrites.require_own_names(table, key, set(file_counts))
         for step in in_steps(sorted(file_counts), partitions_per_step):
@@ -88,7 +90,8 @@ def remove_duplicates(
 ) -> list[str]:
     """Undo repeated appends, rewriting only the partitions that hold duplicates. Returns those.
 
-    A whole table is returned as ``""``, and the quarantine is repaired too.
+    A whole table is returned as ``""``, and the quarantine is repaired too. Released partitions are left
+    alone: they were found equal to the source, so their repeats are its own.
 
     The search reads only the identity columns. Copies are merged before they are shuffled, so a row
     that was repeated very often does not weigh on one task.
@@ -103,7 +106,10 @@ def remove_duplicates(
     def once_each(rows: DataFrame, *kept: str) -> DataFrame:
         return rows.dropDuplicates([*kept, *(identity or table.schema().names)])
 
-    return run_on(table, lambda run: _rewrite_where(table, doubled, once_each, partitions_per_step))
+    def attempt(run: Run) -> list[str]:
+        return _rewrite_where(table, doubled, once_each, partitions_per_step, spared=set(Releases(table).values()))
+
+    return run_on(table, attempt)
 
 
 def erase_rows(table: LakeTable, keys: DataFrame, partitions_per_step: int = PARTITIONS_PER_STEP) -> Erased:
@@ -111,7 +117,8 @@ def erase_rows(table: LakeTable, keys: DataFrame, partitions_per_step: int = PAR
 
     Unloads never take a row back, so what the warehouse erases on request stays in every earlier
     partition. Only directories that hold such a row are rewritten, the quarantine included. The search
-    reads only the key columns, and ``keys`` may be of any size. Null matches nothing.
+    reads only the key columns, and ``keys`` may be of any size. Null matches nothing. An erasure cannot be
+    undone, and neither can the overwrites before it.
     """
     # The keys are stored first, since they may be read from the very files that are about to be replaced.
     columns, wanted = keys.columns, checkpointed(keys.distinct())
@@ -136,15 +143,21 @@ def erase_rows(table: LakeTable, keys: DataFrame, partitions_per_step: int = PAR
             finish_leftovers(copy)
             if not set(columns) <= set(copy.read_quarantine().columns):
                 raise RequestRejected(f"{copy.directory} lacks one of the columns {', '.join(columns)}")
+        for copy in in_formats:
+            copy.changes.note_erasure()
         partitions = {copy.file_format: _rewrite_where(copy, matches, without, partitions_per_step) for copy in copies}
         leftovers = {folder for copy in copies for folder, rows in _leftovers(copy) if may_hold_key(folder, rows)}
         return Erased(partitions, sorted(leftovers))
 
-    return run_on(table, attempt)
+    return run_on(table, attempt, undoable=False)
 
 
 def _rewrite_where(
-    table: LakeTable, faults: Callable[..., DataFrame], mended: Callable[..., DataFrame], partitions_per_step: int
+    table: LakeTable,
+    faults: Callable[..., DataFrame],
+    mended: Callable[..., DataFrame],
+    partitions_per_step: int,
+    spared: Collection[str] = (),
 ) -> list[str]:
     """Rewrite the directories in which ``faults`` finds a row, and return their values; ``""`` for a whole table.
 
@@ -159,7 +172,8 @@ def _rewrite_where(
         rewrites.rewrite_whole(table, mended(table.read()))
         return [""]
     partition = directory_column(key)
-    affected = [row[0] for row in fetch_partitions(faults(table.read(), partition).select(partition).distinct())]
+    faulty = fetch_partitions(faults(table.read(), partition).select(partition).distinct())
+    affected = [value for (value,) in faulty if value not in spared]
     rewrites.require_own_names(table, key, set(affected))
     for step in in_steps(affected, partitions_per_step):
         rewrites.rewrite_partitions(table, mended(table.read(step), partition), key, step)
@@ -167,25 +181,32 @@ def _rewrite_where(
 
 
 def _leftovers(table: LakeTable) -> Iterator[tuple[str, DataFrame]]:
-    """The journals and staging folders that runs have left behind, read as rows of this table."""
-    spark, schema, staging = table.spark, table.schema(), table.lake.staging
-    for name in table.files.names(rewrites.journals(table)):
-        journal = f"{rewrites.journals(table)}/{name}"
-        if table.files.exists(f"{journal}/rows"):
-            yield f"{journal}/rows", read_files(spark, f"{journal}/rows", "parquet", schema)
+    """The journals, staging folders and replaced files that runs have left behind, read as rows of this table."""
+    spark, schema = table.spark, table.schema()
+
+    def below(folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in filter(is_visible, table.files.names(folder))]
+
+    journals = below(rewrites.journals(table))
+    for folder in filter(table.files.exists, (f"{journal}/rows" for journal in journals)):
+        yield folder, read_files(spark, folder, "parquet", schema)
     own_files = {**table.dialect(), "recursiveFileLookup": "true", "pathGlobFilter": f"*.{table.file_format}*"}
-    for name in filter(is_visible, table.files.names(staging)):
-        yield f"{staging}/{name}", read_files(spark, f"{staging}/{name}", table.file_format, schema, own_files)
+    for parent in (table.lake.staging, table.changes.archive, *(f"{journal}/files" for journal in journals)):
+        for folder in below(parent):
+            yield folder, read_files(spark, folder, table.file_format, schema, own_files)
 
 
 def repartition_table(table: LakeTable, key: str) -> None:
     """Turn a whole-table unload, or partitions of another key, into partitions of ``key``.
 
     Rows whose key cannot name a directory go to the quarantine, and quarantined rows that the new key
-    can place leave it. Partition unloads by ``key`` are accepted from then on.
+    can place leave it. Partition unloads by ``key`` are accepted from then on. A table with released
+    partitions keeps its key, by which they are protected.
     """
 
     def attempt(run: Run) -> None:
+        if table.layouts() != {key}:
+            Releases(table).require_unreleased()
         quarantined = table.read_quarantine()
         KeyColumn.of(quarantined.schema, key)
         table.require_fit(quarantined.schema, key)

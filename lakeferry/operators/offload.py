@@ -10,24 +10,31 @@ from pyspark.sql import functions as F
 from lakeferry.functions.frames import quoted
 from lakeferry.lake import writes
 from lakeferry.lake.keys import KeyColumn
+from lakeferry.lake.releases import Releases, append_lacking, rows_lake_lacks
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import Lake, LakeTable
-from lakeferry.operators.backfill import fetch_partitions
+from lakeferry.operators.backfill import VALUES_PER_READ, Backfilled, fetch_partitions, in_steps, partition_values
 from lakeferry.operators.reconcile import compare_rows
 from lakeferry.operators.runs import RETRIES, prepare, run_on
 from lakeferry.operators.selection import DEFAULT_KEY
 from lakeferry.sources import Source
-from lakeferry.storage.records import History
 
 
 @dataclass(frozen=True)
 class Released:
-    """All partitions that the warehouse may purge, and the old ones that it must keep because the copy differs."""
+    """All partitions ever released, and the old ones whose rows the warehouse must keep for now.
+
+    The latter are those whose copy differs, and the released ones that have received rows since.
+    """
 
     table: LakeTable
     released: list[str]
     differing: list[str]
 
+    @property
+    def purgeable(self) -> list[str]:
+        return sorted(set(self.released) - set(self.differing))
+
 
 def release_partitions(
     source: Source | DataFrame,
@@ -41,51 +48,68 @@ def release_partitions(
 ) -> Released:
     """Release each partition below ``before`` that holds exactly the source's rows, and store the list.
 
-    The warehouse may delete what is released, so rows are compared one by one and not by a checksum.
-    Nothing is reloaded or deleted here. A partition stays released once the warehouse has purged it,
-    and is taken off the list if the warehouse holds other rows for it than the lake.
+    The warehouse may delete what is released, so rows are compared one by one and not by a checksum. Nothing is
+    reloaded or deleted here. A release is never withdrawn: from then on no reload takes a row out of the partition,
+    and whatever else the warehouse shows for it, even a changed row, counts as a late row.
     """
     source, target = prepare(source, table, root, file_format)
+    releases = Releases(target)
 
     def attempt(run: Run) -> Released:
         with source.open(target.name) as origin:
             run.saw(origin.schema)
             column = origin.key(key)
             schema, _ = target.merged_schema(origin.schema, key)
-            cold = writes.with_directory_column(origin.rows(column.compared("<", before)), column)
-            values = [value for value in target.partitions().values() if column.is_within(value, None, before)]
-            values = [value for value in values if value != column.spell(before)]
-            held = target.read(values, schema=schema) if values else cold.where("false")
-            in_source = {row[0] for row in fetch_partitions(cold.select(column.directory_column).distinct())}
-            unequal = fetch_partitions(compare_rows(cold, held).select(column.directory_column).distinct())
-        differing = in_source & {row[0] for row in unequal}
-        released = sorted((in_source | set(released_partitions(target))) - differing)
-        target.require_claim()
-        _releases(target).add({"key": key, "values": released})
-        return Released(target, released, sorted(differing))
+            old = origin.partitions(column, between=(None, before)).where(column.compared("<", before))
+            in_source, cold = partition_values(old, column), writes.with_directory_column(old, column)
+            held = target.read(in_source, schema=schema) if target.partitions() else cold.where("false")
+            lacks_rows = F.expr("any(source_copies > lake_copies)")
+            unequal = fetch_partitions(compare_rows(cold, held).groupBy(column.directory_column).agg(lacks_rows))
+        earlier = set(releases.values())
+        differing = [value for value, is_short in unequal if is_short or value not in earlier]
+        return Released(target, releases.add(key, set(in_source) - set(differing)), differing)
 
     return run_on(target, attempt, retries=retries)
 
 
 def released_partitions(table: LakeTable) -> list[str]:
-    """The stored list of what the warehouse may purge."""
-    return (_releases(table).latest() or {}).get("values", [])
+    """The stored list of what has been released."""
+    return Releases(table).values()
+
+
+def append_late_rows(
+    source: Source | DataFrame, table: str, root: str | Lake, *, file_format: str | None = None, retries: int = RETRIES
+) -> Backfilled:
+    """Add to the released partitions the source's rows that they lack, repeats included. A rerun adds nothing.
+
+    Rows are told apart by their content, so one that arrives after the purge and equals a purged row in every column is
+    taken for that row. A column with the time of arrival rules this out.
+    """
+    source, target = prepare(source, table, root, file_format)
+    written: list[str] = []
+
+    def attempt(run: Run) -> Backfilled:
+        with source.open(target.name) as origin:
+            run.saw(origin.schema)
+            for step in in_steps(released_partitions(target), VALUES_PER_READ):
+                column = origin.key(target.partition_key())
+                written.extend(append_lacking(target, origin.partitions(column, step), column, step))
+        return Backfilled(target, written)
+
+    return run_on(target, attempt, retries=retries)
 
 
 def register_tiered_view(warehouse: DataFrame, table: LakeTable, name: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Name a view of the released partitions in the lake and of all other rows in the warehouse, with their ``tier``.
 
-    No row is copied, and each comes from one side alone, whether or not the warehouse has purged yet. Call it
-    again after a release.
+    No row is copied, and each comes from one side alone, whether or not the warehouse has purged yet. Late rows of a
+    released partition come from the warehouse until the lake has them. Call it again after the lake has changed.
     """
     released, column = released_partitions(table), KeyColumn.of(warehouse.schema, key)
-    both = warehouse.where(~column.among(released) | F.col(quoted(key)).isNull()).withColumn("tier", F.lit("warehouse"))
+    hot, cold = warehouse.where(~column.among(released) | F.col(quoted(key)).isNull()), warehouse.where("false")
     if released:
-        cold = table.read(released).drop(column.directory_column).withColumn("tier", F.lit("lake"))
-        both = both.unionByName(cold, allowMissingColumns=True)
-    both.createOrReplaceTempView(name)
+        hot = hot.union(rows_lake_lacks(table, warehouse, column, released))
+        cold = table.read(released).drop(column.directory_column)
+    tiers = [rows.withColumn("tier", F.lit(tier)) for tier, rows in (("warehouse", hot), ("lake", cold))]
+    DataFrame.unionByName(*tiers, allowMissingColumns=True).createOrReplaceTempView(name)
     return table.spark.table(name)
-
-
-def _releases(table: LakeTable) -> History:
-    return History(table.files, table.control, "release")

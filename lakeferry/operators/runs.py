@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,7 @@ def prepare(
 
 def finish_leftovers(table: LakeTable) -> None:
     """Complete what a run that broke off had already committed itself to."""
+    table.changes.finish_pending()
     finish_rewrites(table)
     Progress(table).finish_pending()
 
@@ -43,24 +44,32 @@ def run_on(
     *,
     retries: int = RETRIES,
     request_id: int | None = None,
+    on_start: Callable[[Run], None] | None = None,
     on_attempt: Callable[[Run], None] | None = None,
+    undoable: bool = True,
 ) -> Result:
     """Do ``work`` as the only run on the table, recording each attempt and repeating a failed one.
 
     The library's own refusals are not repeated, since they would only be refused again.
 
+    :param on_start: called with the record of each attempt when it begins.
     :param on_attempt: called with the record of each attempt when it has ended.
+    :param undoable: whether the files that the run adds and replaces are kept track of, if the table asks for that.
     """
     run_log = table.lake.run_log
     with ExitStack() as held:
         with run_log.recording_refusal(table.name, request_id):
             held.enter_context(table.lake.claim(table.name))
         run = Run(str(table.name), request_id)
+        first_id = run.run_id
         while True:
             try:
                 with run_log.recording(run):
+                    if on_start:
+                        on_start(run)
                     finish_leftovers(table)
-                    return work(run)
+                    with table.recording_changes(first_id, run.run_id) if undoable else nullcontext():
+                        return work(run)
             except LakeError:
                 raise
             except Exception as error:

@@ -7,16 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lakeferry.lake import writes
+from lakeferry.lake.keys import Bounds
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import Lake, LakeTable
-from lakeferry.operators.backfill import (
-    Bounds,
-    fetch_partitions,
-    loading,
-    partition_selection,
-    reload_quarantine,
-    reload_values,
-)
+from lakeferry.operators.backfill import fetch_partitions, loading, reload_quarantine, reload_values
 from lakeferry.operators.reconcile import compare_checksums
 from lakeferry.operators.runs import RETRIES, prepare, run_on
 from lakeferry.operators.selection import DEFAULT_KEY
@@ -50,8 +44,8 @@ def sync_partitions(
 
     Unlike a reload by arrival time this also finds rows that were updated or deleted in place, and
     partitions that were appended twice. It costs one scan of each side and shuffles only checksums. A
-    partition that the source has purged is kept, since the lake may hold its last copy. Of the lake,
-    only the directories in the range are listed and read.
+    partition that the source has purged is kept, since the lake may hold its last copy, and a released one
+    only gains the rows that it lacks. Of the lake, only the directories in the range are listed and read.
 
     :param between: the lowest and the highest value to compare, both included; None leaves a side open.
     """
@@ -61,15 +55,14 @@ def sync_partitions(
         with source.open(target.name) as origin:
             run.saw(origin.schema)
             column = origin.key(key)
-            selection = partition_selection(column, None, between)
             schema, _ = target.merged_schema(origin.schema, key)
-            placed = writes.with_directory_column(origin.rows(selection), column)
+            placed = writes.with_directory_column(origin.partitions(column, between=between), column)
             in_range = [value for value in target.partitions().values() if column.is_within(value, *between)]
             held = target.read(in_range, schema=schema) if in_range else placed.where("false")
             differing = fetch_partitions(compare_checksums(placed, held, column.directory_column).where("NOT equal"))
             reloaded = reload_values(target, origin, column, [row[0] for row in differing if row.source_rows])
             with loading(target, origin, column):
-                quarantined = reload_quarantine(target, origin, column, selection)
+                quarantined = reload_quarantine(target, origin, column, between)
             return Synced(target, reloaded, [row[0] for row in differing if not row.source_rows], quarantined)
 
     return run_on(target, attempt, retries=retries)

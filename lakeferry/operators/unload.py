@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 from functools import cached_property
 from typing import Any
@@ -14,9 +14,10 @@ from pyspark.sql.types import DateType, StructType
 
 from lakeferry.errors import DestinationExists, RequestRejected
 from lakeferry.lake import writes
-from lakeferry.lake.formats import Options, checked_mode, dialect_of, write_files
+from lakeferry.lake.formats import Buckets, Options, checked_mode, dialect_of, write_files
 from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.progress import Progress
+from lakeferry.lake.releases import Releases
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.schemas import SchemaChange
 from lakeferry.lake.tables import Lake, LakeTable
@@ -40,6 +41,7 @@ class Unloaded:
     written: bool
     source_schema: StructType
     schema_change: SchemaChange = SchemaChange()
+    run_id: int | None = None
 
 
 def unload(
@@ -54,17 +56,19 @@ def unload(
     value: str | None = None,
     today: date | None = None,
     sort_by: str | None = None,
+    buckets: Buckets | None = None,
     options: Options | None = None,
     strict: bool = False,
     retries: int = RETRIES,
     request_id: int | None = None,
     delivery_id: str | None = None,
+    on_start: Callable[[Run], None] | None = None,
     on_attempt: Callable[[Run], None] | None = None,
 ) -> Unloaded:
     """Copy ``table`` (``schema.table``) to ``<root>/<schema>/<format>/<table>/[<key>_key=<value>/]``.
 
     Rows go from the scan straight to the files: nothing is converted, and nothing is shuffled unless
-    ``sort_by`` asks for it. Every attempt is recorded in the lake's run log. None stands for a default.
+    ``sort_by`` or ``buckets`` ask for it. Every attempt is recorded in the lake's run log. None stands for a default.
 
     :param flag: ``n`` for the whole table (default), ``y`` for the rows whose ``key`` equals ``value``.
     :param file_format: ``parquet`` (default), ``orc`` or ``csv``.
@@ -73,13 +77,15 @@ def unload(
     :param key: ``snapshot_day`` by default.
     :param value: read as the key's type; by default ``today``, and that by default the session's date.
     :param sort_by: a column in whose order the files, and the rows within them, are written.
+    :param buckets: for a whole table that is new or overwritten. All later writes keep the table in them.
     :param options: further options of Spark's file writer, such as ``compression``.
     :param strict: accept only a text key, or a date key with a value spelled ``yyyy-MM-dd``.
     :param request_id: stored with each attempt in the run log.
     :param delivery_id: makes an append safe to repeat, also after a crash: a later call with the same id
         only completes what is missing. It may hold letters, digits, ``_`` and ``-``.
+    :param on_start: called with the record of each attempt when it has the table and begins.
     :param on_attempt: called with the record of each attempt when it has ended.
-    :raises RequestRejected: for an invalid argument, or a write that would mix layouts.
+    :raises RequestRejected: for an invalid argument, or a write that would mix layouts or replace a released partition.
     :raises DestinationExists: in mode ``error``, ``errorifexists`` or ``default``.
     :raises SchemaUnfit: if the format or the table's files cannot take the source's columns.
     :raises RunFailed: if reading or writing failed in the first attempt and in every retry.
@@ -95,9 +101,11 @@ def unload(
             value = (today or session_today(source.spark)).isoformat() if value is None else value
         else:
             key = value = None
+        if buckets and (key or sort_by):
+            raise RequestRejected("a table in buckets has neither partitions nor another order")
         receipt = None if delivery_id is None else target.receipt_path(delivery_id)
-    job = _Unload(source, target, mode, key, value, sort_by, options, strict, receipt)
-    return run_on(target, job.attempt, retries=retries, request_id=request_id, on_attempt=on_attempt)
+    job = _Unload(source, target, mode, key, value, sort_by, buckets, options, strict, receipt)
+    return run_on(target, job.attempt, retries=retries, request_id=request_id, on_start=on_start, on_attempt=on_attempt)
 
 
 def unload_table(source: Source | DataFrame, table: str, root: str | Lake, **settings: Any) -> Unloaded:
@@ -129,6 +137,7 @@ class _Unload:
     key: str | None
     value: str | None
     sort_by: str | None
+    buckets: Buckets | None
     options: Options | None
     strict: bool
     receipt: str | None
@@ -145,6 +154,9 @@ class _Unload:
         return self.target.delivery()
 
     def attempt(self, run: Run) -> Unloaded:
+        return replace(self._deliver(run), run_id=run.run_id)
+
+    def _deliver(self, run: Run) -> Unloaded:
         """Once an attempt has staged its files, later ones only publish them and need no source."""
         if self._replacement.is_staged:
             return self._replace_table()
@@ -165,8 +177,10 @@ class _Unload:
     def _write(self, origin: SourceTable) -> Unloaded:
         target, schema = self.target, origin.schema
         key = self._key_column(origin)
-        destination = target.partition_path(key.name, key.spell(self.value)) if key else target.path
+        destination = target.partition_path(key.name, key.directory_value(self.value)) if key else target.path
 
+        if self.mode == "overwrite":
+            Releases(target).require_unreleased([key.spell(self.value)] if key else None)
         if self.mode == "overwrite" and key is None:
             self._stage_replacement(self._rows(origin, key))
             return self._replace_table()
@@ -177,7 +191,7 @@ class _Unload:
                 return Unloaded(target, destination, False, schema)
             raise DestinationExists(destination)
 
-        with target.admitting(schema, self.key, self.options) as change:
+        with target.admitting(schema, self.key, self.options, self.buckets) as change:
             rows = self._rows(origin, key)
             if self.mode == "overwrite":
                 self._overwrite_partition(rows, key, destination)
@@ -191,17 +205,19 @@ class _Unload:
         target = self.target
         if target.files.feeds(target.path, rows):
             raise RequestRejected(f"{target.path} cannot be overwritten with rows that are read from it")
-        self._replacement.stage(
-            lambda folder: write_files(rows, folder, target.file_format, options=self.options), rows.schema
-        )
+        # Catalogs that know the table rely on its buckets, so they stay unless others are asked for.
+        layout = {"buckets": self.buckets or target.buckets(), "options": self.options}
+        note = rows.schema, layout["buckets"]
+        self._replacement.stage(lambda folder: write_files(rows, folder, target.file_format, **layout), note)
 
     def _replace_table(self) -> Unloaded:
-        target, schema = self.target, self._replacement.note
+        target, (schema, buckets) = self.target, self._replacement.note
         if not self._is_emptied:
             Progress(target).note_other_load()
-            if target.files.exists(target.path):
-                writes.empty_table(target)
-            target.describe(schema, None, dialect_of(target.file_format, self.options))
+            writes.empty_directory(target, target.path)
+            # The new files hold every row, also those that a partition could not.
+            writes.empty_directory(target, target.quarantine_path)
+            target.describe(schema, None, dialect_of(target.file_format, self.options), buckets)
             self._is_emptied = True
         self._replacement.publish_to(target.path)
         return Unloaded(target, target.path, True, schema)
@@ -216,7 +232,7 @@ class _Unload:
         return key
 
     def _rows(self, origin: SourceTable, key: KeyColumn | None) -> DataFrame:
-        rows = origin.rows(key.among([self.value]) if key else None)
+        rows = origin.partitions(key, [self.value]) if key else origin.rows()
         return in_key_order(rows, self.sort_by) if self.sort_by else rows
 
     def _overwrite_partition(self, rows: DataFrame, key: KeyColumn, destination: str) -> None:

@@ -1,6 +1,14 @@
 """Where tables come from: a folder of files, Spark's catalog, a DataFrame, a database or a connector."""
 
-from lakeferry.sources.base import CatalogSource, FolderSource, FrameSource, Source, SourceTable, as_source
+from lakeferry.sources.base import (
+    CatalogSource,
+    DerivedSource,
+    FolderSource,
+    FrameSource,
+    Source,
+    SourceTable,
+    as_source,
+)
 from lakeferry.sources.connector import ConnectorSource
 from lakeferry.sources.database import DatabaseSource, LiveDatabaseSource
 
@@ -8,6 +16,7 @@ __all__ = [
     "CatalogSource",
     "ConnectorSource",
     "DatabaseSource",
+    "DerivedSource",
     "FolderSource",
     "FrameSource",
     "LiveDatabaseSource",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.errors import RequestRejected
 from lakeferry.lake.formats import checked_format
-from lakeferry.lake.keys import KeyColumn
+from lakeferry.lake.keys import Bounds, KeyColumn
 from lakeferry.lake.layout import TableName
 from lakeferry.storage.files import Files, literal_path
 
@@ -36,6 +36,12 @@ class SourceTable:
     def rows(self, where: Column | None = None) -> DataFrame:
         return self.frame if where is None else self.frame.where(where)
 
+    def partitions(
+        self, key: KeyColumn, values: Sequence[str] | None = None, between: Bounds | None = None
+    ) -> DataFrame:
+        """The rows of a list of partitions or of a range; all rows if neither is given."""
+        return self.rows(key.selection(values, between))
+
 
 class Source(ABC):
     """Opens tables by name. Every attempt opens its table anew, and so takes the schema of that moment."""
@@ -63,6 +69,19 @@ class FrameSource(Source):
         yield SourceTable(self._frame)
 
 
+class DerivedSource(Source):
+    """What a function makes of another source's table. It is called within each attempt, so its failures count."""
+
+    def __init__(self, source: Source, derive: Callable[[SourceTable], DataFrame]):
+        self.spark = source.spark
+        self._source, self._derive = source, derive
+
+    @contextmanager
+    def open(self, name: TableName) -> Iterator[SourceTable]:
+        with self._source.open(name) as origin:
+            yield SourceTable(self._derive(origin))
+
+
 class CatalogSource(Source):
     """The tables of the session's catalog."""
 

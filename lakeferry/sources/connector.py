@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass, field, replace
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.errors import RequestRejected
 from lakeferry.functions.frames import quoted
+from lakeferry.lake.keys import Bounds, KeyColumn
 from lakeferry.lake.layout import TableName
 from lakeferry.sources.base import Source, SourceTable, checked_again
 
@@ -20,11 +21,13 @@ class ConnectorSource(Source):
     """The tables behind any Spark data source that is on the class path.
 
     A bulk connector has the warehouse export to a staging folder in parallel, which is the fastest way
-    out for a very large table. Spark hands it the partition's filter.
+    out for a very large table. Spark offers it the partition's filter, which not every connector takes.
 
     :param connector: the name that ``spark.read.format`` takes.
     :param options: the connector's own, such as its URL and staging folder.
     :param table_option: the option that takes the table's name.
+    :param query_option: the option that takes a query. If it is named, the connector is handed each selection of
+        partitions in standard SQL instead of the table's name, so that only their rows leave the warehouse.
     :param role_option: the option that takes the access role. If it is named, a read without a role is refused.
     :param column_types: Spark types for columns that the connector gives untyped. A value that does not
         fit fails the run.
@@ -35,6 +38,7 @@ class ConnectorSource(Source):
     options: Mapping[str, str] = field(repr=False)
     table_option: str = "dbtable"
     _: KW_ONLY
+    query_option: str | None = None
     role: str | None = None
     role_option: str | None = None
     column_types: Mapping[str, str] = field(default_factory=dict)
@@ -46,9 +50,16 @@ class ConnectorSource(Source):
     def open(self, name: TableName) -> Iterator[SourceTable]:
         if self.role_option and not self.role:
             raise RequestRejected("the role under which the connector reads is missing")
-        given = {self.table_option: str(name), **({self.role_option: self.role} if self.role_option else {})}
+
+        def query(condition: str | None) -> DataFrame:
+            return self._read(self.query_option, f"SELECT * FROM {name}" + (f" WHERE {condition}" if condition else ""))
+
+        yield _QueriedTable(query) if self.query_option else _RemoteTable(self._read(self.table_option, str(name)))
+
+    def _read(self, option: str, what: str) -> DataFrame:
+        given = {option: what, **({self.role_option: self.role} if self.role_option else {})}
         rows = self.spark.read.format(self.connector).options(**{**self.options, **given}).load()
-        yield _RemoteTable(rows.select(*(self._typed(column) for column in rows.columns)))
+        return rows.select(*(self._typed(column) for column in rows.columns))
 
     def _typed(self, name: str) -> Column:
         column, kind = F.col(quoted(name)), self.column_types.get(name)
@@ -64,3 +75,20 @@ class _RemoteTable(SourceTable):
 
     def rows(self, where: Column | None = None) -> DataFrame:
         return checked_again(super().rows(where), where)
+
+
+class _QueriedTable(_RemoteTable):
+    """A table that is read by queries. The first asks for no rows, to learn the columns and their types."""
+
+    def __init__(self, query: Callable[[str | None], DataFrame]):
+        super().__init__(query("1 = 0"))
+        self._query = query
+
+    def rows(self, where: Column | None = None) -> DataFrame:
+        return _RemoteTable(self._query(None)).rows(where)
+
+    def partitions(
+        self, key: KeyColumn, values: Sequence[str] | None = None, between: Bounds | None = None
+    ) -> DataFrame:
+        selection = key.selection(values, between)
+        return _RemoteTable(self._query(key.standard_sql(values, between))).rows(selection)

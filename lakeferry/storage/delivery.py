@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from lakeferry.storage.files import Files, Scratch, for_each, is_visible
+from lakeferry.storage.files import Files, Scratch, for_each, is_visible, parent_of
 
 
 class Delivery:
@@ -16,6 +16,7 @@ class Delivery:
     restarts: a delivery with the same receipt picks up the files that the earlier one staged.
 
     :param may_publish: raises if the files must not be moved into place after all.
+    :param announce: told, before any file moves, each staged directory that is left and its destination.
     """
 
     def __init__(
@@ -24,9 +25,10 @@ class Delivery:
         staging_folder: str,
         receipt: str | None = None,
         may_publish: Callable[[], None] = lambda: None,
+        announce: Callable[[list[tuple[str, str]]], None] = lambda moves: None,
     ):
         self._files = files
-        self._may_publish = may_publish
+        self._may_publish, self._announce = may_publish, announce
         self._staging_folder = staging_folder
         self._receipt = receipt
         self._own: Scratch | None = None
@@ -41,6 +43,11 @@ class Delivery:
         """What was stored along with the staged files."""
         return self._record["note"]
 
+    @property
+    def names(self) -> list[str]:
+        """The files or directories that were staged."""
+        return self._record["names"]
+
     def stage(self, write: Callable[[str], None], note: Any = None) -> None:
         """Have ``write`` fill a new folder, unless an earlier attempt has already done so."""
         if self.is_staged:
@@ -59,21 +66,12 @@ class Delivery:
 
     def publish_to(self, destination: str) -> None:
         """Add the staged files to one directory."""
-        self._may_publish()
-        if self._files.exists(self._staged):
-            self._files.make_folder(_parent(destination))
-            self._move_directory(self._staged, destination)
-        self._clean_up()
+        self._publish([(self._staged, destination)] if self._files.exists(self._staged) else [])
 
     def publish_each(self, destination_of: Callable[[str], str]) -> list[str]:
         """Add each staged directory's files to the destination for its name, and return the names."""
-        self._may_publish()
-        left = self._visible_names(self._staged)
-        for parent in {_parent(destination_of(name)) for name in left}:
-            self._files.make_folder(parent)
-        for_each(lambda name: self._move_directory(f"{self._staged}/{name}", destination_of(name)), left)
-        self._clean_up()
-        return self._record["names"]
+        self._publish([(f"{self._staged}/{name}", destination_of(name)) for name in self._visible_names(self._staged)])
+        return self.names
 
     @property
     def _staged(self) -> str:
@@ -92,10 +90,11 @@ class Delivery:
             files.mark_finished(source)
             files.move(source, destination)
 
-    def _clean_up(self) -> None:
+    def _publish(self, moves: list[tuple[str, str]]) -> None:
+        self._may_publish()
+        self._announce(moves)
+        for parent in {parent_of(destination) for _, destination in moves}:
+            self._files.make_folder(parent)
+        for_each(lambda move: self._move_directory(*move), moves)
         if self._own:
             self._own.remove()
-
-
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]

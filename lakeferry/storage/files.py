@@ -7,11 +7,14 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any, TypeVar
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.storage.systems import HadoopSystem, MountedSystem, is_mounted
+
 SUCCESS_MARKER = "_SUCCESS"
 PARALLEL_CALLS = 8
 
@@ -24,6 +27,10 @@ def is_visible(name: str) -> bool:
     return not name.startswith(".") and (not name.startswith("_") or "=" in name)
 
 
+def parent_of(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def literal_path(path: str) -> str:
     """The path in a form that Spark's readers will not take for a wildcard pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -42,41 +49,47 @@ class Files:
     """The file system that holds ``anchor``. Paths are plain strings."""
 
     def __init__(self, spark: SparkSession, anchor: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        self._as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
-        self._system = self._path(anchor).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark, self._anchor = spark, anchor
+        self._system = MountedSystem() if is_mounted(spark, anchor) else self._hadoop
+
+    @cached_property
+    def _hadoop(self) -> HadoopSystem:
+        return HadoopSystem(self._spark, self._anchor)
 
     def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+        return self._system.exists(path)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names directly in ``folder``; none if there is no such folder."""
-        if not self.exists(folder):
-            return []
-        paths = self._strings(self._paths_of(self._system.listStatus(self._path(folder))))
-        return sorted(path.rpartition("/")[2] for path in paths)
+        return sorted(self._system.names(folder)) if self.exists(folder) else []
+
+    def data_files(self, folder: str) -> list[str]:
+        """The files that Spark reads in ``folder`` and in its partition directories, relative to it."""
+        names = list(filter(is_visible, self.names(folder)))
+        directories = [name for name in names if "=" in name]
+        below = zip(directories, for_each(lambda name: self.names(f"{folder}/{name}"), directories))
+        nested = [f"{directory}/{name}" for directory, own in below for name in own if is_visible(name)]
+        return [name for name in names if "=" not in name] + nested
 
     def modified_at(self, path: str) -> float | None:
         """Seconds since the epoch by the storage's own clock, or None if the path is gone."""
-        found = self._system.globStatus(self._path(literal_path(path)))
-        return found[0].getModificationTime() / 1000 if found else None
+        return self._system.modified_at(path)
 
     def uri(self, path: str) -> str:
         """The full address of ``path``, which means the same on every machine."""
-        return self._qualified(path).toUri().toString()
+        return self._hadoop.qualified(path).toUri().toString()
+
+    def qualified(self, path: str) -> str:
+        """The same without escapes, as a catalog takes and shows it."""
+        return self._hadoop.qualified(path).toString()
 
     def feeds(self, folder: str, rows: DataFrame) -> bool:
         """Whether ``rows`` is read from a file below ``folder``."""
         own = _address(self.uri(folder)) + "/"
-        return any(_address(uri).startswith(own) for uri in self._strings(rows._jdf.inputFiles()))
-
-    def is_same(self, address: str, path: str) -> bool:
-        """Whether a full address, as a catalog shows it, is that of ``path``."""
-        return address.rstrip("/") == self._qualified(path).toString()
+        return any(_address(uri).startswith(own) for uri in self._hadoop.strings(rows._jdf.inputFiles()))
 
     def touch(self, path: str) -> None:
-        self._system.create(self._path(path)).close()
+        self._system.write(path, b"")
 
     def mark_finished(self, folder: str) -> None:
         if not self.is_finished(folder):
@@ -87,36 +100,21 @@ class Files:
 
     def write_json(self, path: str, document: Any) -> None:
         """Create a JSON file that readers see whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-        stream = self._system.create(self._path(draft))
-        try:
-            stream.write(json.dumps(document).encode())
-        finally:
-            stream.close()
+        draft = f"{parent_of(path)}/.{uuid.uuid4().hex}"
+        self._system.write(draft, json.dumps(document).encode())
         self.move(draft, path)
 
     def read_json(self, path: str) -> Any:
-        stream = self._system.open(self._path(path))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self._system.read(path))
 
     def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
+        self._system.make_folder(folder)
 
     def move(self, source: str, target: str) -> None:
         """Rename to a path that does not exist yet, in a folder that does."""
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
-
-    def _qualified(self, path: str) -> Any:
-        return self._system.makeQualified(self._path(path))
-
-    def _strings(self, array: Any) -> list[str]:
-        """Fetch a JVM array in one call instead of one per element."""
-        joined = self._as_sequence(array).mkString("\0")
-        return joined.split("\0") if joined else []
+        if self.exists(target):
+            raise FileExistsError(f"could not move {source} to {target}")
+        self._system.rename(source, target)
 
 
 class Scratch:
@@ -139,7 +137,7 @@ class Scratch:
         path = path or self.path
         if not self.holds(path):
             raise PermissionError(f"{path} was not made by this run")
-        self.files._system.delete(self.files._path(path), True)
+        self.files._system.delete(path)
 
 
 def _address(uri: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.functions.frames import empty_frame
 from lakeferry.storage.claims import claim
-from lakeferry.storage.files import Files, literal_path
+from lakeferry.storage.files import Files, for_each, literal_path
 
 
 class History:
@@ -30,6 +30,10 @@ class History:
         number = self.count()
         return self._files.read_json(self._record_path(number)) if number else None
 
+    def since(self, number: int) -> list[dict[str, Any]]:
+        """The records after the first ``number``."""
+        return for_each(lambda own: self._files.read_json(self._record_path(own)), range(number + 1, self.count() + 1))
+
     def add(self, record: dict[str, Any]) -> None:
         self._files.write_json(self._record_path(self.count() + 1), record)
 
@@ -72,9 +76,19 @@ class StoredTable:
             applied = (self._history.latest() or {}).get("sequence")
             if sequence is not None and applied is not None and sequence <= applied:
                 return False
-            rows = change(self.read())
-            directory = "odd" if self._history.count() % 2 == 0 else "even"
-            rows.write.mode("overwrite").parquet(f"{self._folder}/{directory}")
-            sequence = applied if sequence is None else sequence
-            self._history.add({"directory": directory, "schema": rows.schema.jsonValue(), "sequence": sequence})
+            self._store(change(self.read()), applied if sequence is None else sequence)
         return True
+
+    def extend(self, lacking: Callable[[DataFrame], DataFrame]) -> None:
+        """Append the rows that ``lacking`` finds for the present state. A failure may leave some of them appended."""
+        with claim(self._files, f"{self._folder}/_claims", "update"):
+            version, rows = self._history.latest(), lacking(self.read())
+            if version is None:
+                self._store(rows, None)
+            else:
+                rows.write.mode("append").parquet(f"{self._folder}/{version['directory']}")
+
+    def _store(self, rows: DataFrame, sequence: int | None) -> None:
+        directory = "odd" if self._history.count() % 2 == 0 else "even"
+        rows.write.mode("overwrite").parquet(f"{self._folder}/{directory}")
+        self._history.add({"directory": directory, "schema": rows.schema.jsonValue(), "sequence": sequence})

@@ -14,10 +14,11 @@ from lakeferry import (
     sync_partitions,
     unload_increment,
     unload_partition,
+    unload_table,
 )
 from lakeferry.functions.frames import report_frame
 from lakeferry.lake.layout import FORMATS
-from lakeferry.operators.maintenance import compact, remove_duplicates
+from lakeferry.operators.maintenance import compact, remove_duplicates, repartition_table
 from tests.odd_tables import LANES
 from tests.support import TABLE, Crash, FlakySource, bag, break_once, directories, ids, listing, settings, states, stock
 
@@ -262,3 +263,24 @@ def test_a_retried_increment_reports_the_partitions_that_it_wrote(spark, lake, m
     break_once(monkeypatch, "move", lambda _, target: target.endswith("=2025-03-02"), OSError("lost"))
     result = unload_increment(stock(spark), TABLE, lake)
     assert (result.partitions, result.quarantined, ids(result.table.read())) == (DAYS, 1, DATED_IDS)
+
+
+def test_a_backfill_and_single_unloads_treat_every_value_alike(spark, lake):
+    lanes = ["x" * 80, "x" * 81, "é" * 41, "tab\there"]
+    rows, refused = report_frame(spark, list(enumerate(lanes)), "id int, lane string"), []
+    for lane in lanes:
+        try:
+            unload_partition(rows, TABLE, lake, lane, key="lane")
+        except RequestRejected:
+            refused.append(lane)
+    one_by_one = bag(lake.table(TABLE).read())
+    table = backfill(rows, TABLE, lake, key="lane", mode="overwrite").table
+    assert bag(table.read()) == one_by_one and {row.lane for row in table.read_quarantine().collect()} == set(refused)
+    repartition_table(table, "id")
+    assert bag(table.read().drop("id_key")) == bag(rows)
+
+
+def test_overwriting_a_whole_table_empties_its_quarantine(spark, lake):
+    assert backfill(stock(spark), TABLE, lake).quarantined == 1
+    table = unload_table(stock(spark), TABLE, lake, mode="overwrite").table
+    assert bag(table.read()) == bag(stock(spark)) and table.read_quarantine().isEmpty()

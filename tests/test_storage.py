@@ -8,12 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from lakeferry import Lake, TableBusy, unload_table
+from lakeferry import Lake, TableBusy, backfill, unload_table
 from lakeferry.lake.layout import TableName
+from lakeferry.storage import files
 from lakeferry.storage.claims import claim
 from lakeferry.storage.files import Scratch
 from lakeferry.storage.shared import shared_folder, workspace
-from tests.support import TABLE, states, stock
+from lakeferry.storage.systems import is_mounted
+from tests.support import TABLE, ids, settings, states, stock
 
 
 def test_claims_on_one_subject_never_overlap(lake):
@@ -76,3 +78,22 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("directly", [True, False])
+def test_a_lake_behaves_alike_on_a_mount_and_through_hadoop(spark, tmp_path, monkeypatch, directly):
+    monkeypatch.setattr(files, "is_mounted", lambda *_: directly)
+    lake = Lake(spark, f"file://{tmp_path}/a b%41[")
+    for _ in range(2):
+        table = backfill(stock(spark), TABLE, lake, values=["2025-03-02"]).table
+    assert ids(table.read()) == [3, 3] and states(lake) == ["SUCCEEDED"] * 2
+    assert len(table.data_files()) == len(list(tmp_path.rglob(".part-*.crc"))) == 2
+    assert lake.files.names(lake.staging) == lake.files.names(f"{lake.control}/claims") == []
+    assert abs(lake.files.modified_at(table.path) - time.time()) < 600 and not lake.files.modified_at(f"{lake.root}/x")
+
+
+def test_only_absolute_paths_of_the_operating_system_count_as_mounted(spark):
+    paths = ["/lake", "file:/lake", "file:///lake", "lake", "//host/lake", "s3a://bucket/lake", "file://host/lake"]
+    assert [path for path in paths if is_mounted(spark, path)] == paths[:3]
+    with settings(spark, {"fs.defaultFS": "hdfs://cluster"}):
+        assert [path for path in paths if is_mounted(spark, path)] == paths[1:3]
