@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.ranges import range_bounds
+from lakeferry.operators.key_discovery import discover_keys
 from lakeferry.operators.profiling import arrival_delays, profile_keys, profile_partitions
 from lakeferry.operators.selection import DEFAULT_KEY
 from lakeferry.plans.setting import FREIGHT, STOCK, load
@@ -28,6 +29,13 @@ def freight_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_keys(load(spark, data_dir, FREIGHT), CANDIDATE_KEYS)
 
 
+def freight_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minimal sets of columns by which freight orders could be merged or reconciled."""
+    keys = discover_keys(load(spark, data_dir, FREIGHT)).keys
+    names = "array_join(key_columns, ',') AS key_columns"
+    return keys.selectExpr(names, "size(key_columns) AS column_count", "rows_with_null")
+
+
 def stock_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the rows and estimates of the distinct entries and articles."""
     distinct = {"distinct_entries": "entry_id", "distinct_articles": "article_id"}

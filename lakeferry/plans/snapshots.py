@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeferry.functions.temporal_joins import as_of_join
+from lakeferry.functions.times import utc_day
+from lakeferry.operators.backfill import backfill
+from lakeferry.operators.merge import latest_rows
 from lakeferry.operators.snapshots import snapshot_changes, validity_periods
-from lakeferry.plans.setting import STOCK, load
+from lakeferry.operators.turnover import DaySketches
+from lakeferry.plans.setting import FREIGHT, STOCK, folder_or_new, lake_or_new, load, warehouse
 
 POSITION = ("depot_id", "article_id")
 TRACKED = ("on_hand", "unit_cost", "blocked", "bin_label")
@@ -57,3 +63,58 @@ STOCK_HISTORY_SQL = f"""
 def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state of each position once, with the days on which it held; any day can be restored from it."""
     return validity_periods(stock_changes(spark, data_dir), POSITION)
+
+
+ORDERS_WITH_STOCK_SQL = """
+    WITH standing AS (
+        SELECT * FROM stock_days WHERE snapshot_day IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY depot_id, article_id, snapshot_day ORDER BY loaded_at DESC, entry_id DESC) = 1),
+    totals AS (
+        SELECT depot_id, snapshot_day AS stock_day, count(*) AS positions, CAST(sum(on_hand) AS BIGINT) AS on_hand_total
+        FROM standing GROUP BY ALL),
+    dated AS (
+        SELECT *, (SELECT max(stock_day) FROM totals
+                   WHERE totals.depot_id = own.depot_id AND stock_day < CAST(own.booked_at AS DATE)) AS stock_day
+        FROM freight_orders own)
+    SELECT order_id, depot_id, booked_at, stock_day, positions, on_hand_total
+    FROM dated LEFT JOIN totals USING (depot_id, stock_day)"""
+
+
+def orders_with_stock(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give each order its depot's last stock snapshot in the lake before the UTC day of booking, however old."""
+    table = backfill(warehouse(spark, data_dir), STOCK, lake_or_new(spark, root), between=(None, None)).table
+    standing = latest_rows(table.read(), [*POSITION, "snapshot_day"], CORRECTION_ORDER)
+    totals = standing.groupBy("depot_id", F.col("snapshot_day").alias("stock_day")).agg(
+        F.expr("count(*) AS positions"), F.expr("sum(on_hand) AS on_hand_total")
+    )
+    orders = load(spark, data_dir, FREIGHT).select("order_id", "depot_id", "booked_at")
+    dated = orders.withColumn("booking_day", F.expr(utc_day("booked_at")))
+    return as_of_join(dated, totals, ["depot_id"], "booking_day", "stock_day", strict=True).drop("booking_day")
+
+
+# The true counts, which the sketches give as long as no week has more articles than a sketch holds.
+WEEKLY_TURNOVER_SQL = """
+    WITH weeks AS (
+        SELECT CAST(date_trunc('week', snapshot_day) AS DATE) AS week, list(DISTINCT article_id) AS articles
+        FROM stock_days WHERE snapshot_day IS NOT NULL GROUP BY ALL)
+    SELECT earlier.week AS earlier_week, later.week AS later_week,
+           len(list_intersect(earlier.articles, later.articles)) AS kept_articles,
+           len(later.articles) - kept_articles AS gained_articles,
+           len(earlier.articles) - kept_articles AS lost_articles
+    FROM weeks earlier JOIN weeks later ON earlier.week < later.week"""
+
+
+def weekly_article_turnover(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store a sketch of each day's articles, and from those alone compare every week with each later one."""
+    sketches = DaySketches(spark, folder_or_new(spark, folder))
+    sketches.add(load(spark, data_dir, STOCK), "article_id")
+    pairs = (
+        sketches.days()
+        .selectExpr("sort_array(collect_set(trunc(day, 'week'))) AS weeks")
+        .selectExpr("weeks", "posexplode(weeks) AS (number, later_first)")
+        .selectExpr("explode(slice(weeks, 1, number)) AS earlier_first", "later_first")
+        .selectExpr("*", "earlier_first + 6 AS earlier_last", "later_first + 6 AS later_last")
+    )
+    counts = (f"{name} AS {name}_articles" for name in ("kept", "gained", "lost"))
+    return sketches.compare(pairs).selectExpr("earlier_first AS earlier_week", "later_first AS later_week", *counts)
