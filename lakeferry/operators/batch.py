@@ -136,7 +136,7 @@ def in_table_order(
         return [run(item) for item in queue]
 
     with ThreadPoolExecutor(parallel_tables) as pool:
-        queues = [pool.submit(_inheriting(spark, run_queue), queue) for queue in by_table.values()]
+        queues = [pool.submit(inheriting(spark, run_queue), queue) for queue in by_table.values()]
     return [result for queue in queues for result in queue.result()]
 
 
@@ -170,7 +170,7 @@ def _count(lake: Lake, step: Step, destination: str) -> int | None:
     return None if schema is None else table.read_folder(destination, schema).count()
 
 
-def _inheriting(spark: SparkSession, call: Callable) -> Callable:
+def inheriting(spark: SparkSession, call: Callable) -> Callable:
     """Let a thread's Spark jobs keep the caller's job group and tags, so that cancelling reaches them."""
     wrap = inheritable_thread_target(spark)
     return wrap(call) if callable(wrap) else call

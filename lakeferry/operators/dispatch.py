@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeferry.functions.frames import in_pages
+from lakeferry.functions.passwords import mask_passwords
 from lakeferry.lake.run_log import Run, read_records
 from lakeferry.lake.tables import Lake
 from lakeferry.operators.batch import PARALLEL_TABLES, REQUEST_COLUMNS, Step, in_table_order, run_step
@@ -37,6 +38,7 @@ class Dispatcher:
     :param lakes: the lake, or its root, for each ``lake_path`` without its trailing slashes.
     :param grants: the pairs of ``connection_name`` and ``role_name`` that events may use; any, if not given.
         The role is handed to the source.
+    :param urls: for these connections, an event must name this URL, though it need not know the password.
     """
 
     def __init__(
@@ -45,12 +47,15 @@ class Dispatcher:
         connections: Mapping[str, Source],
         lakes: Mapping[str, str | Lake],
         grants: DataFrame | None = None,
+        urls: Mapping[str, str] | None = None,
     ):
         self._grants = grants
+        self._urls = {name: mask_passwords(url) for name, url in (urls or {}).items()}
         self._launcher = launcher
         self._spark = launcher.spark
         self._files = Files(self._spark, launcher.folder)
         self._outcomes = f"{launcher.folder}/outcomes"
+        self._starts = f"{launcher.folder}/starts"
         self._connections = dict(connections)
         self._lakes = {path: Lake.at(self._spark, root) for path, root in lakes.items()}
 
@@ -78,19 +83,29 @@ class Dispatcher:
         return read_records(self._spark, self._files, self._outcomes, OUTCOME_COLUMNS)
 
     def statuses(self) -> DataFrame:
-        """One row for every event: its outcome, ``waiting`` until it has one, or why it was not launched."""
+        """One row for every event: its outcome, ``waiting`` or ``running`` until then, or why it was not launched.
+
+        A running event has the ``run_id`` of its attempt. It stays so if the application dies, until the next ``run``.
+        """
         events = self._launcher.events().select("event_id", "status", "job_name")
-        joined = events.join(self.outcomes(), "event_id", "left")
-        return joined.withColumn("outcome", F.expr("coalesce(outcome, IF(status = 'launched', 'waiting', status))"))
+        starts = read_records(self._spark, self._files, self._starts, "event_id bigint, run_id bigint, at string")
+        latest = starts.groupBy("event_id").agg(F.max_by("run_id", "at").alias("started"))
+        joined = events.join(self.outcomes(), "event_id", "left").join(latest, "event_id", "left")
+        so_far = "CASE WHEN status != 'launched' THEN status WHEN started IS NULL THEN 'waiting' ELSE 'running' END"
+        known = {"outcome": F.expr(f"coalesce(outcome, {so_far})"), "run_id": F.coalesce("run_id", "started")}
+        return joined.withColumns(known).drop("started")
 
     def _waiting(self) -> DataFrame:
         waiting = self._launcher.submissions().join(self.outcomes().select("event_id"), "event_id", "left_anti")
-        access = ("connection_name", "role_name", f"{ROOT} AS root")
+        access = ("connection_name", "jdbc_url", "role_name", f"{ROOT} AS root")
         return waiting.selectExpr("event_id", "sent_at", f"{_POSITION} AS position", *access, *REQUEST_COLUMNS)
 
     def _with_refusals(self, waiting: DataFrame) -> DataFrame:
         is_listed = F.col("connection_name").isin(list(self._connections)) & F.col("root").isin(list(self._lakes))
         refusal = F.when(~is_listed, "the connection or the lake is not listed")
+        for name, url in self._urls.items():
+            is_other = (F.col("connection_name") == name) & (F.col("jdbc_url") != url)
+            refusal = refusal.when(is_other, "the URL is not that of the connection")
         if self._grants is None:
             return waiting.withColumn("refusal", refusal)
         pair = ["connection_name", "role_name"]
@@ -101,12 +116,18 @@ class Dispatcher:
         """Without a value it is the day on which the event was sent, however long it then had to wait."""
         event_id, day = submission.event_id, submission.sent_at.date()
         attempts: list[Run] = []
+
+        def note_start(run: Run) -> None:
+            start = {"event_id": event_id, "run_id": run.run_id, "at": run.started_at}
+            self._files.write_json(f"{self._starts}/{day}/run-{run.run_id}.json", start)
+
         outcome = run_step(
             self._connections[submission.connection_name].with_role(submission.role_name),
             self._lakes[submission.root],
             Step(event_id, *(submission[column] for column in REQUEST_COLUMNS)),
             today=day,
             delivery_id=f"event-{event_id}-{submission.sent_at:%Y%m%dT%H%M%S%f}",
+            on_start=note_start,
             on_attempt=attempts.append,
         )
         record = {"event_id": event_id, "run_id": attempts[-1].run_id if attempts else None, "attempts": len(attempts)}
