@@ -13,16 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.errors import LakeError
 from lakeferry.functions.frames import report_frame
+from lakeferry.lake.formats import Buckets
 from lakeferry.lake.layout import TableName
 from lakeferry.lake.tables import Lake
 from lakeferry.operators import chains, inventory, maintenance, run_history, run_times
 from lakeferry.operators.backfill import backfill, resume_backfill
+from lakeferry.operators.clustering import cluster
 from lakeferry.operators.dispatch import Dispatcher
+from lakeferry.operators.file_index import FileIndex
 from lakeferry.operators.incremental import unload_increment
+from lakeferry.operators.key_discovery import discover_keys
 from lakeferry.operators.launcher import Launcher
-from lakeferry.operators.offload import release_partitions
+from lakeferry.operators.offload import append_late_rows, release_partitions
 from lakeferry.operators.selection import DEFAULT_KEY, session_today
+from lakeferry.operators.submissions import run_state
 from lakeferry.operators.sync import sync_partitions
+from lakeferry.operators.undo import keep_changes, undo_run
 from lakeferry.operators.unload import unload
 from lakeferry.session import build_session
 from lakeferry.sources import CatalogSource, ConnectorSource, DatabaseSource, FolderSource, LiveDatabaseSource, Source
@@ -72,20 +78,23 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("table", help="schema.table")
     table.add_argument("--format", help="parquet (default), orc or csv")
 
-    source = argparse.ArgumentParser(add_help=False, parents=[table])
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    reader = argparse.ArgumentParser(add_help=False)
+    reader.add_argument("--option", **pairs, metavar=("NAME", "VALUE"), help="an option of the reader")
+    reader.add_argument("--secret-option", **pairs, metavar=("NAME", "VARIABLE"), help="one from the environment")
+    reader.add_argument("--column-type", **pairs, metavar=("COLUMN", "TYPE"), help="where the reader cannot tell it")
+    reader.add_argument("--role-option", help="the reader's option for the role (default for a connector: role)")
+    reader.add_argument("--staging-folder", help="where the warehouse exports to for the connector")
+    reader.add_argument("--staging-option", default="tempdir", help="the connector's option for it (%(default)s)")
+    reader.add_argument("--table-option", default="dbtable", help="the connector's option for the table (%(default)s)")
+    reader.add_argument("--query-option", help="the connector's option for a query; it is then sent each selection")
+
+    source = argparse.ArgumentParser(add_help=False, parents=[table, reader])
     origin = source.add_mutually_exclusive_group()
     origin.add_argument("--from-folder", help="a folder of <table>.parquet; without a source, Spark's catalog is read")
     origin.add_argument("--url-variable", help="the environment variable that holds the database's JDBC URL")
     origin.add_argument("--connector", help="the name of a Spark reader, such as a warehouse's bulk connector")
-    pairs = {"nargs": 2, "action": "append", "default": []}
-    source.add_argument("--option", **pairs, metavar=("NAME", "VALUE"), help="an option of the reader")
-    source.add_argument("--secret-option", **pairs, metavar=("NAME", "VARIABLE"), help="one from the environment")
-    source.add_argument("--column-type", **pairs, metavar=("COLUMN", "TYPE"), help="where the reader cannot tell it")
     source.add_argument("--role", help="the access role; a connector is refused without one")
-    source.add_argument("--role-option", help="the reader's option for the role (default for a connector: role)")
-    source.add_argument("--staging-folder", help="where the warehouse exports to for the connector")
-    source.add_argument("--staging-option", default="tempdir", help="the connector's option for it (%(default)s)")
-    source.add_argument("--table-option", default="dbtable", help="the connector's option for the table (%(default)s)")
     source.add_argument("--connections", type=int, default=8, help="parallel database connections")
     source.add_argument("--split-by", help="the number, date or time column by which the connections share the table")
     source.add_argument("--staging-schema", help="read a consistent copy that the database makes in this schema")
@@ -101,8 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeferry", description="Unload warehouse tables into a file lake.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, parent: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[parent], help=run.__doc__, description=run.__doc__)
+    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
@@ -110,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("--flag", help="n for the whole table (default), y for one partition")
     one.add_argument("--value", help="the partition's value (default: today)")
     one.add_argument("--mode", help="append (default), overwrite, ignore or errorifexists")
+    one.add_argument("--bucket-by", metavar="COLUMN", help="keep a whole table in sorted buckets of this column")
+    one.add_argument("--buckets", type=int, default=64, help="how many (default: %(default)s)")
 
     how = command("backfill", _backfill, value_range).add_mutually_exclusive_group()
     how.add_argument("--mode", help="append (default) or overwrite")
@@ -119,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     increment.add_argument("--arrival", default="loaded_at", help="the arrival time's column (default: %(default)s)")
     increment.add_argument("--before", help="take only the rows that arrived before this")
 
-    launch = command("launch", _launch, lake)
+    launch = command("launch", _launch, lake, reader)
     launch.add_argument("--events", required=True, help="Parquet with event_id, account_id, sent_at and payload")
     launch.add_argument(
         "--connection",
@@ -128,7 +139,24 @@ def _parser() -> argparse.ArgumentParser:
         help="a connection that events may name, and the environment variable that holds its JDBC URL",
     )
     launch.add_argument("--grant", **pairs, metavar=("CONNECTION", "ROLE"), help="if any is given, allow only these")
-    launch.add_argument("--role-option", help="the connection property that takes an event's role")
+    launch.add_argument("--connector", help="read through this Spark reader instead of over JDBC")
+    launch.add_argument("--url-option", default="url", help="the connector's option for the URL (%(default)s)")
+    command("state", _state, lake).add_argument("run_id", help="what submitting the run returned")
+
+    clustering = command("cluster", _cluster, table)
+    clustering.add_argument("--by", nargs="+", required=True, metavar="COLUMN")
+    clustering.add_argument("--file-rows", type=int, default=maintenance.MAX_FILE_ROWS)
+    index = command("index", _index, table)
+    index.add_argument("--column", required=True)
+    index.add_argument("--prune", action="store_true", help="also drop the summaries of files that are gone")
+    find = command("find", _find, table)
+    find.add_argument("--column", required=True)
+    find.add_argument("--values", nargs="+", required=True)
+    find.add_argument("--output", required=True, help="a new folder for the rows, as Parquet")
+    command("keys", _keys, source).add_argument("--max-columns", type=int)
+    command("keep-changes", _keep_changes, table)
+    command("undo", _undo, lake).add_argument("run_id", type=int, help="as in the run log")
+    command("late-rows", _late_rows, source)
 
     command("sync", _sync, value_range)
     command("release", _release, source).add_argument("--before", required=True, help="the first value that stays")
@@ -144,23 +172,30 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _reader_options(arguments: argparse.Namespace) -> dict[str, str]:
+    """URLs and secrets come from the environment: on a command line every user of the machine could read them."""
+    return dict(arguments.option) | {name: os.environ.get(variable, "") for name, variable in arguments.secret_option}
+
+
+def _connector(lake: Lake, arguments: argparse.Namespace, own_options: dict[str, str]) -> ConnectorSource:
+    staging = {arguments.staging_option: arguments.staging_folder} if arguments.staging_folder else {}
+    return ConnectorSource(
+        lake.spark,
+        arguments.connector,
+        _reader_options(arguments) | staging | own_options,
+        arguments.table_option,
+        query_option=arguments.query_option,
+        role_option=arguments.role_option or "role",
+        column_types=dict(arguments.column_type),
+    )
+
+
 def _source(lake: Lake, arguments: argparse.Namespace) -> Source:
     if arguments.from_folder:
         return FolderSource(lake.spark, arguments.from_folder, TableName.parse(arguments.table).schema)
-    # URLs and secrets come from the environment: on a command line every user of the machine could read them.
-    secrets = {name: os.environ.get(variable, "") for name, variable in arguments.secret_option}
-    options, column_types = dict(arguments.option) | secrets, dict(arguments.column_type)
     if arguments.connector:
-        staging = {arguments.staging_option: arguments.staging_folder} if arguments.staging_folder else {}
-        return ConnectorSource(
-            lake.spark,
-            arguments.connector,
-            options | staging,
-            arguments.table_option,
-            role=arguments.role,
-            role_option=arguments.role_option or "role",
-            column_types=column_types,
-        )
+        return _connector(lake, arguments, {}).with_role(arguments.role)
+    options, column_types = _reader_options(arguments), dict(arguments.column_type)
     if not arguments.url_variable:
         return CatalogSource(lake.spark)
     url = os.environ.get(arguments.url_variable, "")
@@ -184,7 +219,9 @@ def _unload(lake: Lake, arguments: argparse.Namespace) -> str:
         mode=arguments.mode,
         key=arguments.key,
         value=arguments.value,
+        buckets=Buckets(arguments.bucket_by, arguments.buckets) if arguments.bucket_by else None,
     )
+    logging.getLogger(__name__).info("run %s has ended", result.run_id)
     return f"{'wrote' if result.written else 'skipped'} {result.destination}"
 
 
@@ -230,7 +267,20 @@ def _sync(lake: Lake, arguments: argparse.Namespace) -> str:
 def _release(lake: Lake, arguments: argparse.Namespace) -> str:
     """List the old partitions that the lake holds exactly, so that the warehouse may purge them."""
     settings = {"before": arguments.before, "key": arguments.key, "file_format": arguments.format}
-    return "\n".join(release_partitions(_source(lake, arguments), arguments.table, lake, **settings).released)
+    return "\n".join(release_partitions(_source(lake, arguments), arguments.table, lake, **settings).purgeable)
+
+
+def _late_rows(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Add to the released partitions the rows that have arrived for them since."""
+    result = append_late_rows(_source(lake, arguments), arguments.table, lake, file_format=arguments.format)
+    return f"added to {len(result.partitions)} partitions of {result.table.path}"
+
+
+def _keys(lake: Lake, arguments: argparse.Namespace) -> str:
+    """List the minimal sets of columns that identify a source table's rows."""
+    with _source(lake, arguments).open(TableName.parse(arguments.table)) as origin:
+        found = discover_keys(origin.rows(), max_columns=arguments.max_columns)
+    return "\n".join(",".join(key.key_columns) for key in found.keys.collect())
 
 
 def _launch(lake: Lake, arguments: argparse.Namespace) -> str:
@@ -238,17 +288,66 @@ def _launch(lake: Lake, arguments: argparse.Namespace) -> str:
     spark = lake.spark
     launcher = Launcher(spark, f"{lake.control}/launcher")
     launcher.launch(spark.read.parquet(arguments.events))
-    sources = {
-        name: DatabaseSource(spark, os.environ.get(variable, ""), role_option=arguments.role_option)
-        for name, variable in arguments.connection
-    }
-    grants = report_frame(spark, arguments.grant, "connection_name string, role_name string")
-    dispatcher = Dispatcher(launcher, sources, {lake.root: lake}, grants if arguments.grant else None)
+    urls = {name: os.environ.get(variable, "") for name, variable in arguments.connection}
+
+    def source_at(url: str) -> Source:
+        if arguments.connector:
+            return _connector(lake, arguments, {arguments.url_option: url})
+        return DatabaseSource(spark, url, options=_reader_options(arguments), role_option=arguments.role_option)
+
+    dispatcher = Dispatcher(
+        launcher,
+        {name: source_at(url) for name, url in urls.items()},
+        {lake.root: lake},
+        report_frame(spark, arguments.grant, "connection_name string, role_name string") if arguments.grant else None,
+        urls if arguments.connector else None,
+    )
     dispatcher.run()
     totals = dispatcher.outcomes().groupBy("outcome").count().collect()
     return "so far: " + (", ".join(f"{count} {outcome}" for outcome, count in sorted(totals)) or "no runs")
 
 
+def _state(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Tell where a submitted run stands."""
+    state = run_state(lake, arguments.run_id)
+    return " ".join(filter(None, (state.job_name, state.state, state.error_text)))
+
+
+def _keep_changes(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Make all later runs on a table undoable."""
+    table = keep_changes(lake.table(arguments.table, arguments.format))
+    return f"replaced files will be kept in {table.changes.archive}"
+
+
+def _undo(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Take back a run."""
+    undone = undo_run(lake, arguments.run_id)
+    return f"took {undone.taken_out} files out of {undone.table.path} and brought back {undone.brought_back}"
+
+
+def _cluster(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Arrange a table's files for filters on several columns."""
+    table = lake.table(arguments.table, arguments.format)
+    cluster(table, arguments.by, file_rows=arguments.file_rows)
+    return f"{table.path} has {len(table.data_files())} files"
+
+
+def _index(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Summarise a column of the table's new files, so that lookups can skip them."""
+    index = FileIndex(lake.table(arguments.table, arguments.format), arguments.column)
+    summarised = index.refresh()
+    if arguments.prune:
+        index.prune()
+    return f"summarised {len(summarised)} files"
+
+
+def _find(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Copy out the rows of some values, opening only the files that may hold them."""
+    found = FileIndex(lake.table(arguments.table, arguments.format), arguments.column).find(arguments.values)
+    found.rows.write.parquet(arguments.output)
+    return f"opened {len(found.files)} of {found.total_files} files; wrote {arguments.output}"
+
+
 def _compact(lake: Lake, arguments: argparse.Namespace) -> str:
     """Merge a table's small files."""
     return f"rewrote {len(maintenance.compact(lake.table(arguments.table, arguments.format)))} directories"

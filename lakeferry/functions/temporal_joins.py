@@ -1,7 +1,7 @@
 """Joins on a condition of time. Spark would compare all rows of a key with each other; bins make them equi-joins.
 
-Times are dates, timestamps of either kind or whole numbers, of one type on both sides. A bin is a time's number of days,
-microseconds or units without its last bits. Null keys and null times match nothing.
+Times are dates, timestamps of either kind or whole numbers, of one type on both sides. A bin is a time's number of
+days, microseconds or units without its last bits. Null keys and null times match nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ VERSIONS_PER_BIN = 16
 # The bins of one level of intervals are 2**3 times as wide as those of the level below.
 LEVEL_BITS = 3
 
+_ORDINALS = {T.DateType: "unix_date({})", T.TimestampType: "unix_micros({})", T.TimestampNTZType: epoch_micros("{}")}
+
 
 def as_of_join(
     rows: DataFrame,
@@ -40,7 +42,7 @@ def as_of_join(
     falls in also gets the last version before it, however long ago, so a row needs one lookup by key and bin. Neither
     the carrying forward nor the lookup sends a frequent key to one task.
 
-    Of versions with the same key and time, that with the greatest other columns counts. ``rows`` is read more than once.
+    Of versions with the same key and time, that with the greatest other columns counts. ``rows`` is read twice.
 
     :param strict: a version counts only after its time, and not at it.
     :param max_age: a version that is older counts no more; in days for dates, in microseconds for timestamps.
@@ -69,7 +71,9 @@ def as_of_join(
     return joined.withColumn("_match", F.expr(latest)).selectExpr(*map(quoted, rows.columns), *values)
 
 
-def interval_join(rows: DataFrame, intervals: DataFrame, on: Sequence[str], time: str, start: str, end: str) -> DataFrame:
+def interval_join(
+    rows: DataFrame, intervals: DataFrame, on: Sequence[str], time: str, start: str, end: str
+) -> DataFrame:
     """Each pair of a row and an interval of its key that holds its ``time``: from ``start`` up to but not ``end``.
 
     An interval is filed at the level whose bins are about as wide as it is long, so it takes at most nine, whether it
@@ -97,8 +101,8 @@ def _bin_bits(versions: DataFrame, keys: Sequence[str], limit: int) -> int:
     """Narrow the bins by how crowded the fullest is, until none is. Bins of one unit hold one version each."""
     bits = 63
     while bits:
-        span = "double(max(_since)) - min(_since) + 1"
-        sizes = versions.groupBy(*keys, F.expr(f"_since >> {bits}")).agg(F.count("*").alias("size"), F.expr(f"{span} AS span"))
+        span = F.expr("double(max(_since)) - min(_since) + 1 AS span")
+        sizes = versions.groupBy(*keys, F.expr(f"_since >> {bits}")).agg(F.count("*").alias("size"), span)
         (fitting,) = sizes.where(F.col("size") > limit).selectExpr(f"int(log2(min(span * {limit} / size)))").first()
         if fitting is None:
             break
@@ -118,8 +122,7 @@ def _ordinals(*times: tuple[DataFrame, str]) -> list[str]:
     templates = set()
     for frame, name in times:
         kind = frame.schema[name].dataType
-        by_type = {T.DateType: "unix_date({})", T.TimestampType: "unix_micros({})", T.TimestampNTZType: epoch_micros("{}")}
-        templates.add("{}" if isinstance(kind, T.IntegralType) else by_type.get(type(kind)))
+        templates.add("{}" if isinstance(kind, T.IntegralType) else _ORDINALS.get(type(kind)))
     if len(templates) > 1 or None in templates:
         raise RequestRejected(f"{', '.join(name for _, name in times)} must be dates, times or whole numbers alike")
     (template,) = templates

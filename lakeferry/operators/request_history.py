@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.skew import INPUT_SPLIT, look_up, with_preceding
+from lakeferry.functions.temporal_joins import interval_join
 from lakeferry.functions.times import seconds_between
 from lakeferry.lake.layout import KEY_SEPARATOR
 from lakeferry.operators.inventory import directories
@@ -138,3 +139,19 @@ def _successes(runs: DataFrame) -> DataFrame:
 
 def _per_request(runs: DataFrame, *aggregates: str) -> DataFrame:
     return runs.where("request_id IS NOT NULL").groupBy("request_id").agg(*map(F.expr, aggregates))
+
+
+def blocked_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """The requests that arrived while another request's run held their table, and so had to wait or were refused.
+
+    ``blocking_runs`` counts those runs, and ``free_at`` is when the last of them ended. Runs without an end are left
+    out, since one that is stuck would seem to block every later request.
+    """
+    arrivals = requests.select("request_id", "table_name", "received_at").distinct()
+    ended = runs.dropna(subset="ended_at").selectExpr("table_name", "started_at", "ended_at", "request_id AS served")
+    return (
+        interval_join(arrivals, ended, ["table_name"], "received_at", "started_at", "ended_at")
+        .where("served IS DISTINCT FROM request_id")
+        .groupBy(*arrivals.columns)
+        .agg(F.expr("count(*) AS blocking_runs"), F.expr("max(ended_at) AS free_at"))
+    )

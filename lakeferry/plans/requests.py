@@ -245,3 +245,16 @@ def dispatch_supply_inbox(spark: SparkSession, data_dir: str, root: str | None =
     dispatcher = Dispatcher(launcher, connections, lakes, load(spark, data_dir, "connection_roles"))
     dispatcher.run()
     return dispatcher.statuses().select("event_id", "status", "job_name", "outcome", "rows_after", "attempts")
+
+
+BLOCKED_REQUESTS_SQL = """
+    SELECT own.request_id, own.table_name, received_at, count(*) AS blocking_runs, max(ended_at) AS free_at
+    FROM (SELECT DISTINCT request_id, table_name, received_at FROM unload_requests) own JOIN job_runs run
+      ON run.table_name = own.table_name AND started_at <= received_at AND received_at < ended_at
+    WHERE run.request_id IS DISTINCT FROM own.request_id GROUP BY ALL"""
+
+
+def blocked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that met the limit of one run per table."""
+    requests, runs = load(spark, data_dir, "unload_requests"), load(spark, data_dir, "job_runs")
+    return request_history.blocked_requests(requests, runs)

@@ -102,7 +102,8 @@ class _Maker:
         ]
 
     def depots(self):
-        return [(n, self.any(*TEXTS[1:]), self.any(*TEXTS), self.day()) for n in range(20)]
+        northern = [(101, "busy", "N1", None), (102, "padded", "N1 ", None), (103, "idle", "N2", None)]
+        return [(n, self.any(*TEXTS[1:]), self.any(*TEXTS), self.day()) for n in range(20)] + northern
 
     def options(self) -> tuple:
         return (

@@ -1,6 +1,22 @@
 """Releasing old partitions, and querying lake and warehouse as one table."""
 
-from lakeferry import backfill, register_tiered_view, release_partitions
+from functools import partial
+
+import pytest
+
+from lakeferry import (
+    RequestRejected,
+    append_late_rows,
+    backfill,
+    register_tiered_view,
+    release_partitions,
+    reload_changed_partitions,
+    sync_partitions,
+    unload_increment,
+    unload_partition,
+    unload_table,
+)
+from lakeferry.operators.maintenance import remove_duplicates, repartition_table
 from lakeferry.operators.offload import released_partitions
 from tests.support import TABLE, bag, listing, stock
 
@@ -19,11 +35,55 @@ def test_only_exact_copies_are_released_and_every_row_is_seen_once(spark, lake):
         assert bag(spark.table("all_stock").drop("tier")) == bag(rows)
     assert set(bag(spark.sql("SELECT entry_id FROM all_stock WHERE tier = 'lake'"))) == {(3,), (5,)}
 
-    release_partitions(purged.union(rows.where("entry_id = 5")), TABLE, lake, before="2025-03-05")
-    assert released_partitions(table) == ["2025-03-02"]
+    again = release_partitions(purged.union(rows.where("entry_id = 5")), TABLE, lake, before="2025-03-05")
+    assert again.purgeable == ["2025-03-02"] and released_partitions(table) == ["2025-03-02", "2025-03-04"]
 
 
 def test_a_lake_without_the_table_releases_nothing(spark, lake):
     result = release_partitions(stock(spark), TABLE, lake, before="2025-03-02")
     assert (result.released, result.differing) == ([], ["2025-03-01"])
     assert bag(register_tiered_view(stock(spark), result.table, "all_stock").drop("tier")) == bag(stock(spark))
+
+
+@pytest.fixture
+def purged_with_late_rows(spark, lake):
+    """All rows, and the warehouse after it has purged two released days and twice received a late row for one."""
+    early, late = stock(spark).where("entry_id <> 4"), stock(spark).where("entry_id = 4")
+    backfill(early, TABLE, lake, between=(None, "2025-03-02"))
+    release_partitions(early, TABLE, lake, before="2025-03-03")
+    return stock(spark).union(late), stock(spark).where("entry_id >= 4").union(late)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sync_partitions,
+        partial(reload_changed_partitions, since="2025-03-03"),
+        partial(backfill, mode="overwrite"),
+        unload_increment,
+        append_late_rows,
+    ],
+)
+def test_a_purged_day_only_ever_gains_its_late_rows(spark, lake, purged_with_late_rows, job):
+    (everything, warehouse), table = purged_with_late_rows, lake.table(TABLE)
+    job(warehouse, TABLE, lake)
+    assert append_late_rows(warehouse, TABLE, lake).partitions == []
+    assert bag(table.read(released_partitions(table)).drop("snapshot_day_key")) == bag(everything.where("entry_id < 5"))
+    assert bag(register_tiered_view(warehouse, table, "all_stock").drop("tier")) == bag(everything)
+
+
+def test_no_other_job_takes_a_row_out_of_a_released_day(spark, lake, purged_with_late_rows):
+    (everything, warehouse), table = purged_with_late_rows, lake.table(TABLE)
+    files = listing(table.path)
+    for refused in (
+        lambda: unload_partition(warehouse, TABLE, lake, "2025/3/2", mode="overwrite"),
+        lambda: unload_table(warehouse, TABLE, lake, mode="overwrite"),
+        lambda: repartition_table(table, "on_hand"),
+    ):
+        with pytest.raises(RequestRejected, match="only copy"):
+            refused()
+    again = release_partitions(warehouse, TABLE, lake, before="2025-03-03")
+    assert (again.released, again.purgeable) == (["2025-03-01", "2025-03-02"], ["2025-03-02"])
+    assert remove_duplicates(table) == [] and listing(table.path) == files
+    for state in (warehouse, everything):
+        assert bag(register_tiered_view(state, table, "all_stock").drop("tier")) == bag(everything)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeferry.plans import backfills, basics, lakes, profiles, requests, runs, snapshots, unloads
+from lakeferry.plans import backfills, basics, extracts, lakes, layouts, profiles, requests, runs, snapshots, unloads
 from tests.support import UNUSUAL_SETTINGS, assert_matches_sql, settings
 
 STATED = {
@@ -43,6 +43,11 @@ STATED = {
     profiles.stock_arrival_delays: profiles.ARRIVAL_DELAYS_SQL,
     snapshots.stock_changes: snapshots.STOCK_CHANGES_SQL,
     snapshots.stock_history: snapshots.STOCK_HISTORY_SQL,
+    snapshots.orders_with_stock: snapshots.ORDERS_WITH_STOCK_SQL,
+    snapshots.weekly_article_turnover: snapshots.WEEKLY_TURNOVER_SQL,
+    extracts.northern_extract: extracts.NORTHERN_ROWS_SQL,
+    extracts.instructions_after_forgetting: extracts.READABLE_INSTRUCTIONS_SQL,
+    layouts.stock_while_undoing: layouts.UNDONE_RUNS_SQL,
     lakes.lake_inventory: lakes.INVENTORY_SQL,
     lakes.layout_faults: lakes.LAYOUT_FAULTS_SQL,
     lakes.missing_days: lakes.MISSING_DAYS_SQL,
@@ -54,6 +59,7 @@ STATED = {
     requests.jobs_against_quota: requests.JOB_QUOTA_SQL,
     requests.request_outcomes: requests.REQUEST_OUTCOMES_SQL,
     requests.pending_reloads: requests.PENDING_RELOADS_SQL,
+    requests.blocked_requests: requests.BLOCKED_REQUESTS_SQL,
     requests.duplicate_loads: requests.DUPLICATE_LOADS_SQL,
     requests.loads_missing_from_lake: requests.MISSING_LOADS_SQL,
     requests.unaccounted_directories: requests.UNACCOUNTED_DIRECTORIES_SQL,
