@@ -42,7 +42,8 @@ def as_of_join(
     falls in also gets the last version before it, however long ago, so a row needs one lookup by key and bin. Neither
     the carrying forward nor the lookup sends a frequent key to one task.
 
-    Of versions with the same key and time, that with the greatest other columns counts. ``rows`` is read twice.
+    Of versions with the same key and time, that with the greatest other columns counts.
+    ``rows`` is read more than once, so it is best a scan.
 
     :param strict: a version counts only after its time, and not at it.
     :param max_age: a version that is older counts no more; in days for dates, in microseconds for timestamps.

@@ -61,11 +61,14 @@ class Changes:
         if self.is_kept():
             self._steps.add({"kind": ERASURE, "run_id": None, "added": {}, "removed": {}})
 
-    def replace(self, folder: str, write: Callable[[str], None], only_written: bool) -> None:
+    def replace(
+        self, folder: str, write: Callable[[str], None], only_written: bool, may_publish: Callable[[], None]
+    ) -> None:
         """Overwrite ``folder``, or with ``only_written`` the partitions that get files, but keep the old ones."""
         staged = Scratch(self._files, self.archive, "new")
         try:
             write(staged.path)
+            may_publish()
         except BaseException:
             staged.remove()
             raise

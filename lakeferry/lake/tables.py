@@ -141,13 +141,14 @@ class LakeTable:
         """Write files for this table, in its format, dialect and buckets. An undoable run keeps what it replaces."""
         self.require_claim()
         options = {**self.dialect(), **(options or {})}
+        only_written = options.get("partitionOverwriteMode") == "dynamic"
         layout = {"partition_by": partition_by} if partition_by else {"buckets": self.buckets()}
 
         def write(path: str) -> None:
             write_files(rows, path, self.file_format, mode, options=options, **layout)
 
         if mode == "overwrite" and self.changes.run_id is not None:
-            self.changes.replace(folder, write, only_written=options.get("partitionOverwriteMode") == "dynamic")
+            self.changes.replace(folder, write, only_written, self.require_claim)
         else:
             write(folder)
 

@@ -52,10 +52,11 @@ def stage_partitions(
     column, note = key.directory_column, dict(note or {})
 
     def write(folder: str) -> None:
-        routed = balanced(rows.withColumn(column, value), column)
+        counted, unusable = Observation(), F.count_if(F.col(quoted(column)) == _UNUSABLE).alias("rows")
+        routed = balanced(rows.withColumn(column, value), column).observe(counted, unusable)
         table.write(routed, folder, "append", partition_by=column, options=options)
         set_aside = f"{folder}/{partition_directory(key.name, _UNUSABLE)}"
-        note["quarantined"] = table.read_folder(set_aside, rows.schema).count() if table.files.exists(set_aside) else 0
+        note["quarantined"] = counted.get["rows"] if table.files.exists(set_aside) else 0
 
     with table.admitting(rows.schema, key.name, options):
         delivery.stage(write, note)

@@ -53,7 +53,10 @@ class KeyVault:
         """
         _require_texts(rows, subject, columns)
         subjects = _with_subject(rows, subject).select("_subject").distinct()
-        self._keys.extend(lambda stored: _with_new_keys(subjects.join(stored, "_subject", "left_anti")))
+        new = checkpointed(subjects.join(self._keys.read(), "_subject", "left_anti"))
+        if not new.isEmpty():
+            # Another job may have made some of the keys meanwhile.
+            self._keys.extend(lambda stored: _with_new_keys(new.join(stored, "_subject", "left_anti")))
         secret = "coalesce(_secret, raise_error('a subject without a key appeared while the source was read'))"
 
         def sealed(name: str) -> Column:

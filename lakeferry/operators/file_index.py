@@ -29,8 +29,12 @@ from lakeferry.storage.shared import checkpointed
 BLOCK_WORDS = 8
 # With this many bits or more for each distinct value, a lookup opens at most one file in 10,000 in vain per value.
 BITS_PER_VALUE = 24
-MAX_DEPTH = 32
+MAX_DEPTH = 24
 FILES_PER_STEP = 10_000
+# A lookup of up to this many values names their blocks to the scan of the index. More would need most of it anyway.
+NAMED_VALUES = 20
+# Parquet skips by the single numbers of a list up to this long, but only by the extremes of a longer one.
+_LISTED_AT_ONCE = 10
 
 _WORDS = [f"word_{number}" for number in range(BLOCK_WORDS)]
 _BLOCK_COLUMNS = "block bigint, file_id bigint, " + ", ".join(f"{word} bigint" for word in _WORDS)
@@ -87,7 +91,10 @@ class FileIndex:
         return run_on(self._table, attempt, undoable=False)
 
     def prune(self) -> None:
-        """Drop the summaries of files that are gone, and merge the blocks of all refreshes into one order."""
+        """Drop the summaries of files that are gone, and merge the blocks of all refreshes into one order.
+
+        Call it after an erasure, since a summary shows its file's least and greatest value.
+        """
 
         def attempt(run: Run) -> None:
             present = self._as_frame(self._table.data_files())
@@ -105,19 +112,19 @@ class FileIndex:
         """
         spelled = report_frame(self._table.spark, [(self._key.spell(value),) for value in values], "spelled string")
         wanted = spelled.selectExpr(f"{self._key.from_spelling_sql('spelled')} AS value")
-        numbers = wanted.selectExpr(f"transform(sequence(0, {MAX_DEPTH}), depth -> {_BLOCK})").collect()
-        needed = ", ".join(f"{number}L" for (own,) in numbers for number in own) or "NULL"
+        is_needed = _among_blocks_of(wanted) if len(values) <= NAMED_VALUES else "true"
         probes = wanted.selectExpr("value", f"explode(sequence(0, {MAX_DEPTH})) AS depth")
-        found = self._open(self._ruled_out(probes, self._blocks.read().where(f"block IN ({needed})")), file_path)
+        found = self._open(self._ruled_out(self.summaries(), probes, is_needed), file_path)
         return replace(found, rows=found.rows.where(self._key.among(values)))
 
     def find_all(self, keys: DataFrame, *, file_path: str | None = None) -> Found:
         """``find`` for the values in the column of the same name of another table. They are not fetched."""
         name, kind = self._key.name, self._key.data_type
         wanted = checkpointed(keys.select(F.col(quoted(name)).try_cast(kind).alias("value")).distinct())
-        depths = [row.depth for row in self.summaries().select("depth").distinct().collect()]
+        summaries = self.summaries()
+        depths = [row.depth for row in summaries.select("depth").distinct().collect()]
         probes = wanted.select("value", F.explode(F.lit(depths or [0])).alias("depth"))
-        found = self._open(self._ruled_out(probes, self._blocks.read()).where(F.col("depth").isin(depths)), file_path)
+        found = self._open(self._ruled_out(summaries, probes), file_path)
         return replace(found, rows=join_by_size(found.rows, wanted.toDF(name), [name], "left_semi"))
 
     def find_between(self, low: str | None, high: str | None, *, file_path: str | None = None) -> Found:
@@ -154,12 +161,15 @@ class FileIndex:
         self._table.require_claim()
         self._summaries.extend(lambda _: summaries.coalesce(1))
 
-    def _ruled_out(self, probes: DataFrame, blocks: DataFrame) -> DataFrame:
-        """The summaries of the files that hold none of the values, given each ``value`` at each ``depth``."""
-        summaries = self.summaries().withColumn("file_id", F.xxhash64("file"))
+    def _ruled_out(self, summaries: DataFrame, probes: DataFrame, is_needed: str = "true") -> DataFrame:
+        """The summaries of the files that hold none of the values, given each ``value`` at each ``depth``.
+
+        The blocks are listed after the summaries and stored before them, so a refresh under way hides no file.
+        """
+        blocks = self._blocks.read().where(is_needed)
         has_bits = " AND ".join(f"{word} & {bit} != 0" for word, bit in zip(_WORDS, _BITS))
         hits = blocks.join(probes.selectExpr("value", f"{_BLOCK} AS block"), "block").where(has_bits)
-        is_possible = F.expr("file_id = hit AND value BETWEEN least AND greatest")
+        is_possible = F.expr("xxhash64(file) = hit AND value BETWEEN least AND greatest")
         return summaries.join(hits.selectExpr("file_id AS hit", "value"), is_possible, "left_anti")
 
     def _open(self, ruled_out: DataFrame, file_path: str | None) -> Found:
@@ -172,3 +182,10 @@ class FileIndex:
 
     def _as_frame(self, files: Sequence[str]) -> DataFrame:
         return report_frame(self._table.spark, [(file,) for file in files], "file string")
+
+
+def _among_blocks_of(few: DataFrame) -> str:
+    """The condition for the blocks that hold these values in filters of any depth."""
+    per_value = few.selectExpr(f"transform(sequence(0, {MAX_DEPTH}), depth -> {_BLOCK})").collect()
+    numbers = sorted({f"{number}L" for (own,) in per_value for number in own})
+    return " OR ".join(f"block IN ({', '.join(part)})" for part in in_steps(numbers, _LISTED_AT_ONCE)) or "false"

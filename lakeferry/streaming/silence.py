@@ -70,15 +70,16 @@ class SilenceAlarms:
         schema, folder = StructType.fromDDL(ALARM_COLUMNS), f"{self._folder}/alarms"
         if not self._files.exists(folder):
             return empty_frame(self._spark, schema)
-        return read_files(self._spark, folder, "parquet", schema)
+        return read_files(self._spark, folder, "parquet", schema).select(*schema.names)
 
     def _store(self, alarms: DataFrame, batch_id: int) -> None:
         delivery = Delivery(self._files, f"{self._folder}/_staging", f"{self._folder}/_receipts/{batch_id}.json")
         if delivery.is_staged:
             # The state advances only if the batch is computed, also where a replay has nothing left to write.
             alarms.write.format("noop").mode("append").save()
-        delivery.stage(alarms.write.parquet)
-        delivery.publish_to(f"{self._folder}/alarms")
+        # Unlike a plain write, a partitioned one leaves no file for a batch without alarms.
+        delivery.stage(alarms.selectExpr("*", "date(alarm_at) AS day").write.partitionBy("day").parquet)
+        delivery.publish_each(lambda day: f"{self._folder}/alarms/{day}")
 
 
 def _in_stretches(runs: DataFrame, limit: int) -> DataFrame:
