@@ -32,6 +32,8 @@ ARITHMETICS = (np.float64, np.int64, object)
 EXACT_BELOW = (2.0**52, 2.0**62)
 # Distances are rounded; bounds are widened by this much, so that rounding never prunes a neighbour or a tie.
 SLACK = 1e-6
+# A query's k-th distance is bounded by the innermost rows of this many cells around it.
+NEAR_CELLS = 16
 ROWS_AT_ONCE = 1024
 COPIES_AT_ONCE = 16_384
 SCORES_AT_ONCE = 2_000_000
@@ -131,8 +133,9 @@ def top_k_join(
 
         fitting, tasks = SIDE_BYTES // (8 * (dimensions + 4)) + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
         group_queries = group_queries or fitting
-        slice_rows = slice_rows or min(fitting, math.ceil(n_data * math.ceil(n_queries / group_queries) / tasks))
-        routes = _plan_routes(placed, pivots, k + exclude_own_id, group_queries, slice_rows)
+        even_share = math.ceil(n_data * math.ceil(n_queries / group_queries) / tasks)
+        slice_rows = slice_rows or min(fitting, even_share)
+        routes = _plan_routes(placed, sphere, pivots, min(k, n_data) + exclude_own_id, group_queries, slice_rows)
         best_of_tiles = (
             _with_tiles(placed, routes)
             .groupBy("tile")
@@ -184,24 +187,25 @@ def _with_cells(rows: DataFrame, sphere: Sphere, pivots: np.ndarray) -> DataFram
     return rows.select("vec_id", "vector", "is_query").mapInArrow(place, schema)
 
 
-def _plan_routes(placed: DataFrame, pivots: np.ndarray, k: int, group_queries: int, slice_rows: int) -> Routes:
+def _plan_routes(
+    placed: DataFrame, sphere: Sphere, pivots: np.ndarray, k: int, group_queries: int, slice_rows: int
+) -> Routes:
     """Derive the bounds from two summaries: each cell's size and radius, and its ``k`` innermost data rows."""
     sizes, radii = np.zeros((2, len(pivots)), np.int64), np.zeros((2, len(pivots)))
     summaries = placed.groupBy("is_query", "cell").agg(F.count("*"), F.max("distance"))
     for is_query, cell, size, radius in summaries.collect():
         sizes[int(is_query), cell], radii[int(is_query), cell] = size, radius
-    (data_sizes, query_sizes), (data_radii, query_radii) = sizes, radii
+    (data_sizes, query_sizes), (data_radii, _) = sizes, radii
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     innermost = placed.where("NOT is_query").select("cell", "distance", place.alias("place")).where(f"place <= {k}")
-    inner_cells, inner_distances, _ = (column.to_numpy() for column in innermost.toArrow())
+    inner_cells, inner_distances, places = (column.to_numpy() for column in innermost.toArrow())
+    inner = np.full((len(pivots), k), np.inf)
+    inner[inner_cells, places - 1] = inner_distances
 
-    between = _distances(pivots, pivots)
+    needed_by = _needed_by_cells(placed.where("is_query"), sphere, pivots, inner)
     region_of, bounds, loads = np.zeros(len(pivots), np.int64), [], []
-    for cell in _tour(between, np.flatnonzero(query_sizes)):
-        # Every query of the cell has k data rows within ``reach``, so it needs no row that must lie farther off.
-        upper = query_radii[cell] + between[cell, inner_cells] + inner_distances
-        reach = np.partition(upper, k - 1)[k - 1] if len(upper) >= k else np.inf
-        needed = between[cell] - query_radii[cell] - reach - SLACK
+    for cell in _tour(_distances(pivots, pivots), np.flatnonzero(query_sizes)):
+        needed = needed_by[cell] - SLACK
         if loads and loads[-1] + query_sizes[cell] <= group_queries:
             bounds[-1] = np.minimum(bounds[-1], needed)
             loads[-1] += query_sizes[cell]
@@ -216,6 +220,32 @@ def _plan_routes(placed: DataFrame, pivots: np.ndarray, k: int, group_queries: i
     return Routes(region_of, nearest_needed, groups, slices)
 
 
+def _needed_by_cells(queries: DataFrame, sphere: Sphere, pivots: np.ndarray, inner: np.ndarray) -> np.ndarray:
+    """Per cell of queries and cell of data, how far from its pivot a row must lie for one of the queries to need it.
+
+    A query has k data rows within its ``reach``, so it needs none that must lie farther off. Each is bounded from its
+    own distances to the pivots: a cell's radius would be of little use, since queries lie apart from all data.
+    """
+    shared, (cells, k) = queries.sparkSession.sparkContext.broadcast((pivots, inner)), inner.shape
+
+    def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (centres, innermost), least = shared.value, np.full((cells, cells), np.inf)
+        for batch in _in_parts(batches):
+            distances = _distances(sphere.points(batch["vector"], np.ones(len(batch), bool)), centres)
+            near = distances.argsort(axis=1)[:, :NEAR_CELLS]
+            upper = np.take_along_axis(distances, near, axis=1)[:, :, None] + innermost[near]
+            reach = np.partition(upper.reshape(len(batch), -1), k - 1, axis=1)[:, k - 1, None]
+            np.minimum.at(least, batch["cell"].to_numpy(), distances - reach)
+        pairs = np.flatnonzero(least < np.inf)
+        yield pa.record_batch({"pair": pairs, "distance": least.flat[pairs]})
+
+    bounds = queries.select("vector", "cell").mapInArrow(bound, "pair long, distance double")
+    pairs, distances = (column.to_numpy() for column in bounds.groupBy("pair").min("distance").toArrow())
+    needed = np.full((cells, cells), np.inf)
+    needed.flat[pairs] = distances
+    return needed
+
+
 def _tour(between: np.ndarray, cells: np.ndarray) -> Iterator[int]:
     """The cells, each followed by the nearest that is left, so that cells packed together need the same data."""
     at = cells[0]

@@ -35,9 +35,10 @@ def test_ties_hot_vectors_and_odd_rows_give_what_brute_force_gives(spark):
     assert found == brute_force(queries, rows, 7)
 
 
-def test_far_clusters_are_not_copied_and_the_result_stays_exact(spark, monkeypatch):
+@pytest.mark.parametrize("lengths", [[1000] * 8, range(650, 1001, 50)])
+def test_far_clusters_are_not_copied_and_the_result_stays_exact(spark, monkeypatch, lengths):
     chance = random.Random(4)
-    centres = np.eye(8, dtype=int) * 1000
+    centres = np.diag(list(lengths))
     rows = [(n, [int(x) + chance.randint(-9, 9) for x in centres[n % 8]]) for n in range(1600)]
     copies, route = [], neighbours._with_tiles
 
