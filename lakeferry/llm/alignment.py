@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import binary_array, list_array, offsets_of, slices, unnested
+from lakeferry.llm.arrays import binary_array, list_array, slices, unnested
 from lakeferry.llm.steps import id_and_text
 from lakeferry.llm.tokenizing import ENCODING_BYTES, Encoder, SharedTokenizer
 

@@ -246,22 +246,26 @@ def main_text(html: str | None) -> str:
     if min(best.score, best.points) < LEAST_SCORE:
         return ""
     _mark_kept(tree.elements, blocks, _enclosing_article(best))
-    return "\n".join(block.text for block in _blocks([run for run in runs if run.element.is_kept]))
+    kept = _blocks([run for run in runs if run.element.is_kept])
+    return "\n".join(text for text, element, _ in kept if element.tag in PARAGRAPHS or not element.is_menu)
 
 
 def _settle_weights(tree: Tree) -> Element | None:
     """Give each element its ``standing``, the product of its weight and its ancestors', and return the page's title.
 
     A mere wrapper has no weight against it: one around ``main``, around an article with a headline, or around the
-    title and most of the text, and a form around the whole page.
+    title and most of the text, and a form around the whole page. Any box may have a lesser heading than ``h1``, so such
+    a title counts only if no prose lies outside.
     """
     headings = (element for element in tree.elements if element.tag in HEADINGS and not element.is_unseen)
-    title = min(headings, key=attrgetter("in_landmark", "page_headers", "tag"), default=None)
+    title = min(headings, key=attrgetter("in_landmark", "page_headers", "tag", "in_furniture"), default=None)
     seen, around_title, around_parts = Counter(), {title}, set()
     for text, element, _ in tree.runs:
         seen[element] += 0 if element.is_link else len(text.strip())
     for element in reversed(tree.elements[1:]):
         element.parent.holds_headline |= element.tag == "h1" or element.holds_headline
+        if element.tag in ("article", "main") and seen[element]:
+            seen[element] += PROSE_CHARACTERS
         if element in around_title:
             around_title.add(element.parent)
         if element.tag in PAGE_PARTS or element.is_content and element.weight == 1 or element in around_parts:
@@ -273,9 +277,11 @@ def _settle_weights(tree: Tree) -> Element | None:
 
     wrappers = set()
     for element in reversed(tree.elements[1:]):
-        is_most = seen[element] > seen[tree.elements[0]] / 2
+        outside = seen[tree.elements[0]] - seen[element]
+        is_most = seen[element] > outside
         holds_prose = seen[element] - seen[title] >= (2 * PROSE_CHARACTERS if element.is_header else 1)
         is_titled = element in around_title and is_most and holds_prose and not element.in_landmark
+        is_titled &= element.holds_headline or outside < PROSE_CHARACTERS
         is_page = is_most and element.tag == "form" and element in around_parts
         is_marked = element.tag == "main" or element.tag == "article" and element.holds_headline
         if is_titled or is_page or is_marked or element in wrappers:
@@ -409,19 +415,22 @@ def _enclosing_article(best: Element) -> Element:
 def _mark_kept(elements: list[Element], blocks: list[Block], best: Element) -> None:
     """Keep the best container and the siblings that go with it, less what does not hold its own among them.
 
-    A list of links stays only where the author has marked it as part of the content.
+    A list of links stays only within an ``article``, or after the paragraphs of what is named as content.
     """
-    chosen, marked, framed = {best}, set(), set()
+    chosen, citing, framed = {best}, set(), set()
     for element in elements[1:]:
         if element.parent in chosen or element.parent is best.parent and _goes_with(element, best):
             chosen.add(element)
     prose = [standing for _, element, standing in blocks if element in chosen and element.tag not in HEADINGS]
     usual = max((standing for standing in prose if standing > SURELY * best.standing), default=best.standing)
     for element in filter(chosen.__contains__, elements):
-        if element.is_content or element.parent in marked:
-            marked.add(element)
+        is_cited = element.article or element.parent in citing
+        if is_cited:
+            citing.add(element)
+        if element.tag == "p" and element.in_content and not element.is_menu:
+            citing.add(element.parent)
         is_reached = element.parent not in chosen or element.parent.is_kept
-        is_own = element is best or _holds_its_own(element, usual) and (not element.is_menu or element in marked)
+        is_own = element is best or _holds_its_own(element, usual) and (not element.is_menu or bool(is_cited))
         element.is_kept = is_reached and is_own or element.tag in HEADINGS and element.parent in framed
         if not element.is_kept and (is_reached and element.is_frame or element.parent in framed):
             framed.add(element)

@@ -66,6 +66,14 @@ def test_the_article_is_found_whatever_surrounds_it(page):
         (f"<article>{BODY}<ul><li><a href=a>A study</a><li><a href=b>A book</a></ul>", f"{TEXT}\nA study\nA book"),
         (f"<article>{BODY}<h2>3 thoughts on pricing</h2><p>Few.</p>", f"{TEXT}\n3 thoughts on pricing\nFew."),
         (f"<article>{BODY}<div class=related-posts><h3>More</h3>{LINKS}</div><div class=ad-slot>{CHATTER}</div>", TEXT),
+        (f"<div><p>{ONE}</p></div><div id=comments><h3>What you say</h3>{CHATTER}</div>", ONE),
+        (f"<div class=sidebar><h3>About us</h3><p>{TWO}</p></div><article><p>Hi.</p></article>", "Hi."),
+        (f"<div class=cookie-notice><h2>Privacy</h2>{CHATTER}</div><div>{BODY.replace('h1', 'h2')}</div>", TEXT),
+        (f"<div id=main>{LINKS}<div class=post>{BODY}</div>{LINKS}</div>", TEXT),
+        (f"<article>{BODY}<div><a href=a>Previous</a> | <a href=b>Next</a></div></article>", TEXT),
+        (f"<div id=main><div class=post>{BODY}</div><div class=sidebar-left><h3>About</h3><p>{ONE}</div></div>", TEXT),
+        (f"<div><div>{BODY}</div><div class=footer-inner><p>{ONE}</p></div></div>", TEXT),
+        (f"<article>{BODY}<div class=share-buttons>Share this with your friends: <a href=a>Mail</a></div>", TEXT),
         ("<div><div><p>First.</p></div></div><div><div><p>Later.</p></div></div>", "First."),
     ],
 )
