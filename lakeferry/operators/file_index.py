@@ -73,7 +73,7 @@ class FileIndex:
         self._blocks = StoredTable(table.spark, f"{folder}/blocks", StructType.fromDDL(_BLOCK_COLUMNS))
 
     def summaries(self) -> DataFrame:
-        """Per ``file``: ``row_count``, ``null_count``, the ``least`` and ``greatest`` value and its filter's ``depth``."""
+        """Per ``file``: ``row_count``, ``null_count``, ``least``, ``greatest`` and its filter's ``depth``."""
         return self._summaries.read()
 
     def refresh(self, files_per_step: int = FILES_PER_STEP) -> list[str]:
