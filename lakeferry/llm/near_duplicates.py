@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.frames import union_all
 from lakeferry.llm.arrays import list_array, offsets_of, slices
 from lakeferry.llm.components import connected_components
+from lakeferry.llm.rarest import rarest_entries
 from lakeferry.llm.similarity import as_fraction, fewest_hits
 from lakeferry.llm.steps import Steps, id_and_text, rows_without, stored
 from lakeferry.llm.words import hash_ngrams, hash_words
@@ -167,27 +168,36 @@ def _links(
 ) -> Iterator[DataFrame]:
     """Tables of confirmed links that together connect whatever is similar."""
 
-    def follow(entries: DataFrame, own_texts: DataFrame) -> tuple[DataFrame, Families]:
-        pairs, followers = _overlaps(steps.store(entries), steps)
+    def follow(short: DataFrame, long: DataFrame, own_texts: DataFrame) -> tuple[DataFrame, Families]:
+        pairs, followers = _overlaps(short, long, steps)
         plausible = steps.store(_estimated(pairs.unionByName(followers.drop("size")).distinct(), distinct, similarity))
         confirmed = steps.store(_confirmed(plausible, own_texts, similarity))
         return confirmed, _families(followers, confirmed, block_documents, steps)
 
-    unsettled = distinct
+    unsettled = distinct.selectExpr("doc_id", "size", "true AS is_stray")
     if not similarity.is_exact:
-        links, (followers, blocks) = follow(_sketch_entries(distinct, similarity.listed_values, steps), texts)
+        links, (followers, blocks) = follow(*_sketch_entries(distinct, similarity.listed_values, steps), texts)
         are_few = F.col("stray_blocks") <= FEW_BLOCKS
         yield from (links, _links_in_tiles(Families(followers, blocks.where(are_few)), texts, similarity))
-        if blocks.where(~are_few).isEmpty():
-            return
-        unsettled = followers.join(blocks.where(~are_few), "leader").selectExpr("member AS doc_id").distinct()
-    texts = steps.store(texts.join(unsettled.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi"))
-    links, families = follow(_rarest_entries(texts, similarity, steps), texts)
-    yield from (links, _links_in_tiles(families, texts, similarity))
+        members = followers.join(blocks.where(~are_few), "leader").groupBy(F.col("member").alias("doc_id"))
+        unsettled = members.agg(F.expr("max(size) AS size"), F.expr("any(is_stray) AS is_stray"))
+    (block_count,) = unsettled.selectExpr(f"ceil(sum({_load(block_documents)}))").first()
+    if block_count:
+        texts = steps.store(texts.join(unsettled.drop("size").hint("shuffle_hash"), "doc_id"))
+        entries = rarest_entries(texts, similarity.sets, similarity.threshold, block_count, steps)
+        is_short = F.col("count") <= SHORT_LIST
+        short = entries.where(is_short).withColumn("is_telling", F.lit(True))
+        links, families = follow(short, entries.where(~is_short), texts)
+        yield from (links, _links_in_tiles(families, texts.drop("is_stray"), similarity))
 
 
-def _sketch_entries(distinct: DataFrame, listed_values: int, steps: Steps) -> DataFrame:
-    """Each document in the ``list`` of every leading value of its sketch that another has too."""
+def _load(block_documents: int) -> str:
+    """The share of a block that a document takes."""
+    return f"greatest(1 / {block_documents}, size / {BLOCK_SHINGLES})"
+
+
+def _sketch_entries(distinct: DataFrame, listed_values: int, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The entries of short lists and of long ones, for every leading value of a sketch that another has too."""
     postings = distinct.selectExpr(
         "doc_id",
         "size",
@@ -195,51 +205,23 @@ def _sketch_entries(distinct: DataFrame, listed_values: int, steps: Steps) -> Da
             struct(value, xxhash64(value, get(sketch, i + 1), get(sketch, i + 2)) AS with_next)))""",
     )
     values = steps.store(postings.groupBy("value").count().where("count > 1"))
-    return postings.join(values.hint("shuffle_hash"), "value").selectExpr(
-        f"IF(count > {SHORT_LIST}, with_next, value) AS list",
-        "doc_id",
-        "size",
-        # One shared value is no sign of similarity, unless the set is tiny or the list stands for three values.
-        f"count > {SHORT_LIST} OR size < {listed_values} AS is_telling",
-    )
-
-
-def _rarest_entries(texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """Each document in the ``list`` of every shingle that could be the rarest that it shares with a similar one.
-
-    That takes enough shingles that are no rarer: the threshold's share of its own, and more if even the smallest
-    document in the list is not much smaller (the prefix and position filters of Xiao et al., 2008).
-    """
-    above, below = similarity.threshold.as_integer_ratio()
-
-    def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            sets = similarity.sets(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "hashes": _as_lists(sets)})
-
-    hashed = texts.mapInArrow(whole_sets, "doc_id long, hashes array<long>")
-    values = hashed.selectExpr("doc_id", "bigint(size(hashes)) AS size", "explode(hashes) AS list")
-    counts = steps.store(values.groupBy("list").count().where("count > 1"))
-    length = f"greatest(size(shared) - (size * {above} + {below - 1}) div {below} + 1, 0)"
-    prefixes = steps.store(
-        values.join(counts.hint("shuffle_hash"), "list")
-        .groupBy("doc_id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, list))).list AS shared"))
-        .selectExpr("doc_id", "size", "size(shared) AS n_shared", f"slice(shared, 1, {length}) AS prefix")
-        .selectExpr("doc_id", "size", "n_shared", "posexplode(prefix) AS (place, list)")
+    entries = steps.store(
+        postings.join(values.hint("shuffle_hash"), "value").selectExpr(
+            f"IF(count > {SHORT_LIST}, with_next, value) AS list",
+            "doc_id",
+            "size",
+            # One shared value is no sign of similarity, unless the set is tiny or the list stands for three values.
+            f"count > {SHORT_LIST} OR size < {listed_values} AS is_telling",
+        )
     )
-    lists = steps.store(prefixes.groupBy("list").agg(F.min("size").alias("smallest")))
-    has_enough = f"(n_shared - place) * {above + below}L >= (size + smallest) * {above}"
-    return prefixes.join(lists, "list").where(has_enough).selectExpr("list", "doc_id", "size", "true AS is_telling")
-
-
-def _overlaps(entries: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """The pairs that short lists propose, and the members of long lists with their leaders."""
     long_lists = steps.store(entries.groupBy("list").count().where(f"count > {SHORT_LIST}"))
+    return entries.join(long_lists, "list", "left_anti"), entries.join(long_lists, "list")
+
 
+def _overlaps(short: DataFrame, long: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The pairs that the entries of short lists propose, and the members of long lists with their leaders."""
     pairs = (
-        entries.join(long_lists, "list", "left_anti")
-        .groupBy("list")
+        short.groupBy("list")
         .agg(F.array_sort(F.collect_list("doc_id")).alias("ids"), F.bool_or("is_telling").alias("is_telling"))
         .where("size(ids) > 1")
         .selectExpr("is_telling", "ids", "posexplode(ids) AS (place, leader)")
@@ -252,7 +234,7 @@ def _overlaps(entries: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
 
     # The document that is in most of the longest lists is the likeliest original, and so links to the most members.
     centrality = F.sum("count").over(Window.partitionBy("doc_id"))
-    listed = steps.store(entries.join(long_lists, "list").select("list", "doc_id", "size", centrality.alias("central")))
+    listed = steps.store(long.select("list", "doc_id", "size", centrality.alias("central")))
     leaders = steps.store(listed.groupBy("list").agg(F.max(F.struct("central", "doc_id"))["doc_id"].alias("leader")))
     followers = listed.join(leaders, "list").where("doc_id != leader").selectExpr("leader", "doc_id AS member", "size")
     return pairs, steps.store(followers.distinct())
@@ -290,7 +272,7 @@ def _families(followers: DataFrame, links: DataFrame, block_documents: int, step
             "leader", "member", "size", "linked IS NULL AS is_stray"
         )
     )
-    load = f"greatest(1 / {block_documents}, size / {BLOCK_SHINGLES})"
+    load = _load(block_documents)
     blocks = steps.store(
         marked.groupBy("leader")
         .agg(
