@@ -113,12 +113,7 @@ class KeyColumn:
     def usable_sql(self) -> str:
         """Whether a row's key can name a directory; never null."""
         column = quoted(self.name)
-        if not self.is_text:
-            return f"{column} IS NOT NULL"
-        return (
-            f"{column} IS NOT NULL AND octet_length({column}) BETWEEN 1 AND {MAX_VALUE_BYTES}"
-            f" AND NOT {column} RLIKE r'[{CONTROL_CHARACTERS}]'"
-        )
+        return usable_text_sql(column) if self.is_text else f"{column} IS NOT NULL"
 
     def usable(self) -> Column:
         return F.expr(self.usable_sql())
@@ -203,6 +198,14 @@ class KeyColumn:
         return f"CAST('{self.spell(text)}' AS {self.data_type.simpleString()})"
 
 
+def usable_text_sql(text: str) -> str:
+    """The Spark SQL expression for whether a text can name a directory; never null."""
+    return (
+        f"{text} IS NOT NULL AND octet_length({text}) BETWEEN 1 AND {MAX_VALUE_BYTES}"
+        f" AND NOT {text} RLIKE r'[{CONTROL_CHARACTERS}]'"
+    )
+
+
 def _parse(text: str, data_type: T.DataType) -> Any:
     if isinstance(data_type, T.StringType):
         _groups("(?s).+", text)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from lakeferry.functions.passwords import masked
 from lakeferry.lake.formats import DEFAULT_FORMAT, DEFAULT_MODE, MODES, read_files
+from lakeferry.lake.keys import usable_text_sql
 from lakeferry.lake.layout import FORMATS, IDENTIFIER, partition_directory_sql
 from lakeferry.operators.selection import DEFAULT_KEY
 from lakeferry.operators.unload import ONE_PARTITION, WHOLE_TABLE
@@ -22,12 +23,16 @@ ROOT = "trim(TRAILING '/' FROM lake_path)"
 MANDATORY = ("table_name", "lake_path", "jdbc_url", "role_name")
 
 
-def resolve_requests(requests: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, *, any_value: bool = False) -> DataFrame:
     """One row per request with its ``problem``, or else its resolved options and ``destination``.
 
     ``problem`` is the first that applies of ``missing``, ``table``, ``flag``, ``format``, ``mode`` and
     ``partition``. Flag, format and mode ignore case; nothing is trimmed. The URL's password is masked.
+
+    :param any_value: also resolve a value that ``unload`` refuses for its length or its control characters, as for a
+        log of requests that another tool has carried out.
     """
+    is_usable = f"{VALUE} != ''" if any_value else usable_text_sql(VALUE)
     missing = " OR ".join(f"coalesce({column}, '') = ''" for column in MANDATORY)
     problem = rf"""CASE
         WHEN {missing} THEN 'missing'
@@ -35,7 +40,7 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         WHEN {FLAG} NOT IN {(WHOLE_TABLE, ONE_PARTITION)} THEN 'flag'
         WHEN lower({FORMAT}) NOT IN {FORMATS} THEN 'format'
         WHEN {MODE} NOT IN {MODES} THEN 'mode'
-        WHEN {IS_PARTITION} AND ({VALUE} = '' OR NOT {KEY} RLIKE r'^{IDENTIFIER}\z') THEN 'partition' END"""
+        WHEN {IS_PARTITION} AND NOT ({is_usable} AND {KEY} RLIKE r'^{IDENTIFIER}\z') THEN 'partition' END"""
     destination = f"""concat_ws('/',
         {ROOT}, substring_index(table_name, '.', 1), lower({FORMAT}), substring_index(table_name, '.', -1),
         IF({IS_PARTITION}, {partition_directory_sql(KEY, VALUE)}, NULL), '')"""
@@ -49,11 +54,14 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def sort_out_requests(requests: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+def sort_out_requests(
+    requests: DataFrame, folder: str, mode: str = "errorifexists", *, any_value: bool = False
+) -> DataFrame:
     """Write the resolved requests to ``<folder>/verdict=valid`` and ``verdict=quarantined``, in one pass.
 
     :return: both, as read back.
     """
-    resolved = resolve_requests(requests).selectExpr("*", "IF(problem IS NULL, 'valid', 'quarantined') AS verdict")
+    checked = resolve_requests(requests, any_value=any_value)
+    resolved = checked.selectExpr("*", "IF(problem IS NULL, 'valid', 'quarantined') AS verdict")
     resolved.write.parquet(folder, mode, partitionBy="verdict")
     return read_files(requests.sparkSession, folder, "parquet", resolved.schema)

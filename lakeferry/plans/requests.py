@@ -82,7 +82,7 @@ RESOLVED_REQUESTS_SQL = rf"""
 
 def resolve_logged_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sort the logged requests into valid and quarantined ones, and show each one's problem or destination."""
-    resolved = sort_out_requests(load(spark, data_dir, "unload_requests"), folder_or_new(spark, root))
+    resolved = sort_out_requests(load(spark, data_dir, "unload_requests"), folder_or_new(spark, root), any_value=True)
     return resolved.selectExpr(
         "request_id", "problem", "resolved_format AS file_format", "resolved_mode AS write_mode", "destination"
     )

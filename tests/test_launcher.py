@@ -88,6 +88,8 @@ def test_requests_are_sorted_out_without_their_passwords(spark, odd_dir, tmp_pat
     [
         (TABLE, None, None, None, None, None),
         (TABLE, "Y", "CSV", "Ignore", "remark", "a/b: c%\n"),
+        (TABLE, "Y", "CSV", "Ignore", "remark", "a/b: c%"),
+        (TABLE, "y", None, None, "remark", "x" * 81),
         (TABLE, "y", None, None, "remark", ""),
         (TABLE, "y", None, None, "re mark", "x"),
         (TABLE, "", None, None, None, None),
