@@ -39,6 +39,8 @@ COPIES_AT_ONCE = 16_384
 SCORES_AT_ONCE = 2_000_000
 # The most that a tile holds of queries, and again of data.
 SIDE_BYTES = 32 << 20
+# Every slice of the data sends on k rows per query, so slices are not made smaller than this many times k.
+ROWS_PER_RESULT = 100
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
@@ -134,7 +136,7 @@ def top_k_join(
         fitting, tasks = SIDE_BYTES // (8 * (dimensions + 4)) + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
         group_queries = group_queries or fitting
         even_share = math.ceil(n_data * math.ceil(n_queries / group_queries) / tasks)
-        slice_rows = slice_rows or min(fitting, even_share)
+        slice_rows = slice_rows or min(fitting, max(even_share, ROWS_PER_RESULT * k))
         routes = _plan_routes(placed, sphere, pivots, min(k, n_data) + exclude_own_id, group_queries, slice_rows)
         best_of_tiles = (
             _with_tiles(placed, routes)
