@@ -74,10 +74,13 @@ class Changes:
             raise
         added = self._arrivals(staged.path, folder)
         scopes = sorted(set(map(parent_of, added))) if only_written else [self.relative(folder)]
-        old = [f"{scope}/{name}" for scope in scopes for name in self._files.data_files(self._absolute(scope))]
-        self.swap(REPLACE, self.run_id, added, old)
+        self.swap(REPLACE, self.run_id, added, self._files_in(scopes))
         staged.remove()
 
+    def take_out(self, folders: Iterable[str]) -> None:
+        """Empty these folders, but keep their files."""
+        self.swap(REPLACE, self.run_id, {}, self._files_in(map(self.relative, folders)))
+
     def swap(
         self, kind: str, run_id: int, added: Mapping[str, str], removed: Iterable[str], description: dict | None = None
     ) -> None:
@@ -116,6 +119,9 @@ class Changes:
     def _absolute(self, path: str) -> str:
         return f"{self._root}/{path}"
 
+    def _files_in(self, scopes: Iterable[str]) -> list[str]:
+        return [f"{scope}/{name}" for scope in scopes for name in self._files.data_files(self._absolute(scope))]
+
     def _arrivals(self, staged: str, destination: str) -> dict[str, str]:
         names = self._files.data_files(staged)
         return {self.relative(f"{destination}/{name}"): self.relative(f"{staged}/{name}") for name in names}

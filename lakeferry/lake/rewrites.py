@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from lakeferry.errors import RequestRejected
 from lakeferry.functions.frames import quoted, report_frame
 from lakeferry.lake import writes
-from lakeferry.lake.formats import read_files, write_files
+from lakeferry.lake.formats import Options, read_files, write_files
 from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import directory_column, partition_directory
 from lakeferry.lake.tables import LakeTable
@@ -41,8 +41,8 @@ def rewrite_in_files(
     table: LakeTable, rows: DataFrame, key: str | None, file_counts: Mapping[str, int], max_file_rows: int
 ) -> None:
     """Replace partitions, or a whole-table layout, spreading each evenly over a given number of files."""
-    plan = {"kind": "files", "key": key, "file_counts": dict(file_counts), "max_file_rows": max_file_rows}
-    _rewrite(table, rows, plan)
+    spread = _spread(rows, key, file_counts) if key else rows.repartition(sum(file_counts.values()))
+    rewrite_as_arranged(table, spread, key and directory_column(key), {"maxRecordsPerFile": str(max_file_rows)})
 
 
 def rewrite_as_partitions(table: LakeTable, rows: DataFrame, key: str) -> None:
@@ -50,14 +50,16 @@ def rewrite_as_partitions(table: LakeTable, rows: DataFrame, key: str) -> None:
     _rewrite(table, rows, {"kind": "layout", "key": key})
 
 
-def rewrite_as_arranged(table: LakeTable, rows: DataFrame, partition_by: str | None) -> None:
+def rewrite_as_arranged(
+    table: LakeTable, rows: DataFrame, partition_by: str | None, options: Options | None = None
+) -> None:
     """Replace a whole-table layout, or the partitions that ``rows`` has, keeping the rows' tasks and order as files.
 
     The journal holds the final files, so the rows are written only once.
     """
 
     def write(folder: str) -> None:
-        table.write(rows, folder, "append", partition_by=partition_by)
+        table.write(rows, folder, "append", partition_by=partition_by, options=options)
 
     _journaled(table, lambda journal: _in_journal(table, journal).stage(write), {"kind": "moved", "key": partition_by})
 
@@ -142,8 +144,8 @@ def _move_in(table: LakeTable, journal: str, is_partitioned: bool) -> None:
     """The directories are emptied only once, since a repeat would take the new files that have arrived."""
     delivery = _in_journal(table, journal)
     if not table.files.exists(f"{journal}/emptied"):
-        for path in [f"{table.path}/{name}" for name in delivery.names] if is_partitioned else [table.path]:
-            writes.empty_directory(table, path)
+        paths = [f"{table.path}/{name}" for name in delivery.names] if is_partitioned else [table.path]
+        writes.empty_directories(table, paths)
         table.files.touch(f"{journal}/emptied")
     if is_partitioned:
         delivery.publish_each(lambda name: f"{table.path}/{name}")
@@ -162,28 +164,21 @@ def _write_again(table: LakeTable, journal: str, plan: Plan) -> None:
             table.write(no_rows, table.partition_path(key, value), "overwrite")
     elif plan["kind"] == "whole":
         table.write(rows, table.quarantine_path if plan["quarantine"] else table.path, "overwrite")
-    elif plan["kind"] == "layout":
+    else:
         key_column = KeyColumn.of(rows.schema, key)
         writes.overwrite_quarantine(table, rows, key_column)
         writes.reload_partitions(table, rows, key_column, whole_table=True)
         table.describe(rows.schema, key, table.dialect())
-    else:
-        options = {"maxRecordsPerFile": str(plan["max_file_rows"])}
-        if key is None:
-            spread = rows.repartition(sum(plan["file_counts"].values()))
-            table.write(spread, table.path, "overwrite", options=options)
-        else:
-            writes.overwrite_partitions(table, _spread(rows, key, plan["file_counts"]), key, options=options)
 
 
 def _spread(rows: DataFrame, key: str, file_counts: Mapping[str, int]) -> DataFrame:
     """Deal each partition's rows out to its files.
 
-    A row's place in the journal decides, so equal rows spread too and a repeated task deals alike.
+    A row's place in the scan decides, so equal rows spread too and a repeated task deals alike.
     The counts are broadcast: there is one per partition of a single step.
     """
     column = directory_column(key)
     counts = report_frame(rows.sparkSession, list(file_counts.items()), f"{quoted(column)} string, _files int")
-    placed = rows.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _place")
+    placed = rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _place")
     dealt = placed.join(F.broadcast(counts), column).selectExpr("*", "pmod(_place, _files) AS _file")
     return dealt.repartition(sum(file_counts.values()), quoted(column), "_file").drop("_place", "_files", "_file")

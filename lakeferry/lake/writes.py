@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -111,3 +111,12 @@ def empty_directory(table: LakeTable, path: str) -> None:
     if table.files.exists(path):
         nothing = table.spark.range(0).selectExpr("id", "id AS other", "id AS part")
         table.write(nothing, path, "overwrite", partition_by="part", options={"partitionOverwriteMode": "static"})
+
+
+def empty_directories(table: LakeTable, paths: Sequence[str]) -> None:
+    """``empty_directory`` for several at a time. An undoable run sets all their files aside in one step instead."""
+    if table.changes.run_id is None:
+        for_each(lambda path: empty_directory(table, path), paths)
+    else:
+        table.require_claim()
+        table.changes.take_out(paths)

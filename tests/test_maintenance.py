@@ -40,6 +40,19 @@ def test_compaction_keeps_every_row_within_the_file_bounds(spark, lake, file_for
     assert maintenance.compact(table, max_file_rows=1000) == []
 
 
+def test_compaction_publishes_the_very_files_of_its_journal(spark, lake, monkeypatch):
+    table = fragmented(spark, lake)
+    rows = bag(table.read())
+    break_once(monkeypatch, "touch", lambda path: path.endswith("emptied"), Crash())
+    with pytest.raises(Crash):
+        maintenance.compact(table)
+    journal = listing(f"{table.control}/rewrites")
+    staged = {"/".join(path.split("/")[-2:]): facts for path, facts in journal.items() if path.endswith(".parquet")}
+
+    assert maintenance.compact(lake.table(TABLE)) == [] and bag(table.read()) == rows
+    assert len(staged) == 2 and staged.items() <= listing(table.path).items()
+
+
 def test_compaction_of_a_whole_table(spark, lake):
     table = unload_table(stock(spark).repartition(4), TABLE, lake).table
     maintenance.compact(table)
@@ -141,15 +154,15 @@ def test_a_whole_table_becomes_partitions_and_then_those_of_another_key(spark, l
 
 
 @pytest.mark.parametrize(
-    "job",
+    "job, removal",
     [
-        lambda table: maintenance.compact(table),
-        lambda table: maintenance.remove_duplicates(table),
-        lambda table: maintenance.repartition_table(table, "entry_id"),
+        (lambda table: maintenance.compact(table), "empty_directories"),
+        (lambda table: maintenance.remove_duplicates(table), "overwrite_partitions"),
+        (lambda table: maintenance.repartition_table(table, "entry_id"), "overwrite_partitions"),
     ],
     ids=["compact", "remove_duplicates", "repartition_table"],
 )
-def test_a_rewrite_that_dies_after_the_old_files_are_gone_loses_no_row(spark, lake, monkeypatch, job):
+def test_a_rewrite_that_dies_after_the_old_files_are_gone_loses_no_row(spark, lake, monkeypatch, job, removal):
     dated = stock(spark).where("entry_id < 6")
     for _ in range(2):
         table = backfill(dated, TABLE, lake).table
@@ -159,7 +172,7 @@ def test_a_rewrite_that_dies_after_the_old_files_are_gone_loses_no_row(spark, la
         raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(writes, "overwrite_partitions", die_halfway)
+        patch.setattr(writes, removal, die_halfway)
         job(table)
 
     job(table)
