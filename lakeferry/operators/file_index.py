@@ -8,10 +8,10 @@ groups, and a lookup need not read whole filters, however large the files are. I
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,12 +52,73 @@ class Found:
     total_files: int
 
 
+@dataclass(frozen=True)
+class Counted:
+    """How many rows meet a filter, the files that had to be opened to tell, and how many the table has."""
+
+    rows: int
+    files: list[str]
+    total_files: int
+
+
+@dataclass(frozen=True)
+class FileFilter:
+    """A condition on indexed columns of one table, with what the summaries settle about it.
+
+    Filters are combined by ``&``, ``|`` and ``~``. Unlike SQL's NOT, ``~`` gives all other rows, those with nulls too.
+    A file that is in neither list may hold rows of both kinds, or has no summary yet.
+
+    :param without_match: ``file`` and ``row_count`` of the files in which no row meets the condition.
+    :param all_matching: the same of those in which every row does.
+    """
+
+    table: LakeTable
+    condition: Column
+    without_match: DataFrame
+    all_matching: DataFrame
+
+    def __and__(self, other: FileFilter) -> FileFilter:
+        return self._with(other, self.condition & other.condition, DataFrame.union, DataFrame.intersect)
+
+    def __or__(self, other: FileFilter) -> FileFilter:
+        return self._with(other, self.condition | other.condition, DataFrame.intersect, DataFrame.union)
+
+    def __invert__(self) -> FileFilter:
+        return FileFilter(self.table, ~F.coalesce(self.condition, F.lit(False)), self.all_matching, self.without_match)
+
+    def __bool__(self) -> bool:
+        raise TypeError("combine filters with &, | and ~ instead of and, or and not")
+
+    def find(self, *, file_path: str | None = None) -> Found:
+        """The rows that meet the condition. It also reaches the scan, which skips row groups within the files.
+
+        :param file_path: add a column of this name with the file that each row is from.
+        """
+        found = _open(self.table, self.without_match, file_path)
+        return replace(found, rows=found.rows.where(self.condition))
+
+    def count(self) -> Counted:
+        """Count those rows. Files whose rows all match stay shut too, so a range costs only the files at its ends."""
+        table, present = self.table, self.table.data_files()
+        unsettled = _files_outside(table, self.without_match.union(self.all_matching), present)
+        known = self.all_matching.distinct().join(_as_frame(table, present), "file", "left_semi").select("row_count")
+        scanned = table.read(files=unsettled).where(self.condition).selectExpr("count(*)")
+        (total,) = known.union(scanned).selectExpr("sum(row_count)").first()
+        return Counted(total, unsettled, len(present))
+
+    def _with(self, other: FileFilter, condition: Column, without: Callable, matching: Callable) -> FileFilter:
+        if other.table.path != self.table.path:
+            raise RequestRejected(f"a filter on {self.table.directory} cannot take one on {other.table.directory}")
+        without_match = without(self.without_match, other.without_match)
+        return FileFilter(self.table, condition, without_match, matching(self.all_matching, other.all_matching))
+
+
 class FileIndex:
     """The stored summaries of one column of a lake table.
 
     A lookup gives what a scan of all files would, whatever has been written since the last ``refresh``: a file without
     a summary is always opened. Files are known by their paths, and every write of this library gives new ones.
-    Null matches nothing.
+    Null matches nothing but ``is_null``.
     """
 
     def __init__(self, table: LakeTable, column: str):
@@ -67,7 +128,7 @@ class FileIndex:
         self._table, self._key = table, KeyColumn.of(schema, column)
         # A value's hash depends on its type, so a column that is retyped begins a new index.
         kind = self._key.data_type.simpleString()
-        folder = f"{table.control}/indexes/{column}-{kind}"
+        self._folder = folder = f"{_indexes(table)}/{column}-{kind}"
         columns = f"file string, row_count bigint, null_count bigint, least {kind}, greatest {kind}, depth int"
         self._summaries = StoredTable(table.spark, f"{folder}/files", StructType.fromDDL(columns))
         self._blocks = StoredTable(table.spark, f"{folder}/blocks", StructType.fromDDL(_BLOCK_COLUMNS))
@@ -83,7 +144,7 @@ class FileIndex:
         """
 
         def attempt(run: Run) -> list[str]:
-            new = self._files_outside(self.summaries(), self._table.data_files())
+            new = _files_outside(self._table, self.summaries(), self._table.data_files())
             for step in in_steps(new, files_per_step):
                 self._summarise(step)
             return new
@@ -91,31 +152,33 @@ class FileIndex:
         return run_on(self._table, attempt, undoable=False)
 
     def prune(self) -> None:
-        """Drop the summaries of files that are gone, and merge the blocks of all refreshes into one order.
-
-        Call it after an erasure, since a summary shows its file's least and greatest value.
-        """
+        """Drop the summaries of files that are gone, and merge the blocks of all refreshes into one order."""
+        run_on(self._table, lambda run: _prune(self._table, self._folder), undoable=False)
 
-        def attempt(run: Run) -> None:
-            present = self._as_frame(self._table.data_files())
-            # The summaries go first: a file with a summary but no blocks would pass for one without values.
-            self._summaries.update(lambda stored: stored.join(present, "file", "left_semi"))
-            ids = present.selectExpr("xxhash64(file) AS file_id")
-            self._blocks.update(lambda stored: stored.join(ids, "file_id", "left_semi").orderBy("block", "file_id"))
-
-        run_on(self._table, attempt, undoable=False)
-
-    def find(self, values: Sequence[str], *, file_path: str | None = None) -> Found:
-        """The rows whose column equals one of ``values``, which are read as its type.
-
-        :param file_path: add a column of this name with the file that each row is from.
-        """
+    def among(self, values: Sequence[str]) -> FileFilter:
+        """The filter for rows whose column equals one of ``values``, which are read as its type."""
         spelled = report_frame(self._table.spark, [(self._key.spell(value),) for value in values], "spelled string")
         wanted = spelled.selectExpr(f"{self._key.from_spelling_sql('spelled')} AS value")
         is_needed = _among_blocks_of(wanted) if len(values) <= NAMED_VALUES else "true"
         probes = wanted.selectExpr("value", f"explode(sequence(0, {MAX_DEPTH})) AS depth")
-        found = self._open(self._ruled_out(self.summaries(), probes, is_needed), file_path)
-        return replace(found, rows=found.rows.where(self._key.among(values)))
+        summaries = self.summaries()
+        uniform = summaries.where("null_count = 0 AND least = greatest").where(self._end("least").among(values))
+        return self._filter(self._key.among(values), self._ruled_out(summaries, probes, is_needed), uniform)
+
+    def between(self, low: str | None, high: str | None) -> FileFilter:
+        """The filter for ``low`` to ``high``, both included; None leaves a side open. It pays after ``cluster``."""
+        summaries, least, greatest = self.summaries(), self._end("least"), self._end("greatest")
+        outside = summaries.where(~(greatest.between(low, None) & least.between(None, high)))
+        inside = summaries.where("null_count = 0").where(least.between(low, None) & greatest.between(None, high))
+        return self._filter(self._key.between(low, high), outside, inside)
+
+    def is_null(self) -> FileFilter:
+        summaries, condition = self.summaries(), F.isnull(quoted(self._key.name))
+        return self._filter(condition, summaries.where("null_count = 0"), summaries.where("null_count = row_count"))
+
+    def find(self, values: Sequence[str], *, file_path: str | None = None) -> Found:
+        """The rows ``among`` the values."""
+        return self.among(values).find(file_path=file_path)
 
     def find_all(self, keys: DataFrame, *, file_path: str | None = None) -> Found:
         """``find`` for the values in the column of the same name of another table. They are not fetched."""
@@ -124,15 +187,18 @@ class FileIndex:
         summaries = self.summaries()
         depths = [row.depth for row in summaries.select("depth").distinct().collect()]
         probes = wanted.select("value", F.explode(F.lit(depths or [0])).alias("depth"))
-        found = self._open(self._ruled_out(summaries, probes), file_path)
+        found = _open(self._table, self._ruled_out(summaries, probes), file_path)
         return replace(found, rows=join_by_size(found.rows, wanted.toDF(name), [name], "left_semi"))
 
     def find_between(self, low: str | None, high: str | None, *, file_path: str | None = None) -> Found:
-        """The rows from ``low`` to ``high``, both included; None leaves a side open. It pays most after ``cluster``."""
-        reaches_low = replace(self._key, name="greatest").between(low, None)
-        reaches_high = replace(self._key, name="least").between(None, high)
-        found = self._open(self.summaries().where(~(reaches_low & reaches_high)), file_path)
-        return replace(found, rows=found.rows.where(self._key.between(low, high)))
+        """The rows ``between`` two values."""
+        return self.between(low, high).find(file_path=file_path)
+
+    def _end(self, name: str) -> KeyColumn:
+        return replace(self._key, name=name)
+
+    def _filter(self, condition: Column, *settled: DataFrame) -> FileFilter:
+        return FileFilter(self._table, condition, *(summaries.select("file", "row_count") for summaries in settled))
 
     def _summarise(self, files: Sequence[str]) -> None:
         rows = self._table.read(files=files, file_path="_indexed_file")
@@ -145,7 +211,7 @@ class FileIndex:
             F.expr(f"approx_count_distinct(value) * {BITS_PER_VALUE} / {64 * BLOCK_WORDS} AS blocks"),
         )
         summaries = checkpointed(
-            self._as_frame(files)
+            _as_frame(self._table, files)
             .join(measured, "file", "left")
             .fillna(0, ["row_count", "null_count"])
             .selectExpr("* EXCEPT (blocks)", f"int(least(ceil(log2(greatest(blocks, 1))), {MAX_DEPTH})) AS depth")
@@ -172,16 +238,43 @@ class FileIndex:
         is_possible = F.expr("xxhash64(file) = hit AND value BETWEEN least AND greatest")
         return summaries.join(hits.selectExpr("file_id AS hit", "value"), is_possible, "left_anti")
 
-    def _open(self, ruled_out: DataFrame, file_path: str | None) -> Found:
-        present = self._table.data_files()
-        files = self._files_outside(ruled_out, present)
-        return Found(self._table.read(files=files, file_path=file_path), files, len(present))
 
-    def _files_outside(self, summaries: DataFrame, files: Sequence[str]) -> list[str]:
-        return sorted(row.file for row in self._as_frame(files).join(summaries, "file", "left_anti").collect())
+def prune_indexes(table: LakeTable) -> None:
+    """Leave no trace of replaced files in any index, since a summary shows values. Use it under the table's claim."""
+    for name in table.files.names(_indexes(table)):
+        _prune(table, f"{_indexes(table)}/{name}")
+
+
+def _indexes(table: LakeTable) -> str:
+    return f"{table.control}/indexes"
+
+
+def _prune(table: LakeTable, folder: str) -> None:
+    present = _as_frame(table, table.data_files()).selectExpr("file", "xxhash64(file) AS file_id")
+
+    def keep_present(name: str, *order: str) -> None:
+        stored = StoredTable(table.spark, f"{folder}/{name}", present.schema)
+        if stored.exists():
+            stored.update(lambda rows: rows.join(present, order[-1], "left_semi").orderBy(*order))
+            stored.forget_previous()
+
+    # The summaries go first: a file with a summary but no blocks would pass for one without values.
+    keep_present("files", "file")
+    keep_present("blocks", "block", "file_id")
+
+
+def _open(table: LakeTable, ruled_out: DataFrame, file_path: str | None) -> Found:
+    present = table.data_files()
+    files = _files_outside(table, ruled_out, present)
+    return Found(table.read(files=files, file_path=file_path), files, len(present))
+
+
+def _files_outside(table: LakeTable, summaries: DataFrame, files: Sequence[str]) -> list[str]:
+    return sorted(row.file for row in _as_frame(table, files).join(summaries, "file", "left_anti").collect())
+
 
-    def _as_frame(self, files: Sequence[str]) -> DataFrame:
-        return report_frame(self._table.spark, [(file,) for file in files], "file string")
+def _as_frame(table: LakeTable, files: Sequence[str]) -> DataFrame:
+    return report_frame(table.spark, [(file,) for file in files], "file string")
 
 
 def _among_blocks_of(few: DataFrame) -> str:

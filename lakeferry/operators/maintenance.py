@@ -24,6 +24,7 @@ from lakeferry.lake.releases import Releases
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import LakeTable
 from lakeferry.operators.backfill import PARTITIONS_PER_STEP, fetch_partitions, in_steps
+from lakeferry.operators.file_index import prune_indexes
 from lakeferry.operators.runs import finish_leftovers, run_on
 from lakeferry.operators.selection import session_today
 from lakeferry.storage.files import Scratch, is_visible
@@ -118,7 +119,7 @@ def erase_rows(table: LakeTable, keys: DataFrame, partitions_per_step: int = PAR
     Unloads never take a row back, so what the warehouse erases on request stays in every earlier
     partition. Only directories that hold such a row are rewritten, the quarantine included. The search
     reads only the key columns, and ``keys`` may be of any size. Null matches nothing. An erasure cannot be
-    undone, and neither can the overwrites before it.
+    undone, and neither can the overwrites before it. The table's indexes forget the files that were replaced.
     """
     # The keys are stored first, since they may be read from the very files that are about to be replaced.
     columns, wanted = keys.columns, checkpointed(keys.distinct())
@@ -146,6 +147,8 @@ def erase_rows(table: LakeTable, keys: DataFrame, partitions_per_step: int = PAR
         for copy in in_formats:
             copy.changes.note_erasure()
         partitions = {copy.file_format: _rewrite_where(copy, matches, without, partitions_per_step) for copy in copies}
+        for copy in in_formats:
+            prune_indexes(copy)
         leftovers = {folder for copy in copies for folder, rows in _leftovers(copy) if may_hold_key(folder, rows)}
         return Erased(partitions, sorted(leftovers))
 

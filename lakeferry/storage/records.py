@@ -58,6 +58,9 @@ class StoredTable:
         self._files = Files(spark, folder)
         self._history = History(self._files, f"{folder}/_versions", "version")
 
+    def exists(self) -> bool:
+        return self._history.count() > 0
+
     def read(self) -> DataFrame:
         version = self._history.latest()
         if version is None:
@@ -88,7 +91,16 @@ class StoredTable:
             else:
                 rows.write.mode("append").parquet(f"{self._folder}/{version['directory']}")
 
+    def forget_previous(self) -> None:
+        """Overwrite the state before the present one with no rows, so that what an update dropped is gone for good."""
+        with claim(self._files, f"{self._folder}/_claims", "update"):
+            nothing = empty_frame(self._spark, self._schema)
+            nothing.write.mode("overwrite").parquet(f"{self._folder}/{self._spare_directory()}")
+
+    def _spare_directory(self) -> str:
+        return "odd" if self._history.count() % 2 == 0 else "even"
+
     def _store(self, rows: DataFrame, sequence: int | None) -> None:
-        directory = "odd" if self._history.count() % 2 == 0 else "even"
+        directory = self._spare_directory()
         rows.write.mode("overwrite").parquet(f"{self._folder}/{directory}")
         self._history.add({"directory": directory, "schema": rows.schema.jsonValue(), "sequence": sequence})
