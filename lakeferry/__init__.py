@@ -5,8 +5,9 @@ from lakeferry.lake.formats import Buckets
 from lakeferry.lake.tables import Lake, LakeTable
 from lakeferry.operators.backfill import backfill, reload_changed_partitions, resume_backfill
 from lakeferry.operators.batch import run_requests, unload_schema
-from lakeferry.operators.catalog import join_in_buckets, register_table
-from lakeferry.operators.clustering import cluster
+from lakeferry.operators.bucket_joins import join_in_buckets
+from lakeferry.operators.catalog import register_table
+from lakeferry.operators.clustering import cluster, recluster
 from lakeferry.operators.dispatch import Dispatcher
 from lakeferry.operators.encryption import KeyVault, unload_encrypted
 from lakeferry.operators.file_index import FileIndex
@@ -48,6 +49,7 @@ __all__ = [
     "cluster",
     "join_in_buckets",
     "keep_changes",
+    "recluster",
     "register_table",
     "register_tiered_view",
     "release_partitions",

@@ -18,7 +18,7 @@ from lakeferry.lake.layout import TableName
 from lakeferry.lake.tables import Lake
 from lakeferry.operators import chains, inventory, maintenance, run_history, run_times
 from lakeferry.operators.backfill import backfill, resume_backfill
-from lakeferry.operators.clustering import cluster
+from lakeferry.operators.clustering import MAX_UNCLUSTERED, cluster, recluster
 from lakeferry.operators.dispatch import Dispatcher
 from lakeferry.operators.file_index import FileIndex
 from lakeferry.operators.incremental import unload_increment
@@ -143,9 +143,11 @@ def _parser() -> argparse.ArgumentParser:
     launch.add_argument("--url-option", default="url", help="the connector's option for the URL (%(default)s)")
     command("state", _state, lake).add_argument("run_id", help="what submitting the run returned")
 
-    clustering = command("cluster", _cluster, table)
-    clustering.add_argument("--by", nargs="+", required=True, metavar="COLUMN")
-    clustering.add_argument("--file-rows", type=int, default=maintenance.MAX_FILE_ROWS)
+    clustering, upkeep = command("cluster", _cluster, table), command("recluster", _recluster, table)
+    for arranging in (clustering, upkeep):
+        arranging.add_argument("--by", nargs="+", required=True, metavar="COLUMN")
+        arranging.add_argument("--file-rows", type=int, default=maintenance.MAX_FILE_ROWS)
+    upkeep.add_argument("--max-unclustered", type=float, default=MAX_UNCLUSTERED, metavar="SHARE")
     index = command("index", _index, table)
     index.add_argument("--column", required=True)
     index.add_argument("--prune", action="store_true", help="also drop the summaries of files that are gone")
@@ -332,6 +334,13 @@ def _cluster(lake: Lake, arguments: argparse.Namespace) -> str:
     return f"{table.path} has {len(table.data_files())} files"
 
 
+def _recluster(lake: Lake, arguments: argparse.Namespace) -> str:
+    """Arrange only the partitions that later loads have put out of order."""
+    table = lake.table(arguments.table, arguments.format)
+    rewritten = recluster(table, arguments.by, max_unclustered=arguments.max_unclustered, file_rows=arguments.file_rows)
+    return f"rewrote {len(rewritten)} directories"
+
+
 def _index(lake: Lake, arguments: argparse.Namespace) -> str:
     """Summarise a column of the table's new files, so that lookups can skip them."""
     index = FileIndex(lake.table(arguments.table, arguments.format), arguments.column)

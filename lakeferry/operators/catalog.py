@@ -53,23 +53,6 @@ def register_table(table: LakeTable, name: str) -> DataFrame:
     return spark.table(identifier)
 
 
-def join_in_buckets(left: LakeTable, right: LakeTable, names: tuple[str, str], how: str = "inner") -> DataFrame:
-    """Register two tables under these ``names``, and join them on their buckets' columns without a shuffle.
-
-    Spark would silently shuffle tables whose buckets do not match, so those are refused. There is one task per bucket,
-    which nothing can split: where one key holds much of the rows, a plain join of ``read`` is the faster.
-    """
-    own, other = left.buckets(), right.buckets()
-    if not own or not other or own.count != other.count:
-        raise RequestRejected(f"{left.directory} and {right.directory} are not in as many buckets")
-    if left.schema()[own.column].dataType != right.schema()[other.column].dataType:
-        raise RequestRejected(f"{own.column} and {other.column} differ in type, so equal values lie in other buckets")
-    # A side that Spark finds small would otherwise be broadcast.
-    first, second = register_table(left, names[0]).hint("merge"), register_table(right, names[1])
-    on = own.column if own.column == other.column else first[own.column] == second[other.column]
-    return first.join(second, on, how)
-
-
 def _bucket_clause(buckets: Buckets | None) -> str:
     if not buckets:
         return ""

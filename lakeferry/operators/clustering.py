@@ -7,7 +7,7 @@ every column's rows, which the statistics in Parquet and ORC files, or a ``FileI
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,19 @@ from lakeferry.functions.curves import MAX_DIMENSIONS, MAX_RANK_BITS, with_curve
 from lakeferry.functions.frames import quoted
 from lakeferry.functions.skew import with_preceding
 from lakeferry.lake import rewrites
-from lakeferry.lake.layout import directory_column
+from lakeferry.lake.layout import directory_column, partition_directory
 from lakeferry.lake.run_log import Run
 from lakeferry.lake.tables import LakeTable
-from lakeferry.operators.backfill import PARTITIONS_PER_STEP, in_steps
+from lakeferry.operators.backfill import PARTITIONS_PER_STEP, fetch_partitions, in_steps
 from lakeferry.operators.maintenance import MAX_FILE_ROWS
 from lakeferry.operators.runs import run_on
+from lakeferry.storage.files import for_each
+from lakeferry.storage.records import History
 from lakeferry.storage.shared import checkpointed
 
 # Texts are placed by this many characters, which bounds the sample of them.
 PLACING_CHARACTERS = 64
+MAX_UNCLUSTERED = 0.1
 
 
 def cluster(
@@ -43,29 +46,103 @@ def cluster(
     A partitioned table keeps its partitions, and is arranged within each. The rows are shuffled once and written once,
     beside the table, and then moved into place; if that is cut short, the next run on the table completes it.
 
-    :param partitions: only these, such as the ones that were loaded since the last call.
+    :param partitions: of a partitioned table, only these. ``recluster`` finds the ones that need it.
     """
+    _arrange(table, columns, lambda: partitions if table.partition_key() else None, file_rows, partitions_per_step)
+
+
+def recluster(
+    table: LakeTable,
+    columns: Sequence[str],
+    *,
+    max_unclustered: float = MAX_UNCLUSTERED,
+    file_rows: int = MAX_FILE_ROWS,
+    partitions_per_step: int = PARTITIONS_PER_STEP,
+) -> list[str]:
+    """``cluster`` only the partitions that have fallen out of order, and return them; ``""`` for a whole table.
+
+    A filter has to open the files of later loads whole. But rewriting a partition for each late row would cost more, so
+    it waits until their share of its rows exceeds ``max_unclustered``. However a table grows by appends, all calls
+    together thus write at most ``1 / max_unclustered`` times its rows. It is safe to call after every load.
+    """
+    if not 0 <= max_unclustered < 1:
+        raise RequestRejected("the share of unclustered rows must be at least 0 and below 1")
+
+    def due() -> list[str]:
+        is_due = F.col("unclustered_rows") > F.col("row_count") * max_unclustered
+        return [found.partition for found in fetch_partitions(unclustered_rows(table, columns).where(is_due))]
+
+    return _arrange(table, columns, due, file_rows, partitions_per_step)
+
+
+def unclustered_rows(table: LakeTable, columns: Sequence[str]) -> DataFrame:
+    """Per ``partition`` with rows that were not clustered by these columns: ``unclustered_rows`` and ``row_count``.
+
+    They are told by the names of their files, so it does not matter which job or tool wrote them. No column is decoded,
+    and the files of the other partitions are not opened.
+    """
+    key, directories = table.partition_key(), table.partitions() or {"": ""}
+
+    def new_files(directory: str) -> list[str]:
+        record = _records(table, directory).latest()
+        arranged = record["files"] if record and record["columns"] == sorted(columns) else []
+        return sorted(set(_files_in(table, directory)) - set(arranged))
+
+    new = {value: files for value, files in zip(directories.values(), for_each(new_files, directories)) if files}
+    partition = F.expr(f"{quoted(directory_column(key))} AS partition" if key else "'' AS partition")
+    unclustered = table.read(files=[file for files in new.values() for file in files]).groupBy(partition)
+    whole = table.read(list(new) if key or not new else None).groupBy(partition)
+    counts = unclustered.agg(F.expr("count(*) AS unclustered_rows"))
+    return counts.join(whole.agg(F.expr("count(*) AS row_count")), "partition")
+
+
+def _arrange(
+    table: LakeTable,
+    columns: Sequence[str],
+    choose: Callable[[], Iterable[str] | None],
+    file_rows: int,
+    partitions_per_step: int,
+) -> list[str]:
+    """``choose`` is asked for the partitions once the table is claimed, so no other run comes between."""
     if file_rows < 1:
         raise RequestRejected("a file must be allowed a row")
+    chosen_so_far: set[str] = set()
 
     def rewrite(key: str | None, values: Sequence[str] | None) -> None:
         rows, directory = table.read(values), key and directory_column(key)
         if row_count := rows.count():
             arranged = in_curve_order(rows, columns, math.ceil(row_count / file_rows), row_count, directory)
             rewrites.rewrite_as_arranged(table, arranged, directory)
+            for_each(note_files, [partition_directory(key, value) for value in values] if key else [""])
+
+    def note_files(directory: str) -> None:
+        _records(table, directory).add({"columns": sorted(columns), "files": _files_in(table, directory)})
 
-    def attempt(run: Run) -> None:
+    def attempt(run: Run) -> list[str]:
         _require_orderable(table.read().schema, columns)
         if table.buckets():
             raise RequestRejected(f"{table.directory} is in buckets, which decide its files")
-        key = table.partition_key()
-        present = set(table.partitions().values())
-        chosen = present if partitions is None else present.intersection(partitions)
+        key, wanted = table.partition_key(), choose()
+        present = set(table.partitions().values()) if key else {""}
+        chosen = present if wanted is None else present.intersection(wanted)
         rewrites.require_own_names(table, key, chosen)
-        for values in in_steps(sorted(chosen), partitions_per_step) if key else [None]:
-            rewrite(key, values)
+        chosen_so_far.update(chosen)
+        for values in in_steps(sorted(chosen), partitions_per_step):
+            rewrite(key, values if key else None)
+        return sorted(chosen_so_far)
+
+    return run_on(table, attempt)
+
+
+def _records(table: LakeTable, directory: str) -> History:
+    """The files that each clustering left in a partition's directory, or with ``""`` in the table's own."""
+    return History(table.files, f"{table.control}/clustered/{directory or 'whole'}", "files")
+
 
-    run_on(table, attempt)
+def _files_in(table: LakeTable, directory: str) -> list[str]:
+    if not directory:
+        return table.data_files()
+    return [f"{directory}/{name}" for name in table.files.data_files(f"{table.path}/{directory}")]
 
 
 def in_curve_order(
