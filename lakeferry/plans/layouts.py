@@ -1,19 +1,25 @@
-"""Plans that rearrange a table in the lake, or take runs on it back."""
+"""Plans that lay a table out in the lake and make use of the layout, or take runs on it back."""
 
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.frames import union_all
+from lakeferry.functions.frames import report_frame, union_all
+from lakeferry.lake.formats import Buckets
+from lakeferry.lake.tables import LakeTable
 from lakeferry.operators.backfill import backfill
+from lakeferry.operators.bucket_joins import join_in_buckets
 from lakeferry.operators.clustering import candidate_files, cluster
+from lakeferry.operators.file_index import FileIndex
 from lakeferry.operators.maintenance import file_statistics
 from lakeferry.operators.undo import keep_changes, undo_run
 from lakeferry.operators.unload import unload_partition, unload_table
-from lakeferry.plans.setting import STOCK, lake_or_new, load, warehouse
+from lakeferry.plans.setting import CONSIGNMENTS, DEPOTS, FREIGHT, STOCK, lake_or_new, load, warehouse
 from lakeferry.storage.shared import checkpointed
 
 FILTER_COLUMNS = ("depot_id", "article_id")
@@ -31,8 +37,7 @@ STOCK_PER_VALUE_SQL = " UNION ALL ".join(
 
 def clustered_stock(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Arrange the stock for filters on depot and on article, and show how many files each value then needs."""
-    table = unload_table(warehouse(spark, data_dir), STOCK, lake_or_new(spark, root)).table
-    cluster(table, FILTER_COLUMNS, file_rows=max(math.ceil(table.read().count() / CLUSTERED_FILES), 1))
+    table = _stock_clustered_by(spark, data_dir, root, FILTER_COLUMNS)
     per_value = union_all(
         candidate_files(table, column, "sum(on_hand) AS on_hand_total").select(F.lit(column).alias("key_column"), "*")
         for column in FILTER_COLUMNS
@@ -42,6 +47,73 @@ def clustered_stock(spark: SparkSession, data_dir: str, root: str | None = None)
     return per_value.withColumns({"total_files": total, "largest_file_rows": largest})
 
 
+def _stock_clustered_by(spark: SparkSession, data_dir: str, root: str | None, columns: Sequence[str]) -> LakeTable:
+    table = unload_table(warehouse(spark, data_dir), STOCK, lake_or_new(spark, root)).table
+    cluster(table, columns, file_rows=max(math.ceil(table.read().count() / CLUSTERED_FILES), 1))
+    return table
+
+
+def _indexes_of_days_and_depots(spark: SparkSession, data_dir: str, root: str | None) -> list[FileIndex]:
+    columns = ("snapshot_day", "depot_id")
+    table = _stock_clustered_by(spark, data_dir, root, columns)
+    indexes = [FileIndex(table, column) for column in columns]
+    for index in indexes:
+        index.refresh()
+    return indexes
+
+
+STOCKTAKE_WEEK_SQL = """
+    SELECT * FROM stock_days
+    WHERE snapshot_day BETWEEN DATE '2025-02-24' AND DATE '2025-03-02' AND (depot_id = 101 OR depot_id IS NULL)"""
+
+
+def stocktake_week_from_few_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One week's stock in the main depot or in transit, read from the files that neither of two indexes rules out."""
+    days, depots = _indexes_of_days_and_depots(spark, data_dir, root)
+    return (days.between("2025-02-24", "2025-03-02") & (depots.among(["101"]) | depots.is_null())).find().rows
+
+
+CONTROL_COUNTS_SQL = """
+    SELECT unnest(['february', 'february in depots', 'all other rows']) AS selection,
+           unnest([count(*) FILTER (is_february), count(depot_id) FILTER (is_february),
+                   count(*) FILTER (is_february IS NOT TRUE)]) AS row_count
+    FROM (SELECT *, snapshot_day BETWEEN DATE '2025-02-01' AND DATE '2025-02-28' AS is_february FROM stock_days)"""
+
+
+def control_counts_from_summaries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Row counts to hold against the warehouse's. Only the files on the edge of a selection are opened for it."""
+    days, depots = _indexes_of_days_and_depots(spark, data_dir, root)
+    february = days.between("2025-02-01", "2025-02-28")
+    selections = {"february": february, "february in depots": february & ~depots.is_null(), "all other rows": ~february}
+    counts = [(name, selection.count().rows) for name, selection in selections.items()]
+    return report_frame(spark, counts, "selection string, row_count bigint")
+
+
+ORDERS_WITHOUT_RECEIVER_SQL = """
+    SELECT * FROM freight_orders WHERE order_id IN (SELECT order_id FROM consignments WHERE receiver IS NULL)"""
+
+
+def orders_without_receiver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Look up all ids of another table at once, in a lake copy whose files are in the order of the depots."""
+    table = unload_table(warehouse(spark, data_dir), FREIGHT, lake_or_new(spark, root), sort_by="depot_id").table
+    index = FileIndex(table, "order_id")
+    index.refresh()
+    return index.find_all(load(spark, data_dir, CONSIGNMENTS).where("receiver IS NULL")).rows
+
+
+STOCK_WITH_DEPOTS_SQL = """
+    SELECT depot_id, depot_name, district, entry_id, snapshot_day, article_id, on_hand
+    FROM stock_days FULL JOIN depots USING (depot_id)"""
+
+
+def stock_with_depots_in_buckets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Join on a skewed key in buckets, keeping stock in transit and idle depots. Only the busy depots are shuffled."""
+    source, lake, prefix = warehouse(spark, data_dir), lake_or_new(spark, root), f"lake_{uuid.uuid4().hex}"
+    tables = [unload_table(source, name, lake, buckets=Buckets("depot_id", 8)).table for name in (STOCK, DEPOTS)]
+    joined = join_in_buckets(*tables, (f"{prefix}_stock", f"{prefix}_depots"), "full", split_frequent=True)
+    return joined.select("depot_id", "depot_name", "district", "entry_id", "snapshot_day", "article_id", "on_hand")
+
+
 UNDONE_RUNS_SQL = """
     WITH standing AS (
         SELECT snapshot_day, on_hand, IF(snapshot_day = DATE '2025-02-03', [1, 5, 6, 7], range(1, 8)) AS steps

@@ -47,6 +47,10 @@ STATED = {
     snapshots.weekly_article_turnover: snapshots.WEEKLY_TURNOVER_SQL,
     extracts.northern_extract: extracts.NORTHERN_ROWS_SQL,
     extracts.instructions_after_forgetting: extracts.READABLE_INSTRUCTIONS_SQL,
+    layouts.stocktake_week_from_few_files: layouts.STOCKTAKE_WEEK_SQL,
+    layouts.control_counts_from_summaries: layouts.CONTROL_COUNTS_SQL,
+    layouts.orders_without_receiver: layouts.ORDERS_WITHOUT_RECEIVER_SQL,
+    layouts.stock_with_depots_in_buckets: layouts.STOCK_WITH_DEPOTS_SQL,
     layouts.stock_while_undoing: layouts.UNDONE_RUNS_SQL,
     lakes.lake_inventory: lakes.INVENTORY_SQL,
     lakes.layout_faults: lakes.LAYOUT_FAULTS_SQL,
