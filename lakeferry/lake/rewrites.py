@@ -22,7 +22,7 @@ from lakeferry.lake.keys import KeyColumn
 from lakeferry.lake.layout import directory_column, partition_directory
 from lakeferry.lake.tables import LakeTable
 from lakeferry.storage.delivery import Delivery
-from lakeferry.storage.files import Scratch
+from lakeferry.storage.files import SUCCESS_MARKER, Scratch
 
 Plan = dict[str, Any]
 
@@ -144,8 +144,7 @@ def _move_in(table: LakeTable, journal: str, is_partitioned: bool) -> None:
     """The directories are emptied only once, since a repeat would take the new files that have arrived."""
     delivery = _in_journal(table, journal)
     if not table.files.exists(f"{journal}/emptied"):
-        paths = [f"{table.path}/{name}" for name in delivery.names] if is_partitioned else [table.path]
-        writes.empty_directories(table, paths)
+        writes.empty_directories(table, _covering(table, delivery.names) if is_partitioned else [table.path])
         table.files.touch(f"{journal}/emptied")
     if is_partitioned:
         delivery.publish_each(lambda name: f"{table.path}/{name}")
@@ -153,6 +152,12 @@ def _move_in(table: LakeTable, journal: str, is_partitioned: bool) -> None:
         delivery.publish_to(table.path)
 
 
+def _covering(table: LakeTable, names: Sequence[str]) -> list[str]:
+    """The paths of these partitions. Emptying one takes a job, so the table's own is given if it holds nothing else."""
+    others = set(table.files.names(table.path)) - {*names, SUCCESS_MARKER, f".{SUCCESS_MARKER}.crc"}
+    return [f"{table.path}/{name}" for name in names] if others else [table.path]
+
+
 def _write_again(table: LakeTable, journal: str, plan: Plan) -> None:
     rows = read_files(table.spark, f"{journal}/rows", "parquet", StructType.fromJson(plan["schema"]))
     key = plan["key"]
