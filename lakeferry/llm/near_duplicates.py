@@ -168,15 +168,19 @@ def _links(
 ) -> Iterator[DataFrame]:
     """Tables of confirmed links that together connect whatever is similar."""
 
-    def follow(short: DataFrame, long: DataFrame, own_texts: DataFrame) -> tuple[DataFrame, Families]:
+    def follow(short: DataFrame, long: DataFrame, own_texts: DataFrame) -> tuple[DataFrame, Families, DataFrame]:
+        """The links, the families, and the texts that later steps can still need."""
         pairs, followers = _overlaps(short, long, steps)
-        plausible = steps.store(_estimated(pairs.unionByName(followers.drop("size")).distinct(), distinct, similarity))
-        confirmed = steps.store(_confirmed(plausible, own_texts, similarity))
-        return confirmed, _families(followers, confirmed, block_documents, steps)
+        pairs = steps.store(pairs.unionByName(followers.drop("size")).distinct())
+        sketches = _paired(distinct.select("doc_id", "sketch"), pairs, steps)
+        plausible = steps.store(_estimated(pairs, sketches, similarity))
+        needed = _paired(own_texts.select("doc_id", "text"), plausible.unionByName(followers.drop("size")), steps)
+        confirmed = steps.store(_confirmed(plausible, needed, similarity))
+        return confirmed, _families(followers, confirmed, block_documents, steps), needed
 
     unsettled = distinct.selectExpr("doc_id", "size", "true AS is_stray")
     if not similarity.is_exact:
-        links, (followers, blocks) = follow(*_sketch_entries(distinct, similarity.listed_values, steps), texts)
+        links, (followers, blocks), texts = follow(*_sketch_entries(distinct, similarity.listed_values, steps), texts)
         are_few = F.col("stray_blocks") <= FEW_BLOCKS
         yield from (links, _links_in_tiles(Families(followers, blocks.where(are_few)), texts, similarity))
         members = followers.join(blocks.where(~are_few), "leader").groupBy(F.col("member").alias("doc_id"))
@@ -187,8 +191,8 @@ def _links(
         entries = rarest_entries(texts, similarity.sets, similarity.threshold, block_count, steps)
         is_short = F.col("count") <= SHORT_LIST
         short = entries.where(is_short).withColumn("is_telling", F.lit(True))
-        links, families = follow(short, entries.where(~is_short), texts)
-        yield from (links, _links_in_tiles(families, texts.drop("is_stray"), similarity))
+        links, families, texts = follow(short, entries.where(~is_short), texts)
+        yield from (links, _links_in_tiles(families, texts, similarity))
 
 
 def _load(block_documents: int) -> str:
@@ -240,10 +244,21 @@ def _overlaps(short: DataFrame, long: DataFrame, steps: Steps) -> tuple[DataFram
     return pairs, steps.store(followers.distinct())
 
 
+def _paired(documents: DataFrame, pairs: DataFrame, steps: Steps) -> DataFrame:
+    """The rows of the documents that are in a pair. Once these are set aside, no later join shuffles the others."""
+    ids = steps.store(pairs.selectExpr("explode(array(leader, member)) AS doc_id").distinct())
+    return steps.store(documents.join(ids, "doc_id", "left_semi"))
+
+
+def _unbroadcast(documents: DataFrame) -> DataFrame:
+    """Near copies compress so well that the size of their files does not tell whether they fit in memory."""
+    return documents.hint("merge")
+
+
 def _with_both(pairs: DataFrame, documents: DataFrame, column: str) -> DataFrame:
     """Add a column of each side. The leader comes last, so that what it brings is not shuffled once per member."""
     for side in ("member", "leader"):
-        pairs = pairs.join(documents.selectExpr(f"doc_id AS {side}", f"{column} AS of_{side}"), side)
+        pairs = pairs.join(_unbroadcast(documents).selectExpr(f"doc_id AS {side}", f"{column} AS of_{side}"), side)
     return pairs
 
 
@@ -294,7 +309,7 @@ def _links_in_tiles(families: Families, texts: DataFrame, similarity: Similarity
     chance = "xxhash64(leader, member)"
     tiles = (
         families.followers.join(families.blocks, "leader")
-        .join(texts.withColumnRenamed("doc_id", "member"), "member")
+        .join(_unbroadcast(texts).withColumnRenamed("doc_id", "member"), "member")
         .selectExpr(
             "*",
             f"IF(is_stray, pmod({chance}, stray_blocks), stray_blocks + pmod({chance}, linked_blocks)) AS block",

@@ -88,6 +88,20 @@ def test_pages_that_share_only_a_footer_meet_in_no_tile(spark, monkeypatch):
     assert tiled.value < len(rows)
 
 
+def test_texts_that_are_in_no_pair_are_read_twice_and_reach_no_later_step(spark):
+    chance = random.Random(9)
+    footer = prose(chance, 160)
+    pages = [f"{prose(chance, 40)} {footer}" for _ in range(100)]
+    rows = list(enumerate([*pages, edited(chance, pages[0], 1), *(prose(chance, 100) for _ in range(200))]))
+    reads = spark.sparkContext.accumulator(0)
+    docs = table(spark, rows).select("doc_id", "text")
+    counted = docs.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), docs.schema)
+    with settings(spark, LIKE_LARGE_DATA):
+        classes = near_duplicate_classes(counted, block_documents=16)
+    assert bag(classes) == brute_force(rows, 5)
+    assert reads.value == 2 * len(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(table(spark, [])).isEmpty()
 
