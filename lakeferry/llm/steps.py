@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -10,15 +9,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.storage.files import literal_path
-from lakeferry.storage.shared import workspace
+from lakeferry.storage.shared import SHUFFLE_CLEANUP, workspace, written
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+__all__ = ["SHUFFLE_CLEANUP", "Steps", "id_and_text", "rows_without", "stored"]
 
 _taker: ContextVar[Steps | None] = ContextVar("taker", default=None)
-# Per session with writes under way: how many there are, and what ``SHUFFLE_CLEANUP`` was before the first.
-_writing: dict[SparkSession, tuple[int, str]] = {}
-_writing_lock = threading.Lock()
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -35,7 +30,7 @@ def rows_without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them from a new table. It stays, unless the caller's ``Steps`` take results."""
     taker = _taker.get()
-    return taker.store(rows) if taker else _written(rows, workspace(rows.sparkSession, "corpus").path)
+    return taker.store(rows) if taker else written(rows, workspace(rows.sparkSession, "corpus").path)
 
 
 class Steps:
@@ -63,32 +58,4 @@ class Steps:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. Adaptive execution can split the hot keys of a join between two such tables."""
         self._count += 1
-        return _written(rows, f"{self._scratch.path}/{self._count}")
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    with _freeing_shuffle_files(rows.sparkSession):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
-
-
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Once a table is written nothing reads its shuffles again, so their disk space is given back at once.
-
-    Spark has this setting only per session. Another thread's query meanwhile has its shuffles freed when it ends, which
-    changes no result. The last write to end restores the setting.
-    """
-    with _writing_lock:
-        count, before = _writing.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
-        _writing[spark] = count + 1, before
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _writing_lock:
-            count, before = _writing.pop(spark)
-            if count > 1:
-                _writing[spark] = count - 1, before
-            else:
-                spark.conf.set(SHUFFLE_CLEANUP, before)
+        return written(rows, f"{self._scratch.path}/{self._count}")

@@ -1,27 +1,42 @@
 """Finding every minimal set of columns that identifies a table's rows.
 
-The search climbs through the sets by size, and tests all of one size in a single aggregation. Two rows that agree in a
-tested set mostly agree in further columns, and thereby refute every subset of those, too. So only sets that no pair
-seen so far refutes are ever tested: a few dozen instead of the thousands that a dozen columns make.
+The search climbs through the sets by size. Two rows that agree in a tested set mostly agree in further columns, and
+thereby refute every subset of those, too. So only sets that no pair seen so far refutes are ever tested: some hundreds
+instead of the thousands that a dozen columns make.
+
+Such pairs are sought by a hash of each row's values in the set: first within blocks of rows, which needs no shuffle,
+and then among all rows, for a few sets at a time. A set in which no hash recurs is a key. Only the values themselves
+refute one, so colliding hashes cannot change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
 from lakeferry.errors import RequestRejected
 from lakeferry.functions.frames import quoted, report_frame
-from lakeferry.storage.shared import checkpointed
+from lakeferry.storage.shared import workspace, written
 
 SETS_PER_SCAN = 256
 # How many pairs of agreeing rows are examined per refuted set. One would do; more save later tests.
 PAIRS_PER_SET = 512
 DIGEST_BYTES = 32
+BLOCK_ROWS = 1 << 17
+HASHES_PER_GROUP = 1 << 19
+# One shuffle takes a hash per row for half as many sets as there are columns, or this many if the table is small.
+SMALL_SHUFFLE_HASHES = 1 << 22
+# For so many columns with at least this share of distinct values, the rows whose value recurs are set aside.
+NARROWING_COLUMNS, NEARLY_UNIQUE = 4, 0.85
+
+_PAIRS = "set_no long, one long, other long"
 
 Columns = frozenset[int]
 
@@ -42,6 +57,7 @@ def discover_keys(rows: DataFrame, *, max_columns: int | None = None, sets_per_s
 
     Rows that are equal in all columns count once. Null equals null and NaN equals NaN. With fewer than two different
     rows, every column is a key. The source is read once; the scans read a copy with digests in place of long texts.
+    The disk holds that copy and one shuffle at a time, however many keys there are.
 
     :param max_columns: leave out the keys that have more.
     """
@@ -49,19 +65,27 @@ def discover_keys(rows: DataFrame, *, max_columns: int | None = None, sets_per_s
         raise RequestRejected("keys are sought among columns that can be compared; leave out maps and variants")
     names = [f"c{number}" for number in range(len(rows.columns))]
     distinct = rows.selectExpr(*map(_comparable, rows.schema)).toDF(*names).distinct()
-    # Numbered only once they are stored, the rows keep their numbers when a task is repeated.
-    numbered = checkpointed(distinct).withColumn("row_no", F.monotonically_increasing_id())
-
-    candidates, proven, tested = {frozenset([number]) for number in range(len(names))}, set(), []
-    while open_sets := sorted(candidates - proven, key=lambda columns: (len(columns), sorted(columns))):
-        level = [columns for columns in open_sets if len(columns) == len(open_sets[0])][:sets_per_scan]
-        for agreeing in _agreements(numbered, names, level):
-            candidates = unrefuted(candidates, agreeing, len(names), max_columns or len(names))
-        proven |= candidates.intersection(level)
-        tested.append(len(level))
-
-    keys = sorted(map(sorted, proven), key=lambda columns: (len(columns), columns))
-    report = zip(([rows.columns[number] for number in key] for key in keys), _null_counts(numbered, names, keys))
+    scratch = workspace(rows.sparkSession, "keys")
+
+    def store(step: DataFrame) -> DataFrame:
+        return written(step, f"{scratch.path}/{uuid4().hex}")
+
+    try:
+        numbered = store(distinct.withColumn("row_no", F.monotonically_increasing_id()))
+        tables = _with_narrowed(_Table(numbered, names, numbered.count(), store))
+        candidates, proven, tested = {frozenset([number]) for number in range(len(names))}, set(), []
+        while open_sets := sorted(candidates - proven, key=lambda columns: (len(columns), sorted(columns))):
+            level = [columns for columns in open_sets if len(columns) == len(open_sets[0])][:sets_per_scan]
+            for agreeing in _agreements(tables, level):
+                candidates = unrefuted(candidates, agreeing, len(names), max_columns or len(names))
+            proven |= candidates.intersection(level)
+            tested.append(len(level))
+        keys = sorted(map(sorted, proven), key=lambda columns: (len(columns), columns))
+        null_counts = _null_counts(numbered, names, keys)
+    finally:
+        scratch.remove()
+
+    report = zip(([rows.columns[number] for number in key] for key in keys), null_counts)
     columns = "key_columns array<string>, rows_with_null bigint"
     return UniqueKeys(report_frame(rows.sparkSession, list(report), columns), tested)
 
@@ -74,39 +98,170 @@ def unrefuted(candidates: set[Columns], agreeing: Columns, width: int, max_colum
     return kept | {columns for columns in grown if not any(smaller <= columns for smaller in kept)}
 
 
-def _agreements(numbered: DataFrame, names: Sequence[str], sets: Sequence[Columns]) -> list[Columns]:
+@dataclass(frozen=True)
+class _Table:
+    """Distinct rows, with the columns ``names`` and ``row_no``, and the means to store what is found in them."""
+
+    rows: DataFrame
+    names: Sequence[str]
+    count: int
+    store: Callable[[DataFrame], DataFrame]
+
+
+def _with_narrowed(table: _Table) -> dict[Columns, _Table]:
+    """Under some sets of columns, fewest first and at last all: the only rows that can refute a superset.
+
+    A row whose value in a column occurs once agrees with no other in any set that has this column.
+    """
+    narrowed = {}
+    if table.count * len(table.names) > SMALL_SHUFFLE_HASHES:
+        values = table.rows.select(*(F.approx_count_distinct(F.xxhash64(name), 0.03) for name in table.names)).first()
+        for number in sorted(range(len(values)), key=lambda number: -values[number])[:NARROWING_COLUMNS]:
+            if values[number] >= NEARLY_UNIQUE * table.count:
+                own = F.xxhash64(table.names[number])
+                recurring = table.store(table.rows.groupBy(own.alias("hash")).count().where("count > 1").select("hash"))
+                rows = table.store(table.rows.join(recurring, own == F.col("hash"), "left_semi"))
+                narrowed[frozenset([number])] = replace(table, rows=rows, count=rows.count())
+    return dict(sorted(narrowed.items(), key=lambda entry: entry[1].count)) | {frozenset(): table}
+
+
+def _agreements(tables: Mapping[Columns, _Table], sets: Sequence[Columns]) -> list[Columns]:
     """All the columns in which pairs of rows agree, for at least one pair per set that is no key."""
-    pairs = checkpointed(
-        _per_set(numbered, names, sets)
-        .groupBy("set_no", *names)
-        .agg(F.expr("array(min(row_no), max(row_no)) AS pair"))
-        .where("pair[0] != pair[1]")
-        .groupBy("set_no", F.expr(f"pmod(xxhash64(pair), {PAIRS_PER_SET})"))
-        .agg(F.min("pair").alias("pair"))
+    found: set[Columns] = set()
+    settled: set[Columns] = set()
+
+    def still_open(some: Iterable[Columns]) -> list[Columns]:
+        return [own for own in some if own not in settled and not any(own <= agreeing for agreeing in found)]
+
+    def examine(table: _Table, some: Sequence[Columns], pairs: DataFrame) -> None:
+        compared = _compared(table, pairs)
+        found.update(agreeing for _, agreeing in compared)
+        # Hashes that recur in different values settle nothing.
+        for columns in still_open({some[set_no] for set_no, _ in compared}):
+            found.update(agreeing for _, agreeing in _compared(table, _pairs_by_value(table, columns)))
+            settled.add(columns)
+
+    for common, table in tables.items():
+        own_sets = still_open(columns for columns in sets if common <= columns)
+        at_once = max(len(table.names) // 2, SMALL_SHUFFLE_HASHES // max(table.count, 1), 1)
+        if len(own_sets) > at_once:
+            examine(table, own_sets, _pairs_in_blocks(table, own_sets))
+        while some := still_open(own_sets)[:at_once]:
+            examine(table, some, _pairs_among_all(table, some))
+            settled.update(some)
+    return sorted(found, key=len, reverse=True)
+
+
+def _compared(table: _Table, pairs: DataFrame) -> list[tuple[int, Columns]]:
+    """For some of each set's pairs: the set's number, and all the columns in which the two rows agree."""
+    chosen = table.store(
+        pairs.groupBy("set_no", F.expr(f"pmod(xxhash64(one, other), {PAIRS_PER_SET})"))
+        .agg(F.min_by(F.struct("set_no", "one", "other"), "one").alias("pair"))
         .select("pair")
     )
+    if chosen.isEmpty():
+        return []
     # At most ``PAIRS_PER_SET`` pairs for each set of this scan are broadcast.
-    both = numbered.join(F.broadcast(pairs.selectExpr("pair", "explode(pair) AS row_no")), "row_no")
-    compared = both.groupBy("pair").agg(F.min(F.struct(*names)).alias("one"), F.max(F.struct(*names)).alias("other"))
+    ends = F.broadcast(chosen.selectExpr("pair", "explode(array(pair.one, pair.other)) AS row_no"))
+    values, names = F.struct(*table.names), table.names
+    both = table.rows.join(ends, "row_no").groupBy("pair").agg(F.min(values).alias("one"), F.max(values).alias("other"))
     agreeing = ", ".join(f"IF(one.{name} <=> other.{name}, {number}, NULL)" for number, name in enumerate(names))
-    found = compared.selectExpr(f"array_compact(array({agreeing}))").distinct().collect()
-    return sorted((frozenset(columns) for (columns,) in found), key=len, reverse=True)
+    found = both.selectExpr("pair.set_no", f"array_compact(array({agreeing}))").distinct().collect()
+    return [(set_no, frozenset(columns)) for set_no, columns in found]
+
+
+def _pairs_in_blocks(table: _Table, sets: Sequence[Columns]) -> DataFrame:
+    """Pairs with equal hashes that lie close together. They refute most sets that are far from being keys."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for set_no, hashes, row_nos in _set_hashes(batches, sets):
+            yield _as_pairs(set_no, row_nos[_recurring(hashes)])
+
+    return _column_hashes(table, sets).mapInArrow(search, _PAIRS)
+
+
+def _pairs_among_all(table: _Table, sets: Sequence[Columns]) -> DataFrame:
+    """Pairs with equal hashes, at least one for each set that has any. Hashes travel as arrays, dealt by value."""
+    parts = table.count // HASHES_PER_GROUP + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for set_no, hashes, row_nos in _set_hashes(batches, sets):
+            # One pair is enough for the block's part in this set, so a frequent value crowds no group.
+            if len(places := _recurring(hashes)):
+                hashes, row_nos = hashes[places[0]], row_nos[places[0]]
+            part = (hashes % parts).astype(np.min_scalar_type(parts))
+            order = part.argsort(kind="stable")
+            groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
+            yield pa.record_batch(
+                {
+                    "set_no": [set_no] * len(groups),
+                    "part": [int(part[group[0]]) for group in groups],
+                    "hashes": [hashes[group].tobytes() for group in groups],
+                    "row_nos": [row_nos[group].tobytes() for group in groups],
+                }
+            )
+
+    def search(group: pa.Table) -> pa.Table:
+        hashes, row_nos = (np.frombuffer(b"".join(group[name].to_pylist()), np.int64) for name in ("hashes", "row_nos"))
+        return pa.Table.from_batches([_as_pairs(group["set_no"][0].as_py(), row_nos[_recurring(hashes)])])
+
+    dealt = _column_hashes(table, sets).mapInArrow(deal, "set_no long, part long, hashes binary, row_nos binary")
+    return dealt.groupBy("set_no", "part").applyInArrow(search, _PAIRS)
+
+
+def _pairs_by_value(table: _Table, columns: Columns) -> DataFrame:
+    groups = table.rows.groupBy(*(table.names[number] for number in columns))
+    pairs = groups.agg(F.min("row_no").alias("one"), F.max("row_no").alias("other")).where("one != other")
+    return pairs.selectExpr("0L AS set_no", "one", "other")
+
+
+def _column_hashes(table: _Table, sets: Sequence[Columns]) -> DataFrame:
+    used = sorted(frozenset().union(*sets))
+    return table.rows.select("row_no", *(F.xxhash64(F.lit(n), table.names[n]).alias(str(n)) for n in used))
+
+
+def _set_hashes(
+    batches: Iterable[pa.RecordBatch], sets: Sequence[Columns]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per block of rows and set: the set's number, each row's hash in it, and the rows' numbers."""
+    for block in _blocks(batches):
+        of_column = {name: block[name].to_numpy() for name in block.column_names}
+        for set_no, columns in enumerate(sets):
+            yield set_no, sum(of_column[str(number)] for number in columns), of_column["row_no"]
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + len(batch)) >= BLOCK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _recurring(hashes: np.ndarray) -> np.ndarray:
+    """Up to ``PAIRS_PER_SET`` rows of two places that hold the same hash; none only if all hashes differ."""
+    ordered = np.sort(hashes)
+    ties = np.flatnonzero(ordered[1:] == ordered[:-1])
+    ties = ties[:: len(ties) // PAIRS_PER_SET + 1]
+    return hashes.argsort()[ties[:, None] + [0, 1]] if len(ties) else np.empty((0, 2), np.int64)
 
 
-def _per_set(numbered: DataFrame, names: Sequence[str], sets: Sequence[Iterable[int]]) -> DataFrame:
-    """Each row once per set, with nulls in the other columns: grouping sets, in code that does not grow with them."""
-    uses = (", ".join(str(number in columns) for columns in sets) for number in range(len(names)))
-    copies = numbered.selectExpr("*", f"explode(sequence(0, {len(sets) - 1})) AS set_no")
-    own_columns = (f"IF(array({used})[set_no], {name}, NULL) AS {name}" for name, used in zip(names, uses))
-    return copies.selectExpr("row_no", "set_no", *own_columns)
+def _as_pairs(set_no: int, row_nos: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"set_no": np.full(len(row_nos), set_no), "one": row_nos[:, 0], "other": row_nos[:, 1]})
 
 
 def _null_counts(numbered: DataFrame, names: Sequence[str], keys: Sequence[Sequence[int]]) -> list[int]:
+    """Rows are counted by the columns in which they are null, so that only those patterns meet each key."""
     if not keys:
         return []
-    sizes, present = ", ".join(str(len(key)) for key in keys), " + ".join(f"int({name} IS NOT NULL)" for name in names)
-    with_null = _per_set(numbered, names, keys).where(f"{present} < array({sizes})[set_no]")
-    counts = dict(with_null.groupBy("set_no").count().collect())
+    nulls = ", ".join(f"IF({name} IS NULL, {number}, NULL)" for number, name in enumerate(names))
+    patterns = numbered.groupBy(F.expr(f"array_compact(array({nulls}))").alias("nulls")).count()
+    listed = report_frame(numbered.sparkSession, list(enumerate(keys)), "key_no int, key array<int>")
+    with_null = patterns.join(F.broadcast(listed), F.arrays_overlap("nulls", "key"))
+    counts = dict(with_null.groupBy("key_no").sum("count").collect())
     return [counts.get(number, 0) for number in range(len(keys))]
 
 

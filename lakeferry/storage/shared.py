@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.storage.files import Files, Scratch
+from lakeferry.storage.files import Files, Scratch, literal_path
 
 SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Per session with writes under way: how many there are, and what ``SHUFFLE_CLEANUP`` was before the first.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,3 +46,32 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` now into a new Parquet table, free their shuffles, and read the table."""
+    with _freeing_shuffle_files(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Once a table is written nothing reads its shuffles again, so their disk space is given back at once.
+
+    Spark has this setting only per session. Another thread's query meanwhile has its shuffles freed when it ends, which
+    changes no result. The last write to end restores the setting.
+    """
+    with _writing_lock:
+        count, before = _writing.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        _writing[spark] = count + 1, before
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            count, before = _writing.pop(spark)
+            if count > 1:
+                _writing[spark] = count - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)

@@ -1,17 +1,21 @@
 """Unique keys and the turnover of ids, against brute force."""
 
+import os
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from datetime import date
 from itertools import combinations
 
 import pytest
 
 from lakeferry.functions.frames import report_frame
+from lakeferry.operators import key_discovery
 from lakeferry.operators.key_discovery import discover_keys
 from lakeferry.operators.turnover import RANGE_COLUMNS, DaySketches
 from lakeferry.plans.profiles import freight_unique_keys
 from lakeferry.plans.setting import load
-from tests.support import bag
+from tests.support import bag, settings
 
 
 def keys_by_trying_all(rows) -> dict:
@@ -46,6 +50,41 @@ def test_the_minimal_keys_are_those_of_trying_every_set_at_one_scan_per_size(spa
     assert {key for key, _ in bag(smallest)} == {key for key in expected if len(key) == size}
 
 
+def shuffle_files(folders: list[str]) -> dict[str, int]:
+    sizes = {}
+    for parent, _, names in (entry for folder in folders for entry in os.walk(folder)):
+        for name in (name for name in names if name.startswith("shuffle_") and name.endswith(".data")):
+            with suppress(FileNotFoundError):
+                sizes[name] = os.path.getsize(f"{parent}/{name}")
+    return sizes
+
+
+def test_the_disk_that_shuffles_take_does_not_grow_with_the_number_of_keys(spark, monkeypatch):
+    monkeypatch.setattr(key_discovery, "SMALL_SHUFFLE_HASHES", 0, raising=False)
+    monkeypatch.setattr(key_discovery, "HASHES_PER_GROUP", 1000, raising=False)
+    chance = random.Random(5)
+    choices = [[None, *range(120)]] * 7
+    made = [(number % 4950, *map(chance.choice, choices)) for number in range(5000)]
+    rows = report_frame(spark, made, ", ".join(f"{name} long" for name in "abcdefgh"))
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [folder.getPath() for folder in manager.localDirs()]
+    earlier, peak = shuffle_files(folders), 0
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), ThreadPoolExecutor(1) as pool:
+        search = pool.submit(discover_keys, rows)
+        while wait([search], 0.05).not_done:
+            peak = max(peak, sum(size for name, size in shuffle_files(folders).items() if name not in earlier))
+    expected = keys_by_trying_all(rows)
+    assert dict(bag(search.result().keys).keys()) == expected and len(expected) > 30
+    assert 0 < peak < 4 * rows.toArrow().nbytes
+
+
+def test_different_values_with_one_hash_neither_refute_a_key_nor_hide_a_repeat(spark):
+    # Spark's hash skips nulls, so all these lists have the same.
+    made = [([None] * number, [None] * (number % 11), number) for number in range(12)]
+    rows = report_frame(spark, made, "a array<int>, b array<int>, c int")
+    assert bag(discover_keys(rows).keys) == {(("a",), 0): 1, (("c",), 0): 1}
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
 def test_the_keys_of_the_freight_orders(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
